@@ -18,3 +18,17 @@ def constant(value: list, data_type: DataType | str) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row even if ``use`` reads it for every element of an array."""
     return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def collect_map(key: Column | str, value: Column | str) -> Column:
+    """Aggregate a group with one row per key to a map."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
+def values_at(keys: Column, known: Column, missing: float | None = None) -> Column:
+    """The values of a map over some of ``keys``, in the order of ``keys``.
+
+    Spark searches a map from its start on every lookup; zipping two maps takes linear time instead.
+    """
+    template = F.map_from_arrays(keys, keys)
+    return F.map_values(F.map_zip_with(template, known, lambda _key, _same, value: F.coalesce(value, F.lit(missing))))

@@ -6,7 +6,8 @@ so the boosting loop is written here as Spark jobs:
 1. Grouping and windows find each signal's bin bounds.
 2. Segments of hours are spread over tasks at one byte per signal value. The lag matrix is never built.
 3. For each tree level, tasks sum gradients per node and bin, a shuffle by node adds the sums up, and only the
-   chosen splits are collected.
+   chosen splits are collected. Once a node's rows are few, they are shuffled instead of their sums, and the
+   receiving task finishes that subtree (Panda et al. 2009).
 4. After each pass the margins are checkpointed, so a lost executor costs one task and not the fit.
 """
 
@@ -31,7 +32,7 @@ from signalcast.session import run_together
 from signalcast.storage.workspace import materialize
 
 # Every task sends a histogram per node, so tasks get many hours; but a task's hours must fit its memory.
-MIN_HOURS_PER_TASK = 4_000
+MIN_HOURS_PER_TASK = 2_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 WORKING_BYTES_PER_HOUR = 200
 
@@ -102,27 +103,35 @@ def _task_count(examples: Signals, n_hours: int) -> int:
     return max(1, min(cores, math.ceil(n_hours / MIN_HOURS_PER_TASK)), to_fit_memory)
 
 
-def _find_splits(encoded: DataFrame, n_tasks: int, growing: tasks.Pass) -> list[Split]:
-    parts = encoded.mapInArrow(growing.histograms, tasks.HISTOGRAM_SCHEMA)
-    by_node = parts.repartition(n_tasks, "round_index", "output", "node")
+def _find_splits(encoded: DataFrame, growing: tasks.Pass) -> list[Split]:
+    n_deciders = min(len(growing.open_nodes), encoded.sparkSession.sparkContext.defaultParallelism)
+    parts = encoded.mapInArrow(growing.node_parts, tasks.PART_SCHEMA)
+    by_node = parts.repartitionById(n_deciders, "slot").sortWithinPartitions("slot")
     return [Split(*row) for row in by_node.mapInArrow(growing.split_batches, tasks.SPLIT_SCHEMA).collect()]
 
 
-def _measure(encoded: DataFrame, grown: tasks.Pass) -> dict[tuple[int, bool], float | None]:
+def _measure(encoded: DataFrame, n_hours: int, grown: tasks.Pass) -> dict[tuple[int, bool], float | None]:
     keys = ["round_no", "held_out"]
     if grown.problem.params.metric == AUC:
-        measured = metrics.roc_auc(encoded.mapInArrow(grown.cases, tasks.CASE_SCHEMA), keys).select(*keys, "auc")
+        cases = encoded.mapInArrow(grown.cases, tasks.CASE_SCHEMA)
+        measured = metrics.roc_auc(cases, keys, largest_group=n_hours).select(*keys, "auc")
     else:
         errors = encoded.mapInArrow(grown.errors, tasks.ERROR_SCHEMA)
         measured = errors.groupBy(*keys).agg(F.try_divide(F.sum("n_wrong"), F.sum("n")))
     return {(round_no, held_out): value for round_no, held_out, value in measured.collect()}
 
 
-def fit(examples: Signals, n_classes: int, params: BoostingParams, n_tasks: int | None = None) -> Fit:
+def fit(
+    examples: Signals,
+    n_classes: int,
+    params: BoostingParams,
+    n_tasks: int | None = None,
+    subtree_bytes: int = tasks.SUBTREE_BYTES,
+) -> Fit:
     """Train on ``examples``, whose rows carry ``class_counts`` and ``held_out``.
 
     ``class_counts`` says how many examples of each class share the row's features. Held-out rows are never
-    fitted; they only decide when to stop.
+    fitted; they only decide when to stop. ``n_tasks`` and ``subtree_bytes`` affect the speed, never the model.
     """
     if not examples.names:
         raise ValueError("a model needs at least one signal")
@@ -134,19 +143,20 @@ def fit(examples: Signals, n_classes: int, params: BoostingParams, n_tasks: int
     weight = F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     sizes = examples.rows.agg(F.count("*"), F.sum(weight), F.sum(F.when(F.col("held_out"), weight))).fillna(0)
     (n_hours, n_examples, n_test), bounds = run_together(spark, [sizes.first, bin_bounds(examples, params.max_bins).collect])
-    problem = tasks.Problem(params, n_classes, examples.lags, tasks.cut_matrix(bounds, len(examples.names), params.max_bins))
-
     n_tasks = n_tasks or _task_count(examples, n_hours)
+    cuts = tasks.cut_matrix(bounds, len(examples.names), params.max_bins)
+    problem = tasks.Problem(params, n_classes, examples.lags, cuts, subtree_bytes // n_tasks)
+
     segments = materialize(examples.segments(n_tasks))
     encoded = materialize(segments.select(*training_columns(examples)).mapInArrow(problem.encode, tasks.ENCODED_SCHEMA))
 
     history, nodes = tasks.History(params), []
     while not history.finished:
-        grown = tasks.Pass(problem, len(history.rounds)).grow(partial(_find_splits, encoded, n_tasks))
-        history.record(_measure(encoded, grown))
+        grown = tasks.Pass(problem, len(history.rounds)).grow(partial(_find_splits, encoded))
+        advance = partial(materialize, encoded.mapInArrow(grown.advance, tasks.ENCODED_SCHEMA))
+        measured, encoded = run_together(spark, [partial(_measure, encoded, n_hours, grown), advance])
+        history.record(measured)
         nodes.append(grown.nodes(len(history.rounds)))
-        if not history.finished:
-            encoded = materialize(encoded.mapInArrow(grown.advance, tasks.ENCODED_SCHEMA))
 
     model = Model(examples.names, examples.lags, n_classes, params, pa.concat_tables(nodes))
     return Fit(model, history, n_examples - n_test, n_test, examples, segments)

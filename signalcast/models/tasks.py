@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +15,12 @@ from pyspark import cloudpickle
 
 from signalcast.models import trees
 from signalcast.models.params import BoostingParams
-from signalcast.models.trees import LEAF, Split, Trees
+from signalcast.models.trees import LEAF, NodeKey, Split, Trees
 
 Batches = Iterable[pa.RecordBatch]
 
 ENCODED_SCHEMA = "seed bigint, class_counts array<array<bigint>>, held_out array<boolean>, bins binary, margins binary"
-HISTOGRAM_SCHEMA = "round_index bigint, output bigint, node bigint, sums binary"
+PART_SCHEMA = "slot int, sums binary, bins binary, slopes binary"
 SPLIT_SCHEMA = (
     "round_index bigint, output bigint, node bigint, feature bigint, last_left_bin bigint, "
     "value double, left_value double, right_value double"
@@ -26,12 +29,8 @@ CASE_SCHEMA = "round_no bigint, held_out boolean, score double, positives bigint
 ERROR_SCHEMA = "round_no bigint, held_out boolean, n bigint, n_wrong bigint"
 NODE_SCHEMA = "round_no bigint, output bigint, node bigint, feature int, threshold double, value double"
 
-# Derivatives are rounded to multiples of this. Their sums are then exact, so that the model depends neither
-# on how the rows are partitioned nor on which tasks were retried.
-DERIVATIVE_STEP = 2.0**-20
-
-# Feature values are gathered this many at a time, which keeps the work within the processor's cache.
-VALUES_PER_CHUNK = 2**16
+# A node whose rows come to no more than this is sent to one task, which finishes its whole subtree.
+SUBTREE_BYTES = 16 * 2**20
 
 
 def _flat(column: pa.Array) -> np.ndarray:
@@ -40,12 +39,17 @@ def _flat(column: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Problem:
-    """What all tasks of one fit share. ``cuts`` holds each signal's upper bin bounds, padded with infinity."""
+    """What all tasks of one fit share.
+
+    ``cuts`` holds each signal's upper bin bounds, padded with infinity. A task sends its rows of a node if they
+    fit in ``part_bytes``, and otherwise only their histogram.
+    """
 
     params: BoostingParams
     n_classes: int
     lags: int
     cuts: np.ndarray
+    part_bytes: int = SUBTREE_BYTES
 
     @property
     def n_signals(self) -> int:
@@ -91,31 +95,29 @@ class _Shard:
 
 
 class Pass:
-    """Consecutive rounds whose trees grow together, one level per pass over the data."""
+    """Consecutive rounds whose trees grow together and share their scans of the data."""
 
     def __init__(self, problem: Problem, rounds_done: int) -> None:
         params = problem.params
         n_rounds = min(params.rounds_per_pass, params.max_rounds - rounds_done)
         self.problem, self.first_round = problem, rounds_done + 1
         self.trees = Trees.blank(n_rounds, problem.n_classes, params.max_depth)
-        self.is_open = np.zeros(self.trees.feature.shape, bool)
-        self.is_open[:, :, 0] = True
+        self.open_nodes: list[NodeKey] = [(*tree, 0) for tree in np.ndindex(self.trees.value.shape[:2])]
 
     def grow(self, find_splits: Callable[[Pass], Iterable[Split]]) -> Pass:
-        """Split the open nodes, level by level, until none is left or the depth is reached."""
-        for _ in range(self.problem.params.max_depth):
-            if not self.is_open.any():
-                break
-            splits = list(find_splits(self))
-            self.is_open[:] = False
-            for split in splits:
-                node = (split.round_index, split.output, split.node)
-                children = (split.round_index, split.output, [2 * split.node + 1, 2 * split.node + 2])
+        """Enter the splits of the open nodes until none is left open."""
+        while self.open_nodes:
+            opened = set()
+            for split in sorted(find_splits(self)):
+                tree, node = split[:2], split[:3]
+                opened.discard(node)
                 self.trees.value[node] = split.value
                 if split.feature != LEAF:
                     self.trees.feature[node], self.trees.threshold[node] = split.feature, split.last_left_bin
-                    self.trees.value[children] = split.left_value, split.right_value
-                    self.is_open[children] = True
+                    self.trees.value[tree][split.children] = split.left_value, split.right_value
+                if split.opens_children(self.problem.params.max_depth):
+                    opened.update((*tree, child) for child in split.children)
+            self.open_nodes = sorted(opened)
         return self
 
     def _shards(self, encoded: Batches) -> list[_Shard]:
@@ -126,56 +128,63 @@ class Pass:
         n_features = self.problem.n_signals * self.problem.lags
         return trees.sampled_features(self.problem.params, n_features, self.first_round + round_index, output)
 
-    def histograms(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
-        """This task's part of every open node's histogram."""
+    def node_parts(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
+        """This task's part of each open node; ``slot`` is the node's place in ``open_nodes``."""
+        slots_by_tree = defaultdict(list)
+        for slot, node in enumerate(self.open_nodes):
+            slots_by_tree[node[:2]].append(slot)
         for shard in self._shards(encoded):
             probs = trees.probabilities(shard.margins)
             samples = shard.sampled_counts(self.problem.params, self.first_round)
-            for round_index, counts in zip(range(len(self.is_open)), samples):
+            for round_index, counts in zip(range(len(self.trees.value)), samples):
                 rows = np.flatnonzero(counts.any(axis=1))
-                for output in np.flatnonzero(self.is_open[round_index].any(axis=1)).tolist():
-                    derivatives = self._derivatives(probs[rows], counts[rows], output)
-                    yield from self._tree_histograms((round_index, output), shard.bins, shard.starts[rows], derivatives)
-
-    def _derivatives(self, probs: np.ndarray, counts: np.ndarray, output: int) -> np.ndarray:
-        """Both derivatives of the cross-entropy. Where all classes step at once, the second is doubled as a bound."""
-        target, bound = (1, 1) if self.problem.n_classes == 2 else (output, 2)
-        expected = probs[:, target] * counts.sum(axis=1)
-        exact = np.column_stack([expected - counts[:, target], bound * expected * (1 - probs[:, target])])
-        return np.round(exact / DERIVATIVE_STEP) * DERIVATIVE_STEP
-
-    def _tree_histograms(
-        self, tree: tuple[int, int], bins: np.ndarray, starts: np.ndarray, derivatives: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        features, nodes = self._features(*tree), self.trees.nodes_of(tree, bins, starts)
-        chunk_rows = max(1, VALUES_PER_CHUNK // len(features))
-        found = []
-        for node in np.intersect1d(nodes, np.flatnonzero(self.is_open[tree])).tolist():
-            members = np.flatnonzero(nodes == node)
-            sums = sum(
-                trees.histogram(bins.take(starts[rows, None] + features), derivatives[rows], self.problem.params.max_bins)
-                for rows in np.split(members, range(chunk_rows, len(members), chunk_rows))
-            )
-            found.append({"round_index": tree[0], "output": tree[1], "node": node, "sums": sums.tobytes()})
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
-
-    def splits(self, histograms: Batches) -> list[Split]:
-        """Add up the tasks' parts of some nodes' histograms, and choose each node's split."""
-        totals: dict[tuple[int, int, int], np.ndarray] = {}
-        for batch in histograms:
-            keys = zip(*(batch[name].to_pylist() for name in ("round_index", "output", "node")))
-            for key, sums in zip(keys, batch["sums"]):
-                totals[key] = totals.get(key, 0) + np.frombuffer(sums.as_buffer())
+                for tree, slots in slots_by_tree.items():
+                    if tree[0] == round_index:
+                        slopes = trees.derivatives(probs[rows], counts[rows], tree[1])
+                        yield self._tree_parts(tree, slots, shard.bins, shard.starts[rows], slopes)
+
+    def _tree_parts(
+        self, tree: tuple[int, int], slots: list[int], bins: np.ndarray, starts: np.ndarray, slopes: np.ndarray
+    ) -> pa.RecordBatch:
+        features, reached = self._features(*tree), self.trees.nodes_of(tree, bins, starts)
+        row_bytes = len(features) + slopes.itemsize
+
+        def gathered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return bins.take(starts[rows, None] + features), slopes[rows]
+
+        def part(slot: int) -> tuple[bytes | None, ...]:
+            rows = np.flatnonzero(reached == self.open_nodes[slot][2])
+            if len(rows) * row_bytes <= self.problem.part_bytes:
+                return None, *(array.tobytes() for array in gathered(rows))
+            pieces = np.array_split(rows, 1 + len(rows) * row_bytes // 2**20)
+            return sum(trees.histogram(*gathered(piece), self.problem.params.max_bins) for piece in pieces).tobytes(), None, None
+
+        columns = [pa.array(column, pa.binary()) for column in zip(*map(part, slots))]
+        return pa.record_batch([pa.array(slots, pa.int32()), *columns], ["slot", "sums", "bins", "slopes"])
+
+    def splits(self, parts: Batches) -> Iterator[Split]:
+        """Decide the nodes whose parts arrive here, sorted by slot, one node at a time."""
         params = self.problem.params
-        return [
-            trees.best_split(key, sums.reshape(2, -1, params.max_bins), self._features(*key[:2]), params)
-            for key, sums in totals.items()
-        ]
-
-    def split_batches(self, histograms: Batches) -> Iterator[pa.RecordBatch]:
-        if splits := self.splits(histograms):
-            yield pa.RecordBatch.from_pylist([split._asdict() for split in splits])
+        for slot, node_parts in groupby((part for batch in parts for part in batch.to_pylist()), itemgetter("slot")):
+            node = self.open_nodes[slot]
+            features = self._features(*node[:2])
+            summarised, with_rows = None, []
+            for part in node_parts:
+                if part["sums"] is None:
+                    with_rows.append(part)
+                else:
+                    summarised = np.frombuffer(part["sums"], complex) + (0 if summarised is None else summarised)
+            bins = np.frombuffer(b"".join(part["bins"] for part in with_rows), np.uint8).reshape(-1, len(features))
+            slopes = np.frombuffer(b"".join(part["slopes"] for part in with_rows), complex)
+            sums = trees.histogram(bins, slopes, params.max_bins)
+            if summarised is None:
+                yield from trees.grow_subtree(node, sums, bins, slopes, features, params)
+            else:
+                yield trees.best_split(node, sums + summarised.reshape(sums.shape), features, params)
+
+    def split_batches(self, parts: Batches) -> Iterator[pa.RecordBatch]:
+        if splits := [split._asdict() for split in self.splits(parts)]:
+            yield pa.RecordBatch.from_pylist(splits)
 
     def _margins_by_round(self, shard: _Shard) -> Iterator[tuple[int, np.ndarray]]:
         margins = shard.margins
@@ -265,12 +274,8 @@ def fit_in_task(problem: Problem, segments: pa.Table) -> pa.Table:
     """The nodes of a model whose segments all lie in this task, so that its histograms need no shuffle."""
     encoded = list(problem.encode(segments.to_batches()))
     history, nodes = History(problem.params), []
-
-    def find_splits(growing: Pass) -> list[Split]:
-        return [split for part in growing.histograms(encoded) for split in growing.splits([part])]
-
     while not history.finished:
-        grown = Pass(problem, len(history.rounds)).grow(find_splits)
+        grown = Pass(problem, len(history.rounds)).grow(lambda growing: growing.splits(growing.node_parts(encoded)))
         errors = [row for batch in grown.errors(encoded) for row in batch.to_pylist() if row["n"]]
         history.record({(row["round_no"], row["held_out"]): row["n_wrong"] / row["n"] for row in errors})
         nodes.append(grown.nodes(len(history.rounds)))

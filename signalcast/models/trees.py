@@ -18,6 +18,15 @@ from signalcast.models.params import BoostingParams
 
 LEAF = -1
 
+# Derivatives are rounded to multiples of this. Their sums are then exact, so that a model depends neither on how
+# the rows are partitioned nor on which tasks were retried.
+DERIVATIVE_STEP = 2.0**-20
+
+# Histograms take this many values at a time, which keeps the work within the processor's cache.
+VALUES_PER_CHUNK = 2**14
+
+NodeKey = tuple[int, int, int]
+
 
 @dataclass
 class Trees:
@@ -64,6 +73,14 @@ class Split(NamedTuple):
     left_value: float
     right_value: float
 
+    @property
+    def children(self) -> list[int]:
+        return [2 * self.node + 1, 2 * self.node + 2]
+
+    def opens_children(self, max_depth: int) -> bool:
+        """Whether the node gets children that may be split in turn."""
+        return self.feature != LEAF and (self.node + 1).bit_length() < max_depth
+
 
 def n_outputs(n_classes: int) -> int:
     return 1 if n_classes == 2 else n_classes
@@ -90,35 +107,61 @@ def sampled_features(params: BoostingParams, n_features: int, round_no: int, out
     return np.sort(shuffled[: max(1, round(params.feature_share * n_features))])
 
 
-def histogram(bins: np.ndarray, derivatives: np.ndarray, max_bins: int) -> np.ndarray:
-    """Sum both derivatives of the loss (rows x 2) per feature and bin of ``bins`` (rows x features)."""
+def derivatives(probs: np.ndarray, counts: np.ndarray, output: int) -> np.ndarray:
+    """The cross-entropy's first and second derivative per row, as the real and imaginary part of one number.
+
+    One addition then sums both. Where all classes step at once, the second derivative is doubled as a bound.
+    """
+    target, bound = (1, 1) if probs.shape[1] == 2 else (output, 2)
+    expected = probs[:, target] * counts.sum(axis=1)
+    exact = expected - counts[:, target] + 1j * bound * expected * (1 - probs[:, target])
+    return np.round(exact / DERIVATIVE_STEP) * DERIVATIVE_STEP
+
+
+def histogram(bins: np.ndarray, slopes: np.ndarray, max_bins: int) -> np.ndarray:
+    """Sum the rows' ``derivatives`` per feature and bin; ``bins`` has a row's bin for each feature."""
     n_features = bins.shape[1]
-    cells = (bins + np.arange(n_features) * max_bins).ravel()
-    sums = [np.bincount(cells, np.repeat(column, n_features), n_features * max_bins) for column in derivatives.T]
-    return np.reshape(sums, (2, n_features, max_bins))
+    sums, first_cells = np.zeros(n_features * max_bins, complex), np.arange(n_features) * max_bins
+    chunk = max(1, VALUES_PER_CHUNK // n_features)
+    for row in range(0, len(bins), chunk):
+        np.add.at(sums, (bins[row : row + chunk] + first_cells).ravel(), slopes[row : row + chunk].repeat(n_features))
+    return sums.reshape(n_features, max_bins)
 
 
-def best_split(node_key: tuple[int, int, int], sums: np.ndarray, features: np.ndarray, params: BoostingParams) -> Split:
-    """The split with the largest loss reduction, from a node's ``histogram`` over all rows."""
+def best_split(node: NodeKey, sums: np.ndarray, features: np.ndarray, params: BoostingParams) -> Split:
+    """The split with the largest loss reduction, from a node's ``histogram`` over all its rows."""
 
     def shrunk(side: np.ndarray) -> np.ndarray:
-        return side[0] - np.clip(side[0], -params.l1, params.l1)
+        return side.real - np.clip(side.real, -params.l1, params.l1)
 
     def reduction(side: np.ndarray) -> np.ndarray:
-        return shrunk(side) ** 2 / (side[1] + params.l2)
+        return shrunk(side) ** 2 / (side.imag + params.l2)
 
     def leaf_value(side: np.ndarray) -> float:
-        return float(-params.learning_rate * shrunk(side) / (side[1] + params.l2))
+        return float(-params.learning_rate * shrunk(side) / (side.imag + params.l2))
 
-    left = sums.cumsum(axis=2)
-    whole = left[:, 0, -1]
-    right = whole[:, None, None] - left
-    allowed = np.minimum(left[1], right[1]) >= params.min_leaf_weight
+    left = sums.cumsum(axis=1)
+    whole = left[0, -1]
+    right = whole - left
+    allowed = np.minimum(left.imag, right.imag) >= params.min_leaf_weight
     gains = np.where(allowed, reduction(left) + reduction(right) - reduction(whole), -np.inf)
-    column, last_left = np.unravel_index(gains.argmax(), gains.shape)
-    feature = int(features[column]) if gains[column, last_left] > params.min_gain else LEAF
-    values = map(leaf_value, (whole, left[:, column, last_left], right[:, column, last_left]))
-    return Split(*node_key, feature, int(last_left), *values)
+    best = np.unravel_index(gains.argmax(), gains.shape)
+    feature = int(features[best[0]]) if gains[best] > params.min_gain else LEAF
+    return Split(*node, feature, int(best[1]), *map(leaf_value, (whole, left[best], right[best])))
+
+
+def grow_subtree(
+    node: NodeKey, sums: np.ndarray, bins: np.ndarray, slopes: np.ndarray, features: np.ndarray, params: BoostingParams
+) -> Iterator[Split]:
+    """All splits at and below a node whose rows are at hand. The larger child's histogram is a difference."""
+    split = best_split(node, sums, features, params)
+    yield split
+    if split.opens_children(params.max_depth):
+        goes_right = bins[:, features.searchsorted(split.feature)] > split.last_left_bin
+        children = sorted(zip(split.children, (~goes_right, goes_right)), key=lambda child: child[1].sum())
+        smaller = histogram(bins[children[0][1]], slopes[children[0][1]], params.max_bins)
+        for (child, rows), child_sums in zip(children, (smaller, sums - smaller)):
+            yield from grow_subtree((*node[:2], child), child_sums, bins[rows], slopes[rows], features, params)
 
 
 # Tasks receive this code with their closures, so executors need only NumPy and PyArrow installed.

@@ -63,18 +63,21 @@ def list_terms(terms: DataFrame, category: str | None = None) -> DataFrame:
 class Matcher:
     """Finds the entries whose ``needle`` occurs in a text as a literal substring; overlaps all count.
 
-    The size of ``entries`` is checked once. A small list is matched within the scan, with no shuffle.
+    The size of ``entries`` is checked once. A small list is matched within the scan, with no shuffle. A large
+    one is matched by a join, which works on tables but not on streams.
     """
 
-    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> None:
+    def __init__(self, entries: DataFrame) -> None:
         self._entries = entries
-        fetched = entries.limit(max_inline + 1).collect()
-        self._inline = [row.asDict() for row in fetched] if len(fetched) <= max_inline else None
+        fetched = entries.limit(MAX_INLINE_ENTRIES + 1).collect()
+        self._inline = [row.asDict() for row in fetched] if len(fetched) <= MAX_INLINE_ENTRIES else None
 
     def with_hits(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``hits``: the matching entries as structs, sorted by their columns; empty if there are none."""
         hits_type = ArrayType(self._entries.schema)
         if self._inline is None:
+            if rows.isStreaming:
+                raise ValueError(f"a stream can be matched against at most {MAX_INLINE_ENTRIES:,} terms")
             keyed = rows.withColumn("text_key", F.unhex(F.sha2(text, 256)))
             matched = keyed.join(self._hits_by_text(keyed, text), "text_key", "left")
             return matched.select(*rows.columns, F.coalesce("hits", constant([], hits_type)).alias("hits"))

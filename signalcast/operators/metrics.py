@@ -18,6 +18,9 @@ from signalcast.operators.rows import running_totals, with_slices
 
 MICRO = "micro"
 
+# A group of up to this many rows may be sorted in one task.
+UNSLICED_ROWS = 1_000_000
+
 # Each class's scores are summarised by this many quantiles, each with a rank error of one over the accuracy.
 # The estimated area is then off by at most 1 / SKETCH_POINTS + 2 / SKETCH_ACCURACY.
 SKETCH_POINTS = 500
@@ -75,18 +78,21 @@ def _tied_wins(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_score.withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
 
 
-def _area() -> Column:
-    return F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
+def _areas(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    area = F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
+    return groups.select(*keys, F.col("positives").alias("n_pos"), F.col("negatives").alias("n_neg"), area.alias("auc"))
 
 
-def roc_auc(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roc_auc(cases: DataFrame, keys: Sequence[str], largest_group: int | None = None) -> DataFrame:
     """Per group, the exact share of (positive, negative) pairs in the right order, ties counting half.
 
     The pairs are counted from running sums, never formed. The area is null if a group lacks either side.
+    A caller that knows a bound on the ``largest_group``'s rows spares small groups the slicing.
     """
+    if largest_group is not None and largest_group <= UNSLICED_ROWS:
+        return _areas(_pool_wins(_tied_wins(cases.repartition(*keys), keys), keys, F.desc("score")), keys)
     sliced = with_slices(_tied_wins(cases, keys), keys, F.desc("score"))
-    groups = _pool_wins(_pool_wins(sliced, [*keys, "slice_no"], F.desc("score")), keys, F.col("slice_no"))
-    return groups.select(*keys, F.col("positives").alias("n_pos"), F.col("negatives").alias("n_neg"), _area().alias("auc"))
+    return _areas(_pool_wins(_pool_wins(sliced, [*keys, "slice_no"], F.desc("score")), keys, F.col("slice_no")), keys)
 
 
 def sketched_roc_auc(scored: DataFrame, keys: Sequence[str], score: str, is_positive: Column) -> DataFrame:
@@ -101,14 +107,11 @@ def sketched_roc_auc(scored: DataFrame, keys: Sequence[str], score: str, is_posi
         listed = F.coalesce(quantiles, constant([], "array<double>"))
         return F.transform(listed, lambda value: F.struct(value.alias("score"), *_sides(F.lit(positive))))
 
-    sketches = scored.groupBy(*keys).agg(
-        F.count_if(is_positive).alias("n_pos"),
-        F.count_if(~is_positive).alias("n_neg"),
-        F.concat(quantile_cases(True), quantile_cases(False)).alias("cases"),
-    )
-    group = [*keys, "n_pos", "n_neg"]
-    pooled = _pool_wins(_tied_wins(sketches.select(*group, F.inline("cases")), group), group, F.desc("score"))
-    return pooled.select(*group, _area().alias("auc_estimate"))
+    sizes = F.struct(F.count_if(is_positive).alias("n_pos"), F.count_if(~is_positive).alias("n_neg"))
+    both_sides = F.concat(quantile_cases(True), quantile_cases(False))
+    sketches = scored.groupBy(*keys).agg(sizes.alias("sizes"), both_sides.alias("cases"))
+    areas = roc_auc(sketches.select(*keys, "sizes", F.inline("cases")), [*keys, "sizes"], 2 * SKETCH_POINTS)
+    return areas.select(*keys, "sizes.*", F.col("auc").alias("auc_estimate"))
 
 
 def accuracy(decided: DataFrame, keys: Sequence[Column | str], true_class: str = "true_class") -> DataFrame:

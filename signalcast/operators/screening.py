@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalcast import defaults
-from signalcast.functions.arrays import constant, once
+from signalcast.functions.arrays import collect_map, constant, values_at
 from signalcast.functions.numbers import pearson
 from signalcast.functions.times import hour_number, hours
 from signalcast.operators.lags import Signals
@@ -65,11 +65,10 @@ def interest_after_news(scores: DataFrame, counts: DataFrame, max_lag: int = def
     The delays are folded into one array on the news side, so the far larger score table is joined only once.
     """
     lags = F.sequence(F.lit(0), F.lit(max_lag))
-    by_lag = F.map_from_entries(F.collect_list(F.struct("lag", "n")))
     recent_counts = (
         counts.withColumn("lag", F.explode(lags))
         .groupBy(F.col("keyword").alias("lowered"), (hour_number(F.col("hour_ts")) + F.col("lag")).alias("hour_no"))
-        .agg(once(by_lag, lambda known: F.transform(lags, lambda lag: F.coalesce(known[lag], F.lit(0)))).alias("recent"))
+        .agg(values_at(lags, collect_map("lag", "n"), missing=0).alias("recent"))
     )
     recent = F.coalesce("recent", F.array_repeat(F.lit(0).cast("bigint"), max_lag + 1))
     return (

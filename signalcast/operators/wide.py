@@ -7,22 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalcast.functions.arrays import constant, once
-
-
-def _values_by_keyword(value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("keyword", value))).alias("by_keyword")
+from signalcast.functions.arrays import collect_map, constant, values_at
 
 
 def hourly_vectors(long: DataFrame, value: str, keywords: Sequence[str]) -> DataFrame:
     """``(hour_ts, vector)`` from one row per hour and keyword, in the order of ``keywords``; gaps become 0."""
     listed = constant(list(keywords), "array<string>")
-    hours = long.where(F.array_contains(listed, F.col("keyword"))).groupBy("hour_ts").agg(_values_by_keyword(value))
-
-    def in_order(by_keyword: Column) -> Column:
-        return F.transform(listed, lambda keyword: F.coalesce(by_keyword[keyword].cast("double"), F.lit(0.0)))
-
-    return hours.select("hour_ts", once(F.col("by_keyword"), in_order).alias("vector"))
+    vector = values_at(listed, collect_map("keyword", F.col(value).cast("double")), missing=0.0)
+    return long.where(F.array_contains(listed, F.col("keyword"))).groupBy("hour_ts").agg(vector.alias("vector"))
 
 
 def vector_or_zeros(width: int) -> Column:
@@ -38,6 +30,6 @@ def column_lists(members: DataFrame, owner: str, order: str = "keyword") -> Data
 
 def side_by_side(long: DataFrame, keys: Sequence[str], value: str, columns: DataFrame) -> DataFrame:
     """Per ``keys`` and hour, the ``values`` of the ``keywords`` that ``column_lists`` gives; gaps stay null."""
-    hours = long.groupBy(*keys, "hour_ts").agg(_values_by_keyword(value)).join(columns, columns.columns[0])
-    values = F.transform("keywords", lambda keyword: F.col("by_keyword")[keyword])
-    return hours.select(*keys, "hour_ts", values.alias("values"))
+    hours = long.groupBy(*keys, "hour_ts").agg(collect_map("keyword", value).alias("known"))
+    values = values_at(F.col("keywords"), F.col("known"))
+    return hours.join(columns, columns.columns[0]).select(*keys, "hour_ts", values.alias("values"))

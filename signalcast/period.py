@@ -61,6 +61,11 @@ class Period:
         numbers = spark.range(hours_since_epoch(self.start), hours_since_epoch(self.end) + 1)
         return numbers.select(hour_from_number(F.col("id")).alias("hour_ts"))
 
+    def week_names(self) -> list[str]:
+        """The Mondays, as ``yyyy-MM-dd``, of the weeks that the period touches."""
+        monday = self.start.date() - timedelta(days=self.start.weekday())
+        return [str(monday + timedelta(days=day)) for day in range(0, (self.end.date() - monday).days + 1, 7)]
+
     def tail_start(self, share: float) -> datetime:
         """The first of the period's last ``ceil(share * n_hours)`` hours."""
         return self.end + HOUR - math.ceil(exact_share(share) * self.n_hours) * HOUR

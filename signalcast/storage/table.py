@@ -44,9 +44,15 @@ class StoredTable:
         return f"{self.path}/commits/{version:010d}.json"
 
     def _current(self) -> dict[str, Any]:
-        if files.exists(self.spark, self._commit_path(self._version + 1)):
-            self._version = int(files.list_names(self.spark, f"{self.path}/commits")[-1].removesuffix(".json"))
-            self._commit = files.read_json(self.spark, self._commit_path(self._version))
+        """The newest commit. Versions have no gaps, so it is found in growing strides, without listing them all."""
+        version, stride = self._version, 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._version:
+            self._version, self._commit = version, files.read_json(self.spark, self._commit_path(version))
         return self._commit
 
     def exists(self) -> bool:

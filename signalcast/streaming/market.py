@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalcast.functions.times import week_name
 from signalcast.operators import forecasts, interest, metrics, orders, prices, timeseries
 from signalcast.operators.orders import STANDARD_FORMAT, OrderFormat
 from signalcast.operators.rows import keep_latest
 from signalcast.operators.signals import TICKER_HOUR, VOLUME_SIGNALS
+from signalcast.session import run_together
 from signalcast.storage.table import StoredTable
 from signalcast.storage.workspace import materialize
 from signalcast.streaming import runner
@@ -29,26 +31,34 @@ def sum_volume(
     return runner.start(volume, store, lambda changed, _: table.upsert(changed, orders.VOLUME_KEYS), every)
 
 
+def _week_edges(points: DataFrame) -> DataFrame:
+    """Each ticker's first and last point of every week."""
+    week = Window.partitionBy("ticker", week_name(F.col("hour_ts")))
+    is_edge = F.col("hour_ts").isin(F.min("hour_ts").over(week), F.max("hour_ts").over(week))
+    return keep_latest(points, TICKER_HOUR).withColumn("is_edge", is_edge).where("is_edge").drop("is_edge")
+
+
 def fill_closes(price_bars: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Keep a gap-free series from each ticker's first to its last bar on the hour in ``<store>/hourly_closes``.
 
-    A batch restates only the hours between each of its bars and that bar's two neighbours.
+    A batch restates only the hours between each of its bars and that bar's two neighbours. A neighbour lies in
+    the bar's own week or is the first or last bar of another, so the rest of the history is not read.
     """
     spark = price_bars.sparkSession
     observed = StoredTable.by_week(spark, f"{store}/observed_hours")
+    edges = StoredTable(spark, f"{store}/week_edges", F.year("hour_ts"))
     closes = StoredTable.by_week(spark, f"{store}/{HOURLY_CLOSES}")
+    latest = partial(keep_latest, keys=TICKER_HOUR)
 
     def restate(batch: DataFrame, _: int) -> None:
-        arrived = materialize(keep_latest(batch, TICKER_HOUR))
-        observed.merge(arrived, partial(keep_latest, keys=TICKER_HOUR))
-        points = (
-            observed.read()
-            .join(arrived.select("ticker").distinct(), "ticker", "left_semi")
-            .join(arrived.select(*TICKER_HOUR, F.lit(True).alias("is_new")), TICKER_HOUR, "left")
-        )
+        arrived = materialize(latest(batch))
+        run_together(spark, [partial(observed.merge, arrived, latest), partial(edges.merge, arrived, _week_edges)])
+        around = latest(observed.read(observed.partitions_of(arrived)).unionByName(edges.read()))
+        points = around.join(arrived.select(*TICKER_HOUR, F.lit(True).alias("is_new")), TICKER_HOUR, "left")
         ends_anew = F.lead("is_new").over(Window.partitionBy("ticker").orderBy("hour_ts"))
-        spans = timeseries.spans(points.withColumn("is_changed", F.coalesce("is_new", ends_anew)), ["ticker"], "close_price")
-        closes.upsert(timeseries.interpolate(spans.where("is_changed"), ["ticker"], "close_price"), TICKER_HOUR)
+        marked = points.withColumn("is_changed", F.coalesce("is_new", ends_anew))
+        changed = timeseries.spans(marked, ["ticker"], "close_price").where("is_changed")
+        closes.upsert(timeseries.interpolate(changed, ["ticker"], "close_price"), TICKER_HOUR)
 
     return runner.start(prices.on_the_hour(prices.usable_bars(price_bars)), store, restate, every)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalcast import defaults
-from signalcast.functions.arrays import once
+from signalcast.functions.arrays import collect_map, values_at
 from signalcast.functions.times import hour_from_number, hour_number, week_name
 from signalcast.models import forecasters
 from signalcast.models.model import Model
@@ -69,13 +69,13 @@ def _latest_lags(counts: DataFrame, keywords: DataFrame, n_lags: int) -> DataFra
     hour_no = hour_number(F.col("hour_ts"))
     newest = F.lit(counts.agg(F.max(hour_no)).first()[0]).cast("bigint")
     recent = counts.groupBy("keyword", (newest - hour_no).alias("age")).agg(F.sum("n").alias("n"))
-    by_age = recent.where(F.col("age") < n_lags).groupBy("keyword").agg(F.collect_list(F.struct("age", "n")).alias("by_age"))
-    ages = F.sequence(F.lit(0), F.lit(n_lags - 1))
-    listed = once(F.map_from_entries("by_age"), lambda known: F.transform(ages, lambda age: F.coalesce(known[age], F.lit(0))))
+    by_age = values_at(F.sequence(F.lit(0), F.lit(n_lags - 1)), collect_map(F.col("age").cast("int"), "n"), missing=0)
+    listed = recent.where(F.col("age") < n_lags).groupBy("keyword").agg(by_age.alias("lags"))
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), n_lags)
     return (
         keywords.where(newest.isNotNull())
-        .join(by_age, "keyword", "left")
-        .select("keyword", hour_from_number(newest + 1).alias("hour_ts"), listed.alias("lags"))
+        .join(listed, "keyword", "left")
+        .select("keyword", hour_from_number(newest + 1).alias("hour_ts"), F.coalesce("lags", zeros).alias("lags"))
     )
 
 
