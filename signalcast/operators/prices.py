@@ -115,11 +115,12 @@ def point_in_time_returns(bars: DataFrame, period: Period) -> DataFrame:
     """Hourly closes and scaled moves that use only bars at or before each hour.
 
     Each bar competes for the first hour at which it was known, so the as-of lookup is an aggregate and a
-    forward fill instead of a range join.
+    forward fill instead of a range join. Bars after the period fold into an empty point, which keeps their ticker.
     """
-    known_at = F.greatest(hour_ceiling(F.col("bar_ts")), F.lit(period.start)).alias("hour_ts")
-    newest = F.max(F.struct("bar_ts", "load_order", "close_price")).alias("bar")
-    points = bars.where(F.col("bar_ts") <= F.lit(period.end)).groupBy("ticker", known_at).agg(newest)
+    in_time = F.col("bar_ts") <= F.lit(period.end)
+    known_at = F.greatest(F.when(in_time, hour_ceiling(F.col("bar_ts"))), F.lit(period.start))
+    newest = F.max(F.when(in_time, F.struct("bar_ts", "load_order", "close_price")))
+    points = bars.groupBy("ticker", known_at.alias("hour_ts")).agg(newest.alias("bar"))
 
     so_far = Window.partitionBy("ticker").orderBy("hour_ts")
     close = F.col("bar.close_price")

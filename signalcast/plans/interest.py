@@ -55,7 +55,7 @@ def export_categories(
         members = members.where(F.col("category") == category)
 
     listed = readings.join(members, "keyword", "left_semi")
-    current = materialize(keep_latest(listed, interest.SERIES_HOUR).drop("load_order"))
+    current = materialize(keep_latest(listed, interest.SERIES_HOUR).select(*interest.SERIES_HOUR, "interest", "is_partial"))
     aligned = materialize(interest.align_categories(current, members))
     headers = wide.column_lists(members, "category", "term_id").withColumnRenamed("keywords", "names")
     run_together(

@@ -66,3 +66,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{len(differing)} values differ in {name}: {differing[:5]}"
+
+
+def pairwise_auc(scores, positive) -> float | None:
+    """The ROC area by brute force: every positive against every negative, ties counting half."""
+    scores, positive = np.asarray(scores), np.asarray(positive, bool)
+    if positive.all() or not positive.any():
+        return None
+    negatives = scores[~positive]
+    return float(np.mean([(np.sign(score - negatives).mean() + 1) / 2 for score in scores[positive]]))
