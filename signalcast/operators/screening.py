@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalcast import defaults
 from signalcast.functions.arrays import collect_map, constant, values_at
 from signalcast.functions.numbers import pearson
-from signalcast.functions.times import hour_number, hours
+from signalcast.functions.times import hour_from_number, hour_number, hours
 from signalcast.operators.lags import Signals
 from signalcast.operators.signals import RETURN_SIGNAL
 
@@ -80,16 +80,22 @@ def interest_after_news(scores: DataFrame, counts: DataFrame, max_lag: int = def
     )
 
 
-def word_evidence(word_counts: DataFrame, surprises: DataFrame) -> DataFrame:
-    """``(word, z)``: how clearly a word's hourly count foretells the next hour's ``surprise``.
+def word_evidence(word_counts: DataFrame, surprises: DataFrame, max_lag: int = defaults.LAG_HOURS) -> DataFrame:
+    """``(word, z)``: how clearly a word's hourly count foretells a ``surprise``, at the delay that suits it best.
 
     ``surprises`` has one row per hour. ``z`` is the correlation times the root of the number of hours. It is
     summed from the non-zero counts alone, so the table of all words and hours is never filled in.
     """
     n_hours, mean, spread = surprises.agg(F.count("*"), F.avg("surprise"), F.stddev_pop("surprise")).first()
     standardized = F.try_divide(F.col("surprise") - F.lit(mean), F.lit(spread))
-    hour_before = surprises.select((F.col("hour_ts") - hours(1)).alias("hour_ts"), standardized.alias("surprise"))
+    lags = F.sequence(F.lit(1), F.lit(max_lag))
+    upcoming = (
+        surprises.withColumn("lag", F.explode(lags))
+        .groupBy(hour_from_number(hour_number(F.col("hour_ts")) - F.col("lag")).alias("hour_ts"))
+        .agg(values_at(lags, collect_map("lag", standardized), missing=0.0).alias("upcoming"))
+    )
     count = F.col("n").cast("double")
-    count_spread = F.sqrt(F.greatest(F.sum(count * count) - F.try_divide(F.sum(count) ** 2, F.lit(n_hours)), F.lit(0.0)))
-    z = F.try_divide(F.sum(count * F.col("surprise")), count_spread)
-    return word_counts.join(hour_before, "hour_ts").groupBy("word").agg(z.alias("z"))
+    count_variation = F.sum(count * count) - F.try_divide(F.sum(count) ** 2, F.lit(n_hours))
+    strongest = F.array_max(F.array(*(F.sum(count * F.col("upcoming")[index]) for index in range(max_lag))))
+    z = F.when(count_variation > 0, strongest / F.sqrt(count_variation))
+    return word_counts.join(upcoming, "hour_ts").groupBy("word").agg(z.alias("z"))
