@@ -11,6 +11,9 @@ DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
 INTEREST = r"^\d{1,3}(\.0)?\z"
 INTEREST_BELOW_ONE = "<1"
 
+# The relative error that a sum over many years of hours can gather.
+ROUNDING_NOISE = 1e-11
+
 
 def is_finite(number: Column) -> Column:
     """True unless the number is null, NaN or infinite. Spark orders NaN above infinity."""
@@ -28,11 +31,11 @@ def interest_value(text: Column) -> Column:
     return F.when(text == INTEREST_BELOW_ONE, 0).when(text.rlike(INTEREST), whole_part)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Aggregate non-null pairs to their correlation; null if either side is constant.
+def squared_deviations(values: Column, n: Column) -> Column:
+    """Aggregate to the sum of squared deviations from the mean of ``n`` values; absent and null ones are zeros.
 
-    Constancy is read from the extremes, because a variance merged from many tasks can be rounding noise
-    instead of zero.
+    The result is null if the values are constant, in which case the difference of sums is mere rounding.
     """
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    squares = F.sum(values * values)
+    deviations = squares - F.try_divide(F.sum(values) * F.sum(values), n)
+    return F.when(deviations > squares * ROUNDING_NOISE, deviations)

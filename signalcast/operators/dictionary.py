@@ -131,5 +131,16 @@ def search_terms(terms: DataFrame) -> DataFrame:
 
 
 def search_matcher(terms: DataFrame) -> Matcher:
-    """Matches titles with marked word edges; the hits have a ``category`` and a ``term``."""
-    return Matcher(search_terms(terms).withColumn("needle", mark_word_edges(F.col("term"))))
+    """Matches lower-cased titles; the hits have a ``category``, and suit ``with_whole_word_hits``."""
+    term = F.col("term")
+    return Matcher(search_terms(terms).select("category", term.alias("needle"), mark_word_edges(term).alias("marked")))
+
+
+def with_whole_word_hits(rows: DataFrame, matcher: Matcher, text: Column) -> DataFrame:
+    """Add the ``hits`` of a ``search_matcher`` that have no letter or digit directly before or after them."""
+
+    def standing_alone(marked_text: Column) -> Column:
+        return F.filter("hits", lambda hit: marked_text.contains(hit["marked"]))
+
+    confirmed = F.when(F.size("hits") > 0, once(mark_word_edges(text), standing_alone)).otherwise(F.col("hits"))
+    return with_computed(matcher.with_hits(rows, text), hits=confirmed)

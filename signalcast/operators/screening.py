@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast import defaults
 from signalcast.functions.arrays import collect_map, constant, values_at
-from signalcast.functions.numbers import pearson
+from signalcast.functions.numbers import squared_deviations
 from signalcast.functions.times import hour_from_number, hour_number, hours
 from signalcast.operators.lags import Signals
 from signalcast.operators.signals import RETURN_SIGNAL
@@ -40,43 +42,63 @@ def keyword_lift(labels: DataFrame, news: Signals) -> DataFrame:
 def lag_correlations(signals: Signals, target: str = RETURN_SIGNAL) -> DataFrame:
     """Per series, signal and lag, the correlation of that feature with the carried column ``target``.
 
-    Features are unrolled within the stage that aggregates them, so only running moments are shuffled.
+    Instead of lagging every signal, the one target is led: each signal value is read once and added to the sums
+    of all its lags. The zeros before a series starts add nothing to those sums.
     """
-    width = len(signals.names)
-    feature = F.when(F.col(target).isNotNull(), F.col("feature"))
-    moments = (
-        signals.lag_features()
-        .select(*signals.keys, target, F.posexplode("features").alias("position", "feature"))
-        .groupBy(*signals.keys, "position")
-        .agg(F.count(target).alias("n"), pearson(feature, F.col(target)).alias("correlation"))
+    series = Window.partitionBy(*signals.keys)
+    standardized = F.try_divide(F.col(target) - F.avg(target).over(series), F.stddev_pop(target).over(series))
+    ahead = F.array(*(F.lead("z", lag).over(series.orderBy("hour_ts")) for lag in range(1, signals.lags + 1)))
+
+    def correlation(z: Column) -> Column:
+        deviations = squared_deviations(F.when(z.isNotNull(), F.col("value")), F.col("n"))
+        return F.sum(F.col("value") * z) / F.sqrt(deviations * F.col("n"))
+
+    by_lag = (
+        signals.rows.withColumns({"n": F.count(target).over(series), "z": standardized})
+        .withColumn("ahead", ahead)
+        .select(*signals.keys, "n", "ahead", F.posexplode("signals").alias("position", "value"))
+        .groupBy(*signals.keys, "n", "position")
+        .agg(F.array(*(correlation(F.col("ahead")[index]) for index in range(signals.lags))).alias("by_lag"))
     )
-    return moments.select(
+    return by_lag.select("*", F.posexplode("by_lag").alias("index", "correlation")).select(
         *signals.keys,
-        F.get(constant(list(signals.names), "array<string>"), F.col("position") % width).alias("signal_name"),
-        (F.floor(F.col("position") / width) + 1).cast("int").alias("lag_hours"),
+        F.get(constant(list(signals.names), "array<string>"), "position").alias("signal_name"),
+        (F.col("index") + 1).alias("lag_hours"),
         "n",
         "correlation",
     )
 
 
+def _nearby_values(hourly: DataFrame, keys: Sequence[str], value: Column, offsets: range) -> DataFrame:
+    """Per key and hour, ``nearby``: the values that lie the given numbers of hours later, 0 where there is none."""
+    listed = constant(list(offsets), "array<int>")
+    return (
+        hourly.withColumn("offset", F.explode(listed))
+        .groupBy(*keys, hour_from_number(hour_number(F.col("hour_ts")) - F.col("offset")).alias("hour_ts"))
+        .agg(values_at(listed, collect_map("offset", value), missing=0.0).alias("nearby"))
+    )
+
+
 def interest_after_news(scores: DataFrame, counts: DataFrame, max_lag: int = defaults.LAG_HOURS) -> DataFrame:
     """Per interest series and delay, the correlation of its score with its keyword's earlier headline count.
 
     The delays are folded into one array on the news side, so the far larger score table is joined only once.
     """
-    lags = F.sequence(F.lit(0), F.lit(max_lag))
-    recent_counts = (
-        counts.withColumn("lag", F.explode(lags))
-        .groupBy(F.col("keyword").alias("lowered"), (hour_number(F.col("hour_ts")) + F.col("lag")).alias("hour_no"))
-        .agg(values_at(lags, collect_map("lag", "n"), missing=0).alias("recent"))
-    )
-    recent = F.coalesce("recent", F.array_repeat(F.lit(0).cast("bigint"), max_lag + 1))
+    earlier = range(0, -max_lag - 1, -1)
+    recent = _nearby_values(counts.withColumnRenamed("keyword", "lowered"), ["lowered"], F.col("n").cast("double"), earlier)
+    score, n = F.col("score"), F.count("*")
+
+    def correlation(headlines: Column) -> Column:
+        shared = F.sum(score * headlines) - F.sum(score) * F.sum(headlines) / n
+        return shared / F.sqrt(squared_deviations(score, n) * squared_deviations(headlines, n))
+
     return (
-        scores.withColumns({"lowered": F.lower("keyword"), "hour_no": hour_number(F.col("hour_ts"))})
-        .join(recent_counts, ["lowered", "hour_no"], "left")
-        .select("geo", "keyword", "score", F.posexplode(recent).alias("lag_hours", "headlines"))
-        .groupBy("geo", "keyword", "lag_hours")
-        .agg(F.count("*").alias("n"), pearson(F.col("score"), F.col("headlines")).alias("correlation"))
+        scores.withColumn("lowered", F.lower("keyword"))
+        .join(recent, ["lowered", "hour_ts"], "left")
+        .groupBy("geo", "keyword")
+        .agg(n.alias("n"), F.array(*(correlation(F.col("nearby")[lag]) for lag in range(max_lag + 1))).alias("by_lag"))
+        .select("*", F.posexplode("by_lag").alias("lag_hours", "correlation"))
+        .select("geo", "keyword", "lag_hours", "n", "correlation")
     )
 
 
@@ -88,14 +110,8 @@ def word_evidence(word_counts: DataFrame, surprises: DataFrame, max_lag: int = d
     """
     n_hours, mean, spread = surprises.agg(F.count("*"), F.avg("surprise"), F.stddev_pop("surprise")).first()
     standardized = F.try_divide(F.col("surprise") - F.lit(mean), F.lit(spread))
-    lags = F.sequence(F.lit(1), F.lit(max_lag))
-    upcoming = (
-        surprises.withColumn("lag", F.explode(lags))
-        .groupBy(hour_from_number(hour_number(F.col("hour_ts")) - F.col("lag")).alias("hour_ts"))
-        .agg(values_at(lags, collect_map("lag", standardized), missing=0.0).alias("upcoming"))
-    )
+    upcoming = _nearby_values(surprises, [], standardized, range(1, max_lag + 1))
     count = F.col("n").cast("double")
-    count_variation = F.sum(count * count) - F.try_divide(F.sum(count) ** 2, F.lit(n_hours))
-    strongest = F.array_max(F.array(*(F.sum(count * F.col("upcoming")[index]) for index in range(max_lag))))
-    z = F.when(count_variation > 0, strongest / F.sqrt(count_variation))
+    strongest = F.array_max(F.array(*(F.sum(count * F.col("nearby")[index]) for index in range(max_lag))))
+    z = strongest / F.sqrt(squared_deviations(count, F.lit(n_hours)))
     return word_counts.join(upcoming, "hour_ts").groupBy("word").agg(z.alias("z"))

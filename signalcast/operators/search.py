@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalcast import defaults
-from signalcast.functions.text import mark_word_edges
 from signalcast.functions.times import hour_ceiling, hour_from_number, hour_number
-from signalcast.operators.dictionary import Matcher
+from signalcast.operators.dictionary import Matcher, with_whole_word_hits
 from signalcast.operators.rows import top_per_group
+from signalcast.period import HOUR, hours_since_epoch
+
+HIT_COLUMNS = ("category", "article_id", "crawled_at", "terms")
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,10 @@ def search_articles(articles: DataFrame, matcher: Matcher, scope: SearchScope =
 
     ``matcher`` is a ``dictionary.search_matcher``. All the articles' columns are kept.
     """
-    matched = matcher.with_hits(articles.where(scope.admits()), mark_word_edges(F.lower("title")))
+    matched = with_whole_word_hits(articles.where(scope.admits()), matcher, F.lower("title"))
     per_category = matched.withColumn("category", F.explode(F.array_distinct("hits.category")))
     own_hits = F.filter("hits", lambda hit: hit["category"].eqNullSafe(F.col("category")))
-    return per_category.withColumn("terms", own_hits["term"]).drop("hits")
+    return per_category.withColumn("terms", own_hits["needle"]).drop("hits")
 
 
 def first_crawled(hits: DataFrame, count: int = 5) -> DataFrame:
@@ -52,12 +54,19 @@ def first_crawled(hits: DataFrame, count: int = 5) -> DataFrame:
     return earliest.select("category", "place", "article_id", "crawled_at")
 
 
-def with_runs(hits: DataFrame, lookback_hours: int = defaults.LOOKBACK_HOURS) -> DataFrame:
-    """Repeat each hit for every hourly run, ``run_ts``, whose lookback covers its crawl time."""
+def with_runs(hits: DataFrame, lookback_hours: int, after: datetime | None, through: datetime | None) -> DataFrame:
+    """Repeat each hit for every hourly run, ``run_ts``, whose lookback covers it, within the given bounds."""
     if lookback_hours < 1:
         raise ValueError(f"the lookback is at least one hour, got {lookback_hours}")
     first_run = hour_number(hour_ceiling(F.col("crawled_at")))
-    numbered = hits.withColumn("run_ts", F.explode(F.sequence(first_run, first_run + (lookback_hours - 1))))
+    last_run = first_run + (lookback_hours - 1)
+    if after:
+        hits = hits.where(F.col("crawled_at") > F.lit(after + (1 - lookback_hours) * HOUR))
+        first_run = F.greatest(first_run, F.lit(hours_since_epoch(after) + 1))
+    if through:
+        hits = hits.where(F.col("crawled_at") <= F.lit(through))
+        last_run = F.least(last_run, F.lit(hours_since_epoch(through)))
+    numbered = hits.where(first_run <= last_run).withColumn("run_ts", F.explode(F.sequence(first_run, last_run)))
     return numbered.withColumn("run_ts", hour_from_number(F.col("run_ts")))
 
 

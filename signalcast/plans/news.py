@@ -11,7 +11,7 @@ from signalcast import defaults
 from signalcast.functions.times import hour_number
 from signalcast.operators import dictionary, news, search
 from signalcast.operators.search import ENGLISH_NEWS, SearchScope
-from signalcast.period import EPOCH, HOUR, as_utc, hours_since_epoch
+from signalcast.period import EPOCH, HOUR, as_utc
 from signalcast.sources import inputs
 from signalcast.storage import sinks
 from signalcast.storage.table import StoredTable
@@ -50,8 +50,10 @@ def collect(
     start = as_utc(as_of) - lookback_hours * HOUR
     recent = search_archive(spark, articles, keywords, scope).where(F.col("crawled_at") > F.lit(start))
     batch = materialize(recent.withColumn("batch_start", F.lit(start)))
-    writer = sinks.sorted_writer(batch, ["category"], ["crawled_at", "article_id"])
-    writer.json(f"{output}/batch={start:%Y-%m-%d_%H_%M_%S}", timestampFormat=sinks.JSON_TIME_FORMAT, ignoreNullFields=False)
+    order = ("category", "crawled_at", "article_id")
+    sinks.sorted_writer(sinks.spread_in_order(batch, *order), *order).json(
+        f"{output}/batch={start:%Y-%m-%d_%H_%M_%S}", timestampFormat=sinks.JSON_TIME_FORMAT, ignoreNullFields=False
+    )
     return batch
 
 
@@ -66,29 +68,20 @@ def backfill(
 ) -> DataFrame:
     """Replay the hourly collection over the archive, through the run at ``until``, and report on every run.
 
-    The selected rows are appended to ``table`` with their ``category`` and ``run_ts``. Runs are committed in
-    time order together with the last one finished, so a later call goes on from there.
+    Each selected hit is appended to ``table`` with its ``category`` and ``run_ts``; the texts stay in the archive.
+    Runs are committed in time order together with the last one finished, so a later call goes on from there.
     """
     stored = StoredTable.by_week(spark, table, "run_ts")
-    run_no = hour_number(F.col("run_ts"))
 
-    def unfinished(hits: DataFrame, last_run: int | None) -> DataFrame:
-        """Narrow hits to those that an unfinished run up to ``last_run`` selects."""
-        if (finished := stored.notes().get("finished_run")) is not None:
-            hits = hits.where(F.col("crawled_at") > F.lit(EPOCH + (finished + 1 - lookback_hours) * HOUR))
-        return hits if last_run is None else hits.where(F.col("crawled_at") <= F.lit(EPOCH + last_run * HOUR))
-
-    def selections(hits: DataFrame, last_run: int | None) -> DataFrame:
-        selected = search.with_runs(unfinished(hits, last_run), lookback_hours)
-        if (finished := stored.notes().get("finished_run")) is not None:
-            selected = selected.where(run_no > finished)
-        return selected if last_run is None else selected.where(run_no <= last_run)
-
-    final_run = None if until is None else hours_since_epoch(as_utc(until))
-    archive = search_archive(spark, articles, keywords, scope).where(F.col("crawled_at").isNotNull())
-    # The archive is searched once; each commit then reads its own range of crawl times from the saved hits.
-    hits = sinks.save(unfinished(archive, final_run), new_folder(spark, "backfill"), "hits")
-    last_runs = selections(hits, final_run).groupBy(F.floor(run_no / RUNS_PER_COMMIT)).agg(F.max(run_no).alias("run"))
-    for last_run in sorted(row.run for row in last_runs.collect()):
-        stored.write(selections(hits, last_run), notes={"finished_run": last_run})
-    return search.run_report(stored.read() if stored.exists() else selections(hits, final_run))
+    def pending(hits: DataFrame, through: datetime | None) -> DataFrame:
+        finished = stored.notes().get("finished_run")
+        return search.with_runs(hits, lookback_hours, finished and as_utc(finished), through)
+
+    final_run = until and as_utc(until)
+    archive = search_archive(spark, articles, keywords, scope).select(*search.HIT_COLUMNS)
+    hits = sinks.save(archive.where(F.col("crawled_at").isNotNull()), new_folder(spark, "backfill"), "hits")
+    run_no = hour_number(F.col("run_ts"))
+    commits = pending(hits, final_run).groupBy(F.floor(run_no / RUNS_PER_COMMIT)).agg(F.max(run_no).alias("last_run"))
+    for last_run in sorted(EPOCH + row.last_run * HOUR for row in commits.collect()):
+        stored.write(pending(hits, last_run), notes={"finished_run": last_run.isoformat()})
+    return search.run_report(stored.read() if stored.exists() else pending(hits, final_run))

@@ -22,9 +22,9 @@ def save_volume(spark: SparkSession, orders: str, output: str, layout: OrderForm
 
 def save_closed_orders(spark: SparkSession, orders: str, output: str, layout: OrderFormat = STANDARD_FORMAT) -> DataFrame:
     """Write the typed closed orders to ``<output>/closed_orders``, each pair's sorted by order id."""
-    closed = closed_orders(inputs.read_orders(spark, orders), layout)
+    closed = closed_orders(sinks.spread_in_order(inputs.read_orders(spark, orders), "pair", "order_id"), layout)
     path = f"{output}/closed_orders"
-    sinks.sorted_writer(closed, ["pair"], ["order_id"]).parquet(path)
+    sinks.sorted_writer(closed, "pair", "order_id").parquet(path)
     stored = spark.read.schema(closed.schema).parquet(path)
     # Spark reads an empty folder name back as null.
     return stored.withColumn("pair", F.coalesce("pair", F.lit(""))).select(*closed.columns)

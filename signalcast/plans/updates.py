@@ -25,10 +25,12 @@ from signalcast.storage.workspace import materialize
 BAR_KEYS = ["ticker", "bar_ts"]
 EXPORT_KEYS = ["pair", "exported_at"]
 
-# Orders are stored in ranges of ids, because an export holds recent orders; the ranges share a fixed number of
-# partitions, whatever the ids are.
-IDS_PER_RANGE = 2**22
+# Orders are stored in ranges of ids, because an export holds recent orders. The first load is cut into this many
+# ranges; later ones have the same width and share a fixed number of partitions, whatever the ids are.
+FIRST_ID_RANGES = 24
+MIN_IDS_PER_RANGE = 10_000
 ORDER_PARTITIONS = 1024
+
 TICKER_PARTITIONS = 256
 
 
@@ -97,8 +99,13 @@ def upsert_order_states(
     layout: OrderFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Merge the exports made ``after`` one time and ``through`` another into each order's stored state."""
-    stored = StoredTable(spark, table, F.pmod(F.floor(F.col("order_id") / IDS_PER_RANGE), F.lit(ORDER_PARTITIONS)))
-    stored.merge(orders.order_states(_exports(spark, exports, after, through), layout), orders.merge_states)
+    rows = _exports(spark, exports, after, through)
+    width = StoredTable(spark, table).notes().get("ids_per_range")
+    if not width:
+        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).fillna(0).first()
+        width = max(MIN_IDS_PER_RANGE, (highest - lowest) // FIRST_ID_RANGES)
+    stored = StoredTable(spark, table, F.expr(f"pmod(order_id DIV {width}, {ORDER_PARTITIONS})"))
+    stored.merge(orders.order_states(rows, layout), orders.merge_states, {"ids_per_range": width})
     return stored.read()
 
 

@@ -76,7 +76,7 @@ def approx_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's archive of English news, with the words and phrases that hit."""
-    return jobs.search_archive(spark, *_paths(data_dir)).select("category", "article_id", "crawled_at", "terms")
+    return jobs.search_archive(spark, *_paths(data_dir)).select(*search.HIT_COLUMNS)
 
 
 def article_preview(spark: SparkSession, data_dir: str) -> DataFrame:

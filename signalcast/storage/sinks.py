@@ -28,15 +28,18 @@ def save(rows: DataFrame, output: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
-def sorted_writer(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
-    """A writer of one folder per value of ``folders``, whose files, taken by name, are sorted by ``order``.
+def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give each task a range of ``keys``. A last key, the source partition, splits even a mass of tied rows.
 
-    Range partitioning spreads a large folder over many tasks. Its last key, the source partition, also splits
-    a mass of rows that tie on everything else.
+    Spark reads ``rows`` one more time to sample the ranges, so costly work should come after this.
     """
-    spread = rows.withColumn("source_partition", F.spark_partition_id())
-    ranged = spread.repartitionByRange(*folders, *order, "source_partition").drop("source_partition")
-    return ranged.sortWithinPartitions(*folders, *order).write.mode("overwrite").partitionBy(*folders)
+    marked = rows.withColumn("source_partition", F.spark_partition_id())
+    return marked.repartitionByRange(*keys, "source_partition").drop("source_partition")
+
+
+def sorted_writer(spread: DataFrame, folder: str, *order: str) -> DataFrameWriter:
+    """For rows from ``spread_in_order``: one folder per value of ``folder``, whose files, by name, are in ``order``."""
+    return spread.sortWithinPartitions(folder, *order).write.mode("overwrite").partitionBy(folder)
 
 
 def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[str]) -> None:

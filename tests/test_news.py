@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalcast.defaults import PERIOD
-from signalcast.functions.text import mark_word_edges
 from signalcast.operators import dictionary, news
 from signalcast.plans import news as jobs
 from signalcast.queries.catalog import all_queries
@@ -56,10 +55,11 @@ def test_whole_word_search_agrees_with_a_pattern_on_all_short_texts(spark, monke
 
     terms, titles = texts(2), texts(4)
     matcher = dictionary.search_matcher(frame(spark, "keyword_terms", numbered([("c", term) for term in terms])))
-    matched = matcher.with_hits(frame(spark, "title string", [(title,) for title in titles]), mark_word_edges(F.col("title")))
+    rows = frame(spark, "title string", [(title,) for title in titles])
+    matched = dictionary.with_whole_word_hits(rows, matcher, F.col("title"))
     patterns = {term: re.compile(rf"(?<![^\W_]){re.escape(term)}(?![^\W_])") for term in sorted(terms)}
     expected = [(title, [term for term, pattern in patterns.items() if pattern.search(title)]) for title in titles]
-    assert tuples(matched, "title", "hits.term") == sorted(expected)
+    assert tuples(matched, "title", "hits.needle") == sorted(expected)
 
 
 def test_one_category_keeps_its_positions_among_all_keywords(spark):
