@@ -16,7 +16,18 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from signalcast.plans import experiments, interest, loading, news, orders, prices, refinement, stacked, training, updates
+from signalcast.plans import (
+    experiments,
+    interest,
+    loading,
+    news,
+    orders,
+    prices,
+    refinement,
+    stacked,
+    training,
+    updates,
+)
 from signalcast.queries.catalog import all_queries
 from signalcast.session import build_session
 from signalcast.sources import inputs
@@ -42,6 +53,8 @@ JOBS: dict[str, Callable] = {
     "normalize-interest": interest.save_scores,
     "export-interest": interest.export_categories,
     "count-keywords": news.count_keywords,
+    "prune-keywords": news.prune_keywords,
+    "search-news": news.search_archive,
     "collect-news": news.collect,
     "backfill-news": news.backfill,
     "load-feed": loading.load_feed,

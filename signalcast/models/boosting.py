@@ -28,6 +28,7 @@ from signalcast.models.params import AUC, BoostingParams
 from signalcast.models.trees import Split
 from signalcast.operators import metrics
 from signalcast.operators.lags import Signals
+from signalcast.operators.rows import small_table
 from signalcast.session import run_together
 from signalcast.storage.workspace import materialize
 
@@ -84,17 +85,14 @@ class Fit:
 
     def history_table(self) -> DataFrame:
         """One row per round, with the metric of the model cut after that round on either split."""
-        metric, numbers = self.model.params.metric, range(1, len(self.history.rounds) + 1)
-        train, test = zip(*self.history.rounds)
-        columns = {
-            "round_no": pa.array(numbers, pa.int32()),
-            "n_train": [self.n_train] * len(numbers),
-            "n_test": [self.n_test] * len(numbers),
-            f"train_{metric}": pa.array(train, pa.float64()),
-            f"test_{metric}": pa.array(test, pa.float64()),
-            "is_best": [number == self.history.best_round for number in numbers],
-        }
-        return self.segments.sparkSession.createDataFrame(pa.table(columns))
+        metric = self.model.params.metric
+        rows = [
+            (round_no, self.n_train, self.n_test, *measured, round_no == self.history.best_round)
+            for round_no, measured in enumerate(self.history.rounds, 1)
+        ]
+        measures = f"train_{metric} double, test_{metric} double"
+        schema = f"round_no int, n_train bigint, n_test bigint, {measures}, is_best boolean"
+        return small_table(self.segments.sparkSession, rows, schema)
 
 
 def _task_count(examples: Signals, n_hours: int) -> int:
@@ -142,7 +140,8 @@ def fit(
 
     weight = F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     sizes = examples.rows.agg(F.count("*"), F.sum(weight), F.sum(F.when(F.col("held_out"), weight))).fillna(0)
-    (n_hours, n_examples, n_test), bounds = run_together(spark, [sizes.first, bin_bounds(examples, params.max_bins).collect])
+    per_signal = bin_bounds(examples, params.max_bins)
+    (n_hours, n_examples, n_test), bounds = run_together(spark, [sizes.first, per_signal.collect])
     n_tasks = n_tasks or _task_count(examples, n_hours)
     cuts = tasks.cut_matrix(bounds, len(examples.names), params.max_bins)
     problem = tasks.Problem(params, n_classes, examples.lags, cuts, subtree_bytes // n_tasks)

@@ -34,13 +34,15 @@ def event_examples(labels: DataFrame, news: Signals, test_start: datetime) -> Si
     is the same training set, and its size no longer depends on the number of tickers.
     """
     is_event = event_label(F.col("label")) == 1
-    counts = labels.groupBy("hour_ts").agg(F.count_if(~is_event).alias("n_calm"), F.count_if(is_event).alias("n_events"))
-    rows = news.rows.join(counts, "hour_ts", "left").fillna(0, ["n_calm", "n_events"])
-    counted = F.array("n_calm", "n_events").alias("class_counts")
+    counts = labels.groupBy("hour_ts").agg(F.array(F.count_if(~is_event), F.count_if(is_event)).alias("counts"))
+    rows = news.rows.join(counts, "hour_ts", "left")
+    counted = F.coalesce("counts", F.lit([0, 0])).alias("class_counts")
     return replace(news, rows=rows.select("hour_ts", "signals", counted, _held_out(test_start).alias("held_out")))
 
 
-def fit_events(labels: DataFrame, news: Signals, test_start: datetime, params: BoostingParams = EVENT_PARAMS) -> boosting.Fit:
+def fit_events(
+    labels: DataFrame, news: Signals, test_start: datetime, params: BoostingParams = EVENT_PARAMS
+) -> boosting.Fit:
     """Train the event model on the hours before ``test_start``."""
     return boosting.fit(event_examples(labels, news, test_start), 2, params)
 

@@ -37,12 +37,13 @@ class BoostingParams:
     seed: int = 0
 
     def __post_init__(self) -> None:
+        round_counts = (self.max_rounds, self.patience, self.rounds_per_pass, self.scoring_rounds)
         rules = {
             f"metric is {AUC} or {ERROR}": self.metric in (AUC, ERROR),
             "max_depth is 1 to 12": 1 <= self.max_depth <= 12,
             "max_bins is 2 to 256": 2 <= self.max_bins <= 256,
             "shares lie in (0, 1]": 0 < self.row_share <= 1 and 0 < self.feature_share <= 1,
-            "round counts are positive": min(self.max_rounds, self.patience, self.rounds_per_pass, self.scoring_rounds) > 0,
+            "round counts are positive": min(round_counts) > 0,
             "learning_rate * rounds_per_pass lies in (0, 1]": 0 < self.learning_rate * self.rounds_per_pass <= 1,
             "l2 and min_leaf_weight are positive": self.l2 > 0 and self.min_leaf_weight > 0,
             "l1, min_gain and seed are not negative": min(self.l1, self.min_gain, self.seed) >= 0,
@@ -63,4 +64,6 @@ class BoostingParams:
 
 
 EVENT_PARAMS = BoostingParams(AUC, max_depth=5, learning_rate=0.05, max_rounds=500, patience=10, rounds_per_pass=10)
-MOVEMENT_PARAMS = BoostingParams(ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20, rounds_per_pass=25)
+MOVEMENT_PARAMS = BoostingParams(
+    ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20, rounds_per_pass=25
+)

@@ -60,7 +60,8 @@ def fit_and_score(examples: Signals, n_classes: int, params: BoostingParams, pat
     )
 
     schema = segments.select("ticker", "hours").schema.add("probs", DataType.fromDDL(PROBS_TYPE))
-    return scored_hours(_by_ticker(segments).cogroup(_by_ticker(models.read())).applyInArrow(score_one, schema), ("ticker",))
+    scored = _by_ticker(segments).cogroup(_by_ticker(models.read())).applyInArrow(score_one, schema)
+    return scored_hours(scored, ("ticker",))
 
 
 def load(spark: SparkSession, path: str, ticker: str) -> Model:

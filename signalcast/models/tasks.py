@@ -157,7 +157,8 @@ class Pass:
             if len(rows) * row_bytes <= self.problem.part_bytes:
                 return None, *(array.tobytes() for array in gathered(rows))
             pieces = np.array_split(rows, 1 + len(rows) * row_bytes // 2**20)
-            return sum(trees.histogram(*gathered(piece), self.problem.params.max_bins) for piece in pieces).tobytes(), None, None
+            sums = sum(trees.histogram(*gathered(piece), self.problem.params.max_bins) for piece in pieces)
+            return sums.tobytes(), None, None
 
         columns = [pa.array(column, pa.binary()) for column in zip(*map(part, slots))]
         return pa.record_batch([pa.array(slots, pa.int32()), *columns], ["slot", "sums", "bins", "slopes"])
@@ -297,7 +298,9 @@ def scoring_trees(nodes: pa.Table, n_classes: int, params: BoostingParams) -> Tr
     column = {name: used[name].to_numpy() for name in ("round_no", "output", "node", "feature", "threshold", "value")}
     built = Trees.blank(column["round_no"].max(initial=0), n_classes, params.max_depth)
     index = (column["round_no"] - 1, column["output"], column["node"])
-    built.feature[index], built.threshold[index], built.value[index] = column["feature"], column["threshold"], column["value"]
+    built.feature[index] = column["feature"]
+    built.threshold[index] = column["threshold"]
+    built.value[index] = column["value"]
     return built
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from signalcast.functions.arrays import constant, once
 from signalcast.functions.text import mark_word_edges
-from signalcast.operators.rows import collect_at_most, with_computed
+from signalcast.operators.rows import collect_at_most, small_table, with_computed
 
 # Up to this many entries travel with the plan and are tried one by one; more are matched by a join.
 MAX_INLINE_ENTRIES = 2_000
@@ -31,6 +31,16 @@ def from_list(listed: DataFrame) -> DataFrame:
     )
 
 
+def from_categories(mappings: DataFrame, column: str) -> DataFrame:
+    """A dictionary from a map column of category to terms, numbered in the order in which they are written."""
+
+    def terms_of(entry: Column) -> Column:
+        return F.transform(entry["value"], lambda term: F.struct(entry["key"].alias("category"), term.alias("term")))
+
+    listed = mappings.select(F.posexplode(F.flatten(F.transform(F.map_entries(column), terms_of))))
+    return listed.select((F.col("pos") + 1).cast("bigint").alias("term_id"), "col.*")
+
+
 def _keyword_terms(terms: DataFrame) -> DataFrame:
     return terms.where(F.col("term") != "").withColumn("keyword", F.lower("term"))
 
@@ -116,7 +126,7 @@ def keyword_matcher(terms: DataFrame) -> Matcher:
 
 def list_matcher(spark: SparkSession, listed: Sequence[str]) -> Matcher:
     """A ``keyword_matcher`` for keywords that are already at hand, such as those of a saved model."""
-    return Matcher(spark.range(1).select(F.posexplode(constant(list(listed), "array<string>")).alias("place", "needle")))
+    return Matcher(small_table(spark, list(enumerate(listed)), "place int, needle string"))
 
 
 def category_matcher(terms: DataFrame) -> Matcher:

@@ -43,7 +43,8 @@ def event_outcomes(forecast_log: DataFrame, known: DataFrame) -> DataFrame:
 def class_outcomes(forecast_log: DataFrame, known: DataFrame) -> DataFrame:
     """The entries with three finite ``class_probs`` and a row in the ``outcomes``, with ``predicted_class``."""
     complete = forecast_log.where(has_all_classes(F.col("class_probs")))
-    return complete.withColumn("predicted_class", most_probable(F.col("class_probs"))).join(known, ["ticker", "hour_ts"])
+    decided = complete.withColumn("predicted_class", most_probable(F.col("class_probs")))
+    return decided.join(known, ["ticker", "hour_ts"])
 
 
 def against_baselines(judged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,9 @@ def _report(groups: DataFrame, table_name: str, **failed: Column) -> DataFrame:
     def total(count: Column) -> Column:
         return F.coalesce(F.sum(count), F.lit(0))
 
-    checks = [F.struct(F.lit(name).alias("check_name"), total(count).alias("n_failed")) for name, count in failed.items()]
+    checks = [
+        F.struct(F.lit(name).alias("check_name"), total(count).alias("n_failed")) for name, count in failed.items()
+    ]
     summed = groups.agg(total(F.col("n")).alias("n_rows"), F.array(*checks).alias("checks"))
     listed = summed.select("n_rows", F.inline("checks"))
     return listed.select(F.lit(table_name).alias("table_name"), "check_name", "n_rows", "n_failed")
@@ -26,8 +28,8 @@ def _report(groups: DataFrame, table_name: str, **failed: Column) -> DataFrame:
 
 def check_bars(price_bars: DataFrame) -> DataFrame:
     groups = prices.with_bar_time(price_bars).groupBy("ticker", "bar_ts").agg(F.count("*").alias("n"))
-    usable = F.col("bar_ts").isNotNull()
-    return _report(groups, "price_bars", unusable=F.when(~usable, F.col("n")), superseded=F.when(usable, F.col("n") - 1))
+    usable, n = F.col("bar_ts").isNotNull(), F.col("n")
+    return _report(groups, "price_bars", unusable=F.when(~usable, n), superseded=F.when(usable, n - 1))
 
 
 def check_orders(trade_orders: DataFrame, layout: orders.OrderFormat = orders.STANDARD_FORMAT) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from signalcast.functions.arrays import constant
 from signalcast.storage.workspace import materialize
 
 
@@ -44,6 +46,13 @@ def collect_at_most(rows: DataFrame, limit: int, described_as: str) -> list[Row]
     return fetched
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A report or list that is already at hand, as a literal in the plan."""
+    row_type = DataType.fromDDL(schema)
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, ArrayType(row_type))))
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Cut every group into consecutive ranges of ``order`` of about one task's size, numbered in ``slice_no``."""
     return rows.repartitionByRange(*keys, order).withColumn("slice_no", F.spark_partition_id())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast import defaults
-from signalcast.functions.arrays import collect_map, constant, values_at
+from signalcast.functions.arrays import constant
 from signalcast.functions.numbers import squared_deviations
 from signalcast.functions.times import hour_from_number, hour_number, hours
 from signalcast.operators.lags import Signals
@@ -70,12 +70,12 @@ def lag_correlations(signals: Signals, target: str = RETURN_SIGNAL) -> DataFrame
 
 
 def _nearby_values(hourly: DataFrame, keys: Sequence[str], value: Column, offsets: range) -> DataFrame:
-    """Per key and hour, ``nearby``: the values that lie the given numbers of hours later, 0 where there is none."""
-    listed = constant(list(offsets), "array<int>")
+    """Per key and hour, ``nearby``: the values that lie the given numbers of hours later, or nulls."""
+    nearby = F.array(*(F.sum(F.when(F.col("offset") == offset, value)) for offset in offsets))
     return (
-        hourly.withColumn("offset", F.explode(listed))
+        hourly.withColumn("offset", F.explode(constant(list(offsets), "array<int>")))
         .groupBy(*keys, hour_from_number(hour_number(F.col("hour_ts")) - F.col("offset")).alias("hour_ts"))
-        .agg(values_at(listed, collect_map("offset", value), missing=0.0).alias("nearby"))
+        .agg(nearby.alias("nearby"))
     )
 
 
@@ -84,8 +84,8 @@ def interest_after_news(scores: DataFrame, counts: DataFrame, max_lag: int = def
 
     The delays are folded into one array on the news side, so the far larger score table is joined only once.
     """
-    earlier = range(0, -max_lag - 1, -1)
-    recent = _nearby_values(counts.withColumnRenamed("keyword", "lowered"), ["lowered"], F.col("n").cast("double"), earlier)
+    news = counts.withColumnRenamed("keyword", "lowered")
+    recent = _nearby_values(news, ["lowered"], F.col("n").cast("double"), range(0, -max_lag - 1, -1))
     score, n = F.col("score"), F.count("*")
 
     def correlation(headlines: Column) -> Column:

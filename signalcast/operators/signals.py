@@ -69,7 +69,8 @@ def movement_signals(labels: DataFrame, sources: MovementSources, period: Period
     if sources.interest is not None:
         listed = collect_at_most(sources.interest.select("keyword").distinct(), MAX_SIGNALS, "series for one model")
         keywords = sorted(row.keyword for row in listed)
-        joined = joined.join(wide.hourly_vectors(sources.interest.where(in_period), "score", keywords), "hour_ts", "left")
+        vectors = wide.hourly_vectors(sources.interest.where(in_period), "score", keywords)
+        joined = joined.join(vectors, "hour_ts", "left")
         names += [keyword + SCORE_SUFFIX for keyword in keywords]
         parts.append(wide.vector_or_zeros(len(keywords)))
     if sources.events is not None:

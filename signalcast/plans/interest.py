@@ -20,10 +20,14 @@ from signalcast.storage.workspace import materialize
 INTEREST_SCORES = "interest_scores"
 
 
-def save_scores(spark: SparkSession, hourly: str, daily: str, output: str) -> DataFrame:
-    """Weight hourly by daily interest and write ``<output>/interest_scores``, a wide CSV table per region."""
-    daily_readings = inputs.read_daily_interest(spark, daily)
-    scores = materialize(interest.normalize(inputs.read_hourly_interest(spark, hourly), daily_readings))
+def save_scores(spark: SparkSession, hourly: str, daily: str, output: str, as_geo: str | None = None) -> DataFrame:
+    """Weight hourly by daily interest and write ``<output>/interest_scores``, a wide CSV table per region.
+
+    ``as_geo`` names the region of files that were downloaded for a single one and have no region folders.
+    """
+    readings = [inputs.read_hourly_interest(spark, hourly), inputs.read_daily_interest(spark, daily)]
+    hourly_readings, daily_readings = (rows.withColumn("geo", F.lit(as_geo)) if as_geo else rows for rows in readings)
+    scores = materialize(interest.normalize(hourly_readings, daily_readings))
     columns = wide.column_lists(daily_readings.select(*interest.SERIES).distinct(), "geo")
     names = F.transform("keywords", lambda keyword: F.concat(keyword, F.lit(SCORE_SUFFIX)))
     aligned = wide.side_by_side(scores, ["geo"], "score", columns)
@@ -54,8 +58,8 @@ def export_categories(
     if category is not None:
         members = members.where(F.col("category") == category)
 
-    listed = readings.join(members, "keyword", "left_semi")
-    current = materialize(keep_latest(listed, interest.SERIES_HOUR).select(*interest.SERIES_HOUR, "interest", "is_partial"))
+    listed = keep_latest(readings.join(members, "keyword", "left_semi"), interest.SERIES_HOUR)
+    current = materialize(listed.select(*interest.SERIES_HOUR, "interest", "is_partial"))
     aligned = materialize(interest.align_categories(current, members))
     headers = wide.column_lists(members, "category", "term_id").withColumnRenamed("keywords", "names")
     run_together(

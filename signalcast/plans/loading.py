@@ -25,7 +25,9 @@ MERGED_FIELDS = {"category": "string", "batch_start": "timestamp", **feeds.ARTIC
 MERGED_FILE_BYTES = 16 * 2**20
 
 
-def load_feed(spark: SparkSession, delivered: str, feed: str, output: str, name_pattern: str | None = None) -> DataFrame:
+def load_feed(
+    spark: SparkSession, delivered: str, feed: str, output: str, name_pattern: str | None = None
+) -> DataFrame:
     """Parse one feed's files once and return the good rows.
 
     ``feed`` is a key of ``feeds.READERS``. ``<output>/<feed>`` gets the folders ``status=good``,
@@ -85,9 +87,9 @@ def audit(spark: SparkSession, landing_zone: str, output: str) -> DataFrame:
     """Give every landed file a verdict, and copy broken files and rejected lines to ``<output>/quarantine``."""
     landed = read_landing_zone(spark, landing_zone)
     faulty_line = F.when(F.col("faulty_text").isNotNull(), F.col("line_no")).alias("line_no")
+    described = ["file_id", "file_path", "status", faulty_line, "faulty_text"]
     per_reader = [
-        parse(landed).select("file_id", F.lit(rule.feed).alias("feed"), "file_path", "status", faulty_line, "faulty_text")
-        for rule, parse in feeds.READERS.values()
+        parse(landed).select(*described, F.lit(rule.feed).alias("feed")) for rule, parse in feeds.READERS.values()
     ]
     # A file's good lines fold into one count within the task that parsed them; only faults stay rows.
     tallies = materialize(reduce(DataFrame.unionByName, per_reader).groupBy(*per_reader[0].columns).count())
@@ -109,7 +111,7 @@ def audit(spark: SparkSession, landing_zone: str, output: str) -> DataFrame:
 def check_inputs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the faulty and repeated rows of all raw tables. A table that lacks a column is refused by name."""
     reports = [
-        quality.check_bars(read_table(spark, inputs.bars, "price_bars")),
+        quality.check_bars(read_table(spark, inputs.required("bars"), "price_bars")),
         quality.check_orders(read_table(spark, inputs.required("orders"), "trade_orders")),
         quality.check_articles(read_table(spark, inputs.required("articles"), "news_articles")),
     ]

@@ -11,8 +11,8 @@ from signalcast import defaults
 from signalcast.functions.times import hour_number
 from signalcast.operators import dictionary, news, search
 from signalcast.operators.search import ENGLISH_NEWS, SearchScope
-from signalcast.period import EPOCH, HOUR, as_utc
-from signalcast.sources import inputs
+from signalcast.period import EPOCH, HOUR, Period, as_utc
+from signalcast.sources.inputs import Inputs, read_articles, read_terms
 from signalcast.storage import sinks
 from signalcast.storage.table import StoredTable
 from signalcast.storage.workspace import materialize, new_folder
@@ -23,14 +23,25 @@ RUNS_PER_COMMIT = 13 * 7 * 24
 
 def count_keywords(spark: SparkSession, articles: str, keywords: str, output: str) -> DataFrame:
     """Count matching headlines per hour and keyword, and save the counts as ``<output>/keyword_counts``."""
-    matcher = dictionary.keyword_matcher(inputs.read_terms(spark, keywords))
-    return sinks.save(news.hourly_counts(inputs.read_articles(spark, articles), matcher), output, "keyword_counts")
+    matcher = dictionary.keyword_matcher(read_terms(spark, keywords))
+    return sinks.save(news.hourly_counts(read_articles(spark, articles), matcher), output, "keyword_counts")
+
+
+def prune_keywords(
+    spark: SparkSession, inputs: Inputs, output: str, min_total: int = 0, period: Period = defaults.PERIOD
+) -> DataFrame:
+    """Measure each keyword's support, and save the terms with enough of it as ``<output>/kept_terms``."""
+    terms = inputs.terms(spark)
+    support = materialize(news.keyword_support(inputs.keyword_counts(spark), terms, period, min_total))
+    kept = terms.join(support.where("kept"), F.lower("term") == F.col("keyword"), "left_semi")
+    sinks.save(kept, output, "kept_terms")
+    return support
 
 
 def search_archive(spark: SparkSession, articles: str, keywords: str, scope: SearchScope = ENGLISH_NEWS) -> DataFrame:
     """Search all articles for every category. Hits keep their fields and gain ``crawled_at`` and ``terms``."""
-    matcher = dictionary.search_matcher(inputs.read_terms(spark, keywords))
-    return search.search_articles(news.with_crawl_time(inputs.read_articles(spark, articles)), matcher, scope)
+    matcher = dictionary.search_matcher(read_terms(spark, keywords))
+    return search.search_articles(news.with_crawl_time(read_articles(spark, articles)), matcher, scope)
 
 
 def collect(

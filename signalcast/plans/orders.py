@@ -20,7 +20,9 @@ def save_volume(spark: SparkSession, orders: str, output: str, layout: OrderForm
     return volume
 
 
-def save_closed_orders(spark: SparkSession, orders: str, output: str, layout: OrderFormat = STANDARD_FORMAT) -> DataFrame:
+def save_closed_orders(
+    spark: SparkSession, orders: str, output: str, layout: OrderFormat = STANDARD_FORMAT
+) -> DataFrame:
     """Write the typed closed orders to ``<output>/closed_orders``, each pair's sorted by order id."""
     closed = closed_orders(sinks.spread_in_order(inputs.read_orders(spark, orders), "pair", "order_id"), layout)
     path = f"{output}/closed_orders"

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from signalcast.functions.arrays import constant
 from signalcast.models import boosting, forecasters
 from signalcast.operators import dictionary, news, screening
+from signalcast.operators.rows import small_table
 from signalcast.operators.signals import news_signals
 from signalcast.period import HOUR, Period
 from signalcast.plans.training import EVENT_SETUP, Setup
 from signalcast.session import run_together
 from signalcast.sources.inputs import Inputs, read_articles
+from signalcast.sources.tables import SCHEMAS, ddl
 from signalcast.storage import sinks
 from signalcast.storage.workspace import materialize
 
@@ -38,10 +40,13 @@ def _promising_words(word_counts: DataFrame, fit: boosting.Fit, tried: Collectio
     return [row.word for row in evident.orderBy(F.desc("z"), "word").take(count)]
 
 
-def _as_terms(spark: SparkSession, words: Sequence[str], first_id: int) -> DataFrame:
-    listed = spark.range(1).select(F.posexplode(constant(list(words), "array<string>")).alias("place", "term"))
-    term_id = (F.col("place").cast("bigint") + first_id).alias("term_id")
-    return listed.select(term_id, F.lit(DISCOVERED_CATEGORY).alias("category"), "term")
+def _revised_terms(terms: DataFrame, listed: Sequence[str], chosen: Sequence[str]) -> DataFrame:
+    """The dictionary of the ``chosen`` keywords. Those that were ``listed`` before keep their terms and categories."""
+    next_id = terms.agg(F.max("term_id")).first()[0] + 1
+    found = enumerate((word for word in chosen if word not in listed), next_id)
+    added = [(term_id, DISCOVERED_CATEGORY, word) for term_id, word in found]
+    kept = terms.where(F.array_contains(constant(list(chosen), "array<string>"), F.lower("term")))
+    return kept.unionByName(small_table(terms.sparkSession, added, ddl(SCHEMAS["keyword_terms"])))
 
 
 def _splits_per_keyword(spark: SparkSession, fit: boosting.Fit) -> Counter:
@@ -61,12 +66,13 @@ def refine_dictionary(
 
     Steps are judged on the tail of the train hours, so the test hours stay unseen. The first step that does not
     raise that ROC area by ``min_improvement`` is rejected and ends the search. The best dictionary is written to
-    ``<output>/keyword_terms.parquet``. The returned log, also saved as ``<output>/refinement_log``, has one row
+    ``<output>/refined_terms``. The returned log, also saved as ``<output>/refinement_log``, has one row
     per step and keyword with its ``action`` (kept, added or dropped); step 0 is the given dictionary.
     """
     if min_improvement <= 0:
         raise ValueError("the search ends only if each step has to improve by a positive amount")
     train = Period(setup.period.start, setup.test_start - HOUR)
+    validation_start, params = train.tail_start(setup.test_share), setup.params.for_scoring_only()
     in_train = train.contains(F.col("hour_ts"))
     terms, articles = inputs.terms(spark), read_articles(spark, inputs.required("articles"))
     tables = [setup.labels(spark, inputs), inputs.keyword_counts(spark), news.hourly_word_counts(articles)]
@@ -76,8 +82,7 @@ def refine_dictionary(
     best, proposed, tried = listed, listed, set(listed)
     best_auc, log = 0.0, []
     for step_no in itertools.count():
-        signals = news_signals(counts, proposed, train)
-        fit = forecasters.fit_events(labels, signals, train.tail_start(setup.test_share), setup.params.for_scoring_only())
+        fit = forecasters.fit_events(labels, news_signals(counts, proposed, train), validation_start, params)
         auc, splits = fit.history.rounds[-1][1], _splits_per_keyword(spark, fit)
         accepted = step_no == 0 or (auc or 0.0) >= best_auc + min_improvement
         actions = {word: "dropped" for word in best} | {word: "kept" if word in best else "added" for word in proposed}
@@ -95,8 +100,5 @@ def refine_dictionary(
             new_counts = news.hourly_counts(articles, dictionary.list_matcher(spark, words))
             counts = counts.unionByName(materialize(new_counts.where(in_train)))
 
-    kept = terms.where(F.array_contains(constant(best, "array<string>"), F.lower("term")))
-    next_id = terms.agg(F.max("term_id")).first()[0] + 1
-    added = _as_terms(spark, [word for word in best if word not in listed], next_id)
-    sinks.save(kept.unionByName(added), output, "keyword_terms.parquet")
-    return sinks.save(spark.createDataFrame(log, LOG_SCHEMA), output, "refinement_log")
+    sinks.save(_revised_terms(terms, listed, best), output, "refined_terms")
+    return sinks.save(small_table(spark, log, LOG_SCHEMA), output, "refinement_log")

@@ -46,7 +46,11 @@ class Setup:
 
     def save(self, spark: SparkSession, model: Model, path: str) -> None:
         """Save a model with what a later scoring run needs to rebuild its features."""
-        notes = {"start": self.period.start.isoformat(), "end": self.period.end.isoformat(), "threshold": self.threshold}
+        notes = {
+            "start": self.period.start.isoformat(),
+            "end": self.period.end.isoformat(),
+            "threshold": self.threshold,
+        }
         replace(model, notes=notes).save(spark, path)
 
 
@@ -94,7 +98,8 @@ def train_movement_model(spark: SparkSession, inputs: Inputs, output: str, setup
     and their ``movement_accuracy`` over all rows.
     """
     fit = forecasters.fit_movement(setup.movement_signals(spark, inputs), setup.test_start, setup.params)
-    trained = _store(fit, forecasters.movement_forecasts(fit.scores()), setup, output, MOVEMENT_MODEL, MOVEMENT_FORECASTS)
+    forecasts = forecasters.movement_forecasts(fit.scores())
+    trained = _store(fit, forecasts, setup, output, MOVEMENT_MODEL, MOVEMENT_FORECASTS)
     sinks.save(metrics.accuracy(trained.forecasts, [], "class_index"), output, "movement_accuracy")
     return trained
 
@@ -103,4 +108,5 @@ def train_pair_models(spark: SparkSession, inputs: Inputs, output: str, setup: S
     """Train a movement model per ticker, save them in ``<output>/pair_models``, and return their forecasts."""
     examples = forecasters.movement_examples(setup.movement_signals(spark, inputs), setup.test_start)
     params = setup.params.for_scoring_only()
-    return forecasters.movement_forecasts(per_series.fit_and_score(examples, len(CLASS_NAMES), params, f"{output}/pair_models"))
+    scored = per_series.fit_and_score(examples, len(CLASS_NAMES), params, f"{output}/pair_models")
+    return forecasters.movement_forecasts(scored)

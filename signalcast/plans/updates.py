@@ -135,8 +135,8 @@ def refresh_volume(
 
     applied = fresh.select(*EXPORT_KEYS).distinct()
     ledger = stored.attach(applied if is_first else applied.union(stored.attached("exports")))
-    flagged = fresh.drop("exported_at").withColumns({"from_first_run": F.lit(is_first), "from_later_run": F.lit(not is_first)})
-    stored.merge(flagged, _add_volume, {"exports": ledger})
+    origin = {"from_first_run": F.lit(is_first), "from_later_run": F.lit(not is_first)}
+    stored.merge(fresh.drop("exported_at").withColumns(origin), _add_volume, {"exports": ledger})
 
     change = _change_kind(~F.col("from_first_run"), F.col("from_later_run"))
     return stored.read().select(*orders.VOLUME_KEYS, *orders.VOLUME_COLUMNS, change)
@@ -191,7 +191,8 @@ def refresh_counts(spark: SparkSession, articles: str, keywords: str, delivered:
 
     if not stored.exists():
         terms = inputs.read_terms(spark, keywords)
-        stored.write(count(terms, "kept"), notes={"keywords": stored.attach(dictionary.keywords(terms).select("keyword"))})
+        first_list = stored.attach(dictionary.keywords(terms).select("keyword"))
+        stored.write(count(terms, "kept"), notes={"keywords": first_list})
 
     delivery = inputs.read_delivery(spark, delivered)
     newest = delivery.texts(feeds.KEYWORD_FILES).agg(F.max_by("file_id", F.struct("landed_at", "file_id"))).first()[0]

@@ -60,7 +60,8 @@ def reload_saved_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair and month, the hours that each source really covers before gaps become zeros."""
     inputs = Inputs.under(data_dir)
-    return signals.monthly_coverage(inputs.labels(spark, PERIOD), inputs.keyword_counts(spark), inputs.movement_sources(spark))
+    labels, counts = inputs.labels(spark, PERIOD), inputs.keyword_counts(spark)
+    return signals.monthly_coverage(labels, counts, inputs.movement_sources(spark))
 
 
 def keyword_event_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +78,6 @@ def signal_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_interest_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely, and how many hours later, search interest in a keyword follows its headlines."""
     inputs = Inputs.under(data_dir)
-    hourly, daily = read_hourly_interest(spark, inputs.interest_hourly), read_daily_interest(spark, inputs.interest_daily)
+    hourly = read_hourly_interest(spark, inputs.interest_hourly)
+    daily = read_daily_interest(spark, inputs.interest_daily)
     return screening.interest_after_news(interest.normalize(hourly, daily), inputs.keyword_counts(spark))

@@ -23,7 +23,9 @@ def scan_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows in the delivered exports, open orders included."""
-    return _load(spark, data_dir, "orders").select("file_id", "pair", "order_id", "side", "lots", "open_time", "close_time")
+    return _load(spark, data_dir, "orders").select(
+        "file_id", "pair", "order_id", "side", "lots", "open_time", "close_time"
+    )
 
 
 def scan_article_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,8 @@ def _json_records(texts: DataFrame, fields: dict[str, str]) -> DataFrame:
         F.when(is_whole, F.col("json.items")).alias("items"),
     )
     listed = items.select(*FILE_COLUMNS, "faulty_text", F.posexplode_outer("items").alias("index", "item"))
-    status = F.when(F.col("faulty_text").isNotNull(), BROKEN).when(F.col("item").startswith("{"), GOOD).otherwise(SKIPPED)
+    is_object = F.col("item").startswith("{")
+    status = F.when(F.col("faulty_text").isNotNull(), BROKEN).when(is_object, GOOD).otherwise(SKIPPED)
     return with_computed(listed, article=F.from_json("item", ddl(fields))).select(
         *FILE_COLUMNS, (F.col("index") + 1).alias("line_no"), "article.*", status.alias("status"), "faulty_text"
     )

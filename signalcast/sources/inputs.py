@@ -49,9 +49,12 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
-    """The dictionary, from a ``keyword_terms`` table or a file of one term per line, which has no categories."""
+    """The dictionary, from a ``keyword_terms`` table, a JSON object of category to terms, or a list of terms."""
     if is_parquet(spark, path):
         return read_table(spark, path, "keyword_terms")
+    if path.endswith(".json"):
+        categories = F.from_json("value", "map<string, array<string>>", {"mode": "FAILFAST"}).alias("categories")
+        return dictionary.from_categories(spark.read.text(path, wholetext=True).select(categories), "categories")
     return dictionary.from_list(feeds.good_rows(feeds.keyword_records(Folder(spark, path))))
 
 
@@ -91,7 +94,7 @@ def _read_saved(spark: SparkSession, path: str, *columns: str) -> DataFrame:
 class Inputs:
     """Where the models' sources lie. A saved signal table stands in for the raw source it was made from."""
 
-    bars: str
+    bars: str | None = None
     keywords: str | None = None
     articles: str | None = None
     interest_hourly: str | None = None
@@ -124,7 +127,7 @@ class Inputs:
         return path
 
     def labels(self, spark: SparkSession, period: Period, threshold: float = defaults.MOVE_THRESHOLD) -> DataFrame:
-        return prices.label_hours(read_bars(spark, self.bars), period, threshold)
+        return prices.label_hours(read_bars(spark, self.required("bars")), period, threshold)
 
     def terms(self, spark: SparkSession) -> DataFrame:
         return read_terms(spark, self.required("keywords"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast.functions.text import csv_cells, path_part, percent_decode
-from signalcast.operators.orders import VOLUME_COLUMNS
 from signalcast.operators.rows import with_computed
 from signalcast.operators.signals import SCORE_SUFFIX
 from signalcast.sources.deliveries import FileRule, Folder
@@ -45,8 +44,11 @@ def read_wide_csv(spark: SparkSession, path: str, owner: str) -> DataFrame:
 
 
 def read_volume_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Saved hourly volume as ``(pair, hour_ts, volume_sell, volume_buy)``."""
-    sides = [F.max(F.when(F.col("signal_name") == name, F.col("signal_value"))).alias(name) for name in VOLUME_COLUMNS]
+    """Saved hourly volume as ``(pair, hour_ts, volume_sell, volume_buy)``. Headers end in the name of their side."""
+    sides = [
+        F.max(F.when(F.lower("signal_name").endswith(side), F.col("signal_value"))).alias(f"volume_{side}")
+        for side in ("sell", "buy")
+    ]
     return read_wide_csv(spark, path, "pair").groupBy(F.col("owner_name").alias("pair"), "hour_ts").agg(*sides)
 
 

@@ -23,6 +23,7 @@ from signalcast.storage import files
 from signalcast.storage.workspace import materialize
 
 MAX_PARTITIONS = 100_000
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 class StoredTable:
@@ -91,7 +92,11 @@ class StoredTable:
             if entry.startswith("part="):
                 name = unquote(entry.removeprefix("part="))
                 partitions[name] = [*partitions.get(name, []), f"{folder}/{entry}"]
-        commit = {"schema": rows.schema.jsonValue(), "partitions": partitions, "notes": {**before["notes"], **(notes or {})}}
+        commit = {
+            "schema": rows.schema.jsonValue(),
+            "partitions": partitions,
+            "notes": {**before["notes"], **(notes or {})},
+        }
         files.publish_json(self.spark, self._commit_path(self._version + 1), commit)
         self._version, self._commit = self._version + 1, commit
 
@@ -121,6 +126,12 @@ class StoredTable:
         touched = self.partitions_of(rows)
         self.write(rows.unionByName(self.read(touched).join(rows, list(keys), "left_anti")), touched, notes)
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
+        scattered = [name for name, folders in self._current()["partitions"].items() if len(folders) > max_folders]
+        if scattered:
+            self.write(self.read(scattered), scattered)
+
     def attach(self, rows: DataFrame) -> str:
         """Store a list too large for ``notes``. It takes effect once a commit notes the returned name."""
         name = uuid.uuid4().hex
@@ -134,4 +145,5 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Data folders that the current commit no longer names, for a clean-up while no job uses the table."""
         used = {folder.partition("/")[0] for folders in self._current()["partitions"].values() for folder in folders}
-        return [f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data") if name not in used]
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in files.list_names(self.spark, data) if name not in used]

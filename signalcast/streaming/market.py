@@ -77,9 +77,10 @@ def join_price_volume(
     """
     table = StoredTable.by_week(price_bars.sparkSession, f"{store}/{PRICE_VOLUME}")
     bars = prices.on_the_hour(prices.usable_bars(price_bars))
-    volume = orders.order_volume(orders.closed_orders(trade_orders, layout))
-    both = bars.unionByName(volume.select(F.col("pair").alias("ticker"), "hour_ts", *VOLUME_SIGNALS), allowMissingColumns=True)
-    hours = both.groupBy(*TICKER_HOUR).agg(F.max_by("close_price", "load_order").alias("close_price"), *orders.volume_sums())
+    volume = orders.order_volume(orders.closed_orders(trade_orders, layout)).withColumnRenamed("pair", "ticker")
+    both = bars.unionByName(volume.select(*TICKER_HOUR, *VOLUME_SIGNALS), allowMissingColumns=True)
+    close = F.max_by("close_price", "load_order").alias("close_price")
+    hours = both.groupBy(*TICKER_HOUR).agg(close, *orders.volume_sums())
 
     def store_priced(changed: DataFrame, _: int) -> None:
         priced = changed.where(F.col("close_price").isNotNull()).fillna(0, list(VOLUME_SIGNALS))
@@ -88,7 +89,9 @@ def join_price_volume(
     return runner.start(hours, store, store_priced, every)
 
 
-def score_interest(interest_hourly: DataFrame, daily: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def score_interest(
+    interest_hourly: DataFrame, daily: DataFrame, store: str, every: str | None = None
+) -> StreamingQuery:
     """Weight arriving hourly interest by the ``daily`` readings, in ``<store>/interest_scores``.
 
     The table keeps each score's ``load_order``, so a revision wins whenever it arrives and Spark needs no state.

@@ -47,6 +47,7 @@ def ingest_articles(
             hits = materialize(hits)
             hits = hits.join(table.read(table.partitions_of(hits)), ARTICLE_KEYS, "left_anti").select(*hits.columns)
         table.write(hits)
+        table.compact()
 
     return runner.start(news.with_crawl_time(articles), store, append_new, every)
 
@@ -102,7 +103,9 @@ def publish_lags(
     return runner.start(articles.select("title", "crawled"), store, roll_forward, every)
 
 
-def score_events(articles: DataFrame, model_path: str, period: Period, store: str, every: str | None = None) -> StreamingQuery:
+def score_events(
+    articles: DataFrame, model_path: str, period: Period, store: str, every: str | None = None
+) -> StreamingQuery:
     """Keep a saved event model's score for every hour of the period in ``<store>/event_scores``.
 
     The keywords and their order are the model's own. A batch rescores only the segments of hours whose lags

@@ -32,7 +32,8 @@ def order(order_id, side, lots, opened, closed=CLOSED, pair="AAABBB", exported="
 
 
 def article(article_id, title, crawled, site="a.example", lang="english", kind="news", places=("australia",)) -> tuple:
-    return article_id, site, None, title, "body", lang, kind, places, "2019-01-01T09:00:00.25Z", crawled, at("2019-01-01 17:00")
+    published, fetched_at = "2019-01-01T09:00:00.25Z", at("2019-01-01 17:00")
+    return article_id, site, None, title, "body", lang, kind, places, published, crawled, fetched_at
 
 
 BARS = [
@@ -81,7 +82,8 @@ ORDERS = [
         order(10 + index, "Buy", "1", opened)
         for index, opened in enumerate(
             ["2/30/2019 9:15:00 AM", "1/1/2019 13:00:00 PM", "1/1/2019 0:10:00 AM", "1/1/2019 5:00:00 pm"]
-            + [" 1/1/2019 5:00:00 PM", "1/1/2019 5:00:00 PM\n", "1/1/19 5:00:00 PM", "1/1/2019 5:00:60 PM", "", STILL_OPEN]
+            + [" 1/1/2019 5:00:00 PM", "1/1/2019 5:00:00 PM\n", "1/1/19 5:00:00 PM", "1/1/2019 5:00:60 PM"]
+            + ["", STILL_OPEN]
         )
     ),
     order(30, "Buy", "1", "1/1/2019 5:00:00 PM", "n/a"),
@@ -182,18 +184,29 @@ FORECASTS = [
         ("b", "AAABBB", "2019-01-01 12:30", "test", 0.1, [0.5, 0.2, 0.3]),
         ("b", "AAABBB", "2019-04-01 00:00", "test", 0.1, [0.5, 0.2, 0.2, 0.1]),
         ("c", "NOBARS", "2019-01-01 12:00", "test", 0.1, [0.5, 0.2, 0.3]),
-        *(("c", "AAABBB", "2019-01-01 12:00", "test", inf, probs) for probs in [None, [], [None, 0.5, 0.5], [inf, 0, 0]]),
+        *(
+            ("c", "AAABBB", "2019-01-01 12:00", "test", inf, probs)
+            for probs in [None, [], [None, 0.5, 0.5], [inf, 0, 0]]
+        ),
     ]
 ]
 
 PRICE_HEADER = "<TICKER>,<DTYYYYMMDD>,<TIME>,<CLOSE>"
 ORDER_HEADER = "Order;Command;Volume;OpenTime;CloseTime"
 ONE_ARTICLE = json.dumps(
-    {"title": 'Ö "war"\n', "article_id": 1, "crawled": "2019-01-01T12:10:00.5+02:00", "locations": [None, "x"], "extra": {}}
+    {
+        "title": 'Ö "war"\n',
+        "article_id": 1,
+        "crawled": "2019-01-01T12:10:00.5+02:00",
+        "locations": [None, "x"],
+        "extra": {},
+    }
 )
+BLANK_ARTICLE = json.dumps({"site": "", "locations": []})
 
 FILES = {
-    "prices/d1/AAABBB.txt": f"\n\r\n{PRICE_HEADER}\r\nAAABBB,20190101,110000,1.25\r\n\r\nAAABBB,20190101,110000,1.26\r\n"
+    "prices/d1/AAABBB.txt": f"\n\r\n{PRICE_HEADER}\r\nAAABBB,20190101,110000,1.25\r\n\r\n"
+    "AAABBB,20190101,110000,1.26\r\n"
     "AAABBB,20190101,100,1e0\r\nAAABBB,20190101,100000,1.1\r\nNEWNEW,20190101,0,.5\r\nOFFNEW,20190101,100,5",
     "prices/d1/faults.txt": f"{PRICE_HEADER}\n,20190101,0,1\nX,20190230,0,1\nX,20190101,1000000,1\nX,20190101,0,NaN\n"
     f"X,20190101,0,1e999\nX,20190101,0,1d\nX,20190101,0, 1\nX,20190101,0\nX,20190101,0,1,\n \n{PRICE_HEADER}\n",
@@ -213,8 +226,8 @@ FILES = {
     "hourly/d1/US/Шторм .csv": "date,x,isPartial\n2019-01-01 00:00:00,3,False\n",
     "hourly/d1/US/Empty.csv": "",
     "hourly/d1/shallow.csv": "date,x,isPartial\n2019-01-01 00:00:00,3,False\n",
-    "daily/d1/US/Protest /multiTimeline.csv": "Scope: all\r\n\r\nDay,x\r\n2019-01-01,5\r\n2019-01-01,<1\r\n2019-02-30,1\r\n"
-    "2019-1-1,1\r\n2019-01-02,1,\r\n",
+    "daily/d1/US/Protest /multiTimeline.csv": "Scope: all\r\n\r\nDay,x\r\n2019-01-01,5\r\n2019-01-01,<1\r\n"
+    "2019-02-30,1\r\n2019-1-1,1\r\n2019-01-02,1,\r\n",
     "daily/d1/US/C++/multiTimeline.csv": "2019-01-01,1\n2019-01-02,2\n2019-01-03,3",
     "daily/d1/US/Short/multiTimeline.csv": "Scope: all\n\n",
     "daily/d1/US/Other/other.csv": "Scope: all\n\nDay,x\n2019-01-01,5\n",
@@ -231,7 +244,7 @@ FILES = {
     "news/d1/merged_null.json": "null",
     "news/d1/merged_empty.json": "",
     "news/d1/Merged_2.json": f"[{ONE_ARTICLE}]",
-    "news/d1/News_money_policy_2019-01-01_06_00_00.json": f'[{ONE_ARTICLE}, {ONE_ARTICLE}, {{"site": "", "locations": []}}]',
+    "news/d1/News_money_policy_2019-01-01_06_00_00.json": f"[{ONE_ARTICLE}, {ONE_ARTICLE}, {BLANK_ARTICLE}]",
     "news/d1/News_unrest_2019-01-01_07_00_00.json": "[{}]",
     "news/d1/News_unrest_2019-01-01_08_00_00.json": f"[{ONE_ARTICLE},",
     "news/d1/News_unrest_2019-02-30_06_00_00.json": f"[{ONE_ARTICLE}]",
@@ -240,7 +253,10 @@ FILES = {
 
 
 def landed(texts: dict[str, str], landed_at: str = "2019-04-01", first_id: int = 1) -> list[tuple]:
-    return [(number, path.split("/")[0], path, at(landed_at), text) for number, (path, text) in enumerate(texts.items(), first_id)]
+    return [
+        (number, path.split("/")[0], path, at(landed_at), text)
+        for number, (path, text) in enumerate(texts.items(), first_id)
+    ]
 
 
 ODD_TABLES = {
@@ -283,7 +299,9 @@ def planted_market() -> dict[str, list[tuple]]:
             direction = random.choice([1, -1])
             close += direction * (1.0 if word in ("storm", "strike") else 0.001)
             opened = f"{hour + 6.5 * HOUR:%m/%d/%Y %I:%M:%S %p}"
-            orders.append(order(len(orders), "Buy" if direction > 0 else "Sell", "1", opened, pair=pair, exported=str(hour)))
+            orders.append(
+                order(len(orders), "Buy" if direction > 0 else "Sell", "1", opened, pair=pair, exported=str(hour))
+            )
     return {
         "price_bars": numbered(bars),
         "trade_orders": orders,

@@ -32,7 +32,13 @@ def examples(spark, n_classes: int, tickers=("A", "B"), spoil_held_out: bool = F
         if spoil_held_out:
             signals[N_TRAIN:], classes[N_TRAIN:] = 99, 0
         rows += [
-            (ticker, at("2019-01-01") + hour * HOUR, list(signals[hour]), list(np.eye(n_classes, dtype=int)[label]), hour >= N_TRAIN)
+            (
+                ticker,
+                at("2019-01-01") + hour * HOUR,
+                list(signals[hour]),
+                list(np.eye(n_classes, dtype=int)[label]),
+                hour >= N_TRAIN,
+            )
             for hour, label in enumerate(classes)
         ]
     return Signals(frame(spark, ROWS, rows), ("ticker",), ("a", "b", "flat"), LAGS)
@@ -56,8 +62,12 @@ def exhaustive_tree(features, first, second, members, params, depth) -> np.ndarr
             if gain > best_gain + 1e-9 and lighter >= params.min_leaf_weight:
                 best_gain, best_side = gain, side
     if best_side is None:
-        return np.full(len(features), -params.learning_rate * first[members].sum() / (second[members].sum() + params.l2))
-    sides = (exhaustive_tree(features, first, second, members & side, params, depth - 1) for side in (best_side, ~best_side))
+        return np.full(
+            len(features), -params.learning_rate * first[members].sum() / (second[members].sum() + params.l2)
+        )
+    sides = (
+        exhaustive_tree(features, first, second, members & side, params, depth - 1) for side in (best_side, ~best_side)
+    )
     return np.where(best_side, *sides)
 
 
@@ -97,8 +107,12 @@ def test_held_out_rows_are_never_fitted(spark, fit):
 def test_counted_examples_equal_repeated_ones(spark):
     params, single = replace(PARAMS, max_rounds=3, row_share=1), examples(spark, 2, ["A"])
     repeated = single.transform(lambda rows: rows.union(rows.withColumn("ticker", F.lit("copy"))))
-    counted = single.transform(lambda rows: rows.withColumn("class_counts", F.transform("class_counts", lambda n: n * 2)))
-    np.testing.assert_allclose(*(boosting.fit(signals, 2, params).model.nodes["value"] for signals in (counted, repeated)))
+    counted = single.transform(
+        lambda rows: rows.withColumn("class_counts", F.transform("class_counts", lambda n: n * 2))
+    )
+    np.testing.assert_allclose(
+        *(boosting.fit(signals, 2, params).model.nodes["value"] for signals in (counted, repeated))
+    )
 
 
 def test_the_history_holds_the_error_of_the_model_cut_after_each_round(fit):

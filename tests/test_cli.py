@@ -37,7 +37,7 @@ def test_nested_options_change_only_their_own_field(spark, monkeypatch):
         return spark.range(0)
 
     monkeypatch.setitem(cli.JOBS, "compare-settings", record)
-    options = "--bars b --output o --candidates event,flat,1,0.5 --event.params.patience 3 --event.period.start 2017-09-01"
+    options = "--output o --candidates event,flat,1,0.5 --event.params.patience 3 --event.period.start 2017-09-01"
     cli.main(["compare-settings", *options.split()])
     assert received["candidates"] == [experiments.Candidate("event", "flat", 1, 0.5)]
     assert (received["event"].params.patience, received["event"].params.max_depth) == (3, 5)

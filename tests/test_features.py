@@ -25,12 +25,23 @@ ROWS = "ticker string, hour_ts timestamp, signals array<double>"
 @pytest.mark.parametrize("lags", [1, 24, SEGMENT_HOURS + 5])
 def test_lags_agree_with_shifting_across_segment_borders(spark, lags):
     random = np.random.default_rng(lags)
-    series = {"long": random.random((2 * SEGMENT_HOURS + 7, 2)), "short": random.random((3, 2)), "single": random.random((1, 2))}
+    series = {
+        "long": random.random((2 * SEGMENT_HOURS + 7, 2)),
+        "short": random.random((3, 2)),
+        "single": random.random((1, 2)),
+    }
     rows = [
-        (name, at("1969-12-20") + hour * HOUR, list(pair)) for name, values in series.items() for hour, pair in enumerate(values)
+        (
+            name,
+            at("1969-12-20") + hour * HOUR,
+            list(pair),
+        ) for name, values in series.items() for hour, pair in enumerate(values)
     ]
     features = Signals(frame(spark, ROWS, rows[::-1]).repartition(5), ("ticker",), ("a", "b"), lags).lag_features()
-    shifted = [np.hstack([pd.DataFrame(values).shift(lag).fillna(0) for lag in range(1, lags + 1)]) for values in series.values()]
+    shifted = [
+        np.hstack([pd.DataFrame(values).shift(lag).fillna(0) for lag in range(1, lags + 1)])
+        for values in series.values()
+    ]
     np.testing.assert_array_equal([row[2] for row in tuples(features)], np.vstack(shifted))
 
 

@@ -15,7 +15,7 @@ from signalcast.models.model import FeatureMismatch, Model
 from signalcast.period import HOUR, Period
 from signalcast.plans import experiments, refinement, stacked, training
 from signalcast.queries import models
-from signalcast.sources.inputs import Inputs
+from signalcast.sources.inputs import Inputs, read_terms
 from tests.building import at, tuples, write_table
 from tests.comparing import assert_same_rows, pairwise_auc, stated_result
 from tests.samples import MARKET_EVENT, MARKET_MOVEMENT, MARKET_PERIOD, numbered, planted_market
@@ -73,7 +73,9 @@ def test_the_written_metrics_agree_with_the_returned_rows(stack):
         )
         probs, truth = rows[PROBABILITY_COLUMNS].to_numpy(), np.eye(3)[rows.class_index]
         expected = {name: pairwise_auc(probs[:, index], truth[:, index]) for index, name in enumerate(CLASS_NAMES)}
-        assert dict(zip(areas.curve_name, areas.auc)) == pytest.approx({**expected, "micro": pairwise_auc(probs, truth)})
+        assert dict(zip(areas.curve_name, areas.auc)) == pytest.approx(
+            {**expected, "micro": pairwise_auc(probs, truth)}
+        )
         assert event.auc.item() == pytest.approx(pairwise_auc(rows.event_score, rows.class_index > 0))
         assert set(curve.threshold) == set(rows.event_score)
         assert accuracy.accuracy.item() == pytest.approx((rows.predicted_class == rows.class_index).mean())
@@ -83,9 +85,13 @@ def test_the_written_metrics_agree_with_the_returned_rows(stack):
 @pytest.mark.parametrize("hour", [MARKET_PERIOD.end, MARKET_PERIOD.start + 5 * HOUR])
 def test_the_reloaded_models_forecast_what_they_gave_in_training(spark, market_dir, stack, tmp_path, hour):
     output, trained, _ = stack
-    forecasts = stacked.forecast(spark, Inputs.under(market_dir), str(output), hour, str(tmp_path)).toArrow().to_pandas()
+    forecasts = stacked.forecast(
+        spark, Inputs.under(market_dir), str(output), hour, str(tmp_path)
+    ).toArrow().to_pandas()
     shared = ["event_score", *PROBABILITY_COLUMNS, "predicted_class"]
-    np.testing.assert_allclose(*(rows.sort_values("ticker")[shared] for rows in (forecasts, trained[trained.hour_ts == hour])))
+    np.testing.assert_allclose(
+        *(rows.sort_values("ticker")[shared] for rows in (forecasts, trained[trained.hour_ts == hour]))
+    )
     assert set(forecasts.target_ts) == {hour + HOUR}
     assert len(pd.read_parquet(tmp_path / "forecasts")) == N_TICKERS
 
@@ -94,13 +100,15 @@ def test_inputs_with_other_features_are_refused(spark, market_dir, stack, tmp_pa
     keywords = write_table(tmp_path / "terms.parquet", "keyword_terms", numbered([("weather", "Storm")]))
     for changes, message in (({"keywords": keywords}, "'calm', 'absent'"), ({"orders": None}, "volume_buy")):
         with pytest.raises(FeatureMismatch, match=message):
-            stacked.forecast(spark, replace(Inputs.under(market_dir), **changes), str(stack[0]), MARKET_PERIOD.end, str(tmp_path))
+            stacked.forecast(
+                spark, replace(Inputs.under(market_dir), **changes), str(stack[0]), MARKET_PERIOD.end, str(tmp_path)
+            )
 
 
 def test_the_event_model_may_not_see_the_movement_models_test_hours(spark, tmp_path):
     longer = replace(MARKET_EVENT, period=Period(MARKET_PERIOD.start, "2019-06-01"))
     with pytest.raises(ValueError, match="test hours"):
-        stacked.run_stack(spark, Inputs("never read"), str(tmp_path), longer, MARKET_MOVEMENT)
+        stacked.run_stack(spark, Inputs(), str(tmp_path), longer, MARKET_MOVEMENT)
 
 
 def test_models_per_pair(spark, market_dir, tmp_path):
@@ -110,15 +118,20 @@ def test_models_per_pair(spark, market_dir, tmp_path):
 
 
 def test_the_main_pairs_model_carries_over_to_the_others(spark, market_dir, tmp_path):
-    forecasts = experiments.validate_across_pairs(spark, Inputs.under(market_dir), str(tmp_path), MARKET_MOVEMENT).toPandas()
+    forecasts = experiments.validate_across_pairs(
+        spark, Inputs.under(market_dir), str(tmp_path), MARKET_MOVEMENT
+    ).toPandas()
     assert len(forecasts) == N_TICKERS * N_TEST_HOURS and set(forecasts[forecasts.is_main].ticker) == {"AAABBB"}
     assert_sound(forecasts[forecasts.ticker == "CCCDDD"], 0.9)
     written = pd.read_parquet(tmp_path / "pair_metrics").set_index("ticker").accuracy.to_dict()
-    assert written == pytest.approx((forecasts.predicted_class == forecasts.class_index).groupby(forecasts.ticker).mean().to_dict())
+    assert written == pytest.approx(
+        (forecasts.predicted_class == forecasts.class_index).groupby(forecasts.ticker).mean().to_dict()
+    )
 
 
 def test_ablation_credits_the_sources_that_carry_a_signal(spark, market_dir):
-    report = experiments.ablate_signals(spark, Inputs.under(market_dir), MARKET_MOVEMENT).toPandas().set_index("variant_name")
+    report = experiments.ablate_signals(spark, Inputs.under(market_dir), MARKET_MOVEMENT).toPandas()
+    report = report.set_index("variant_name")
     widths = {"price_only": 24, "with_interest": 48, "with_event": 48, "with_volume": 72, "all_signals": 120}
     assert report.n_features.to_dict() == widths and set(report.n_test) == {N_TICKERS * N_TEST_HOURS}
     gain = report.auc_gain
@@ -129,7 +142,9 @@ def test_ablation_credits_the_sources_that_carry_a_signal(spark, market_dir):
 def test_the_better_setting_is_chosen_and_saved(spark, market_dir, tmp_path):
     texts = ["event,first,2,0.5", "event,equal,2,0.5", "movement,starved,1,0.01", "movement,deep,4,0.5"]
     candidates = list(map(experiments.Candidate.parse, texts))
-    report = experiments.compare_settings(spark, Inputs.under(market_dir), str(tmp_path), candidates, MARKET_EVENT, MARKET_MOVEMENT)
+    report = experiments.compare_settings(
+        spark, Inputs.under(market_dir), str(tmp_path), candidates, MARKET_EVENT, MARKET_MOVEMENT
+    )
     assert tuples(report.where("chosen AND test_metric > 0.75"), "setting_name") == [("deep",), ("first",)]
     assert report.count() == 4 and Model.load(spark, f"{tmp_path}/movement_model").params.max_depth == 4
 
@@ -160,7 +175,7 @@ def test_refinement_finds_the_missing_keyword_and_drops_the_useless_one(spark, m
     )
     before, after = (area for _, area in tuples(log.where("accepted").select("step_no", "validation_auc").distinct()))
     assert after > before + 0.02
-    refined = tuples(Inputs.under(str(tmp_path)).terms(spark), "category", "term")
+    refined = tuples(read_terms(spark, f"{tmp_path}/refined_terms"), "category", "term")
     assert {("weather", "Storm"), ("discovered", "strike")} <= set(refined) and ("unrest", "Absent") not in refined
 
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from signalcast.plans.interest import export_categories, save_scores
 from signalcast.sources.inputs import Inputs
 from signalcast.sources.saved import read_scores_csv, read_wide_csv
@@ -18,12 +20,17 @@ HOURLY_FILE = """date,Snow Storm,isPartial
 """
 
 
-def test_scores_from_folders_of_files(spark, tmp_path):
-    hourly = write_files(tmp_path / "hourly", {"US/Snow Storm.csv": HOURLY_FILE})
-    daily = write_files(tmp_path / "daily", {"US/Snow Storm/multiTimeline.csv": DAILY_FILE})
-    scores = tuples(save_scores(spark, hourly, daily, str(tmp_path)), "hour_ts", "score")
+@pytest.mark.parametrize(("region_folder", "as_geo"), [("US/", None), ("", "US")])
+def test_scores_from_folders_of_files(spark, tmp_path, region_folder, as_geo):
+    hourly = write_files(tmp_path / "hourly", {f"{region_folder}Snow Storm.csv": HOURLY_FILE})
+    daily = write_files(tmp_path / "daily", {f"{region_folder}Snow Storm/multiTimeline.csv": DAILY_FILE})
+    scores = tuples(save_scores(spark, hourly, daily, str(tmp_path), as_geo).where("geo = 'US'"), "hour_ts", "score")
     assert len(scores) == 73
-    assert [row for row in scores if row[1]] == [(at("2019-01-01"), 500), (at("2019-01-02 05:00"), 200), (at("2019-01-04"), 60)]
+    assert [row for row in scores if row[1]] == [
+        (at("2019-01-01"), 500),
+        (at("2019-01-02 05:00"), 200),
+        (at("2019-01-04"), 60),
+    ]
 
 
 def test_each_region_gets_a_wide_table_of_its_own_keywords(spark, odd_dir, tmp_path):

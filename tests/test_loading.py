@@ -46,14 +46,20 @@ def test_large_files_read_in_blocks_keep_their_headers_and_line_numbers(spark, z
 
 def test_bad_lines_and_files_are_set_aside_with_their_paths(spark, odd_dir, tmp_path):
     loading.load_feed(spark, table_path(odd_dir, "landed_files"), "orders", str(tmp_path))
-    rejected = tuples(spark.read.parquet(str(tmp_path / "orders" / "status=rejected")), "file_path", "line_no", "faulty_text")
-    assert rejected[-2:] == [("orders/d1/AAABBBx Orders.csv", 8, "4;Buy;1,5;;"), ("orders/d1/AAABBBx Orders.csv", 9, "5;Buy;1;")]
+    rejected = tuples(
+        spark.read.parquet(str(tmp_path / "orders" / "status=rejected")), "file_path", "line_no", "faulty_text"
+    )
+    assert rejected[-2:] == [
+        ("orders/d1/AAABBBx Orders.csv", 8, "4;Buy;1,5;;"),
+        ("orders/d1/AAABBBx Orders.csv", 9, "5;Buy;1;"),
+    ]
     broken = spark.read.parquet(str(tmp_path / "orders" / "status=broken"))
     assert set(tuples(broken, "file_path")) == {("orders/d1/CCCDDD Orders.csv",)}
 
 
 def test_the_article_file_pattern_is_an_argument(spark, zone, tmp_path):
-    assert loading.load_feed(spark, f"{zone}/news", "articles", str(tmp_path), name_pattern="Merged_?.json").count() == 1
+    articles = loading.load_feed(spark, f"{zone}/news", "articles", str(tmp_path), name_pattern="Merged_?.json")
+    assert articles.count() == 1
 
 
 def test_the_audit_of_a_folder_fills_the_quarantine(spark, zone, tmp_path):
@@ -78,7 +84,9 @@ def test_batches_are_merged_once_into_fewer_arrays(spark, tmp_path):
     assert loading.merge_batches(spark, delivered, output).count() == 36
     write_files(tmp_path / "in", batches(range(12, 14)))
     loading.merge_batches(spark, delivered, output)
-    assert tuples(inputs.read_articles(spark, f"{output}/merged"), "article_id") == [(hour,) for hour in range(14) for _ in range(3)]
+    assert tuples(inputs.read_articles(spark, f"{output}/merged"), "article_id") == [
+        (hour,) for hour in range(14) for _ in range(3)
+    ]
     assert tuples(spark.read.parquet(f"{output}/unreadable_batches"), "file_path") == [(f"{delivered}/{cut_name}",)]
 
 

@@ -80,9 +80,16 @@ def test_the_sketched_area_keeps_its_bound_for_any_distribution(spark, groups):
 
 
 def test_three_class_metrics_worked_by_hand(spark):
-    rows = [(0, [0.6, 0.3, 0.1]), (1, [0.4, 0.4, 0.2]), (2, [0.1, 0.2, 0.7]), (1, [0.2, 0.5, 0.3]), (0, [0.3, 0.2, 0.5])]
+    rows = [
+        (0, [0.6, 0.3, 0.1]),
+        (1, [0.4, 0.4, 0.2]),
+        (2, [0.1, 0.2, 0.7]),
+        (1, [0.2, 0.5, 0.3]),
+        (0, [0.3, 0.2, 0.5]),
+    ]
     forecasts = frame(spark, "true_class int, probs array<double>", rows)
     named = metrics.with_curve_names(metrics.class_cases(forecasts, [], F.col("probs"), "true_class"))
     areas = dict(tuples(metrics.roc_auc(named, ["curve_name"]), "curve_name", "auc"))
     assert areas == pytest.approx({"steady": 5 / 6, "up": 1, "down": 1, "micro": 0.9})
-    assert tuples(metrics.accuracy(forecasts.withColumn("predicted_class", most_probable(F.col("probs"))), [])) == [(5, 3, 0.6)]
+    decided = forecasts.withColumn("predicted_class", most_probable(F.col("probs")))
+    assert tuples(metrics.accuracy(decided, [])) == [(5, 3, 0.6)]

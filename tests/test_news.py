@@ -7,11 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from signalcast.defaults import PERIOD
-from signalcast.operators import dictionary, news
+from signalcast.operators import dictionary
 from signalcast.plans import news as jobs
 from signalcast.queries.catalog import all_queries
-from signalcast.sources.inputs import Inputs
+from signalcast.sources.inputs import Inputs, read_terms
 from signalcast.storage.table import StoredTable
 from tests.building import at, frame, tuples, write_files, write_table
 from tests.comparing import assert_same_rows, stated_result
@@ -30,7 +29,7 @@ def test_counts_from_files_are_reloaded_without_the_articles(spark, tmp_path):
     files = {"merged_0.json": "[]", "merged_1.json": json.dumps(HEADLINES), "other.json": json.dumps(HEADLINES)}
     write_files(tmp_path, {"keyword.txt": "War\nGlobal Warming\nFed\nProtest \n"})
     jobs.count_keywords(spark, write_files(tmp_path / "news", files), str(tmp_path / "keyword.txt"), str(tmp_path))
-    counts = Inputs(bars="never read", saved_counts=str(tmp_path / "keyword_counts")).keyword_counts(spark)
+    counts = Inputs(saved_counts=str(tmp_path / "keyword_counts")).keyword_counts(spark)
     assert tuples(counts) == [
         (at("2019-01-01 11:00"), "global warming", 1),
         (at("2019-01-01 11:00"), "war", 2),
@@ -51,7 +50,9 @@ def test_whole_word_search_agrees_with_a_pattern_on_all_short_texts(spark, monke
     monkeypatch.setattr(dictionary, "MAX_INLINE_ENTRIES", max_inline)
 
     def texts(longest: int) -> list[str]:
-        return ["".join(chars) for n in range(1, longest + 1) for chars in itertools.product("eé1+_\U0001f30a", repeat=n)]
+        return [
+            "".join(chars) for n in range(1, longest + 1) for chars in itertools.product("eé1+_\U0001f30a", repeat=n)
+        ]
 
     terms, titles = texts(2), texts(4)
     matcher = dictionary.search_matcher(frame(spark, "keyword_terms", numbered([("c", term) for term in terms])))
@@ -63,14 +64,22 @@ def test_whole_word_search_agrees_with_a_pattern_on_all_short_texts(spark, monke
 
 
 def test_one_category_keeps_its_positions_among_all_keywords(spark):
-    terms = frame(spark, "keyword_terms", numbered([("a", "One"), ("a", "Two"), ("b", "Three"), ("b", ""), ("b", "ONE")]))
+    terms = frame(
+        spark, "keyword_terms", numbered([("a", "One"), ("a", "Two"), ("b", "Three"), ("b", ""), ("b", "ONE")])
+    )
     assert tuples(dictionary.list_terms(terms, "b")) == [(3, "b", 1, "Three", "three", 2), (5, "b", 2, "ONE", "one", 0)]
 
 
-def test_the_minimum_total_decides_which_keywords_are_kept(spark, odd_dir):
-    inputs = Inputs.under(odd_dir)
-    support = news.keyword_support(inputs.keyword_counts(spark), inputs.terms(spark), PERIOD, min_total=2)
+def test_a_dictionary_from_a_json_object(spark, tmp_path):
+    write_files(tmp_path, {"topics.json": json.dumps({"weather": ["Flood", "Hail "], "money": ["Fed"]}, indent=1)})
+    terms = read_terms(spark, str(tmp_path / "topics.json"))
+    assert tuples(terms) == [(1, "weather", "Flood"), (2, "weather", "Hail "), (3, "money", "Fed")]
+
+
+def test_the_minimum_total_decides_which_keywords_are_kept(spark, odd_dir, tmp_path):
+    support = jobs.prune_keywords(spark, Inputs.under(odd_dir), str(tmp_path), min_total=2)
     assert tuples(support.where("kept"), "keyword") == [("global warming",), ("war",)]
+    assert dictionary.keyword_names(read_terms(spark, f"{tmp_path}/kept_terms")) == ["global warming", "war"]
 
 
 def test_a_collection_replaces_only_its_own_batch(spark, odd_dir, tmp_path):

@@ -53,7 +53,9 @@ def test_another_servers_format(spark):
 def test_a_large_pair_is_spread_over_files_that_are_sorted_by_order_id(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ids = [number * 37 % 500 for number in range(500)]
-    source = write_table(tmp_path / "in.parquet", "trade_orders", [order(i, "Buy", "1", "1/2/2019 9:15:00 AM") for i in ids])
+    source = write_table(
+        tmp_path / "in.parquet", "trade_orders", [order(i, "Buy", "1", "1/2/2019 9:15:00 AM") for i in ids]
+    )
     save_closed_orders(spark, source, str(tmp_path))
     files = sorted((tmp_path / "closed_orders" / "pair=AAABBB").glob("*.parquet"))
     assert len(files) > 1

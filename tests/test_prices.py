@@ -30,7 +30,9 @@ AAABBB,20190101,90000,9.0,2.0000
 def test_labels_from_a_price_file(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"AAABBB.txt": PRICE_FILE})
     labels = label_prices(spark, folder, "2019-01-01 00:00", "2019-01-01 07:00", output=str(tmp_path / "out"))
-    _, closes, percents, scaled, label = zip(*tuples(labels, "hour_ts", "close_price", "return_pct", "return_scaled", "label"))
+    _, closes, percents, scaled, label = zip(
+        *tuples(labels, "hour_ts", "close_price", "return_pct", "return_scaled", "label")
+    )
     assert closes == pytest.approx((None, 1.1, 1.11, 1.12, 1.13, 1.09, 1.0901, 1.0901))
     assert percents == pytest.approx((None, 0.900901, 0.892857, 0.884956, -3.669725, 0.009173, 0, None), abs=1e-6)
     assert scaled == pytest.approx((None, 0.2, 0.2, 0.2, -0.8, 0.002, 0, None))
@@ -78,7 +80,9 @@ def test_later_bars_never_change_a_point_in_time_row(spark):
     bars = [("A", period.start + step * 0.7 * HOUR, float(step * step % 5), step) for step in range(-1, 14)]
     cut = at("2019-01-01 05:00")
     everything = tuples(prices.point_in_time_returns(frame(spark, BARS, bars), period))
-    known_then = tuples(prices.point_in_time_returns(frame(spark, BARS, [bar for bar in bars if bar[1] <= cut]), period))
+    known_then = tuples(
+        prices.point_in_time_returns(frame(spark, BARS, [bar for bar in bars if bar[1] <= cut]), period)
+    )
     assert everything[:6] == known_then[:6]
     assert everything[6:] != known_then[6:]
 

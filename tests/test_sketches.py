@@ -35,7 +35,9 @@ def test_steady_thresholds(spark, data_dir):
 
 def test_crawl_delays(spark, data_dir):
     delay = "floor((epoch_us(crawled_at) - epoch_us(published_at)) / 1e6)"
-    delays = dict(exact(data_dir, "timed_articles", f"site, list({delay})", f"WHERE site || {delay} IS NOT NULL GROUP BY site"))
+    delays = dict(
+        exact(data_dir, "timed_articles", f"site, list({delay})", f"WHERE site || {delay} IS NOT NULL GROUP BY site")
+    )
     rows = tuples(news.approx_crawl_delay(spark, data_dir))
     assert {row[0]: row[1] for row in rows} == {site: len(values) for site, values in delays.items()}
     for site, _, *estimates in rows:
@@ -45,7 +47,8 @@ def test_crawl_delays(spark, data_dir):
 
 
 def test_monthly_reach(spark, data_dir):
-    columns = "keyword, date_trunc('month', crawled_at)::DATE, count(*), count(DISTINCT article_id), count(DISTINCT site)"
+    month = "date_trunc('month', crawled_at)::DATE"
+    columns = f"keyword, {month}, count(*), count(DISTINCT article_id), count(DISTINCT site)"
     expected = exact(data_dir, "keyword_mentions", columns, "GROUP BY ALL")
     for row, truth in zip(tuples(news.approx_distinct_articles(spark, data_dir)), expected, strict=True):
         assert row[:3] == truth[:3]
@@ -53,5 +56,6 @@ def test_monthly_reach(spark, data_dir):
 
 
 def test_roc_area(spark, data_dir):
-    for row, truth in zip(tuples(evaluation.approx_roc_auc(spark, data_dir)), exact(data_dir, "roc_auc", "*"), strict=True):
+    estimates = tuples(evaluation.approx_roc_auc(spark, data_dir))
+    for row, truth in zip(estimates, exact(data_dir, "roc_auc", "*"), strict=True):
         assert row == pytest.approx(truth, abs=0.003)

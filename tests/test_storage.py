@@ -38,6 +38,14 @@ def test_a_stopped_write_changes_neither_rows_nor_notes(spark, table):
     assert len(reopened.unused_folders()) == 1
 
 
+def test_compaction_gathers_appended_files_and_keeps_the_rows(spark, table):
+    for key in (4, 5):
+        table.write(frame(spark, ROWS, [("other", key, 0)]))
+    before = tuples(table.read())
+    table.compact(max_folders=2)
+    assert tuples(table.read()) == before and len(table.read().inputFiles()) == 2
+
+
 def test_a_reader_finds_the_newest_of_many_commits(spark, table):
     reader = StoredTable(spark, table.path)
     for step in range(2, 13):

@@ -81,7 +81,8 @@ def test_stream_ends_with_the_batch_result(spark, odd_dir, tmp_path, statement,
 
 def test_articles_keep_their_fields_and_those_without_a_time_are_set_aside(spark, odd_dir, tmp_path):
     inputs = Inputs.under(odd_dir)
-    news.ingest_articles(stream_table(spark, inputs.articles, "news_articles"), inputs.terms(spark), str(tmp_path)).awaitTermination()
+    articles = stream_table(spark, inputs.articles, "news_articles")
+    news.ingest_articles(articles, inputs.terms(spark), str(tmp_path)).awaitTermination()
     weather = StoredTable(spark, f"{tmp_path}/{news.ARTICLES}").read(["weather@2018-12-31"])
     assert tuples(weather, "title", "body_text") == [("Global Warming report", "body")]
     assert tuples(spark.read.parquet(f"{tmp_path}/unreadable"), "article_id") == [(20,)] * 8
@@ -90,7 +91,9 @@ def test_articles_keep_their_fields_and_those_without_a_time_are_set_aside(spark
 def test_late_bars_split_gaps_that_span_weeks(spark, tmp_path):
     chance = random.Random(1)
     hours = [at("2019-01-01") + (chance.randrange(12) * 300 + chance.randrange(6)) * HOUR for _ in range(60)]
-    tables = {"price_bars": samples.numbered([samples.bar(chance.choice("AB"), hour, chance.random()) for hour in hours])}
+    tables = {
+        "price_bars": samples.numbered([samples.bar(chance.choice("AB"), hour, chance.random()) for hour in hours])
+    }
     stored = run_in_pieces(spark, tmp_path, tables, market.fill_closes, market.HOURLY_CLOSES)
     assert_same_rows(stored, stated_result("stream_hourly_closes", write_tables(tmp_path / "all", tables)))
 
@@ -119,11 +122,17 @@ def test_live_forecasts_follow_the_feeds_and_retrain_on_schedule(spark, market_d
         "news_articles": lambda row: at(row[-2]),
         "interest_hourly": lambda row: row[3],
     }
-    setup = live.LiveSetup(history_hours=700, retrain_hours=100, event=MARKET_EVENT.params, movement=MARKET_MOVEMENT.params)
+    setup = live.LiveSetup(
+        history_hours=700, retrain_hours=100, event=MARKET_EVENT.params, movement=MARKET_MOVEMENT.params
+    )
     clock = [at("2018-01-01"), at("2019-02-01"), at("2019-02-01 07:00"), at("2019-02-07")]
     for number, (since, now) in enumerate(zip(clock, clock[1:])):
         for name, arrives in arrival.items():
-            write_table(tmp_path / name / f"{number}.parquet", name, [row for row in market_rows[name] if since < arrives(row) <= now])
+            write_table(
+                tmp_path / name / f"{number}.parquet",
+                name,
+                [row for row in market_rows[name] if since < arrives(row) <= now],
+            )
         streams = [stream_table(spark, str(tmp_path / name), name) for name in arrival]
         feeds = live.LiveFeeds(*streams, inputs.terms(spark), read_daily_interest(spark, inputs.interest_daily))
         live.forecast_live(feeds, str(tmp_path / "store"), setup).awaitTermination()
@@ -135,5 +144,6 @@ def test_live_forecasts_follow_the_feeds_and_retrain_on_schedule(spark, market_d
         (clock[3], clock[3], 3),
     ]
     bought = {(row[1], row[-1]): row[2] == "Buy" for row in market_rows["trade_orders"]}
-    for ticker, hour, p_up, p_down in tuples(forecasts.where("ticker != 'FLATLY'"), "ticker", "hour_ts", "p_up", "p_down"):
+    moving = forecasts.where("ticker != 'FLATLY'")
+    for ticker, hour, p_up, p_down in tuples(moving, "ticker", "hour_ts", "p_up", "p_down"):
         assert (p_up > p_down) == bought[ticker, hour]
