@@ -74,6 +74,7 @@ JOBS: dict[str, Callable] = {
     "forecast": stacked.forecast,
     "validate-pairs": experiments.validate_across_pairs,
     "ablate-signals": experiments.ablate_signals,
+    "audit-lookahead": experiments.audit_lookahead,
     "compare-settings": experiments.compare_settings,
     "walk-forward": experiments.walk_forward,
     "refine-dictionary": refinement.refine_dictionary,

@@ -90,7 +90,12 @@ def movement_forecasts(scored: DataFrame, *described_by: Column) -> DataFrame:
 
 
 def forecast_hour(
-    event_model: Model, movement_model: Model, labels: DataFrame, news: Signals, sources: MovementSources, hour: datetime
+    event_model: Model,
+    movement_model: Model,
+    labels: DataFrame,
+    news: Signals,
+    sources: MovementSources,
+    hour: datetime,
 ) -> DataFrame:
     """Both models' forecast of the move after ``hour``, per ticker. Only the hours in reach of its lags are scored."""
     recent = Period(hour - movement_model.lags * HOUR, hour)

@@ -51,11 +51,14 @@ def _side_totals() -> list[Column]:
     return [F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")]
 
 
+def _at_or_above(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    per_score = cases.groupBy(*keys, "score").agg(*_side_totals())
+    return running_totals(per_score, keys, F.desc("score"), {"tp": "positives", "fp": "negatives"})
+
+
 def roc_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct score, the counts and rates of cases at or above it. Collinear points stay."""
-    per_score = cases.groupBy(*keys, "score").agg(*_side_totals())
-    totals = running_totals(per_score, keys, F.desc("score"), {"tp": "positives", "fp": "negatives"})
-    return totals.select(
+    return _at_or_above(cases, keys).select(
         *keys,
         F.col("score").alias("threshold"),
         "tp",
@@ -65,6 +68,29 @@ def roc_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def average_precision(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the mean over its positives of the precision at their own score; null without positives."""
+    precision = F.try_divide("tp", F.col("tp") + F.col("fp"))
+    mean = F.try_divide(F.sum(F.col("positives") * precision), F.sum("positives"))
+    return _at_or_above(cases, keys).groupBy(*keys).agg(mean.alias("average_precision"))
+
+
+def calibration(cases: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per group and band of probabilities, the mean score beside the share of positives, and the Brier score.
+
+    Bands are equally wide and numbered from 0; a score outside [0, 1] falls in the nearest one.
+    """
+    score, n = F.col("score"), F.col("positives") + F.col("negatives")
+    band = F.floor(F.greatest(F.least(score * n_bins, F.lit(n_bins - 1)), F.lit(0))).cast("int")
+    squared_error = F.col("positives") * (1 - score) ** 2 + F.col("negatives") * score**2
+    return cases.groupBy(*keys, band.alias("band")).agg(
+        F.sum(n).alias("n"),
+        (F.sum(score * n) / F.sum(n)).alias("mean_score"),
+        (F.sum("positives") / F.sum(n)).alias("positive_share"),
+        (F.sum(squared_error) / F.sum(n)).alias("brier_score"),
+    )
+
+
 def _pool_wins(runs: DataFrame, keys: Sequence[str], best_first: Column) -> DataFrame:
     """Pool consecutive runs of scores. Besides its own ``wins``, every positive beats the later runs' negatives."""
     better = Window.partitionBy(*keys).orderBy(best_first).rowsBetween(Window.unboundedPreceding, -1)
@@ -137,3 +163,18 @@ def confusion_matrix(decided: DataFrame, keys: Sequence[str]) -> DataFrame:
             for side in ("true", "predicted")
         }
     )
+
+
+def class_report(decided: DataFrame, keys: Sequence[str], probs: Column) -> DataFrame:
+    """Per group and class: its true rows, the decisions' precision, recall and F1, and the average precision."""
+    by_class = [*keys, "class_index"]
+    cases = class_cases(decided, [*keys, "predicted_class"], probs, "true_class")
+    chosen = F.col("predicted_class") == F.col("class_index")
+    n_true, n_chosen, n_right = F.sum("positives"), F.count_if(chosen), F.count_if(chosen & (F.col("positives") > 0))
+    decisions = cases.groupBy(*by_class).agg(
+        n_true.alias("n_true"),
+        F.try_divide(n_right, n_chosen).alias("precision"),
+        F.try_divide(n_right, n_true).alias("recall"),
+        F.try_divide(2 * n_right, n_true + n_chosen).alias("f1"),
+    )
+    return decisions.join(average_precision(cases, by_class), by_class)

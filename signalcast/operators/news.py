@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast.functions.text import distinct_words
-from signalcast.functions.times import hour_ending, iso_instant
+from signalcast.functions.times import hour_ending, hour_number, iso_instant
 from signalcast.operators import dictionary
 from signalcast.operators.dictionary import Matcher
 from signalcast.operators.rows import top_per_group, with_computed
@@ -71,6 +71,19 @@ def keyword_support(counts: DataFrame, terms: DataFrame, period: Period, min_tot
     return support.withColumn("kept", F.col("n_total") >= min_total)
 
 
+def bursts(counts: DataFrame, usual_hours: int = 7 * 24, min_count: int = 3, min_surprise: float = 4.0) -> DataFrame:
+    """The hours in which a keyword's count lies far above its ``usual_n``, the mean of the hours before.
+
+    ``surprise`` is the excess in Poisson standard deviations. One headline is added to the earlier hours, so
+    that the first mention after a silence has a finite surprise.
+    """
+    before = Window.partitionBy("keyword").orderBy(hour_number(F.col("hour_ts"))).rangeBetween(-usual_hours, -1)
+    usual = (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1) / usual_hours
+    surprise = (F.col("n") - F.col("usual_n")) / F.sqrt("usual_n")
+    rated = counts.withColumn("usual_n", usual).withColumn("surprise", surprise)
+    return rated.where((F.col("n") >= min_count) & (F.col("surprise") >= min_surprise))
+
+
 def _with_categories(articles: DataFrame, terms: DataFrame) -> DataFrame:
     matched = dictionary.category_matcher(terms).with_hits(articles, F.lower("title"))
     return with_computed(matched, categories=F.array_distinct("hits.category")).drop("hits")

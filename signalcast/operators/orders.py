@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalcast.functions.times import hour_ending, server_time
+from signalcast.functions.times import hour_ceiling, hour_ending, server_time
 from signalcast.operators.rows import with_computed
+from signalcast.operators.timeseries import carry_forward, spans
+from signalcast.period import Period
 
 VOLUME_KEYS = ("pair", "hour_ts")
 VOLUME_COLUMNS = ("volume_sell", "volume_buy")
@@ -113,3 +115,31 @@ def order_states(orders: DataFrame, layout: OrderFormat = STANDARD_FORMAT) -> Da
         "first_exported_at",
         "last_exported_at",
     )
+
+
+def open_positions(states: DataFrame, period: Period, layout: OrderFormat = STANDARD_FORMAT) -> DataFrame:
+    """The units that each pair's traders hold long and short at every hour of the period, from ``order_states``.
+
+    An order is held from its opening up to its close. It enters as one step up and one step down, and the steps
+    are summed per hour and then over time, so no order is repeated for the hours that it stays open.
+    """
+    units = F.round(F.col("lots") * layout.lot_size).cast("decimal(28,0)")
+    plausible = F.col("is_open") | (F.col("close_ts") >= F.col("open_ts"))
+    trades = states.where(layout.is_trade() & plausible & (F.col("open_ts") <= F.lit(period.end)))
+
+    def step(moment: str, change: Column) -> Column:
+        return F.struct(F.col(moment).alias("moment"), change.alias("change"))
+
+    sides = {"units_long": layout.buy, "units_short": layout.sell}
+    steps = (
+        trades.select("pair", "side", F.inline(F.array(step("open_ts", units), step("close_ts", -units))))
+        .where(F.col("moment") <= F.lit(period.end))
+        .groupBy("pair", F.greatest(hour_ceiling(F.col("moment")), F.lit(period.start)).alias("hour_ts"))
+        .agg(*(F.sum(F.when(F.col("side") == side, F.col("change"))).alias(name) for name, side in sides.items()))
+    )
+    so_far = Window.partitionBy("pair").orderBy("hour_ts")
+    points = steps.withColumn(
+        "held", F.struct(*(F.sum(name).over(so_far).cast("double").alias(name) for name in sides))
+    )
+    hours = carry_forward(spans(points, ["pair"], "held", period.start, period.end), ["pair"], "held")
+    return hours.select("pair", "hour_ts", "held.*").fillna(0)

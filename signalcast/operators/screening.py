@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,28 @@ def lag_correlations(signals: Signals, target: str = RETURN_SIGNAL) -> DataFrame
     )
 
 
+def drift(signals: Signals, test_start: datetime) -> DataFrame:
+    """Per series and signal, its mean and its share of zeros before and from ``test_start``.
+
+    ``shift`` is the change of the mean in standard deviations of the train hours; null if those are constant.
+    A feed that broke off shows as a jump in the share of zeros.
+    """
+    value, is_train = F.col("value"), F.col("hour_ts") < F.lit(test_start)
+    train, test, n_train = F.when(is_train, value), F.when(~is_train, value), F.count_if(is_train)
+    name = F.get(constant(list(signals.names), "array<string>"), "position").alias("signal_name")
+    return (
+        signals.rows.select(*signals.keys, "hour_ts", F.posexplode("signals").alias("position", "value"))
+        .groupBy(*signals.keys, name)
+        .agg(
+            F.avg(train).alias("train_mean"),
+            F.avg(test).alias("test_mean"),
+            ((F.avg(test) - F.avg(train)) / F.sqrt(squared_deviations(train, n_train) / n_train)).alias("shift"),
+            F.avg((train == 0).cast("double")).alias("train_zero_share"),
+            F.avg((test == 0).cast("double")).alias("test_zero_share"),
+        )
+    )
+
+
 def _nearby_values(hourly: DataFrame, keys: Sequence[str], value: Column, offsets: range) -> DataFrame:
     """Per key and hour, ``nearby``: the values that lie the given numbers of hours later, or nulls."""
     nearby = F.array(*(F.sum(F.when(F.col("offset") == offset, value)) for offset in offsets))

@@ -19,6 +19,7 @@ from signalcast.operators.dictionary import MAX_SIGNALS
 from signalcast.operators.lags import Signals
 from signalcast.operators.rows import collect_at_most
 from signalcast.period import Period
+from signalcast.storage.workspace import materialize
 
 TICKER_HOUR = ["ticker", "hour_ts"]
 
@@ -40,6 +41,10 @@ class MovementSources:
     events: DataFrame | None = None
     volume: DataFrame | None = None
 
+    def materialized(self) -> MovementSources:
+        """The same sources computed once, for a job that reads them several times."""
+        return MovementSources(*(None if rows is None else materialize(rows) for rows in vars(self).values()))
+
 
 def logged_event_probs(forecast_log: DataFrame) -> DataFrame:
     """Per ticker and hour, the finite event probability that any model logged last."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalcast.operators import forecasts, metrics
 from signalcast.queries.prices import hourly_price_labels
 from signalcast.sources.tables import load_table
+from signalcast.storage.workspace import materialize
 
 MODEL_SPLIT = ["model_name", "split_name"]
 
@@ -82,3 +83,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model beats a random walk and a repetition of the last move on the same hours."""
     return forecasts.against_baselines(_judged_classes(spark, data_dir), MODEL_SPLIT)
+
+
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and average precision per class, which accuracy hides when most hours are steady."""
+    log, outcomes = _log_and_outcomes(spark, data_dir)
+    return metrics.class_report(forecasts.class_outcomes(log, materialize(outcomes)), MODEL_SPLIT, F.col("class_probs"))
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether large moves followed as often as the logged event probabilities said, in ten bands."""
+    return metrics.calibration(_event_cases(spark, data_dir), MODEL_SPLIT)

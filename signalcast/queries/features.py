@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalcast.defaults import PERIOD
+from signalcast.defaults import PERIOD, TEST_SHARE
 from signalcast.operators import interest, screening, signals
 from signalcast.plans.interest import INTEREST_SCORES, save_scores
 from signalcast.plans.orders import VOLUME, save_volume
@@ -75,6 +75,11 @@ def signal_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.lag_correlations(Inputs.under(data_dir).movement_signals(spark, PERIOD))
 
 
+def signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair's signals have moved between the train and the test hours, as a cue to retrain."""
+    return screening.drift(Inputs.under(data_dir).movement_signals(spark, PERIOD), PERIOD.tail_start(TEST_SHARE))
+
+
 def news_interest_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely, and how many hours later, search interest in a keyword follows its headlines."""
     inputs = Inputs.under(data_dir)

@@ -49,6 +49,11 @@ def keyword_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.keyword_support(inputs.keyword_counts(spark), inputs.terms(spark), PERIOD)
 
 
+def headline_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a keyword is in the news far more than in the week before."""
+    return news.bursts(Inputs.under(data_dir).keyword_counts(spark))
+
+
 def category_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly share of all headlines."""
     return news.category_shares(*_tables(spark, data_dir))

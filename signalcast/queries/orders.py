@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalcast.defaults import PERIOD
+from signalcast.operators.orders import open_positions, order_states
 from signalcast.plans import orders
-from signalcast.sources.tables import table_path
+from signalcast.sources.tables import load_table, table_path
 from signalcast.storage.workspace import new_folder
 
 
@@ -17,3 +19,8 @@ def closed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and bought per pair and opening hour."""
     return orders.save_volume(spark, table_path(data_dir, "trade_orders"), new_folder(spark, "volume"))
+
+
+def hourly_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order book over time: the units held long and short per pair at every hour."""
+    return open_positions(order_states(load_table(spark, data_dir, "trade_orders")), PERIOD)

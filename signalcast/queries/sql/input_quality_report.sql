@@ -23,9 +23,11 @@ SELECT 'news_articles', unnest(['no_crawl_time', 'no_title', 'repeated', 'late']
 FROM timed_articles
 UNION ALL
 SELECT 'interest_hourly', unnest(['unreadable', 'superseded']), count(*),
-       unnest([count(*) - count(*) FILTER (readable), count(*) FILTER (readable) - (SELECT count(*) FROM hourly_readings)])
+       unnest([count(*) - count(*) FILTER (readable),
+           count(*) FILTER (readable) - (SELECT count(*) FROM hourly_readings)])
 FROM (SELECT regexp_full_match(interest, '<1|\d{1,3}(\.0)?') AS readable FROM interest_hourly)
 UNION ALL
 SELECT 'interest_daily', unnest(['unreadable', 'superseded']), count(*),
-       unnest([count(*) - count(*) FILTER (readable), count(*) FILTER (readable) - (SELECT count(*) FROM daily_readings)])
+       unnest([count(*) - count(*) FILTER (readable),
+           count(*) FILTER (readable) - (SELECT count(*) FROM daily_readings)])
 FROM (SELECT regexp_full_match(interest, '<1|\d{1,3}(\.0)?') AS readable FROM interest_daily)

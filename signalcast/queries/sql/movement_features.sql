@@ -1,5 +1,6 @@
 WITH hours AS (
-    SELECT ticker, hour_ts, label, [return_scaled] || interest_scores || [event_prob, volume_buy, volume_sell] AS signals
+    SELECT ticker, hour_ts, label, [return_scaled] || interest_scores || [event_prob, volume_buy,
+           volume_sell] AS signals
     FROM hourly_signals
 )
 SELECT own.ticker, own.hour_ts, own.label,

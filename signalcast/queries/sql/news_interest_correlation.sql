@@ -1,5 +1,6 @@
 SELECT geo, keyword, lag_hours, count(*) AS n,
-       CASE WHEN min(score) < max(score) AND min(headlines) < max(headlines) THEN corr(score, headlines) END AS correlation
+       CASE WHEN min(score) < max(score) AND min(headlines) < max(headlines) THEN corr(score, headlines) END
+           AS correlation
 FROM (
     SELECT s.*, coalesce(m.n, 0) AS headlines
     FROM (SELECT *, unnest(range(25))::INT AS lag_hours FROM normalize_interest) s

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT file_id, left(path[-1], 6) AS pair,
-           [cells[list_position(header, name)] FOR name IN ['Order', 'Command', 'Volume', 'OpenTime', 'CloseTime']] AS cell
+           [cells[list_position(header, name)] FOR name IN ['Order', 'Command', 'Volume', 'OpenTime',
+               'CloseTime']] AS cell
     FROM (SELECT *, string_split(line, ';') AS cells, string_split(first_line, ';') AS header FROM landed_lines)
     WHERE feed = 'orders' AND ends_with(path[-1], ' Orders.csv') AND filled_no > 1 AND len(cells) = len(header)
 )

@@ -8,5 +8,6 @@ WITH fields AS (
 SELECT file_id, line_no, ticker, try_strptime(day_text || ' ' || lpad(time_text, 6, '0'), '%Y%m%d %H%M%S') AS bar_ts,
        try_cast(close_text AS DOUBLE) AS close_price
 FROM fields
-WHERE ticker <> '' AND regexp_full_match(day_text || ' ' || time_text || ' ' || close_text, '[1-9]\d{7} \d{1,6} [-+.\deE]+')
+WHERE ticker <> '' AND regexp_full_match(day_text || ' ' || time_text || ' ' || close_text,
+    '[1-9]\d{7} \d{1,6} [-+.\deE]+')
   AND bar_ts IS NOT NULL AND isfinite(close_price)

@@ -1,8 +1,4 @@
-WITH named AS (
-    SELECT ['return_scaled'] || coalesce(list(keyword || '_score' ORDER BY keyword), [])
-           || ['event_prob', 'volume_buy', 'volume_sell'] AS signal_names
-    FROM (SELECT DISTINCT keyword FROM normalize_interest WHERE geo = 'US')
-), pairs AS (
+WITH pairs AS (
     SELECT ticker, return_scaled, unnest(features) AS feature, generate_subscripts(features, 1) - 1 AS place
     FROM movement_features JOIN hourly_price_labels USING (ticker, hour_ts)
 ), measured AS (
@@ -13,4 +9,4 @@ WITH named AS (
 )
 SELECT ticker, signal_names[place % len(signal_names) + 1] AS signal_name,
        (place // len(signal_names) + 1)::INT AS lag_hours, n, correlation
-FROM measured JOIN named ON true
+FROM measured JOIN movement_signal_names ON true

@@ -2,7 +2,8 @@ WITH sampled AS (
     SELECT * FROM current_bars WHERE bar_ts = date_trunc('hour', bar_ts)
 )
 SELECT g.*, coalesce(
-           (b.close_price - a.close_price) / date_diff('hour', a.bar_ts, b.bar_ts) * date_diff('hour', a.bar_ts, hour_ts), 0
+           (b.close_price - a.close_price) / date_diff('hour', a.bar_ts, b.bar_ts) * date_diff('hour',
+               a.bar_ts, hour_ts), 0
        ) + a.close_price AS close_price,
        a.bar_ts = hour_ts AS observed
 FROM (

@@ -17,7 +17,15 @@ from tests.comparing import assert_same_rows, pairwise_auc
 ROWS = "ticker string, hour_ts timestamp, signals array<double>, class_counts array<bigint>, held_out boolean"
 N_HOURS, N_TRAIN, LAGS = 800, 650, 3
 PARAMS = BoostingParams(
-    ERROR, max_depth=3, learning_rate=0.1, max_rounds=6, patience=6, rounds_per_pass=3, row_share=0.5, feature_share=0.6, min_gain=1
+    ERROR,
+    max_depth=3,
+    learning_rate=0.1,
+    max_rounds=6,
+    patience=6,
+    rounds_per_pass=3,
+    row_share=0.5,
+    feature_share=0.6,
+    min_gain=1,
 )
 
 

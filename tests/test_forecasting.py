@@ -18,7 +18,7 @@ from signalcast.queries import models
 from signalcast.sources.inputs import Inputs, read_terms
 from tests.building import at, tuples, write_table
 from tests.comparing import assert_same_rows, pairwise_auc, stated_result
-from tests.samples import MARKET_EVENT, MARKET_MOVEMENT, MARKET_PERIOD, numbered, planted_market
+from tests.samples import MARKET_EVENT, MARKET_MOVEMENT, MARKET_PERIOD, bar, numbered, planted_market
 from tests.stopping import Stopped, stop_at_commit
 
 N_TICKERS, N_TEST_HOURS = 3, 144
@@ -139,6 +139,22 @@ def test_ablation_credits_the_sources_that_carry_a_signal(spark, market_dir):
     assert 0.02 < min(gain.with_event, gain.with_volume) and gain.idxmax() == "all_signals"
 
 
+def test_the_audit_exposes_skill_that_comes_from_interpolation_alone(spark, tmp_path):
+    random = np.random.default_rng(5)
+    walk = np.cumsum(random.normal(size=MARKET_PERIOD.n_hours))
+    seen = [index for index in range(len(walk)) if index % 8 < 2]
+    bars = [
+        bar(f"PAIR{pair}", MARKET_PERIOD.start + index * HOUR, np.roll(walk, 131 * pair)[index] + 100)
+        for pair in range(6)
+        for index in seen
+    ]
+    inputs = Inputs(bars=write_table(tmp_path / "bars.parquet", "price_bars", numbered(bars)))
+    areas = experiments.audit_lookahead(spark, inputs, MARKET_MOVEMENT).where("class_index = 1")
+    area = {row[:2]: row[2] for row in tuples(areas, "variant_name", "hours_name", "auc")}
+    assert area.pop(("standard", "all")) > 0.8
+    assert len(area) == 3 and max(area.values()) < 0.7
+
+
 def test_the_better_setting_is_chosen_and_saved(spark, market_dir, tmp_path):
     texts = ["event,first,2,0.5", "event,equal,2,0.5", "movement,starved,1,0.01", "movement,deep,4,0.5"]
     candidates = list(map(experiments.Candidate.parse, texts))
