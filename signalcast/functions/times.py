@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
+MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
 
 # The written forms of times that the feeds deliver.
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -29,7 +30,7 @@ def hour_from_number(number: Column) -> Column:
 
 
 def is_on_the_hour(moment: Column) -> Column:
-    return F.unix_micros(moment) % (SECONDS_PER_HOUR * 1_000_000) == 0
+    return F.unix_micros(moment) % MICROS_PER_HOUR == 0
 
 
 def hour_ending(moment: Column) -> Column:
@@ -62,7 +63,8 @@ def server_time(text: Column, time_format: str, hour_offset: int) -> Column:
     if time_format.endswith("a"):
         # Spark's parser would also take "am" and "pm", which no server writes.
         text = F.when(text.endswith("AM") | text.endswith("PM"), text)
-    return F.try_to_timestamp(text, F.lit(time_format)) + hours(hour_offset)
+    local = F.try_to_timestamp(text, F.lit(time_format))
+    return F.timestamp_micros(F.unix_micros(local) + hour_offset * MICROS_PER_HOUR)
 
 
 def iso_instant(text: Column) -> Column:

@@ -46,11 +46,13 @@ class Trees:
 
     def nodes_of(self, tree: tuple[int, int], history: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches. Feature ``f`` of row ``i`` is ``history[starts[i] + f]``."""
-        feature, threshold = self.feature[tree], self.threshold[tree]
+        feature = self.feature[tree]
+        own, is_split = np.arange(len(feature)), feature != LEAF
+        # A leaf leads to itself, so all rows can take the same number of steps.
+        first_child, threshold = np.where(is_split, 2 * own + 1, own), np.where(is_split, self.threshold[tree], np.inf)
         nodes = np.zeros(len(starts), np.intp)
-        while (moving := np.flatnonzero(feature[nodes] != LEAF)).size:
-            at = nodes[moving]
-            nodes[moving] = 2 * at + 1 + (history[starts[moving] + feature[at]] > threshold[at])
+        for _ in range(int(own[is_split].max(initial=-1) + 1).bit_length()):
+            nodes = first_child.take(nodes) + (history.take(starts + feature.take(nodes)) > threshold.take(nodes))
         return nodes
 
     def steps(self, history: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
