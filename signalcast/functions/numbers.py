@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The written forms of numbers that the feeds deliver.
 INTEGER = r"^[+-]?\d+\z"
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
+LOTS = r"^[+-]?(\d+\.?|\d*\.\d{1,5}0*)\z"
 INTEREST = r"^\d{1,3}(\.0)?\z"
 INTEREST_BELOW_ONE = "<1"
 

@@ -14,7 +14,7 @@ from signalcast.operators import quality
 from signalcast.session import run_together
 from signalcast.sources import feeds
 from signalcast.sources.deliveries import Folder
-from signalcast.sources.inputs import Inputs, read_delivery, read_landing_zone
+from signalcast.sources.inputs import Inputs, read_delivery
 from signalcast.sources.tables import read_table
 from signalcast.storage import files, sinks
 from signalcast.storage.workspace import materialize
@@ -30,7 +30,7 @@ def load_feed(
 ) -> DataFrame:
     """Parse one feed's files once and return the good rows.
 
-    ``feed`` is a key of ``feeds.READERS``. ``<output>/<feed>`` gets the folders ``status=good``,
+    ``feed`` is a key of ``feeds.READERS``. ``<output>/loaded_<feed>`` gets the folders ``status=good``,
     ``status=rejected`` for bad lines and ``status=broken`` for unreadable files, all with their files' paths.
     ``name_pattern`` chooses the files of the feed ``articles``.
     """
@@ -38,9 +38,8 @@ def load_feed(
         raise ValueError(f"the feeds are {', '.join(feeds.READERS)}, and only articles takes a name pattern")
     delivery = read_delivery(spark, delivered)
     records = feeds.article_records(delivery, name_pattern) if name_pattern else feeds.READERS[feed].parse(delivery)
-    path = f"{output}/{feed}"
-    records.where(F.col("status") != feeds.SKIPPED).write.mode("overwrite").partitionBy("status").parquet(path)
-    return feeds.good_rows(spark.read.schema(records.schema).parquet(path))
+    stored = sinks.save(records.where(F.col("status") != feeds.SKIPPED), output, f"loaded_{feed}", ["status"])
+    return feeds.good_rows(stored)
 
 
 def _write_arrays(objects: DataFrame, folder: str, file_bytes: int) -> None:
@@ -85,7 +84,7 @@ def merge_batches(spark: SparkSession, delivered: str, output: str, file_bytes:
 
 def audit(spark: SparkSession, landing_zone: str, output: str) -> DataFrame:
     """Give every landed file a verdict, and copy broken files and rejected lines to ``<output>/quarantine``."""
-    landed = read_landing_zone(spark, landing_zone)
+    landed = read_delivery(spark, landing_zone, landing_zone=True)
     faulty_line = F.when(F.col("faulty_text").isNotNull(), F.col("line_no")).alias("line_no")
     described = ["file_id", "file_path", "status", faulty_line, "faulty_text"]
     per_reader = [
@@ -105,7 +104,7 @@ def audit(spark: SparkSession, landing_zone: str, output: str) -> DataFrame:
     )
     has_reader = reduce(or_, (rule.landed_here() for rule, _ in feeds.READERS.values()))
     none = F.lit(0).cast("bigint")
-    return judged.union(landed.table.where(~has_reader).select("file_id", "feed", F.lit("ignored"), none, none))
+    return judged.union(landed.listing().where(~has_reader).select("file_id", "feed", F.lit("ignored"), none, none))
 
 
 def check_inputs(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -62,9 +62,9 @@ def collect(
     recent = search_archive(spark, articles, keywords, scope).where(F.col("crawled_at") > F.lit(start))
     batch = materialize(recent.withColumn("batch_start", F.lit(start)))
     order = ("category", "crawled_at", "article_id")
-    sinks.sorted_writer(sinks.spread_in_order(batch, *order), *order).json(
-        f"{output}/batch={start:%Y-%m-%d_%H_%M_%S}", timestampFormat=sinks.JSON_TIME_FORMAT, ignoreNullFields=False
-    )
+    writer = sinks.sorted_writer(sinks.spread_in_order(batch, *order), *order)
+    path = sinks.result_path(spark, output, f"batch={start:%Y-%m-%d_%H_%M_%S}")
+    writer.json(path, timestampFormat=sinks.JSON_TIME_FORMAT, ignoreNullFields=False)
     return batch
 
 

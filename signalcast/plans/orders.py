@@ -25,7 +25,7 @@ def save_closed_orders(
 ) -> DataFrame:
     """Write the typed closed orders to ``<output>/closed_orders``, each pair's sorted by order id."""
     closed = closed_orders(sinks.spread_in_order(inputs.read_orders(spark, orders), "pair", "order_id"), layout)
-    path = f"{output}/closed_orders"
+    path = sinks.result_path(spark, output, "closed_orders")
     sinks.sorted_writer(closed, "pair", "order_id").parquet(path)
     stored = spark.read.schema(closed.schema).parquet(path)
     # Spark reads an empty folder name back as null.

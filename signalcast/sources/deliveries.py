@@ -66,11 +66,15 @@ class LandedFiles:
     """Files that are rows of a ``landed_files`` table."""
 
     def __init__(self, table: DataFrame) -> None:
-        self.table = table
+        self._table = table
+
+    def listing(self) -> DataFrame:
+        """One row per file of any ``feed``."""
+        return self._table.select(*FILE_COLUMNS, "feed")
 
     def texts(self, rule: FileRule) -> DataFrame:
         """One row per file, with its whole ``file_text``."""
-        return self.table.where(rule.landed_here()).select(*FILE_COLUMNS, "file_text")
+        return self._table.where(rule.landed_here()).select(*FILE_COLUMNS, "file_text")
 
     def lines(self, rule: FileRule, heading_lines: int = 1, read_header: HeaderReader = F.lit) -> DataFrame:
         """One row per ``line``, empty ones included, with its ``line_no`` from 1.
@@ -84,28 +88,42 @@ class LandedFiles:
 class Folder:
     """A file, or the files at any depth below a folder, with the methods of ``LandedFiles``.
 
+    The files belong to one feed, unless the folder is a ``landing_zone`` with paths ``<feed>/<delivery>/...``.
     Spark lists no files of zero bytes, and none whose names start with an underscore or a dot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, landing_zone: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> None:
         use_utc(spark)
-        self._spark, self._path, self._whole_file_bytes = spark, path, whole_file_bytes
+        self._spark, self._path = spark, path
+        self._landing_zone, self._whole_file_bytes = landing_zone, whole_file_bytes
 
-    def _scan(self, rule: FileRule, **options: str | bool) -> DataFrame:
+    def _described(self, scan: DataFrame) -> DataFrame:
         path = F.regexp_replace(percent_decode(F.col("_metadata.file_path")), r"^[^/]*:(//[^/]*)?", "")
-        scanned = self._spark.read.text(self._path, recursiveFileLookup=True, **options)
-        return scanned.select(
+        if self._landing_zone:
+            path = F.substr(path, F.lit(len(files.absolute_path(self._spark, self._path).rstrip("/")) + 2))
+        return scan.select(
+            "*",
             F.xxhash64(path).alias("file_id"),
             path.alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.substring_index(path, "/", 1).alias("feed"),
             (F.col("_metadata.file_size") > self._whole_file_bytes).alias("is_large"),
             F.col("_metadata.file_block_start").alias("block"),
-            "value",
-        ).where(rule.name_matches())
+        )
+
+    def _scan(self, rule: FileRule, **options: str | bool) -> DataFrame:
+        scan = self._described(self._spark.read.text(self._path, recursiveFileLookup=True, **options))
+        return scan.where(rule.landed_here() if self._landing_zone else rule.name_matches())
 
     def _whole(self, rule: FileRule) -> DataFrame:
-        text = F.regexp_replace("value", r"\A\uFEFF", "")
-        return self._scan(rule, wholetext=True).withColumn("file_text", text)
+        without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
+        return self._scan(rule, wholetext=True).withColumn("file_text", without_byte_order_mark)
+
+    def listing(self) -> DataFrame:
+        scan = self._spark.read.load(self._path, format="binaryFile", recursiveFileLookup=True)
+        return self._described(scan).select(*FILE_COLUMNS, "feed")
 
     def texts(self, rule: FileRule) -> DataFrame:
         return self._whole(rule).select(*FILE_COLUMNS, "file_text")
@@ -115,12 +133,6 @@ class Folder:
         large = self._scan(rule, lineSep="\n").where("is_large")
         return small if large.isEmpty() else small.unionByName(_number_blocks(large, heading_lines, read_header))
 
-    def as_landing_zone(self) -> LandedFiles:
-        """The folder as a landing zone, whose paths run ``<feed>/<delivery>/...``."""
-        root_length = len(files.absolute_path(self._spark, self._path)) + 1
-        relative = self.texts(FileRule("")).withColumn("file_path", F.substr("file_path", F.lit(root_length + 1)))
-        return LandedFiles(relative.withColumn("feed", F.substring_index("file_path", "/", 1)))
-
 
 def _number_blocks(blocks: DataFrame, heading_lines: int, read_header: HeaderReader) -> DataFrame:
     """Number the lines of files that were read in blocks, from each block's line count; no file is sorted."""

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalcast.functions.numbers import DECIMAL, INTEGER, interest_value, is_finite, parse_number
+from signalcast.functions.numbers import DECIMAL, INTEGER, LOTS, interest_value, is_finite, parse_number
 from signalcast.functions.text import path_part
 from signalcast.functions.times import bar_timestamp, plain_date, plain_time
 from signalcast.operators.rows import with_computed
@@ -106,7 +106,7 @@ def order_records(delivery: Delivery) -> DataFrame:
         "pair": F.substring(path_part(F.col("file_path")), 1, PAIR_LENGTH),
         "order_id": parse_number(order, INTEGER, "bigint"),
         "side": side,
-        "lots": parse_number(lots, DECIMAL, SCHEMAS["trade_orders"]["lots"]),
+        "lots": parse_number(lots, LOTS, SCHEMAS["trade_orders"]["lots"]),
         "open_time": open_time,
         "close_time": close_time,
     }

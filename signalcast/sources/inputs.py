@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from signalcast import defaults
 from signalcast.operators import dictionary, interest, news, orders, prices, signals
+from signalcast.operators.lags import Signals
 from signalcast.period import Period
-from signalcast.session import use_utc
 from signalcast.sources import feeds, saved
 from signalcast.sources.deliveries import Delivery, Folder, LandedFiles
 from signalcast.sources.tables import SCHEMAS, read_table, require_columns, table_path
 from signalcast.storage import files
+from signalcast.storage.table import StoredTable
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -27,7 +29,9 @@ def _in_file_order(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Usable minute bars, from a ``price_bars`` table or headed price files."""
+    """Usable minute bars, from a ``price_bars`` table, headed price files or the table of upserted bars."""
+    if (stored := StoredTable(spark, path)).exists():
+        return stored.read().select("ticker", "bar_ts", "close_price", "load_order")
     if is_parquet(spark, path):
         return prices.usable_bars(read_table(spark, path, "price_bars"))
     return _in_file_order(feeds.price_records(Folder(spark, path)), "ticker", "bar_ts", "close_price")
@@ -59,7 +63,9 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_hourly_interest(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly readings, from an ``interest_hourly`` table or ``<geo>/<keyword>.csv`` files."""
+    """Hourly readings, from an ``interest_hourly`` table, ``<geo>/<keyword>.csv`` files or the upserted table."""
+    if (stored := StoredTable(spark, path)).exists():
+        return stored.read()
     if is_parquet(spark, path):
         return interest.readings(read_table(spark, path, "interest_hourly"))
     return _in_file_order(feeds.hourly_interest_records(Folder(spark, path)), *interest.SERIES_HOUR, "interest")
@@ -72,20 +78,24 @@ def read_daily_interest(spark: SparkSession, path: str) -> DataFrame:
     return _in_file_order(feeds.daily_interest_records(Folder(spark, path)), *interest.SERIES, "day_date", "interest")
 
 
-def read_delivery(spark: SparkSession, path: str) -> Delivery:
-    """Files of one feed: a ``landed_files`` table, or a folder that holds them."""
-    return LandedFiles(read_table(spark, path, "landed_files")) if is_parquet(spark, path) else Folder(spark, path)
-
-
-def read_landing_zone(spark: SparkSession, path: str) -> LandedFiles:
-    """Files of all feeds: a ``landed_files`` table, or a folder with one subfolder per feed."""
-    delivery = read_delivery(spark, path)
-    return delivery.as_landing_zone() if isinstance(delivery, Folder) else delivery
-
-
-def _read_saved(spark: SparkSession, path: str, *columns: str) -> DataFrame:
-    use_utc(spark)
-    rows = spark.read.parquet(path)
+def read_delivery(spark: SparkSession, path: str, landing_zone: bool = False) -> Delivery:
+    """Delivered files: a ``landed_files`` table, a folder of one feed, or a ``landing_zone`` of all feeds."""
+    if is_parquet(spark, path):
+        return LandedFiles(read_table(spark, path, "landed_files"))
+    return Folder(spark, path, landing_zone)
+
+
+def _read_saved(
+    spark: SparkSession, path: str, columns: Sequence[str], read_csv: Callable[
+        [SparkSession, str], DataFrame
+    ] | None = None
+) -> DataFrame:
+    """A signal table that a batch job saved, as Parquet or as wide CSV, or that a stream or an update keeps."""
+    stored = StoredTable(spark, path)
+    if stored.exists():
+        rows = stored.read()
+    else:
+        rows = read_csv(spark, path) if read_csv and not is_parquet(spark, path) else spark.read.parquet(path)
     require_columns(rows, columns, path)
     return rows.select(*columns)
 
@@ -134,19 +144,17 @@ class Inputs:
 
     def keyword_counts(self, spark: SparkSession) -> DataFrame:
         if self.saved_counts:
-            return _read_saved(spark, self.saved_counts, "hour_ts", "keyword", "n")
+            return _read_saved(spark, self.saved_counts, ["hour_ts", "keyword", "n"])
         articles = read_articles(spark, self.required("articles"))
         return news.hourly_counts(articles, dictionary.keyword_matcher(self.terms(spark)))
 
-    def news_signals(self, spark: SparkSession, period: Period) -> signals.Signals:
+    def news_signals(self, spark: SparkSession, period: Period) -> Signals:
         return signals.news_signals(self.keyword_counts(spark), dictionary.keyword_names(self.terms(spark)), period)
 
     def interest_scores(self, spark: SparkSession) -> DataFrame | None:
         """The scores of the models' region."""
-        if self.saved_interest and is_parquet(spark, self.saved_interest):
-            scores = _read_saved(spark, self.saved_interest, *interest.SERIES_HOUR, "score")
-        elif self.saved_interest:
-            scores = saved.read_scores_csv(spark, self.saved_interest)
+        if self.saved_interest:
+            scores = _read_saved(spark, self.saved_interest, [*interest.SERIES_HOUR, "score"], saved.read_scores_csv)
         elif self.interest_hourly:
             hourly = read_hourly_interest(spark, self.interest_hourly)
             scores = interest.normalize(hourly, read_daily_interest(spark, self.required("interest_daily")))
@@ -155,15 +163,14 @@ class Inputs:
         return scores.where(F.col("geo") == self.geo).select(*interest.SERIES_HOUR, "score")
 
     def volume(self, spark: SparkSession) -> DataFrame | None:
-        if self.saved_volume and is_parquet(spark, self.saved_volume):
-            return _read_saved(spark, self.saved_volume, *orders.VOLUME_KEYS, *orders.VOLUME_COLUMNS)
         if self.saved_volume:
-            return saved.read_volume_csv(spark, self.saved_volume)
+            columns = [*orders.VOLUME_KEYS, *orders.VOLUME_COLUMNS]
+            return _read_saved(spark, self.saved_volume, columns, saved.read_volume_csv)
         return orders.hourly_volume(read_orders(spark, self.orders)) if self.orders else None
 
     def event_probs(self, spark: SparkSession) -> DataFrame | None:
         if self.saved_event_scores:
-            scores = _read_saved(spark, self.saved_event_scores, *signals.TICKER_HOUR, "event_score")
+            scores = _read_saved(spark, self.saved_event_scores, [*signals.TICKER_HOUR, "event_score"])
             return scores.withColumnRenamed("event_score", signals.EVENT_SIGNAL)
         if self.forecast_log:
             return signals.logged_event_probs(read_table(spark, self.forecast_log, "forecast_log"))
@@ -174,5 +181,5 @@ class Inputs:
 
     def movement_signals(
         self, spark: SparkSession, period: Period, threshold: float = defaults.MOVE_THRESHOLD
-    ) -> signals.Signals:
+    ) -> Signals:
         return signals.movement_signals(self.labels(spark, period, threshold), self.movement_sources(spark), period)

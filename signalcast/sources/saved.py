@@ -10,6 +10,8 @@ from signalcast.operators.rows import with_computed
 from signalcast.operators.signals import SCORE_SUFFIX
 from signalcast.sources.deliveries import FileRule, Folder
 
+MISSING_CELLS = ("", "nan", "NaN")
+
 # The folder name that Spark writes for an empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,7 +37,7 @@ def read_wide_csv(spark: SparkSession, path: str, owner: str) -> DataFrame:
         hour_ts=F.substring_index("line", ",", 1).cast("timestamp"),
     )
     cells = rows.select("header", "hour_ts", F.posexplode(F.split("line", ",")).alias("position", "cell"))
-    return cells.where((F.col("position") > 0) & (F.col("cell") != "")).select(
+    return cells.where((F.col("position") > 0) & ~F.col("cell").isin(*MISSING_CELLS)).select(
         "header.owner_name",
         "hour_ts",
         F.get("header.names", "position").alias("signal_name"),

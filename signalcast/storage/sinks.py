@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast.functions.text import csv_cell
+from signalcast.storage import files
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -22,10 +23,20 @@ VERBATIM_LINES = {
 }
 
 
-def save(rows: DataFrame, output: str, name: str) -> DataFrame:
+def result_path(spark: SparkSession, output: str, name: str) -> str:
+    """``<output>/<name>``, once it is certain that writing there replaces nothing but an earlier result."""
+    path = f"{output}/{name}"
+    for entry in files.list_names(spark, path):
+        if not (entry.startswith(("part-", "_", ".")) or "=" in entry):
+            raise FileExistsError(f"{path} holds {entry}, which no job wrote; choose another output folder")
+    return path
+
+
+def save(rows: DataFrame, output: str, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to ``<output>/<name>`` and return the stored rows, whose lineage starts there."""
-    rows.write.mode("overwrite").parquet(f"{output}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
+    path = result_path(rows.sparkSession, output, name)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(folders) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
@@ -47,7 +58,8 @@ def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[s
     values = [column for column in rows.columns if column not in (*owners, "hour_ts")]
     table = rows.select(*owners, F.col("hour_ts").alias(HOUR_HEADER), *values)
     writer = table.repartition(*owners).sortWithinPartitions(*owners, HOUR_HEADER).write.partitionBy(*owners)
-    writer.csv(f"{output}/{name}", mode="overwrite", header=True, timestampFormat=CSV_TIME_FORMAT)
+    path = result_path(rows.sparkSession, output, name)
+    writer.csv(path, mode="overwrite", header=True, timestampFormat=CSV_TIME_FORMAT)
 
 
 def write_wide_csv(aligned: DataFrame, headers: DataFrame, output: str, name: str, owners: Sequence[str]) -> None:
@@ -66,4 +78,4 @@ def write_wide_csv(aligned: DataFrame, headers: DataFrame, output: str, name: st
 
     in_file_order = lines.repartition(*owners, "month").sortWithinPartitions(*owners, "month", "hour_ts")
     writer = in_file_order.drop("hour_ts").write.mode("overwrite").partitionBy(*owners, "month")
-    writer.options(**VERBATIM_LINES).csv(f"{output}/{name}")
+    writer.options(**VERBATIM_LINES).csv(result_path(aligned.sparkSession, output, name))

@@ -81,7 +81,8 @@ class StoredTable:
 
     def write(self, rows: DataFrame, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """In one commit, let go of the partitions named in ``replacing``, add ``rows`` and record ``notes``."""
-        before, folder = self._current(), uuid.uuid4().hex
+        # The rows derive from the commit last read, so publishing fails if another has come in between.
+        before, folder = self._commit if self._version else self._current(), uuid.uuid4().hex
         # A rebalance gathers small partitions into few files and splits a large one over many tasks.
         clustered = rows.select("*", self._partition).hint("rebalance", "part")
         clustered.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")

@@ -216,7 +216,7 @@ FILES = {
     "prices/d2/blank.txt": "\n\r\n",
     "prices/d2/empty.txt": "",
     "orders/d1/AAABBBx Orders.csv": f"{ORDER_HEADER}\n1;Buy;0.5;n/a;{STILL_OPEN}\n1;Buy;0.5;n/a;{STILL_OPEN}\n-2;;1;;\n"
-    f"{2**63};Buy;1;;\n1.0;Buy;1;;\n3;Buy;10000000000000;;\n4;Buy;1,5;;\n5;Buy;1;\n",
+    f"{2**63};Buy;1;;\n1.0;Buy;1;;\n3;Buy;10000000000000;;\n4;Buy;1,5;;\n5;Buy;1;\n6;Buy;0.000001;;\n",
     "orders/d1/AB Orders.csv": f"Price;{ORDER_HEADER}\r\n1;6;Sell ;2;a;b\r\n",
     "orders/d1/CCCDDD Orders.csv": "Order;Command;Volume\n1;Buy;1\n",
     "orders/d1/AAABBB Orders.csv.bak": f"{ORDER_HEADER}\n1;Buy;1;;\n",

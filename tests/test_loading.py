@@ -47,13 +47,13 @@ def test_large_files_read_in_blocks_keep_their_headers_and_line_numbers(spark, z
 def test_bad_lines_and_files_are_set_aside_with_their_paths(spark, odd_dir, tmp_path):
     loading.load_feed(spark, table_path(odd_dir, "landed_files"), "orders", str(tmp_path))
     rejected = tuples(
-        spark.read.parquet(str(tmp_path / "orders" / "status=rejected")), "file_path", "line_no", "faulty_text"
+        spark.read.parquet(str(tmp_path / "loaded_orders" / "status=rejected")), "file_path", "line_no", "faulty_text"
     )
-    assert rejected[-2:] == [
+    assert rejected[-3:-1] == [
         ("orders/d1/AAABBBx Orders.csv", 8, "4;Buy;1,5;;"),
         ("orders/d1/AAABBBx Orders.csv", 9, "5;Buy;1;"),
     ]
-    broken = spark.read.parquet(str(tmp_path / "orders" / "status=broken"))
+    broken = spark.read.parquet(str(tmp_path / "loaded_orders" / "status=broken"))
     assert set(tuples(broken, "file_path")) == {("orders/d1/CCCDDD Orders.csv",)}
 
 

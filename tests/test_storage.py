@@ -5,10 +5,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from signalcast.storage import files, workspace
+from signalcast.storage import files, sinks, workspace
 from signalcast.storage.stages import Stages
 from signalcast.storage.table import StoredTable
-from tests.building import frame, tuples
+from tests.building import frame, tuples, write_files
 from tests.stopping import Stopped, stop_at_commit
 
 ROWS = "name string, key int, value int"
@@ -38,6 +38,21 @@ def test_a_stopped_write_changes_neither_rows_nor_notes(spark, table):
     assert len(reopened.unused_folders()) == 1
 
 
+def test_a_write_based_on_outdated_rows_is_refused(spark, table):
+    outdated = table.read()
+    StoredTable(spark, table.path, F.col("name")).write(frame(spark, ROWS, [("other", 4, 40)]))
+    with pytest.raises(FileExistsError, match="another run"):
+        table.write(outdated, replacing=[ODD_NAME, "other"])
+    assert table.read().count() == 4
+
+
+def test_a_result_never_replaces_files_that_no_job_wrote(spark, tmp_path):
+    write_files(tmp_path, {"labels/mine.txt": "keep me"})
+    with pytest.raises(FileExistsError, match="mine.txt"):
+        sinks.save(spark.range(1), str(tmp_path), "labels")
+    assert (tmp_path / "labels" / "mine.txt").exists()
+
+
 def test_compaction_gathers_appended_files_and_keeps_the_rows(spark, table):
     for key in (4, 5):
         table.write(frame(spark, ROWS, [("other", key, 0)]))

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from signalcast.defaults import PERIOD
 from signalcast.plans import updates
 from signalcast.sources.inputs import Inputs
 from signalcast.sources.tables import table_path
@@ -39,6 +40,16 @@ def test_deliveries(spark, odd_dir, tmp_path, job, history, statement, stored_ta
     assert_same_rows(result, stated_result(statement, odd_dir))
 
 
+def test_upserted_tables_serve_as_inputs(spark, odd_dir, tmp_path):
+    raw, delivered = Inputs.under(odd_dir), table_path(odd_dir, "landed_files")
+    updates.upsert_bars(spark, delivered, f"{tmp_path}/bars", raw.bars)
+    updates.refresh_volume(spark, raw.orders, f"{tmp_path}/volume")
+    stored = Inputs(bars=f"{tmp_path}/bars", saved_volume=f"{tmp_path}/volume")
+    expected = stated_result("refresh_price_labels", odd_dir).drop_columns(["old_label", "relabelled"])
+    assert_same_rows(stored.labels(spark, PERIOD).select(expected.column_names), expected)
+    assert_same_rows(stored.volume(spark), raw.volume(spark))
+
+
 def test_order_exports_out_of_order(spark, odd_dir, tmp_path):
     merge = partial(updates.upsert_order_states, spark, table_path(odd_dir, "trade_orders"), str(tmp_path))
     merge(after="2019-03-01")
