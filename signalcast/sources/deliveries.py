@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from signalcast.functions.text import path_part, percent_decode
 from signalcast.session import use_utc
-from signalcast.storage import files
-from signalcast.storage.workspace import materialize
+from signalcast.storage import files, sinks
+from signalcast.storage.workspace import materialize, new_folder
 
 FILE_COLUMNS = ["file_id", "file_path", "landed_at"]
 
@@ -42,7 +42,7 @@ class FileRule:
     def name_matches(self) -> Column:
         name = path_part(F.col("file_path"))
         pattern = re.escape(self.name_pattern).replace(r"\*", ".*").replace(r"\?", ".")
-        matches = name.rlike(rf"(?s)^{pattern}\z")
+        matches = F.lit(True) if self.name_pattern == "*" else name.rlike(rf"(?s)^{pattern}\z")
         return matches & self.name_check(name) if self.name_check else matches
 
     def landed_here(self) -> Column:
@@ -105,7 +105,7 @@ class Folder:
             path = F.substr(path, F.lit(len(files.absolute_path(self._spark, self._path).rstrip("/")) + 2))
         return scan.select(
             "*",
-            F.xxhash64(path).alias("file_id"),
+            F.xxhash64("_metadata.file_path").alias("file_id"),
             path.alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.substring_index(path, "/", 1).alias("feed"),
@@ -131,35 +131,40 @@ class Folder:
     def lines(self, rule: FileRule, heading_lines: int = 1, read_header: HeaderReader = F.lit) -> DataFrame:
         small = _split_lines(self._whole(rule).where(~F.col("is_large")), heading_lines, read_header)
         large = self._scan(rule, lineSep="\n").where("is_large")
-        return small if large.isEmpty() else small.unionByName(_number_blocks(large, heading_lines, read_header))
+        if large.isEmpty():
+            return small
+        return small.unionByName(_number_blocks(large, self.listing(), heading_lines, read_header))
 
 
-def _number_blocks(blocks: DataFrame, heading_lines: int, read_header: HeaderReader) -> DataFrame:
-    """Number the lines of files that were read in blocks, from each block's line count; no file is sorted."""
-    line = F.regexp_replace("value", r"\r\z", "")
+def _number_blocks(blocks: DataFrame, listing: DataFrame, heading_lines: int, read_header: HeaderReader) -> DataFrame:
+    """Number the lines of files that were read in blocks. Only a summary of each block is shuffled."""
+    value, block_keys = F.col("value"), ["file_id", "block"]
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     # Ids are consecutive within a block. They are stored so that all readers below see the same ones.
-    lines = materialize(
-        blocks.select(*FILE_COLUMNS, "block", line.alias("line"), F.monotonically_increasing_id().alias("id"))
-    )
+    lines = materialize(blocks.select(*block_keys, line.alias("line"), F.monotonically_increasing_id().alias("id")))
+
     earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
     shifts = (
-        lines.groupBy("file_id", "block")
+        lines.groupBy(*block_keys)
         .agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
-        .select("file_id", "block", (lines_before + 1 - F.col("first_id")).alias("shift"))
+        .select(*block_keys, (lines_before + 1 - F.col("first_id")).alias("shift"))
     )
     line_no = (F.col("id") + F.col("shift")).cast("int")
 
     place = F.row_number().over(Window.partitionBy("file_id").orderBy("block", "id"))
     heading = lines.where(F.col("line") != "").withColumn("place", place).where(F.col("place") <= heading_lines)
     headers = (
-        heading.join(shifts, ["file_id", "block"])
+        heading.join(shifts, block_keys)
         .groupBy("file_id")
         .agg(F.max_by("line", "place").alias("header"), F.max(line_no).alias("header_no"))
     )
-    per_block = shifts.join(headers, "file_id", "left").fillna({"header": "", "header_no": 0})
-    described = lines.join(per_block.withColumn("header", read_header(F.col("header"))), ["file_id", "block"])
-    return described.select(*FILE_COLUMNS, line_no.alias("line_no"), "line", "header", "header_no")
+    summaries = shifts.join(listing, "file_id").join(headers, "file_id", "left").fillna({"header": "", "header_no": 0})
+    # Saved, the summaries have a known size, so Spark can broadcast them and leave the lines where they are.
+    saved = sinks.save(
+        summaries.withColumn("header", read_header(F.col("header"))), new_folder(blocks.sparkSession, "lines"), "blocks"
+    )
+    return lines.join(saved, block_keys).select(*FILE_COLUMNS, line_no.alias("line_no"), "line", "header", "header_no")
 
 
 Delivery = LandedFiles | Folder

@@ -11,7 +11,7 @@ Each gives *records*: one row per line or JSON object, with its file, its ``line
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -27,9 +27,15 @@ from signalcast.sources.tables import SCHEMAS, ddl
 
 GOOD, REJECTED, BROKEN, SKIPPED = "good", "rejected", "broken", "skipped"
 
-# The columns that a price file and an order file must have.
-PRICE_HEADER = ("<TICKER>", "<DTYYYYMMDD>", "<TIME>", "<CLOSE>")
-ORDER_HEADER = ("Order", "Command", "Volume", "OpenTime", "CloseTime")
+# The headers that a price file and an order file must have, and the columns that they become.
+PRICE_COLUMNS = {"<TICKER>": "ticker", "<DTYYYYMMDD>": "bar_date", "<TIME>": "bar_time", "<CLOSE>": "close_price"}
+ORDER_COLUMNS = {
+    "Order": "order_id",
+    "Command": "side",
+    "Volume": "lots",
+    "OpenTime": "open_time",
+    "CloseTime": "close_time",
+}
 PAIR_LENGTH = 6
 
 # A collector batch is named after its category and the start of its lookback.
@@ -72,46 +78,50 @@ def _records(lines: DataFrame, fields: Sequence[Column | str], is_good: Column,
     )
 
 
-def _named_cells(delivery: Delivery, rule: FileRule, separator: str, required: Sequence[str]):
-    """Lines with the flags ``is_whole`` and ``lacks_columns``, and the cells under the ``required`` headers."""
+def _named_cells(delivery: Delivery, rule: FileRule, separator: str, required: Mapping[str, str]) -> DataFrame:
+    """Lines with one text column per ``required`` header, and the flags ``is_whole`` and ``lacks_columns``."""
 
     def locate(header: Column) -> Column:
         names = F.split(header, separator)
         places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in required))
         return F.struct(F.size(names).alias("width"), places.alias("places"))
 
-    lines = with_computed(delivery.lines(rule, read_header=locate), cells=F.split("line", separator)).withColumns(
-        {"is_whole": F.size("cells") == F.col("header.width"), "lacks_columns": F.array_contains("header.places", -1)}
-    )
-    cells = [F.get("cells", F.col("header.places")[index]) for index in range(len(required))]
-    return lines, [F.nullif(cell, F.lit("")) for cell in cells]
+    lines = with_computed(delivery.lines(rule, read_header=locate), cells=F.split("line", separator))
+    cells = {
+        column: F.nullif(F.get("cells", F.col("header.places")[index]), F.lit(""))
+        for index, column in enumerate(required.values())
+    }
+    is_whole = F.size("cells") == F.col("header.width")
+    return lines.withColumns({**cells, "is_whole": is_whole, "lacks_columns": F.array_contains("header.places", -1)})
 
 
 def price_records(delivery: Delivery) -> DataFrame:
     """Comma-separated minute bars, read by header name: ``ticker``, ``bar_ts``, ``close_price``."""
-    lines, (ticker, date, time, close) = _named_cells(delivery, PRICE_FILES, ",", PRICE_HEADER)
-    fields = {
-        "ticker": ticker,
-        "bar_ts": bar_timestamp(parse_number(date, r"^\d{8}\z", "int"), parse_number(time, r"^\d{1,6}\z", "int")),
-        "close_price": parse_number(close, DECIMAL, "double"),
-    }
+    numbers = _named_cells(delivery, PRICE_FILES, ",", PRICE_COLUMNS).withColumns(
+        {
+            "bar_date": parse_number(F.col("bar_date"), r"^\d{8}\z", "int"),
+            "bar_time": parse_number(F.col("bar_time"), r"^\d{1,6}\z", "int"),
+        }
+    )
+    parsed = with_computed(
+        numbers,
+        bar_ts=bar_timestamp(F.col("bar_date"), F.col("bar_time")),
+        close_price=parse_number(F.col("close_price"), DECIMAL, "double"),
+    )
     readable = F.col("ticker").isNotNull() & F.col("bar_ts").isNotNull() & is_finite(F.col("close_price"))
-    return _records(with_computed(lines, **fields), list(fields), F.col("is_whole") & readable, F.col("lacks_columns"))
+    return _records(parsed, ["ticker", "bar_ts", "close_price"], F.col("is_whole") & readable, F.col("lacks_columns"))
 
 
 def order_records(delivery: Delivery) -> DataFrame:
     """Semicolon-separated orders, read by header name. The pair comes from the file name; times stay text."""
-    lines, (order, side, lots, open_time, close_time) = _named_cells(delivery, ORDER_FILES, ";", ORDER_HEADER)
-    fields = {
-        "pair": F.substring(path_part(F.col("file_path")), 1, PAIR_LENGTH),
-        "order_id": parse_number(order, INTEGER, "bigint"),
-        "side": side,
-        "lots": parse_number(lots, LOTS, SCHEMAS["trade_orders"]["lots"]),
-        "open_time": open_time,
-        "close_time": close_time,
-    }
+    parsed = with_computed(
+        _named_cells(delivery, ORDER_FILES, ";", ORDER_COLUMNS),
+        order_id=parse_number(F.col("order_id"), INTEGER, "bigint"),
+        lots=parse_number(F.col("lots"), LOTS, SCHEMAS["trade_orders"]["lots"]),
+    )
+    pair = F.substring(path_part(F.col("file_path")), 1, PAIR_LENGTH).alias("pair")
     readable = F.col("order_id").isNotNull() & F.col("lots").isNotNull()
-    return _records(with_computed(lines, **fields), list(fields), F.col("is_whole") & readable, F.col("lacks_columns"))
+    return _records(parsed, [pair, *ORDER_COLUMNS.values()], F.col("is_whole") & readable, F.col("lacks_columns"))
 
 
 def _interest_records(lines: DataFrame, width: int, geo: Column, keyword: Column, **time: Column) -> DataFrame:
