@@ -16,7 +16,8 @@ class BoostingParams:
     - ``min_gain``, ``l1``, ``l2``, ``min_leaf_weight``: the least loss reduction that justifies a split, the
       penalties on leaf values, and the least sum of second derivatives in a leaf.
     - ``rounds_per_pass``: this many rounds start from the same gradients and share their passes over the data.
-      1 is classic boosting. Keep it times ``learning_rate`` well below 1.
+      1 is classic boosting. Keep it below ``patience``, so that training never stops without having tried fresh
+      gradients, and keep it times ``learning_rate`` well below 1.
     - ``scoring_rounds``: scores come from at most this many rounds.
     """
 
@@ -63,7 +64,7 @@ class BoostingParams:
         return replace(self, max_rounds=min(self.max_rounds, self.scoring_rounds))
 
 
-EVENT_PARAMS = BoostingParams(AUC, max_depth=5, learning_rate=0.05, max_rounds=500, patience=10, rounds_per_pass=10)
+EVENT_PARAMS = BoostingParams(AUC, max_depth=5, learning_rate=0.05, max_rounds=500, patience=10, rounds_per_pass=5)
 MOVEMENT_PARAMS = BoostingParams(
-    ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20, rounds_per_pass=25
+    ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20, rounds_per_pass=10
 )

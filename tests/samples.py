@@ -273,7 +273,7 @@ ODD_TABLES = {
 
 MARKET_PERIOD = Period("2019-01-01 00:00", "2019-02-09 23:00")
 
-# One pass of boosting is enough for the planted signals.
+# A short fit is enough for the planted signals.
 MARKET_EVENT = Setup(replace(EVENT_PARAMS, max_rounds=10, feature_share=0.5), MARKET_PERIOD)
 MARKET_MOVEMENT = Setup(replace(MOVEMENT_PARAMS, max_rounds=25), MARKET_PERIOD)
 
