@@ -89,7 +89,7 @@ class Matcher:
             if rows.isStreaming:
                 raise ValueError(f"a stream can be matched against at most {MAX_INLINE_ENTRIES:,} terms")
             keyed = rows.withColumn("text_key", F.unhex(F.sha2(text, 256)))
-            matched = keyed.join(self._hits_by_text(keyed, text), "text_key", "left")
+            matched = keyed.join(self._hits_by_text(rows, text), "text_key", "left")
             return matched.select(*rows.columns, F.coalesce("hits", constant([], hits_type)).alias("hits"))
 
         entries = F.sort_array(constant(self._inline, hits_type))
@@ -99,7 +99,7 @@ class Matcher:
 
         return with_computed(rows, hits=once(text, found_in))
 
-    def _hits_by_text(self, keyed: DataFrame, text: Column) -> DataFrame:
+    def _hits_by_text(self, rows: DataFrame, text: Column) -> DataFrame:
         """Match each distinct text by an equi-join of its places with the entries' first characters."""
         length = F.length("needle")
         longest, key_lengths = self._entries.agg(
@@ -107,16 +107,20 @@ class Matcher:
         ).first()
         text_from_each_place = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
         places = (
-            keyed.select("text_key", text.alias("text"))
+            rows.select(text.alias("text"))
             .distinct()
-            .select("text_key", F.explode(text_from_each_place).alias("ahead"))
+            .withColumn("digest", F.sha2("text", 256))
+            .select("digest", F.explode(text_from_each_place).alias("ahead"))
             .withColumn("start", F.explode(F.array(*(F.substring("ahead", 1, n) for n in key_lengths))))
         )
         starts = self._entries.select(
             F.substring("needle", 1, JOIN_KEY_LENGTH).alias("start"), F.struct("*").alias("entry")
         )
         found = places.join(starts, "start").where(F.col("ahead").startswith(F.col("entry.needle")))
-        return found.groupBy("text_key").agg(F.sort_array(F.collect_set("entry")).alias("hits"))
+        hits = found.groupBy("digest").agg(F.sort_array(F.collect_set("entry")).alias("hits"))
+        # Deriving the key only now gives this side a shuffle of its own, without which Spark cannot split the
+        # copies of one text on the other side.
+        return hits.select(F.unhex("digest").alias("text_key"), "hits")
 
 
 def keyword_matcher(terms: DataFrame) -> Matcher:

@@ -1,4 +1,8 @@
-"""Setting logged forecasts against what happened. An hour that was logged twice counts twice."""
+"""Setting logged forecasts against what happened. An hour that was logged twice counts twice.
+
+The outcomes have one row per ticker and hour, so an hour that floods the log multiplies nothing, and Spark's
+adaptive skew join spreads it over many tasks.
+"""
 
 from __future__ import annotations
 

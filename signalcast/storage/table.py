@@ -75,9 +75,10 @@ class StoredTable:
         stored, schema = self._commit["partitions"], StructType.fromJson(self._commit["schema"])
         chosen = stored if partitions is None else partitions
         folders = [f"{self.path}/data/{folder}" for name in chosen for folder in stored.get(name, [])]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self._no_rows(schema)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
     def write(self, rows: DataFrame, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """In one commit, let go of the partitions named in ``replacing``, add ``rows`` and record ``notes``."""
@@ -120,12 +121,13 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, one per key, in place of the stored rows with the same keys. Repeating it changes nothing."""
-        if not self._current()["partitions"]:
-            self.write(rows, notes=notes)
-            return
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        self.write(rows.unionByName(self.read(touched).join(rows, list(keys), "left_anti")), touched, notes)
+        kept, touched = self._no_rows(rows.schema), []
+        if self._current()["partitions"]:
+            rows = materialize(rows)
+            touched = self.partitions_of(rows)
+            kept = self.read(touched).join(rows, list(keys), "left_anti").select(*rows.columns)
+        # A union runs in the session of its first side, and a stateful stream's own session cannot rebalance.
+        self.write(kept.union(rows), touched, notes)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""

@@ -107,9 +107,23 @@ def score_interest(
     return runner.start(interest.readings(interest_hourly).drop("is_partial"), store, merge_scores, every)
 
 
+def _add_days(days: DataFrame) -> DataFrame:
+    summed = days.groupBy("model_name", "forecast_day").agg(*(F.sum(name).alias(name) for name in ("n", "n_correct")))
+    return summed.withColumn("accuracy", F.col("n_correct") / F.col("n"))
+
+
 def track_accuracy(forecast_log: DataFrame, labels: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
-    """Keep each model's accuracy per forecast day in ``<store>/daily_accuracy``."""
+    """Keep each model's accuracy per forecast day in ``<store>/daily_accuracy``.
+
+    Batches are joined with the labels as tables, because only then can Spark split an hour that floods the log.
+    """
     table = StoredTable(forecast_log.sparkSession, f"{store}/{DAILY_ACCURACY}", F.trunc("forecast_day", "month"))
-    judged = forecasts.class_outcomes(forecast_log, materialize(forecasts.outcomes(labels)))
-    daily = metrics.accuracy(judged, ["model_name", F.to_date("hour_ts").alias("forecast_day")])
-    return runner.start(daily, store, lambda changed, _: table.upsert(changed, ["model_name", "forecast_day"]), every)
+    outcomes = materialize(forecasts.outcomes(labels))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if not runner.is_applied(table, batch_id):
+            judged = forecasts.class_outcomes(batch, outcomes)
+            days = metrics.accuracy(judged, ["model_name", F.to_date("hour_ts").alias("forecast_day")])
+            table.merge(days, _add_days, {runner.LAST_BATCH: batch_id})
+
+    return runner.start(forecast_log, store, add_batch, every)

@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from signalcast.operators import orders
+from signalcast.defaults import PERIOD
+from signalcast.operators import dictionary, forecasts, orders
 from signalcast.queries.catalog import all_queries
 from signalcast.sources.inputs import Inputs
 from signalcast.sources.tables import load_table
@@ -75,3 +76,23 @@ def test_the_search_needs_no_shuffle_and_its_preview_is_cut_before_one(spark, sm
 
 def test_the_models_region_reaches_both_interest_scans(spark, small_dir):
     assert plan(Inputs.under(small_dir).interest_scores(spark)).count("EqualTo(geo,US)") == 2
+
+
+@pytest.fixture
+def small_skew_limits(setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+
+
+def test_an_hour_that_floods_the_forecast_log_is_split(spark, odd_dir, small_skew_limits):
+    entry = ["'AAABBB' AS ticker", "TIMESTAMP '2019-01-01 10:00:00' AS hour_ts", "id / 1e5 AS event_prob"]
+    log = spark.range(0, 40_000, 1, 8).selectExpr(*entry).checkpoint()
+    judged = forecasts.event_outcomes(log, forecasts.outcomes(Inputs.under(odd_dir).labels(spark, PERIOD)))
+    assert len(judged.collect()) == 40_000 and "skew=true" in plan(judged)
+
+
+def test_a_much_copied_title_is_split_when_the_dictionary_is_joined(spark, small_skew_limits, monkeypatch):
+    monkeypatch.setattr(dictionary, "MAX_INLINE_ENTRIES", 0)
+    articles = spark.range(0, 40_000, 1, 8).selectExpr("id", "'war' AS title").checkpoint()
+    matched = dictionary.list_matcher(spark, ["war"]).with_hits(articles, articles.title)
+    assert sum(len(row.hits) for row in matched.collect()) == 40_000 and "skew=true" in plan(matched)
