@@ -64,6 +64,7 @@ class BoostingParams:
         return replace(self, max_rounds=min(self.max_rounds, self.scoring_rounds))
 
 
+# The default settings of the event model and of the movement model.
 EVENT_PARAMS = BoostingParams(AUC, max_depth=5, learning_rate=0.05, max_rounds=500, patience=10, rounds_per_pass=5)
 MOVEMENT_PARAMS = BoostingParams(
     ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20, rounds_per_pass=10

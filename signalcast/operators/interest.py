@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalcast.functions.numbers import interest_value
+from signalcast.functions.times import hour_number, is_on_the_hour
 from signalcast.operators import wide
 from signalcast.operators.rows import keep_latest, with_computed
 from signalcast.operators.timeseries import carry_forward, spans
@@ -26,15 +27,29 @@ def readings(raw: DataFrame) -> DataFrame:
     return parsed.where(F.col("interest").isNotNull()).withColumnRenamed("line_id", "load_order")
 
 
+def _day_spans(daily: DataFrame, until: datetime | None = None) -> DataFrame:
+    days = keep_latest(daily, [*SERIES, "day_date"]).select(
+        *SERIES, F.col("day_date").cast("timestamp").alias("hour_ts"), F.col("interest").alias("daily_value")
+    )
+    return spans(days, SERIES, "daily_value", until=until)
+
+
 def daily_weights(daily: DataFrame, until: datetime | None = None) -> DataFrame:
     """``daily_value`` for every hour from 00:00 of a series' first day through 00:00 of its last day.
 
     A missing day takes the value of the day before it, and so do the hours up to ``until``, if that is later.
     """
-    days = keep_latest(daily, [*SERIES, "day_date"]).select(
-        *SERIES, F.col("day_date").cast("timestamp").alias("hour_ts"), F.col("interest").alias("daily_value")
-    )
-    return carry_forward(spans(days, SERIES, "daily_value", until=until), SERIES, "daily_value")
+    return carry_forward(_day_spans(daily, until), SERIES, "daily_value")
+
+
+def with_daily_weight(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """The rows that ``daily_weights`` covers, with its value. They are joined by day, so no hours are generated."""
+    midnights = F.explode(F.sequence("span_first", "span_last", F.lit(24))).alias("midnight")
+    days = _day_spans(daily).select(*SERIES, "daily_value", "span_last", midnights)
+    hour_no = hour_number(F.col("hour_ts"))
+    joined = hourly.withColumn("midnight", hour_no - F.pmod(hour_no, F.lit(24))).join(days, [*SERIES, "midnight"])
+    covered = is_on_the_hour(F.col("hour_ts")) & (hour_no <= F.col("span_last"))
+    return joined.where(covered).select(*hourly.columns, "daily_value")
 
 
 def score(hourly_value: Column) -> Column:

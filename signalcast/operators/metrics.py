@@ -141,7 +141,7 @@ def sketched_roc_auc(scored: DataFrame, keys: Sequence[str], score: str, is_posi
 
 
 def accuracy(decided: DataFrame, keys: Sequence[Column | str], true_class: str = "true_class") -> DataFrame:
-    """Per group, the share of rows whose ``predicted_class`` is the true one. Works on streams too."""
+    """Per group, the share of rows whose ``predicted_class`` is the true one."""
     correct = F.count_if(F.col("predicted_class") == F.col(true_class))
     counted = decided.groupBy(*keys).agg(F.count("*").alias("n"), correct.alias("n_correct"))
     return counted.withColumn("accuracy", F.try_divide("n_correct", "n"))

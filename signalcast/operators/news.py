@@ -6,6 +6,8 @@ that ends after their crawl time, and repeated deliveries count every time.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,17 @@ def crawled_articles(articles: DataFrame) -> DataFrame:
     return with_crawl_time(articles).where(F.col("crawled_at").isNotNull())
 
 
+def crawled_around(since: datetime, until: datetime | None = None) -> Column:
+    """A test of the raw crawl time's text that admits at least the articles crawled between the two instants.
+
+    The texts sort by their local date, which is within a day of the UTC date. Unlike a test of the parsed
+    time, this one reaches the Parquet scan and lets it skip the rest of an archive.
+    """
+    day, text = timedelta(days=1), F.col("crawled")
+    not_earlier = text >= (since - day).date().isoformat()
+    return not_earlier & (text < (until + 2 * day).date().isoformat()) if until else not_earlier
+
+
 def keyword_flags(articles: DataFrame, matcher: Matcher) -> DataFrame:
     """The term-document matrix in sparse form: every article row with the list of keywords in its title."""
     return matcher.with_hits(articles, F.lower("title")).select(

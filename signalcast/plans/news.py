@@ -32,7 +32,7 @@ def prune_keywords(
 ) -> DataFrame:
     """Measure each keyword's support, and save the terms with enough of it as ``<output>/kept_terms``."""
     terms = inputs.terms(spark)
-    support = materialize(news.keyword_support(inputs.keyword_counts(spark), terms, period, min_total))
+    support = materialize(news.keyword_support(inputs.keyword_counts(spark, period), terms, period, min_total))
     kept = terms.join(support.where("kept"), F.lower("term") == F.col("keyword"), "left_semi")
     sinks.save(kept, output, "kept_terms")
     return support
@@ -59,7 +59,8 @@ def collect(
     batch as a whole, including categories that have become empty, and no other.
     """
     start = as_utc(as_of) - lookback_hours * HOUR
-    recent = search_archive(spark, articles, keywords, scope).where(F.col("crawled_at") > F.lit(start))
+    hits = search_archive(spark, articles, keywords, scope)
+    recent = hits.where(news.crawled_around(start) & (F.col("crawled_at") > F.lit(start)))
     batch = materialize(recent.withColumn("batch_start", F.lit(start)))
     order = ("category", "crawled_at", "article_id")
     writer = sinks.sorted_writer(sinks.spread_in_order(batch, *order), *order)

@@ -74,8 +74,11 @@ def refine_dictionary(
     train = Period(setup.period.start, setup.test_start - HOUR)
     validation_start, params = train.tail_start(setup.test_share), setup.params.for_scoring_only()
     in_train = train.contains(F.col("hour_ts"))
-    terms, articles = inputs.terms(spark), read_articles(spark, inputs.required("articles"))
-    tables = [setup.labels(spark, inputs), inputs.keyword_counts(spark), news.hourly_word_counts(articles)]
+    terms = inputs.terms(spark)
+    articles = read_articles(spark, inputs.required("articles")).where(
+        news.crawled_around(train.start - HOUR, train.end)
+    )
+    tables = [setup.labels(spark, inputs), inputs.keyword_counts(spark, train), news.hourly_word_counts(articles)]
     labels, counts, word_counts = run_together(spark, [partial(materialize, rows.where(in_train)) for rows in tables])
 
     listed = dictionary.keyword_names(terms)

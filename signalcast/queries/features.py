@@ -60,7 +60,7 @@ def reload_saved_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair and month, the hours that each source really covers before gaps become zeros."""
     inputs = Inputs.under(data_dir)
-    labels, counts = inputs.labels(spark, PERIOD), inputs.keyword_counts(spark)
+    labels, counts = inputs.labels(spark, PERIOD), inputs.keyword_counts(spark, PERIOD)
     return signals.monthly_coverage(labels, counts, inputs.movement_sources(spark))
 
 

@@ -46,7 +46,7 @@ def news_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword occurs in the models' period, and whether it stays a feature."""
     inputs = Inputs.under(data_dir)
-    return news.keyword_support(inputs.keyword_counts(spark), inputs.terms(spark), PERIOD)
+    return news.keyword_support(inputs.keyword_counts(spark, PERIOD), inputs.terms(spark), PERIOD)
 
 
 def headline_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalcast import defaults
 from signalcast.operators import dictionary, interest, news, orders, prices, signals
 from signalcast.operators.lags import Signals
-from signalcast.period import Period
+from signalcast.period import HOUR, Period
 from signalcast.sources import feeds, saved
 from signalcast.sources.deliveries import Delivery, Folder, LandedFiles
 from signalcast.sources.tables import SCHEMAS, read_table, require_columns, table_path
@@ -142,14 +142,20 @@ class Inputs:
     def terms(self, spark: SparkSession) -> DataFrame:
         return read_terms(spark, self.required("keywords"))
 
-    def keyword_counts(self, spark: SparkSession) -> DataFrame:
+    def keyword_counts(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
+        """The counts of all hours, or of a period's; articles outside it are then not read."""
         if self.saved_counts:
-            return _read_saved(spark, self.saved_counts, ["hour_ts", "keyword", "n"])
-        articles = read_articles(spark, self.required("articles"))
-        return news.hourly_counts(articles, dictionary.keyword_matcher(self.terms(spark)))
+            counts = _read_saved(spark, self.saved_counts, ["hour_ts", "keyword", "n"])
+        else:
+            articles = read_articles(spark, self.required("articles"))
+            if period:
+                articles = articles.where(news.crawled_around(period.start - HOUR, period.end))
+            counts = news.hourly_counts(articles, dictionary.keyword_matcher(self.terms(spark)))
+        return counts.where(period.contains(F.col("hour_ts"))) if period else counts
 
     def news_signals(self, spark: SparkSession, period: Period) -> Signals:
-        return signals.news_signals(self.keyword_counts(spark), dictionary.keyword_names(self.terms(spark)), period)
+        keywords = dictionary.keyword_names(self.terms(spark))
+        return signals.news_signals(self.keyword_counts(spark, period), keywords, period)
 
     def interest_scores(self, spark: SparkSession) -> DataFrame | None:
         """The scores of the models' region."""

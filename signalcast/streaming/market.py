@@ -100,7 +100,7 @@ def score_interest(
     keys = interest.SERIES_HOUR
 
     def merge_scores(batch: DataFrame, _: int) -> None:
-        weighted = keep_latest(batch, keys).join(interest.daily_weights(daily), keys)
+        weighted = interest.with_daily_weight(keep_latest(batch, keys), daily)
         scores = weighted.select(*keys, interest.score(F.col("interest")).alias("score"), "load_order")
         table.merge(scores, partial(keep_latest, keys=keys))
 

@@ -141,6 +141,8 @@ HOURLY = [
         ("US", "War", "2019-01-01 11:00", "007", None),
         ("US", "War", "2019-01-01 12:00", "999", False),
         ("US", "War", "2019-01-02 05:00", "<1", False),
+        ("US", "War", "2019-01-02 06:30", "9", False),
+        ("US", "War", "2019-01-02 23:00", "2", False),
         ("US", "War", "2019-01-04 00:00", "3", True),
         ("US", "War", "2019-01-04 01:00", "99", True),
         ("US", "WAR", "2019-01-01 00:00", "5", False),

@@ -3,11 +3,13 @@ from __future__ import annotations
 import itertools
 import json
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from signalcast.operators import dictionary
+from signalcast.period import Period
 from signalcast.plans import news as jobs
 from signalcast.queries.catalog import all_queries
 from signalcast.sources.inputs import Inputs, read_terms
@@ -63,6 +65,15 @@ def test_whole_word_search_agrees_with_a_pattern_on_all_short_texts(spark, monke
     assert tuples(matched, "title", "hits.needle") == sorted(expected)
 
 
+def test_skipping_by_the_crawl_times_text_loses_no_offset(spark, odd_dir, tmp_path):
+    period = Period("2019-01-02 01:00", "2019-01-03 23:00")
+    inside = ["2019-01-01T06:00:00-18:00", "2019-01-04T16:59:59+18:00"]
+    outside = ["2019-01-01T05:59:59-18:00", "2019-01-04T17:00:00+18:00"]
+    rows = [article(1, "war", crawled) for crawled in inside + outside]
+    inputs = replace(Inputs.under(odd_dir), articles=write_table(tmp_path / "in.parquet", "news_articles", rows))
+    assert tuples(inputs.keyword_counts(spark, period)) == [(period.start, "war", 1), (period.end, "war", 1)]
+
+
 def test_one_category_keeps_its_positions_among_all_keywords(spark):
     terms = frame(
         spark, "keyword_terms", numbered([("a", "One"), ("a", "Two"), ("b", "Three"), ("b", ""), ("b", "ONE")])

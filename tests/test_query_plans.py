@@ -69,6 +69,11 @@ def test_counts_read_two_columns_and_match_each_title_once(spark, small_dir):
     assert "ReadSchema: struct<title:string,crawled:string>" in text
 
 
+def test_a_period_reaches_the_article_scan(spark, small_dir):
+    text = plan(Inputs.under(small_dir).keyword_counts(spark, PERIOD))
+    assert "GreaterThanOrEqual(crawled,2018-09-29), LessThan(crawled,2019-04-02)" in text
+
+
 def test_the_search_needs_no_shuffle_and_its_preview_is_cut_before_one(spark, small_dir):
     assert shuffles(plan(all_queries()["article_search"](spark, small_dir))) == 0
     assert "WindowGroupLimit" in plan(all_queries()["article_preview"](spark, small_dir)).rpartition("Exchange")[2]
