@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from signalcast.operators.signals import news_signals
 from signalcast.period import HOUR, Period
 from signalcast.plans.training import EVENT_SETUP, Setup
 from signalcast.session import run_together
-from signalcast.sources.inputs import Inputs, read_articles
+from signalcast.sources.inputs import Inputs
 from signalcast.sources.tables import SCHEMAS, ddl
 from signalcast.storage import sinks
 from signalcast.storage.workspace import materialize
@@ -49,9 +50,32 @@ def _revised_terms(terms: DataFrame, listed: Sequence[str], chosen: Sequence[str
     return kept.unionByName(small_table(terms.sparkSession, added, ddl(SCHEMAS["keyword_terms"])))
 
 
-def _splits_per_keyword(spark: SparkSession, fit: boosting.Fit) -> Counter:
-    per_signal = fit.model.split_counts(spark).groupBy("signal_name").agg(F.sum("n_splits"))
-    return Counter(dict(per_signal.collect()))
+@dataclass(frozen=True)
+class _Trial:
+    """A keyword list with the event model that was trained on it."""
+
+    keywords: list[str]
+    fit: boosting.Fit
+    splits: Counter
+
+    @classmethod
+    def run(cls, keywords: list[str], labels: DataFrame, counts: DataFrame, setup: Setup) -> _Trial:
+        signals = news_signals(counts, keywords, setup.period)
+        fit = forecasters.fit_events(labels, signals, setup.test_start, setup.params.for_scoring_only())
+        per_keyword = fit.model.split_counts(labels.sparkSession).groupBy("signal_name").agg(F.sum("n_splits"))
+        return cls(keywords, fit, Counter(dict(per_keyword.collect())))
+
+    @property
+    def auc(self) -> float | None:
+        return self.fit.history.rounds[-1][1]
+
+    def beats(self, other: _Trial, margin: float) -> bool:
+        return self.auc is not None and self.auc >= other.auc + margin
+
+    def log_rows(self, step_no: int, before: Sequence[str], accepted: bool) -> list[tuple]:
+        actions = dict.fromkeys(before, "dropped")
+        actions.update({keyword: "kept" if keyword in actions else "added" for keyword in self.keywords})
+        return [(step_no, word, action, self.splits[word], self.auc, accepted) for word, action in actions.items()]
 
 
 def refine_dictionary(
@@ -64,44 +88,40 @@ def refine_dictionary(
 ) -> DataFrame:
     """Drop the keywords that the event model never uses, add promising words, and retrain while that helps.
 
-    Steps are judged on the tail of the train hours, so the test hours stay unseen. The first step that does not
+    Steps are measured on the tail of the train hours, so the test hours stay unseen. The first step that does not
     raise that ROC area by ``min_improvement`` is rejected and ends the search. The best dictionary is written to
-    ``<output>/refined_terms``. The returned log, also saved as ``<output>/refinement_log``, has one row
-    per step and keyword with its ``action`` (kept, added or dropped); step 0 is the given dictionary.
+    ``<output>/refined_terms``. The returned log, also saved as ``<output>/refinement_log``, has one row per step
+    and keyword with its ``action`` (kept, added or dropped); step 0 is the given dictionary.
     """
     if min_improvement <= 0:
         raise ValueError("the search ends only if each step has to improve by a positive amount")
     train = Period(setup.period.start, setup.test_start - HOUR)
-    validation_start, params = train.tail_start(setup.test_share), setup.params.for_scoring_only()
-    in_train = train.contains(F.col("hour_ts"))
-    terms = inputs.terms(spark)
-    articles = read_articles(spark, inputs.required("articles")).where(
-        news.crawled_around(train.start - HOUR, train.end)
-    )
-    tables = [setup.labels(spark, inputs), inputs.keyword_counts(spark, train), news.hourly_word_counts(articles)]
-    labels, counts, word_counts = run_together(spark, [partial(materialize, rows.where(in_train)) for rows in tables])
-
-    listed = dictionary.keyword_names(terms)
-    best, proposed, tried = listed, listed, set(listed)
-    best_auc, log = 0.0, []
-    for step_no in itertools.count():
-        fit = forecasters.fit_events(labels, news_signals(counts, proposed, train), validation_start, params)
-        auc, splits = fit.history.rounds[-1][1], _splits_per_keyword(spark, fit)
-        accepted = step_no == 0 or (auc or 0.0) >= best_auc + min_improvement
-        actions = {word: "dropped" for word in best} | {word: "kept" if word in best else "added" for word in proposed}
-        log += [(step_no, word, action, splits[word], auc, accepted) for word, action in actions.items()]
-        if not accepted:
-            break
+    within_train = replace(setup, period=train)
+
+    def prepare(hourly: DataFrame) -> DataFrame:
+        return materialize(hourly.where(train.contains(F.col("hour_ts"))))
 
-        best, best_auc = proposed, auc or 0.0
-        words = _promising_words(word_counts, fit, tried, words_per_step)
-        proposed = [keyword for keyword in best if splits[keyword]] + words
-        if proposed in ([], best):
+    terms, articles = inputs.terms(spark), inputs.articles_around(spark, train)
+    tables = [setup.labels(spark, inputs), inputs.keyword_counts(spark, train), news.hourly_word_counts(articles)]
+    labels, counts, word_counts = run_together(spark, [partial(prepare, hourly) for hourly in tables])
+
+    given = best = _Trial.run(dictionary.keyword_names(terms), labels, counts, within_train)
+    log, tried = given.log_rows(0, given.keywords, accepted=True), set(given.keywords)
+    for step_no in itertools.count(1):
+        words = _promising_words(word_counts, best.fit, tried, words_per_step)
+        proposed = [keyword for keyword in best.keywords if best.splits[keyword]] + words
+        if not proposed or proposed == best.keywords:
             break
         if words:
             tried.update(words)
-            new_counts = news.hourly_counts(articles, dictionary.list_matcher(spark, words))
-            counts = counts.unionByName(materialize(new_counts.where(in_train)))
+            counts = counts.unionByName(prepare(news.hourly_counts(articles, dictionary.list_matcher(spark, words))))
+
+        trial = _Trial.run(proposed, labels, counts, within_train)
+        accepted = trial.beats(best, min_improvement)
+        log += trial.log_rows(step_no, best.keywords, accepted)
+        if not accepted:
+            break
+        best = trial
 
-    sinks.save(_revised_terms(terms, listed, best), output, "refined_terms")
+    sinks.save(_revised_terms(terms, given.keywords, best.keywords), output, "refined_terms")
     return sinks.save(small_table(spark, log, LOG_SCHEMA), output, "refinement_log")

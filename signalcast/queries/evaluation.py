@@ -1,4 +1,4 @@
-"""Queries that judge logged forecasts by the moves that followed."""
+"""Queries that compare logged forecasts with the moves that followed."""
 
 from __future__ import annotations
 

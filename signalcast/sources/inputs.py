@@ -142,15 +142,18 @@ class Inputs:
     def terms(self, spark: SparkSession) -> DataFrame:
         return read_terms(spark, self.required("keywords"))
 
+    def articles_around(self, spark: SparkSession, period: Period | None) -> DataFrame:
+        """All articles, or at least those that count in a period's hours."""
+        articles = read_articles(spark, self.required("articles"))
+        return articles.where(news.crawled_around(period.start - HOUR, period.end)) if period else articles
+
     def keyword_counts(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
-        """The counts of all hours, or of a period's; articles outside it are then not read."""
+        """The counts of all hours, or of a period's."""
         if self.saved_counts:
             counts = _read_saved(spark, self.saved_counts, ["hour_ts", "keyword", "n"])
         else:
-            articles = read_articles(spark, self.required("articles"))
-            if period:
-                articles = articles.where(news.crawled_around(period.start - HOUR, period.end))
-            counts = news.hourly_counts(articles, dictionary.keyword_matcher(self.terms(spark)))
+            matcher = dictionary.keyword_matcher(self.terms(spark))
+            counts = news.hourly_counts(self.articles_around(spark, period), matcher)
         return counts.where(period.contains(F.col("hour_ts"))) if period else counts
 
     def news_signals(self, spark: SparkSession, period: Period) -> Signals:
