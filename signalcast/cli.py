@@ -150,12 +150,21 @@ def _call(target: Callable, spark: SparkSession, given: dict[str, Any], prefix:
     return target(**{name: value(name, option, kind) for name, option, kind, _ in _parameters(target, prefix)})
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("signalcast", description="Hourly market signals and price-movement forecasts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        text = _description(job)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_options(command, job)
+    listed = (f"  {name}: {_description(query)}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *listed])
     return parser
 
 

@@ -83,7 +83,10 @@ def merge_batches(spark: SparkSession, delivered: str, output: str, file_bytes:
 
 
 def audit(spark: SparkSession, landing_zone: str, output: str) -> DataFrame:
-    """Give every landed file a verdict, and copy broken files and rejected lines to ``<output>/quarantine``."""
+    """Give every landed file a verdict, and copy broken files and rejected lines to ``<output>/quarantine``.
+
+    Each reader scans for its own feed, so a large ``landed_files`` table is best partitioned by feed.
+    """
     landed = read_delivery(spark, landing_zone, landing_zone=True)
     faulty_line = F.when(F.col("faulty_text").isNotNull(), F.col("line_no")).alias("line_no")
     described = ["file_id", "file_path", "status", faulty_line, "faulty_text"]
