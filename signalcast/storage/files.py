@@ -30,6 +30,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full, escaped URI, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def list_names(spark: SparkSession, folder: str, skip_empty_files: bool = False) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
