@@ -28,12 +28,16 @@ class Pattern(NamedTuple):
 def group_linearly(histogram: np.ndarray, shortest: int, n_groups: int) -> dict[int, deque[list[int]]]:
     """Cut the pieces of at least ``shortest`` tokens, longest first, into groups of equally many.
 
-    Returns the [length, count] entries that are rounded up to each size, the longest length of a group.
+    Returns the [length, count] entries that are rounded up to each size, the longest length of a group. If there
+    are no more lengths than groups, none needs rounding.
     """
+    lengths = (shortest + np.flatnonzero(histogram[shortest:])).tolist()[::-1]
+    if len(lengths) <= n_groups:
+        return {length: deque([[length, int(histogram[length])]]) for length in lengths}
     group_size = -(-int(histogram[shortest:].sum()) // n_groups)
     groups: dict[int, deque[list[int]]] = {}
     free = 0
-    for length in range(len(histogram) - 1, shortest - 1, -1):
+    for length in lengths:
         waiting = int(histogram[length])
         while waiting:
             if not free:

@@ -27,6 +27,26 @@ SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
 # What a stored row takes besides its text.
 ROW_BYTES = 16
 
+# DuckDB statements of the results that SQL can state.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= 100 AND first_id < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN record_type = 'revisit' THEN first_id END AS refers_to
+FROM payloads
+"""
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
+       doc_id = min(doc_id) OVER same_text AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WHERE doc_id IS NOT NULL
+WINDOW same_text AS (PARTITION BY content)
+"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -51,7 +71,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list what the salvage reader recovers of each."""
     folder = new_folder(spark, "web-archive")
     warc.write_archives(load(spark, data_dir, "pages"), f"{folder}/archives")
-    return warc.resolve_revisits(warc.read_archives(spark, f"{folder}/archives", f"{folder}/loaded").records)
+    salvaged = warc.read_archives(spark, f"{folder}/archives", f"{folder}/loaded")
+    return warc.resolve_revisits(salvaged.records).drop("url")
 
 
 def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from signalcast.functions.arrays import constant, once
 from signalcast.llm.frames import shuffle_partitions, unused_name
-from signalcast.llm.text import let
 
 SAMPLED_KEYS_PER_RANGE = 100
 MAX_SAMPLED_KEYS = 1_000_000
@@ -52,7 +52,7 @@ class Ranges:
 
             return F.aggregate(strides, F.lit(0), step)
 
-        return let(F.struct(*self.keys), search)
+        return once(F.struct(*self.keys), search)
 
     def deal(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the range as column ``name``, and move each range to the partition of its number."""
@@ -67,6 +67,6 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     ranges, part = Ranges.sample(rows, order), unused_name(rows, "range")
     sizes = dict(rows.groupBy(ranges.number().alias(part)).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(ranges.count)), initial=0))
-    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.col(part))
+    start = F.get(constant(starts, "array<bigint>"), F.col(part))
     within = F.row_number().over(Window.partitionBy(part).orderBy(*order))
     return ranges.deal(rows, part).withColumn(name, start + within - 1).drop(part)

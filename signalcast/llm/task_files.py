@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,6 +24,12 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     return files.uri(spark, folder)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow takes only ASCII in a URI, and has one scheme for all of Hadoop's S3 connectors."""
+    escaped = re.sub(r"[^\x00-\x7f]+", lambda found: quote(found[0]), uri)
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", escaped))
+
+
 def partition_file_name(suffix: str) -> str:
     return f"part-{TaskContext.get().partitionId():06d}{suffix}"
 
@@ -29,7 +37,7 @@ def partition_file_name(suffix: str) -> str:
 @contextmanager
 def publishing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. A repeated task only replaces it by the same rows."""
-    filesystem, folder = FileSystem.from_uri(folder_uri)
+    filesystem, folder = _locate(folder_uri)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
@@ -37,5 +45,5 @@ def publishing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = _locate(uri)
     return filesystem.open_input_file(path)

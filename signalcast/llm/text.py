@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signalcast.functions.arrays import once
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space but a lone space, which needs no replacing.
 IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -28,11 +30,6 @@ RATIOS = {
 }
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once per row however often ``body`` and its lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -60,7 +57,7 @@ def _windows(tokens: Column, width: int) -> Column:
         joined = F.zip_with(halves, _skip(halves, width // 2), lambda left, right: F.concat(left, F.lit(" "), right))
         return F.slice(joined, 1, F.greatest(F.size(halves) - width // 2, F.lit(0)))
 
-    return let(_windows(tokens, width // 2), doubled)
+    return once(_windows(tokens, width // 2), doubled)
 
 
 def _repeat_words(tokens: Column) -> Column:
@@ -79,9 +76,9 @@ def _repeat_words(tokens: Column) -> Column:
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))
+        return F.when(all_differ, 0).otherwise(once(once(F.sort_array(numbered), repeated_starts), covered))
 
-    return let(_windows(tokens, REPEAT_WINDOW_WORDS), count)
+    return once(_windows(tokens, REPEAT_WINDOW_WORDS), count)
 
 
 def counts(text: Column | str, names: Iterable[str]) -> Column:
@@ -108,7 +105,7 @@ def counts(text: Column | str, names: Iterable[str]) -> Column:
         return F.struct(*(known[name].cast("long").alias(name) for name in dict.fromkeys(names)))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = let(words(text), lambda tokens: let(worded_lines, lambda lines: measure(tokens, lines)))
+    measured = once(words(text), lambda tokens: once(worded_lines, lambda lines: measure(tokens, lines)))
     return F.explode(F.array(measured))
 
 
