@@ -20,6 +20,19 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
+def count_at_most(ascending: Column, max_size: int, value: Column) -> Column:
+    """How many elements of a sorted literal array are at most ``value``, by binary search."""
+    strides = constant([2**power for power in reversed(range(max_size.bit_length()))], "array<int>")
+
+    def search(wanted: Column) -> Column:
+        def step(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(ascending, passed + stride - 1) <= wanted, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), step)
+
+    return once(value, search)
+
+
 def collect_map(key: Column | str, value: Column | str) -> Column:
     """Aggregate a group with one row per key to a map."""
     return F.map_from_entries(F.collect_list(F.struct(key, value)))
