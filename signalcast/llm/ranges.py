@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from signalcast.functions.arrays import constant, once
+from signalcast.functions.arrays import constant, count_at_most
 from signalcast.llm.frames import shuffle_partitions, unused_name
 
 SAMPLED_KEYS_PER_RANGE = 100
@@ -43,16 +43,8 @@ class Ranges:
         return cls(keys, F.sort_array(splitters), count)
 
     def number(self) -> Column:
-        """A row's range: how many splitters are at most its key, by binary search."""
-        strides = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
-
-        def search(key: Column) -> Column:
-            def step(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(self.splitters, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), step)
-
-        return once(F.struct(*self.keys), search)
+        """A row's range: how many splitters are at most its key."""
+        return count_at_most(self.splitters, self.count, F.struct(*self.keys))
 
     def deal(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the range as column ``name``, and move each range to the partition of its number."""
