@@ -8,7 +8,8 @@ so the boosting loop is written here as Spark jobs:
 3. For each tree level, tasks sum gradients per node and bin, a shuffle by node adds the sums up, and only the
    chosen splits are collected. Once a node's rows are few, they are shuffled instead of their sums, and the
    receiving task finishes that subtree (Panda et al. 2009).
-4. After each pass the margins are checkpointed, so a lost executor costs one task and not the fit.
+4. Every round has fresh gradients. The scan for its roots adds the latest trees to the stored margins and measures
+   the model as well. Every few rounds the margins are checkpointed, so a lost executor costs one task.
 """
 
 from __future__ import annotations
@@ -18,14 +19,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast.models import tasks
 from signalcast.models.model import Model
 from signalcast.models.params import AUC, BoostingParams
-from signalcast.models.trees import Split
 from signalcast.operators import metrics
 from signalcast.operators.lags import Signals
 from signalcast.operators.rows import small_table
@@ -37,6 +36,12 @@ MIN_HOURS_PER_TASK = 2_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 WORKING_BYTES_PER_HOUR = 200
 
+# Between checkpoints, each scan walks the trees of up to this many rounds. That costs less than rewriting the data.
+ROUNDS_PER_CHECKPOINT = 8
+
+# No task adds up the histograms of more than this many others.
+MERGE_FAN_IN = 64
+
 # Candidate bin bounds keep this many significant bits, which bounds their number per signal.
 BOUND_BITS = 10
 
@@ -101,22 +106,29 @@ def _task_count(examples: Signals, n_hours: int) -> int:
     return max(1, min(cores, math.ceil(n_hours / MIN_HOURS_PER_TASK)), to_fit_memory)
 
 
-def _find_splits(encoded: DataFrame, growing: tasks.Pass) -> list[Split]:
-    n_deciders = min(len(growing.open_nodes), encoded.sparkSession.sparkContext.defaultParallelism)
-    parts = encoded.mapInArrow(growing.node_parts, tasks.PART_SCHEMA)
-    by_node = parts.repartitionById(n_deciders, "slot").sortWithinPartitions("slot")
-    return [Split(*row) for row in by_node.mapInArrow(growing.split_batches, tasks.SPLIT_SCHEMA).collect()]
+def _scan(n_tasks: int, n_hours: int, encoded: DataFrame, current: tasks.Round) -> list[dict]:
+    """A round's findings for its open nodes, from one pass over the data."""
+    measured = []
+    if current.measuring and current.problem.params.metric == AUC and n_hours > metrics.UNSLICED_ROWS:
+        areas = metrics.roc_auc(encoded.mapInArrow(current.cases, tasks.CASE_SCHEMA), ["held_out"])
+        by_split = dict(areas.select("held_out", "auc").collect())
+        measured, current.measuring = [{"metrics": [by_split.get(0), by_split.get(1)]}], False
 
+    parts, n_slots = encoded.mapInArrow(current.parts, tasks.PART_SCHEMA), len(current.open_nodes)
+    n_deciders = min(n_slots, encoded.sparkSession.sparkContext.defaultParallelism)
+    n_senders, sender = n_tasks, F.spark_partition_id()
+    while n_senders > MERGE_FAN_IN:
+        n_senders = math.ceil(n_senders / MERGE_FAN_IN)
+        addressed = parts.withColumn("merger", (sender % n_senders * n_deciders + F.col("slot") % n_deciders))
+        gathered = addressed.repartitionById(n_senders * n_deciders, "merger").sortWithinPartitions("slot")
+        parts = gathered.mapInArrow(tasks.merge_parts, tasks.PART_SCHEMA)
+        sender = F.floor(F.spark_partition_id() / n_deciders).cast("int")
+    by_slot = parts.repartitionById(n_deciders, "slot").sortWithinPartitions("slot")
+    return measured + [row.asDict() for row in by_slot.mapInArrow(current.findings, tasks.FINDING_SCHEMA).collect()]
 
-def _measure(encoded: DataFrame, n_hours: int, grown: tasks.Pass) -> dict[tuple[int, bool], float | None]:
-    keys = ["round_no", "held_out"]
-    if grown.problem.params.metric == AUC:
-        cases = encoded.mapInArrow(grown.cases, tasks.CASE_SCHEMA)
-        measured = metrics.roc_auc(cases, keys, largest_group=n_hours).select(*keys, "auc")
-    else:
-        errors = encoded.mapInArrow(grown.errors, tasks.ERROR_SCHEMA)
-        measured = errors.groupBy(*keys).agg(F.try_divide(F.sum("n_wrong"), F.sum("n")))
-    return {(round_no, held_out): value for round_no, held_out, value in measured.collect()}
+
+def _advance(encoded: DataFrame, current: tasks.Round) -> DataFrame:
+    return materialize(encoded.mapInArrow(current.advance, tasks.ENCODED_SCHEMA))
 
 
 def fit(
@@ -149,13 +161,6 @@ def fit(
     segments = materialize(examples.segments(n_tasks))
     encoded = materialize(segments.select(*training_columns(examples)).mapInArrow(problem.encode, tasks.ENCODED_SCHEMA))
 
-    history, nodes = tasks.History(params), []
-    while not history.finished:
-        grown = tasks.Pass(problem, len(history.rounds)).grow(partial(_find_splits, encoded))
-        advance = partial(materialize, encoded.mapInArrow(grown.advance, tasks.ENCODED_SCHEMA))
-        measured, encoded = run_together(spark, [partial(_measure, encoded, n_hours, grown), advance])
-        history.record(measured)
-        nodes.append(grown.nodes(len(history.rounds)))
-
-    model = Model(examples.names, examples.lags, n_classes, params, pa.concat_tables(nodes))
+    history, nodes = tasks.boost(problem, encoded, partial(_scan, n_tasks, n_hours), _advance, ROUNDS_PER_CHECKPOINT)
+    model = Model(examples.names, examples.lags, n_classes, params, nodes)
     return Fit(model, history, n_examples - n_test, n_test, examples, segments)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 AUC, ERROR = "auc", "error"
 
@@ -15,10 +15,7 @@ class BoostingParams:
     - ``row_share``, ``feature_share``: the samples from which each round's trees are grown.
     - ``min_gain``, ``l1``, ``l2``, ``min_leaf_weight``: the least loss reduction that justifies a split, the
       penalties on leaf values, and the least sum of second derivatives in a leaf.
-    - ``rounds_per_pass``: this many rounds start from the same gradients and share their passes over the data.
-      1 is classic boosting. Keep it below ``patience``, so that training never stops without having tried fresh
-      gradients, and keep it times ``learning_rate`` well below 1.
-    - ``scoring_rounds``: scores come from at most this many rounds.
+    - ``scoring_rounds``: scores come from at most this many rounds, however many were trained and saved.
     """
 
     metric: str
@@ -26,7 +23,6 @@ class BoostingParams:
     learning_rate: float
     max_rounds: int
     patience: int
-    rounds_per_pass: int
     row_share: float = 0.25
     feature_share: float = 0.25
     min_gain: float = 10.0
@@ -38,14 +34,14 @@ class BoostingParams:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        round_counts = (self.max_rounds, self.patience, self.rounds_per_pass, self.scoring_rounds)
+        round_counts = (self.max_rounds, self.patience, self.scoring_rounds)
         rules = {
             f"metric is {AUC} or {ERROR}": self.metric in (AUC, ERROR),
             "max_depth is 1 to 12": 1 <= self.max_depth <= 12,
             "max_bins is 2 to 256": 2 <= self.max_bins <= 256,
             "shares lie in (0, 1]": 0 < self.row_share <= 1 and 0 < self.feature_share <= 1,
             "round counts are positive": min(round_counts) > 0,
-            "learning_rate * rounds_per_pass lies in (0, 1]": 0 < self.learning_rate * self.rounds_per_pass <= 1,
+            "learning_rate lies in (0, 1]": 0 < self.learning_rate <= 1,
             "l2 and min_leaf_weight are positive": self.l2 > 0 and self.min_leaf_weight > 0,
             "l1, min_gain and seed are not negative": min(self.l1, self.min_gain, self.seed) >= 0,
         }
@@ -59,13 +55,7 @@ class BoostingParams:
             return False
         return value > best if self.metric == AUC else value < best
 
-    def for_scoring_only(self) -> BoostingParams:
-        """The same scores, without growing the later rounds that no score uses."""
-        return replace(self, max_rounds=min(self.max_rounds, self.scoring_rounds))
-
 
 # The default settings of the event model and of the movement model.
-EVENT_PARAMS = BoostingParams(AUC, max_depth=5, learning_rate=0.05, max_rounds=500, patience=10, rounds_per_pass=5)
-MOVEMENT_PARAMS = BoostingParams(
-    ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20, rounds_per_pass=10
-)
+EVENT_PARAMS = BoostingParams(AUC, max_depth=5, learning_rate=0.05, max_rounds=500, patience=10)
+MOVEMENT_PARAMS = BoostingParams(ERROR, max_depth=8, learning_rate=0.01, max_rounds=2000, patience=20)

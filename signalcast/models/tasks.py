@@ -3,30 +3,31 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from signalcast.models import trees
-from signalcast.models.params import BoostingParams
+from signalcast.models.params import AUC, BoostingParams
 from signalcast.models.trees import LEAF, NodeKey, Split, Trees
 
 Batches = Iterable[pa.RecordBatch]
+Encoded = TypeVar("Encoded")
 
 ENCODED_SCHEMA = "seed bigint, class_counts array<array<bigint>>, held_out array<boolean>, bins binary, margins binary"
-PART_SCHEMA = "slot int, sums binary, bins binary, slopes binary"
-SPLIT_SCHEMA = (
-    "round_index bigint, output bigint, node bigint, feature bigint, last_left_bin bigint, "
-    "value double, left_value double, right_value double"
+PART_SCHEMA = "slot int, sums binary, bins binary, slopes binary, cases binary"
+# A finding is either a split or the train and held-out ``metrics``.
+FINDING_SCHEMA = (
+    "output bigint, node bigint, feature bigint, last_left_bin bigint, "
+    "value double, left_value double, right_value double, metrics array<double>"
 )
-CASE_SCHEMA = "round_no bigint, held_out boolean, score double, positives bigint, negatives bigint"
-ERROR_SCHEMA = "round_no bigint, held_out boolean, n bigint, n_wrong bigint"
+CASE_SCHEMA = "held_out double, score double, positives double, negatives double"
 NODE_SCHEMA = "round_no bigint, output bigint, node bigint, feature int, threshold double, value double"
 
 # A node whose rows come to no more than this is sent to one task, which finishes its whole subtree.
@@ -74,172 +75,164 @@ def _per_segment(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 class _Shard:
-    """A task's encoded segments as arrays with one entry per hour."""
+    """A task's encoded segments as arrays with one entry per hour; ``unapplied`` rounds are added to the margins."""
 
-    def __init__(self, problem: Problem, batch: pa.RecordBatch) -> None:
-        self.batch = batch
+    def __init__(self, problem: Problem, batch: pa.RecordBatch, unapplied: Sequence[Trees]) -> None:
+        self.batch, self.params = batch, problem.params
         parts = batch["bins"].to_pylist()
         self.bins = np.frombuffer(b"".join(parts), np.uint8)
         self.starts, self.sizes = trees.feature_starts(np.array(list(map(len, parts))), problem.n_signals, problem.lags)
         self.counts = _flat(batch["class_counts"].flatten()).reshape(-1, problem.n_classes)
         self.held_out = _flat(batch["held_out"])
-        self.margins = np.frombuffer(b"".join(batch["margins"].to_pylist())).reshape(len(self.starts), -1)
+        stored = np.frombuffer(b"".join(batch["margins"].to_pylist())).reshape(len(self.starts), -1)
+        self.margins = sum((grown.step(self.bins, self.starts) for grown in unapplied), stored)
+        self.probs = trees.probabilities(self.margins)
 
-    def sampled_counts(self, params: BoostingParams, first_round: int) -> Iterator[np.ndarray]:
-        """Round after round, the class counts of a sample of the train rows, drawn per segment from its seed."""
+    def sampled_counts(self, round_no: int) -> np.ndarray:
+        """The class counts of a round's sample of the train rows, drawn per segment from its seed."""
         seeds = self.batch["seed"].to_numpy().view(np.uint64)
-        generators = [np.random.default_rng([params.seed, first_round, int(seed)]) for seed in seeds]
+        generators = (np.random.default_rng([self.params.seed, round_no, int(seed)]) for seed in seeds)
         parts = np.split(self.counts * ~self.held_out[:, None], self.sizes.cumsum()[:-1])
-        while True:
-            yield np.concatenate([random.binomial(part, params.row_share) for random, part in zip(generators, parts)])
-
-
-class Pass:
-    """Consecutive rounds whose trees grow together and share their scans of the data."""
-
-    def __init__(self, problem: Problem, rounds_done: int) -> None:
-        params = problem.params
-        n_rounds = min(params.rounds_per_pass, params.max_rounds - rounds_done)
-        self.problem, self.first_round = problem, rounds_done + 1
-        self.trees = Trees.blank(n_rounds, problem.n_classes, params.max_depth)
-        self.open_nodes: list[NodeKey] = [(*tree, 0) for tree in np.ndindex(self.trees.value.shape[:2])]
-
-    def grow(self, find_splits: Callable[[Pass], Iterable[Split]]) -> Pass:
-        """Enter the splits of the open nodes until none is left open."""
-        while self.open_nodes:
-            opened = set()
-            for split in sorted(find_splits(self)):
-                tree, node = split[:2], split[:3]
-                opened.discard(node)
-                self.trees.value[node] = split.value
-                if split.feature != LEAF:
-                    self.trees.feature[node], self.trees.threshold[node] = split.feature, split.last_left_bin
-                    self.trees.value[tree][split.children] = split.left_value, split.right_value
-                if split.opens_children(self.problem.params.max_depth):
-                    opened.update((*tree, child) for child in split.children)
-            self.open_nodes = sorted(opened)
-        return self
+        return np.concatenate([random.binomial(part, self.params.row_share) for random, part in zip(generators, parts)])
+
+    def cases(self) -> np.ndarray:
+        """Rows of ``CASE_SCHEMA``: one per hour for a ROC area, or per split with its errors as the positives."""
+        if self.params.metric == AUC:
+            return np.column_stack([self.held_out, self.probs[:, 1], self.counts[:, ::-1]])
+        right = self.counts[np.arange(len(self.counts)), self.probs.argmax(axis=1)]
+        tallies = (np.bincount(self.held_out, weights, 2) for weights in (self.counts.sum(axis=1) - right, right))
+        return np.column_stack([[0, 1], [0, 0], *tallies])
+
+
+def _metric(name: str, cases: np.ndarray) -> float | None:
+    rank = np.unique(cases[:, 1], return_inverse=True)[1]
+    positives, negatives = np.bincount(rank, cases[:, 2]), np.bincount(rank, cases[:, 3])
+    if name == AUC:
+        part, whole = positives @ (negatives.cumsum() - negatives / 2), positives.sum() * negatives.sum()
+    else:
+        part, whole = positives.sum(), positives.sum() + negatives.sum()
+    return float(part / whole) if whole else None
+
+
+def _part(slot: int, **arrays: bytes) -> pa.RecordBatch:
+    values = {name: pa.array([arrays.get(name, b"")]) for name in ("sums", "bins", "slopes", "cases")}
+    return pa.record_batch({"slot": pa.array([slot], pa.int32()), **values})
+
+
+def merge_parts(parts: Batches) -> Iterator[pa.RecordBatch]:
+    """One part for each run of parts with the same slot: histograms are added up, and rows put together."""
+    for slot, run in groupby((part for batch in parts for part in batch.to_pylist()), itemgetter("slot")):
+        sums, rows = b"", {"bins": [], "slopes": [], "cases": []}
+        for part in run:
+            if part["sums"]:
+                sums = (np.frombuffer(part["sums"]) + (np.frombuffer(sums) if sums else 0)).tobytes()
+            for name, pieces in rows.items():
+                pieces.append(part[name])
+        yield _part(slot, sums=sums, **{name: b"".join(pieces) for name, pieces in rows.items()})
+
+
+class Round:
+    """One tree per output, grown from the gradients that all earlier rounds leave.
+
+    The latest of those rounds are ``unapplied``: the stored margins do not include them yet. The scan for the
+    roots also measures the model so far, in the slot after those of the open nodes.
+    """
+
+    def __init__(self, problem: Problem, number: int, unapplied: Sequence[Trees]) -> None:
+        self.problem, self.number, self.unapplied = problem, number, unapplied
+        self.trees = Trees.blank(problem.n_classes, problem.params.max_depth)
+        self.open_nodes: list[NodeKey] = [(output, 0) for output in range(len(self.trees.value))]
+        self.measuring = number > 1
+
+    def enter(self, splits: Iterable[Split]) -> None:
+        """Take in the splits at and below the open nodes, and open the children that are still undecided."""
+        opened = set()
+        for split in sorted(splits):
+            node = split[:2]
+            opened.discard(node)
+            self.trees.value[node] = split.value
+            if split.feature != LEAF:
+                self.trees.feature[node], self.trees.threshold[node] = split.feature, split.last_left_bin
+                self.trees.value[split.output, split.children] = split.left_value, split.right_value
+            if split.opens_children(self.problem.params.max_depth):
+                opened.update((split.output, child) for child in split.children)
+        self.open_nodes, self.measuring = sorted(opened), False
 
     def _shards(self, encoded: Batches) -> list[_Shard]:
         batches = list(encoded)
-        return [_Shard(self.problem, pa.concat_batches(batches))] if batches else []
+        return [_Shard(self.problem, pa.concat_batches(batches), self.unapplied)] if batches else []
 
-    def _features(self, round_index: int, output: int) -> np.ndarray:
+    def _features(self, output: int) -> np.ndarray:
         n_features = self.problem.n_signals * self.problem.lags
-        return trees.sampled_features(self.problem.params, n_features, self.first_round + round_index, output)
+        return trees.sampled_features(self.problem.params, n_features, self.number, output)
 
-    def node_parts(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
-        """This task's part of each open node; ``slot`` is the node's place in ``open_nodes``."""
-        slots_by_tree = defaultdict(list)
-        for slot, node in enumerate(self.open_nodes):
-            slots_by_tree[node[:2]].append(slot)
+    def parts(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
+        """This task's part of each open node, whose place in ``open_nodes`` is the ``slot``, and of the metrics."""
         for shard in self._shards(encoded):
-            probs = trees.probabilities(shard.margins)
-            samples = shard.sampled_counts(self.problem.params, self.first_round)
-            for round_index, counts in zip(range(len(self.trees.value)), samples):
-                rows = np.flatnonzero(counts.any(axis=1))
-                for tree, slots in slots_by_tree.items():
-                    if tree[0] == round_index:
-                        slopes = trees.derivatives(probs[rows], counts[rows], tree[1])
-                        yield self._tree_parts(tree, slots, shard.bins, shard.starts[rows], slopes)
-
-    def _tree_parts(
-        self, tree: tuple[int, int], slots: list[int], bins: np.ndarray, starts: np.ndarray, slopes: np.ndarray
-    ) -> pa.RecordBatch:
-        features, reached = self._features(*tree), self.trees.nodes_of(tree, bins, starts)
-        row_bytes = len(features) + slopes.itemsize
-
-        def gathered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return bins.take(starts[rows, None] + features), slopes[rows]
-
-        def part(slot: int) -> tuple[bytes | None, ...]:
-            rows = np.flatnonzero(reached == self.open_nodes[slot][2])
-            if len(rows) * row_bytes <= self.problem.part_bytes:
-                return None, *(array.tobytes() for array in gathered(rows))
-            pieces = np.array_split(rows, 1 + len(rows) * row_bytes // 2**20)
-            sums = sum(trees.histogram(*gathered(piece), self.problem.params.max_bins) for piece in pieces)
-            return sums.tobytes(), None, None
-
-        columns = [pa.array(column, pa.binary()) for column in zip(*map(part, slots))]
-        return pa.record_batch([pa.array(slots, pa.int32()), *columns], ["slot", "sums", "bins", "slopes"])
-
-    def splits(self, parts: Batches) -> Iterator[Split]:
-        """Decide the nodes whose parts arrive here, sorted by slot, one node at a time."""
-        params = self.problem.params
-        for slot, node_parts in groupby((part for batch in parts for part in batch.to_pylist()), itemgetter("slot")):
-            node = self.open_nodes[slot]
-            features = self._features(*node[:2])
-            summarised, with_rows = None, []
-            for part in node_parts:
-                if part["sums"] is None:
-                    with_rows.append(part)
-                else:
-                    summarised = np.frombuffer(part["sums"], complex) + (0 if summarised is None else summarised)
-            bins = np.frombuffer(b"".join(part["bins"] for part in with_rows), np.uint8).reshape(-1, len(features))
-            slopes = np.frombuffer(b"".join(part["slopes"] for part in with_rows), complex)
-            sums = trees.histogram(bins, slopes, params.max_bins)
-            if summarised is None:
-                yield from trees.grow_subtree(node, sums, bins, slopes, features, params)
+            counts = shard.sampled_counts(self.number)
+            sampled = np.flatnonzero(counts.any(axis=1))
+            starts = shard.starts[sampled]
+            for output, slots in groupby(range(len(self.open_nodes)), lambda slot: self.open_nodes[slot][0]):
+                slopes = trees.derivatives(shard.probs[sampled], counts[sampled], output)
+                features, reached = self._features(output), self.trees.nodes_of(output, shard.bins, starts)
+                for slot in slots:
+                    rows = reached == self.open_nodes[slot][1]
+                    yield _part(slot, **self._summary(shard.bins, starts[rows], slopes[rows], features))
+            if self.measuring:
+                yield _part(len(self.open_nodes), cases=shard.cases().tobytes())
+
+    def _summary(self, bins: np.ndarray, starts: np.ndarray, slopes: np.ndarray, features: np.ndarray) -> dict:
+        n_bytes = len(starts) * (len(features) + slopes.itemsize)
+        if n_bytes <= self.problem.part_bytes:
+            return {"bins": bins.take(starts[:, None] + features).tobytes(), "slopes": slopes.tobytes()}
+        pieces = np.array_split(np.arange(len(starts)), 1 + n_bytes // 2**20)
+        gathered = ((bins.take(starts[rows, None] + features), slopes[rows]) for rows in pieces)
+        return {"sums": sum(trees.histogram(*piece, self.problem.params.max_bins) for piece in gathered).tobytes()}
+
+    def _splits(self, node: NodeKey, part: dict) -> Iterable[Split]:
+        params, features = self.problem.params, self._features(node[0])
+        bins = np.frombuffer(part["bins"], np.uint8).reshape(-1, len(features))
+        slopes = np.frombuffer(part["slopes"], complex)
+        sums = trees.histogram(bins, slopes, params.max_bins)
+        if not part["sums"]:
+            return trees.grow_subtree(node, sums, bins, slopes, features, params)
+        sums += np.frombuffer(part["sums"], complex).reshape(sums.shape)
+        return [trees.best_split(node, sums, features, params)]
+
+    def findings(self, parts: Batches) -> Iterator[pa.RecordBatch]:
+        """Decide the slots whose parts arrive here, sorted by slot, one slot at a time."""
+        types = [pa.int64()] * 4 + [pa.float64()] * 3 + [pa.list_(pa.float64())]
+        schema = pa.schema(zip([*Split._fields, "metrics"], types))
+        for (part,) in (merged.to_pylist() for merged in merge_parts(parts)):
+            if part["slot"] < len(self.open_nodes):
+                found = [split._asdict() for split in self._splits(self.open_nodes[part["slot"]], part)]
             else:
-                yield trees.best_split(node, sums + summarised.reshape(sums.shape), features, params)
-
-    def split_batches(self, parts: Batches) -> Iterator[pa.RecordBatch]:
-        if splits := [split._asdict() for split in self.splits(parts)]:
-            yield pa.RecordBatch.from_pylist(splits)
+                cases, name = np.frombuffer(part["cases"]).reshape(-1, 4), self.problem.params.metric
+                found = [{"metrics": [_metric(name, cases[cases[:, 0] == held_out]) for held_out in (0, 1)]}]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
-    def _margins_by_round(self, shard: _Shard) -> Iterator[tuple[int, np.ndarray]]:
-        margins = shard.margins
-        for round_no, step in enumerate(self.trees.steps(shard.bins, shard.starts), self.first_round):
-            margins = margins + step
-            yield round_no, margins
+    def cases(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
+        """The cases of the model so far as rows, for when they are too many for one slot."""
+        for shard in self._shards(encoded):
+            yield pa.record_batch(list(shard.cases().T), ["held_out", "score", "positives", "negatives"])
 
     def advance(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
-        """The same segments with these rounds added to their margins."""
+        """The same segments with the unapplied rounds added to their margins."""
         for shard in self._shards(encoded):
-            margins = sum(self.trees.steps(shard.bins, shard.starts), shard.margins)
-            yield shard.batch.drop_columns("margins").append_column("margins", _per_segment(margins, shard.sizes))
+            yield shard.batch.drop_columns("margins").append_column("margins", _per_segment(shard.margins, shard.sizes))
 
-    def cases(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
-        """Every hour's score after each round, for the ROC area of a two-class model."""
-        for shard in self._shards(encoded):
-            for round_no, margins in self._margins_by_round(shard):
-                yield pa.record_batch(
-                    {
-                        "round_no": np.full(len(margins), round_no),
-                        "held_out": shard.held_out,
-                        "score": trees.probabilities(margins)[:, 1],
-                        "positives": shard.counts[:, 1],
-                        "negatives": shard.counts[:, 0],
-                    }
-                )
-
-    def errors(self, encoded: Batches) -> Iterator[pa.RecordBatch]:
-        """How many of each split's rows are decided wrongly after each round."""
-        for shard in self._shards(encoded):
-            split, totals = shard.held_out.astype(np.intp), shard.counts.sum(axis=1)
-            for round_no, margins in self._margins_by_round(shard):
-                right = shard.counts[np.arange(len(margins)), trees.probabilities(margins).argmax(axis=1)]
-                yield pa.record_batch(
-                    {
-                        "round_no": [round_no, round_no],
-                        "held_out": [False, True],
-                        "n": np.bincount(split, totals, 2).astype(np.int64),
-                        "n_wrong": np.bincount(split, totals - right, 2).astype(np.int64),
-                    }
-                )
-
-    def nodes(self, last_round: int) -> pa.Table:
-        """The nodes of these trees up to ``last_round``, with thresholds in the signals' own units."""
-        feature = self.trees.feature[: last_round - self.first_round + 1]
+    def nodes(self) -> pa.Table:
+        """The nodes of these trees, with thresholds in the signals' own units."""
+        feature = self.trees.feature
         exists = np.ones(feature.shape, bool)
-        exists[:, :, 1:] = np.repeat(feature[:, :, : feature.shape[2] // 2] != LEAF, 2, axis=2)
+        exists[:, 1:] = np.repeat(feature[:, : feature.shape[1] // 2] != LEAF, 2, axis=1)
         index = np.nonzero(exists)
         cut = self.problem.cuts[feature[index] % self.problem.n_signals, self.trees.threshold[index].astype(np.intp)]
         return pa.table(
             {
-                "round_no": index[0] + self.first_round,
-                "output": index[1],
-                "node": index[2],
+                "round_no": np.full(len(cut), self.number),
+                "output": index[0],
+                "node": index[1],
                 "feature": feature[index],
                 "threshold": np.where(feature[index] == LEAF, 0.0, cut),
                 "value": self.trees.value[index],
@@ -260,28 +253,51 @@ class History:
         done = len(self.rounds)
         return done >= self._params.max_rounds or done - self.best_round >= self._params.patience
 
-    def record(self, metrics: dict[tuple[int, bool], float | None]) -> None:
-        """Take in a pass's metrics by round and ``held_out``, up to the round at which training ends."""
-        for _ in range(self._params.rounds_per_pass):
-            if self.finished:
-                return
-            round_no = len(self.rounds) + 1
-            self.rounds.append((metrics.get((round_no, False)), metrics.get((round_no, True))))
-            if self._params.improves(self.rounds[-1][1], self.rounds[self.best_round - 1][1]):
-                self.best_round = round_no
+    @property
+    def as_scored(self) -> tuple[float | None, float | None]:
+        """The metrics of the model as it scores: after its scoring rounds, or after all if it has fewer."""
+        return self.rounds[: self._params.scoring_rounds][-1]
+
+    def record(self, train: float | None, held_out: float | None) -> None:
+        self.rounds.append((train, held_out))
+        if self._params.improves(held_out, self.rounds[self.best_round - 1][1]):
+            self.best_round = len(self.rounds)
+
+
+def boost(
+    problem: Problem,
+    encoded: Encoded,
+    scan: Callable[[Encoded, Round], list[dict]],
+    advance: Callable[[Encoded, Round], Encoded],
+    advance_every: int,
+) -> tuple[History, pa.Table]:
+    """Grow round after round until the history says stop, and return it with the nodes of all rounds.
+
+    ``scan`` gives a round's findings for its open nodes. ``advance`` stores the margins as of a round's start.
+    """
+    history, nodes, current = History(problem.params), [], Round(problem, 1, [])
+    while True:
+        findings = scan(encoded, current)
+        for metrics in filter(None, (finding["metrics"] for finding in findings)):
+            history.record(*metrics)
+        if history.finished:
+            return history, pa.concat_tables(nodes)
+        current.enter(Split(*itemgetter(*Split._fields)(finding)) for finding in findings if not finding["metrics"])
+        if not current.open_nodes:
+            nodes.append(current.nodes())
+            current = Round(problem, current.number + 1, [*current.unapplied, current.trees])
+            if len(current.unapplied) == advance_every:
+                encoded, current = advance(encoded, current), Round(problem, current.number, [])
 
 
 def fit_in_task(problem: Problem, segments: pa.Table) -> pa.Table:
     """The nodes of a model whose segments all lie in this task, so that its histograms need no shuffle."""
+
+    def scan(encoded: Batches, current: Round) -> list[dict]:
+        return [finding for batch in current.findings(current.parts(encoded)) for finding in batch.to_pylist()]
+
     encoded = list(problem.encode(segments.to_batches()))
-    history, nodes = History(problem.params), []
-    while not history.finished:
-        grown = Pass(problem, len(history.rounds)).grow(lambda growing: growing.splits(growing.node_parts(encoded)))
-        errors = [row for batch in grown.errors(encoded) for row in batch.to_pylist() if row["n"]]
-        history.record({(row["round_no"], row["held_out"]): row["n_wrong"] / row["n"] for row in errors})
-        nodes.append(grown.nodes(len(history.rounds)))
-        encoded = list(grown.advance(encoded))
-    return pa.concat_tables(nodes)
+    return boost(problem, encoded, scan, lambda before, current: list(current.advance(before)), advance_every=1)[1]
 
 
 def cut_matrix(cuts: Iterable[tuple[int, list[float]]], n_signals: int, max_bins: int) -> np.ndarray:
@@ -292,22 +308,23 @@ def cut_matrix(cuts: Iterable[tuple[int, list[float]]], n_signals: int, max_bins
     return matrix
 
 
-def scoring_trees(nodes: pa.Table, n_classes: int, params: BoostingParams) -> Trees:
+def scoring_trees(nodes: pa.Table, n_classes: int, params: BoostingParams) -> list[Trees]:
     """The trees of a model's scoring rounds, from its nodes."""
-    used = nodes.filter(nodes["round_no"].to_numpy() <= params.scoring_rounds)
-    column = {name: used[name].to_numpy() for name in ("round_no", "output", "node", "feature", "threshold", "value")}
-    built = Trees.blank(column["round_no"].max(initial=0), n_classes, params.max_depth)
-    index = (column["round_no"] - 1, column["output"], column["node"])
-    built.feature[index] = column["feature"]
-    built.threshold[index] = column["threshold"]
-    built.value[index] = column["value"]
-    return built
+    column = {name: nodes[name].to_numpy() for name in ("round_no", "output", "node", "feature", "threshold", "value")}
+    n_rounds = min(column["round_no"].max(), params.scoring_rounds)
+    rounds = [Trees.blank(n_classes, params.max_depth) for _ in range(n_rounds)]
+    for round_no, built in enumerate(rounds, 1):
+        own = column["round_no"] == round_no
+        for name, values in vars(built).items():
+            values[column["output"][own], column["node"][own]] = column[name][own]
+    return rounds
 
 
-def score_segments(model: Trees, history: pa.Array, n_signals: int, lags: int) -> pa.Array:
+def score_segments(model: Sequence[Trees], history: pa.Array, n_signals: int, lags: int) -> pa.Array:
     """For each segment's ``history``, the class probabilities of each of its hours."""
     starts, sizes = trees.feature_starts(history.value_lengths().to_numpy(), n_signals, lags)
-    margins = sum(model.steps(_flat(history), starts), np.zeros((len(starts), model.value.shape[1])))
+    values = _flat(history)
+    margins = sum(grown.step(values, starts) for grown in model)
     probs = trees.probabilities(margins)
     per_hour = pa.ListArray.from_arrays(np.arange(len(probs) + 1, dtype=np.int32) * probs.shape[1], probs.ravel())
     return pa.ListArray.from_arrays(np.cumulative_sum(sizes, dtype=np.int32, include_initial=True), per_hour)

@@ -25,12 +25,13 @@ DERIVATIVE_STEP = 2.0**-20
 # Histograms take this many values at a time, which keeps the work within the processor's cache.
 VALUES_PER_CHUNK = 2**14
 
-NodeKey = tuple[int, int, int]
+# An output, and a node of its tree.
+NodeKey = tuple[int, int]
 
 
 @dataclass
 class Trees:
-    """Trees as arrays indexed by round, output and node; node ``i`` has the children ``2i + 1`` and ``2i + 2``.
+    """One round's trees, indexed by output and node; node ``i`` has the children ``2i + 1`` and ``2i + 2``.
 
     A row goes to the first child if its ``feature`` is at most the ``threshold``. Two classes need one output.
     """
@@ -40,11 +41,11 @@ class Trees:
     value: np.ndarray
 
     @classmethod
-    def blank(cls, n_rounds: int, n_classes: int, max_depth: int) -> Trees:
-        shape = (n_rounds, n_outputs(n_classes), 2 ** (max_depth + 1) - 1)
+    def blank(cls, n_classes: int, max_depth: int) -> Trees:
+        shape = (n_outputs(n_classes), 2 ** (max_depth + 1) - 1)
         return cls(np.full(shape, LEAF, np.int32), np.zeros(shape), np.zeros(shape))
 
-    def nodes_of(self, tree: tuple[int, int], history: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def nodes_of(self, tree: int, history: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches. Feature ``f`` of row ``i`` is ``history[starts[i] + f]``."""
         feature = self.feature[tree]
         own, is_split = np.arange(len(feature)), feature != LEAF
@@ -55,18 +56,14 @@ class Trees:
             nodes = first_child.take(nodes) + (history.take(starts + feature.take(nodes)) > threshold.take(nodes))
         return nodes
 
-    def steps(self, history: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """What each round adds to the rows' margins."""
-        for round_index, values in enumerate(self.value):
-            yield np.column_stack(
-                [value[self.nodes_of((round_index, output), history, starts)] for output, value in enumerate(values)]
-            )
+    def step(self, history: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """What the round adds to the rows' margins."""
+        return np.column_stack([value[self.nodes_of(tree, history, starts)] for tree, value in enumerate(self.value)])
 
 
 class Split(NamedTuple):
     """The decision for one node; ``feature`` is ``LEAF`` if no split pays."""
 
-    round_index: int
     output: int
     node: int
     feature: int
@@ -115,9 +112,9 @@ def derivatives(probs: np.ndarray, counts: np.ndarray, output: int) -> np.ndarra
     One addition then sums both. Where all classes step at once, the second derivative is doubled as a bound.
     """
     target, bound = (1, 1) if probs.shape[1] == 2 else (output, 2)
-    expected = probs[:, target] * counts.sum(axis=1)
-    exact = expected - counts[:, target] + 1j * bound * expected * (1 - probs[:, target])
-    return np.round(exact / DERIVATIVE_STEP) * DERIVATIVE_STEP
+    chance = probs[:, target]
+    per_example = np.round((chance + 1j * bound * chance * (1 - chance)) / DERIVATIVE_STEP) * DERIVATIVE_STEP
+    return per_example * counts.sum(axis=1) - counts[:, target]
 
 
 def histogram(bins: np.ndarray, slopes: np.ndarray, max_bins: int) -> np.ndarray:
@@ -163,7 +160,7 @@ def grow_subtree(
         children = sorted(zip(split.children, (~goes_right, goes_right)), key=lambda child: child[1].sum())
         smaller = histogram(bins[children[0][1]], slopes[children[0][1]], params.max_bins)
         for (child, rows), child_sums in zip(children, (smaller, sums - smaller)):
-            yield from grow_subtree((*node[:2], child), child_sums, bins[rows], slopes[rows], features, params)
+            yield from grow_subtree((node[0], child), child_sums, bins[rows], slopes[rows], features, params)
 
 
 # Tasks receive this code with their closures, so executors need only NumPy and PyArrow installed.

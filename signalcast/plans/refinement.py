@@ -61,13 +61,13 @@ class _Trial:
     @classmethod
     def run(cls, keywords: list[str], labels: DataFrame, counts: DataFrame, setup: Setup) -> _Trial:
         signals = news_signals(counts, keywords, setup.period)
-        fit = forecasters.fit_events(labels, signals, setup.test_start, setup.params.for_scoring_only())
+        fit = forecasters.fit_events(labels, signals, setup.test_start, setup.params)
         per_keyword = fit.model.split_counts(labels.sparkSession).groupBy("signal_name").agg(F.sum("n_splits"))
         return cls(keywords, fit, Counter(dict(per_keyword.collect())))
 
     @property
     def auc(self) -> float | None:
-        return self.fit.history.rounds[-1][1]
+        return self.fit.history.as_scored[1]
 
     def beats(self, other: _Trial, margin: float) -> bool:
         return self.auc is not None and self.auc >= other.auc + margin

@@ -107,6 +107,5 @@ def train_movement_model(spark: SparkSession, inputs: Inputs, output: str, setup
 def train_pair_models(spark: SparkSession, inputs: Inputs, output: str, setup: Setup = MOVEMENT_SETUP) -> DataFrame:
     """Train a movement model per ticker, save them in ``<output>/pair_models``, and return their forecasts."""
     examples = forecasters.movement_examples(setup.movement_signals(spark, inputs), setup.test_start)
-    params = setup.params.for_scoring_only()
-    scored = per_series.fit_and_score(examples, len(CLASS_NAMES), params, f"{output}/pair_models")
+    scored = per_series.fit_and_score(examples, len(CLASS_NAMES), setup.params, f"{output}/pair_models")
     return forecasters.movement_forecasts(scored)

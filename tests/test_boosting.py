@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from signalcast.models import boosting, per_series, tasks
 from signalcast.models.model import FeatureMismatch, Model
 from signalcast.models.params import AUC, ERROR, BoostingParams
+from signalcast.operators import metrics
 from signalcast.operators.lags import Signals
 from signalcast.period import HOUR
 from tests.building import at, frame, tuples
@@ -22,7 +23,6 @@ PARAMS = BoostingParams(
     learning_rate=0.1,
     max_rounds=6,
     patience=6,
-    rounds_per_pass=3,
     row_share=0.5,
     feature_share=0.6,
     min_gain=1,
@@ -81,7 +81,7 @@ def exhaustive_tree(features, first, second, members, params, depth) -> np.ndarr
 
 @pytest.mark.parametrize("n_classes", [2, 3])
 def test_without_sampling_it_is_textbook_boosting(spark, n_classes):
-    params = replace(PARAMS, max_rounds=3, rounds_per_pass=1, row_share=1, feature_share=1, learning_rate=0.5)
+    params = replace(PARAMS, max_rounds=3, row_share=1, feature_share=1, learning_rate=0.5)
     signals = examples(spark, n_classes)
     features, one_hot, held_out = columns(signals.lag_features(), "features", "class_counts", "held_out")
 
@@ -101,7 +101,9 @@ def fit(spark) -> boosting.Fit:
 
 
 @pytest.mark.parametrize(("n_tasks", "subtree_bytes"), [(3, 0), (11, 11 * 1500)])
-def test_the_model_does_not_depend_on_how_the_work_is_spread(spark, fit, n_tasks, subtree_bytes):
+def test_the_model_does_not_depend_on_how_the_work_is_spread(spark, fit, monkeypatch, n_tasks, subtree_bytes):
+    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     shuffled = examples(spark, 3).transform(lambda rows: rows.repartition(5))
     spread = boosting.fit(shuffled, 3, PARAMS, n_tasks, subtree_bytes)
     assert spread.model.nodes.equals(fit.model.nodes)
@@ -134,7 +136,18 @@ def test_the_history_holds_the_error_of_the_model_cut_after_each_round(fit):
     assert history[-1][4] < 0.3
 
 
-def test_training_stops_when_the_held_out_area_stops_rising(spark):
+def test_a_saved_model_has_all_its_rounds_and_scores_from_the_first_fifty(spark, tmp_path):
+    signals, params = examples(spark, 3, ["A"]), replace(PARAMS, max_rounds=53, patience=53)
+    boosting.fit(signals, 3, params).model.save(spark, f"{tmp_path}/all")
+    saved = Model.load(spark, f"{tmp_path}/all")
+    assert set(saved.nodes["round_no"].to_pylist()) == set(range(1, 54))
+    fifty_rounds = per_series.fit_and_score(signals, 3, replace(params, max_rounds=50), f"{tmp_path}/fifty")
+    assert_same_rows(saved.score(signals), fifty_rounds)
+
+
+@pytest.mark.parametrize("unsliced_rows", [metrics.UNSLICED_ROWS, 0])
+def test_training_stops_when_the_held_out_area_stops_rising(spark, monkeypatch, unsliced_rows):
+    monkeypatch.setattr(metrics, "UNSLICED_ROWS", unsliced_rows)
     stopped = boosting.fit(examples(spark, 2), 2, replace(PARAMS, metric=AUC, max_rounds=50, patience=2))
     areas = [held_out for _, held_out in stopped.history.rounds]
     assert len(areas) == np.argmax(areas) + 3 == max(stopped.model.nodes["round_no"].to_pylist())
@@ -149,7 +162,7 @@ def test_training_stops_when_the_held_out_area_stops_rising(spark):
 def test_only_a_strictly_better_round_renews_the_patience(errors, n_rounds, best_round):
     history = tasks.History(replace(PARAMS, patience=2))
     while not history.finished:
-        history.record({(number, True): error for number, error in enumerate(errors, 1)})
+        history.record(None, errors[len(history.rounds)])
     assert (len(history.rounds), history.best_round) == (n_rounds, best_round)
 
 
@@ -182,7 +195,7 @@ def test_each_tickers_model_is_the_one_it_would_get_alone(spark, tmp_path):
     assert (columns(scored.where("ticker = 'C'"), "probs")[0].argmax(axis=1) == 2).all()
 
 
-@pytest.mark.parametrize("change", [{"max_depth": 0}, {"row_share": 0}, {"rounds_per_pass": 11}, {"metric": "gain"}])
+@pytest.mark.parametrize("change", [{"max_depth": 0}, {"row_share": 0}, {"learning_rate": 1.1}, {"metric": "gain"}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError, match="invalid model settings"):
         replace(PARAMS, **change)
