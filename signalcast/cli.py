@@ -18,12 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalcast.plans import (
     experiments,
+    file_chain,
     interest,
     loading,
     news,
     orders,
     prices,
     refinement,
+    regression,
     stacked,
     training,
     updates,
@@ -33,7 +35,7 @@ from signalcast.session import build_session
 from signalcast.sources import inputs
 from signalcast.sources.tables import stream_table
 from signalcast.storage import sinks
-from signalcast.streaming import live, market
+from signalcast.streaming import landing, live, market
 from signalcast.streaming import news as news_streams
 
 
@@ -51,16 +53,20 @@ JOBS: dict[str, Callable] = {
     "trade-volume": orders.save_volume,
     "closed-orders": orders.save_closed_orders,
     "normalize-interest": interest.save_scores,
+    "rescale-interest": interest.rescale_downloads,
     "export-interest": interest.export_categories,
     "count-keywords": news.count_keywords,
     "prune-keywords": news.prune_keywords,
     "search-news": news.search_archive,
     "collect-news": news.collect,
+    "count-collected": news.count_collected,
+    "news-chain": news.collect_and_count,
     "backfill-news": news.backfill,
     "load-feed": loading.load_feed,
     "merge-batches": loading.merge_batches,
     "audit-files": loading.audit,
     "check-inputs": loading.check_inputs,
+    "file-chain": file_chain.features_from_files,
     "upsert-bars": updates.upsert_bars,
     "upsert-interest": updates.upsert_interest,
     "upsert-orders": updates.upsert_order_states,
@@ -69,6 +75,7 @@ JOBS: dict[str, Callable] = {
     "refresh-counts": updates.refresh_counts,
     "train-event": training.train_event_model,
     "train-movement": training.train_movement_model,
+    "train-returns": regression.train_return_model,
     "train-pairs": training.train_pair_models,
     "run-stack": stacked.run_stack,
     "forecast": stacked.forecast,
@@ -87,6 +94,7 @@ JOBS: dict[str, Callable] = {
     "stream-price-volume": market.join_price_volume,
     "stream-interest": market.score_interest,
     "stream-accuracy": market.track_accuracy,
+    "stream-signals": landing.follow_landed_files,
     "stream-forecasts": live.forecast_live,
     "query": run_query,
 }
@@ -95,7 +103,8 @@ JOBS: dict[str, Callable] = {
 FRAME_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_bars": partial(stream_table, name="price_bars"),
     "trade_orders": partial(stream_table, name="trade_orders"),
-    "articles": partial(stream_table, name="news_articles"),
+    "articles": inputs.stream_articles,
+    "landed_files": inputs.stream_landed_files,
     "interest_hourly": partial(stream_table, name="interest_hourly"),
     "forecast_log": partial(stream_table, name="forecast_log"),
     "terms": inputs.read_terms,
@@ -125,6 +134,8 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable, prefix: str
     for _, option, kind, default in _parameters(target, prefix, preset):
         if is_dataclass(kind):
             _add_options(parser, kind, option, default)
+        elif kind is bool:
+            parser.add_argument(f"--{option.replace('_', '-')}", dest=option, action="store_true")
         elif kind is not SparkSession:
             is_list = get_origin(kind) in (tuple, Sequence)
             parser.add_argument(

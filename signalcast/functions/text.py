@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A capital letter, so it cannot occur in lower-cased text.
 WORD_EDGE = "E"
 
+# The folder name that Spark writes for an empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def mark_word_edges(lowered: Column) -> Column:
     """Put a mark at both ends of a text and around every character that is neither letter nor digit.
@@ -34,6 +37,12 @@ def percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def folder_value(path: Column, column: str) -> Column:
+    """The value in a path's last ``<column>=<value>`` folder; null if it has none."""
+    value = F.regexp_extract(path, f"(?s).*/{column}=([^/]+)/", 1)
+    return F.when(value == EMPTY_PARTITION, "").when(value != "", percent_decode(value))
+
+
 def csv_cell(text: Column) -> Column:
     """Quote a CSV cell if it needs it."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

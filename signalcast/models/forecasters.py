@@ -89,27 +89,29 @@ def movement_forecasts(scored: DataFrame, *described_by: Column) -> DataFrame:
     )
 
 
-def forecast_hour(
+def as_issued(scored: DataFrame) -> DataFrame:
+    """The published form of hours that have their ``close_price``, ``event_score`` and ``probs``."""
+    target = (F.col("hour_ts") + F.lit(HOUR)).alias("target_ts")
+    return scored.select(*TICKER_HOUR, target, "close_price", "event_score", *decision_columns())
+
+
+def forecast_hours(
     event_model: Model,
     movement_model: Model,
     labels: DataFrame,
     news: Signals,
     sources: MovementSources,
-    hour: datetime,
+    wanted: Period,
 ) -> DataFrame:
-    """Both models' forecast of the move after ``hour``, per ticker. Only the hours in reach of its lags are scored."""
-    recent = Period(hour - movement_model.lags * HOUR, hour)
-    recent_news = news.where(Period(recent.start - event_model.lags * HOUR, hour).contains(F.col("hour_ts")))
+    """Both models' forecast of the move after each ``wanted`` hour, per ticker. Only hours in reach are scored."""
+    recent = Period(wanted.start - movement_model.lags * HOUR, wanted.end)
+    recent_news = news.where(Period(recent.start - event_model.lags * HOUR, wanted.end).contains(F.col("hour_ts")))
     scores = event_model.score(recent_news).select("hour_ts", event_score())
     hours = materialize(labels.where(recent.contains(F.col("hour_ts"))).join(scores, "hour_ts"))
 
     events = hours.select(*TICKER_HOUR, F.col("event_score").alias(EVENT_SIGNAL))
     scored = movement_model.score(movement_signals(hours, replace(sources, events=events), recent))
-    return (
-        scored.where(F.col("hour_ts") == F.lit(hour))
-        .join(hours, TICKER_HOUR)
-        .select(*TICKER_HOUR, F.lit(hour + HOUR).alias("target_ts"), "close_price", "event_score", *decision_columns())
-    )
+    return as_issued(scored.where(wanted.contains(F.col("hour_ts"))).join(hours, TICKER_HOUR))
 
 
 def event_cases(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:

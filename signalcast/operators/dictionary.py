@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from signalcast.functions.arrays import constant, once
 from signalcast.functions.text import mark_word_edges
-from signalcast.operators.rows import collect_at_most, small_table, with_computed
+from signalcast.operators.rows import collect_at_most, running_totals, small_table, with_computed
 
 # Up to this many entries travel with the plan and are tried one by one; more are matched by a join.
 MAX_INLINE_ENTRIES = 2_000
@@ -18,7 +18,7 @@ MAX_INLINE_ENTRIES = 2_000
 # The join pairs a place in a text with the entries that start with the same few characters.
 JOIN_KEY_LENGTH = 4
 
-# A model has one feature per signal and lag, which limits how many signals it can have.
+# A model has one feature per signal and lag, so by default more signals than this are taken for a mistake.
 MAX_SIGNALS = 10_000
 
 
@@ -51,22 +51,22 @@ def keywords(terms: DataFrame) -> DataFrame:
     return firsts.select("term_id", "keyword")
 
 
-def keyword_names(terms: DataFrame) -> list[str]:
+def keyword_names(terms: DataFrame, max_signals: int = MAX_SIGNALS) -> list[str]:
     """The keywords in list order, which is their order in a feature vector."""
-    return [row.keyword for row in sorted(collect_at_most(keywords(terms), MAX_SIGNALS, "keywords for one model"))]
+    return [row.keyword for row in sorted(collect_at_most(keywords(terms), max_signals, "keywords for one model"))]
 
 
 def list_terms(terms: DataFrame, category: str | None = None) -> DataFrame:
     """The terms of all categories, or of one, with their place in the category and among the model's keywords."""
     listed = _keyword_terms(terms if category is None else terms.where(F.col("category") == category))
-    position = F.array_position(constant(keyword_names(terms), "array<string>"), F.col("keyword"))
-    return listed.select(
+    positions = running_totals(keywords(terms).withColumn("one", F.lit(1)), [], F.col("term_id"), {"position": "one"})
+    return listed.join(positions.select("keyword", "position"), "keyword").select(
         "term_id",
         "category",
         F.row_number().over(Window.partitionBy("category").orderBy("term_id")).alias("term_no"),
         "term",
         "keyword",
-        (position - 1).cast("int").alias("keyword_index"),
+        (F.col("position") - 1).cast("int").alias("keyword_index"),
     )
 
 
@@ -74,7 +74,7 @@ class Matcher:
     """Finds the entries whose ``needle`` occurs in a text as a literal substring; overlaps all count.
 
     The size of ``entries`` is checked once. A small list is matched within the scan, with no shuffle. A large
-    one is matched by a join, which works on tables but not on streams.
+    one is matched by a join, so streams match each of their batches as a table.
     """
 
     def __init__(self, entries: DataFrame) -> None:
@@ -86,8 +86,6 @@ class Matcher:
         """Add ``hits``: the matching entries as structs, sorted by their columns; empty if there are none."""
         hits_type = ArrayType(self._entries.schema)
         if self._inline is None:
-            if rows.isStreaming:
-                raise ValueError(f"a stream can be matched against at most {MAX_INLINE_ENTRIES:,} terms")
             keyed = rows.withColumn("text_key", F.unhex(F.sha2(text, 256)))
             matched = keyed.join(self._hits_by_text(rows, text), "text_key", "left")
             return matched.select(*rows.columns, F.coalesce("hits", constant([], hits_type)).alias("hits"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast.functions.numbers import interest_value
@@ -19,6 +19,7 @@ from signalcast.operators.timeseries import carry_forward, spans
 
 SERIES = ["geo", "keyword"]
 SERIES_HOUR = [*SERIES, "hour_ts"]
+SERIES_DAY = [*SERIES, "day_date"]
 
 
 def readings(raw: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def readings(raw: DataFrame) -> DataFrame:
 
 
 def _day_spans(daily: DataFrame, until: datetime | None = None) -> DataFrame:
-    days = keep_latest(daily, [*SERIES, "day_date"]).select(
+    days = keep_latest(daily, SERIES_DAY).select(
         *SERIES, F.col("day_date").cast("timestamp").alias("hour_ts"), F.col("interest").alias("daily_value")
     )
     return spans(days, SERIES, "daily_value", until=until)
@@ -42,6 +43,15 @@ def daily_weights(daily: DataFrame, until: datetime | None = None) -> DataFrame:
     return carry_forward(_day_spans(daily, until), SERIES, "daily_value")
 
 
+def weights_around(revised: DataFrame, daily: DataFrame) -> DataFrame:
+    """The ``daily_weights`` that the ``revised`` days affect: their own, and those of the day before each."""
+    marks = revised.select(*SERIES, F.col("day_date").cast("timestamp").alias("hour_ts"), F.lit(True).alias("is_new"))
+    ends_anew = F.lead("is_new").over(Window.partitionBy(*SERIES).orderBy("hour_ts"))
+    marked = _day_spans(daily).join(marks.distinct(), SERIES_HOUR, "left")
+    affected = marked.withColumn("is_affected", F.coalesce("is_new", ends_anew)).where("is_affected")
+    return carry_forward(affected, SERIES, "daily_value")
+
+
 def with_daily_weight(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """The rows that ``daily_weights`` covers, with its value. They are joined by day, so no hours are generated."""
     midnights = F.explode(F.sequence("span_first", "span_last", F.lit(24))).alias("midnight")

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalcast.functions.text import distinct_words
-from signalcast.functions.times import hour_ending, hour_number, iso_instant
+from signalcast.functions.times import hour_ending, hour_number, hours, iso_instant
 from signalcast.operators import dictionary
 from signalcast.operators.dictionary import Matcher
 from signalcast.operators.rows import top_per_group, with_computed
 from signalcast.period import Period
+from signalcast.storage.workspace import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
@@ -35,14 +36,14 @@ def crawled_articles(articles: DataFrame) -> DataFrame:
     return with_crawl_time(articles).where(F.col("crawled_at").isNotNull())
 
 
-def crawled_around(since: datetime, until: datetime | None = None) -> Column:
+def crawled_around(since: datetime | None, until: datetime | None = None) -> Column:
     """A test of the raw crawl time's text that admits at least the articles crawled between the two instants.
 
     The texts sort by their local date, which is within a day of the UTC date. Unlike a test of the parsed
     time, this one reaches the Parquet scan and lets it skip the rest of an archive.
     """
     day, text = timedelta(days=1), F.col("crawled")
-    not_earlier = text >= (since - day).date().isoformat()
+    not_earlier = text >= (since - day).date().isoformat() if since else F.lit(True)
     return not_earlier & (text < (until + 2 * day).date().isoformat()) if until else not_earlier
 
 
@@ -73,6 +74,12 @@ def hourly_counts(articles: DataFrame, matcher: Matcher) -> DataFrame:
     return keyword_mentions(articles, matcher).groupBy(crawl_hour(), "keyword").agg(F.count("*").alias("n"))
 
 
+def hourly_reach(articles: DataFrame, matcher: Matcher) -> DataFrame:
+    """The ``hourly_counts``, with the number of distinct articles behind each as ``n_articles``."""
+    per_hour = keyword_mentions(articles, matcher).groupBy(crawl_hour(), "keyword")
+    return per_hour.agg(F.count("*").alias("n"), F.count_distinct("article_id").alias("n_articles"))
+
+
 def keyword_support(counts: DataFrame, terms: DataFrame, period: Period, min_total: int = 0) -> DataFrame:
     """How often each keyword occurs within the period, and whether that is enough to keep it."""
     totals = (
@@ -88,13 +95,17 @@ def bursts(counts: DataFrame, usual_hours: int = 7 * 24, min_count: int = 3, min
     """The hours in which a keyword's count lies far above its ``usual_n``, the mean of the hours before.
 
     ``surprise`` is the excess in Poisson standard deviations. One headline is added to the earlier hours, so
-    that the first mention after a silence has a finite surprise.
+    that the first mention after a silence has a finite surprise. The first ``usual_hours`` of the counts are not
+    judged, since nothing is known about the time before them.
     """
+    counts = materialize(counts)
+    first_judged = counts.select(F.min("hour_ts") + hours(usual_hours)).scalar()
     before = Window.partitionBy("keyword").orderBy(hour_number(F.col("hour_ts"))).rangeBetween(-usual_hours, -1)
     usual = (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1) / usual_hours
     surprise = (F.col("n") - F.col("usual_n")) / F.sqrt("usual_n")
     rated = counts.withColumn("usual_n", usual).withColumn("surprise", surprise)
-    return rated.where((F.col("n") >= min_count) & (F.col("surprise") >= min_surprise))
+    judged = rated.where(F.col("hour_ts") >= first_judged)
+    return judged.where((F.col("n") >= min_count) & (F.col("surprise") >= min_surprise))
 
 
 def _with_categories(articles: DataFrame, terms: DataFrame) -> DataFrame:

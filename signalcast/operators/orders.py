@@ -39,6 +39,10 @@ class OrderFormat:
         """True for purchases and sales of a known size, as opposed to balance entries and garbled rows."""
         return F.col("side").isin(self.buy, self.sell) & F.col("lots").isNotNull()
 
+    def may_be_closed(self) -> Column:
+        """The tests of a closed trade that need no parsing, and therefore reach a Parquet scan."""
+        return self.is_trade() & (F.col("close_time") != self.open_mark)
+
 
 STANDARD_FORMAT = OrderFormat()
 
@@ -50,7 +54,7 @@ def with_utc_times(orders: DataFrame, layout: OrderFormat = STANDARD_FORMAT) ->
 
 def closed_orders(orders: DataFrame, layout: OrderFormat = STANDARD_FORMAT, keep: Sequence[str] = ()) -> DataFrame:
     """The trades with a real open and a real close time, typed, with the raw columns in ``keep``. Repeats stay."""
-    timed = with_utc_times(orders.where(layout.is_trade() & (F.col("close_time") != layout.open_mark)), layout)
+    timed = with_utc_times(orders.where(layout.may_be_closed()), layout)
     return timed.where(F.col("open_ts").isNotNull() & F.col("close_ts").isNotNull()).select(
         "order_id",
         "pair",
@@ -84,9 +88,14 @@ def volume_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in VOLUME_COLUMNS]
 
 
+def add_volume(volume: DataFrame) -> DataFrame:
+    """One row per pair and hour, from orders' contributions or from partial sums."""
+    return volume.groupBy(*VOLUME_KEYS).agg(*volume_sums())
+
+
 def hourly_volume(orders: DataFrame, layout: OrderFormat = STANDARD_FORMAT) -> DataFrame:
-    """Units sold and bought per pair and opening hour, in one pass over a table or a stream."""
-    return order_volume(closed_orders(orders, layout)).groupBy(*VOLUME_KEYS).agg(*volume_sums())
+    """Units sold and bought per pair and opening hour, in one pass."""
+    return add_volume(order_volume(closed_orders(orders, layout)))
 
 
 def merge_states(states: DataFrame) -> DataFrame:

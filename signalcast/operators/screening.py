@@ -14,30 +14,27 @@ from signalcast.functions.numbers import squared_deviations
 from signalcast.functions.times import hour_from_number, hour_number, hours
 from signalcast.operators.lags import Signals
 from signalcast.operators.signals import RETURN_SIGNAL
+from signalcast.period import Period
 
 
-def keyword_lift(labels: DataFrame, news: Signals) -> DataFrame:
-    """Per ticker and keyword, how much likelier a large move is in the hour after the keyword was in the news."""
-    hour_before = news.rows.select((F.col("hour_ts") + hours(1)).alias("hour_ts"), "signals")
-    counts = F.coalesce("signals", F.array_repeat(F.lit(0.0), len(news.names)))
-    is_event, flagged = F.col("label") != 0, F.col("n") > 0
-    tallies = (
-        labels.join(hour_before, "hour_ts", "left")
-        .select("ticker", "label", F.posexplode(counts).alias("position", "n"))
-        .groupBy("ticker", "position")
-        .agg(
-            F.count_if(flagged).alias("n_flagged"),
-            F.count_if(flagged & is_event).alias("n_events"),
-            (F.count_if(is_event) / F.count("*")).alias("event_share"),
-        )
+def keyword_lift(labels: DataFrame, counts: DataFrame, keywords: DataFrame, period: Period) -> DataFrame:
+    """Per ticker and keyword, how much likelier a large move is in the hour after the keyword was in the news.
+
+    Only the hours with a count are joined. Every keyword also meets every ticker once, unflagged, in the period's
+    first hour, which gives a row to those that never occur.
+    """
+    is_event = F.col("label") != 0
+    rated = labels.withColumn("event_share", F.avg(is_event.cast("int")).over(Window.partitionBy("ticker")))
+    flags = counts.where(period.contains(F.col("hour_ts"))).select(
+        "keyword", (F.col("hour_ts") + hours(1)).alias("hour_ts"), F.lit(True).alias("flagged")
     )
-    return tallies.select(
-        "ticker",
-        F.get(constant(list(news.names), "array<string>"), "position").alias("keyword"),
-        "n_flagged",
-        "n_events",
-        F.try_divide(F.try_divide("n_events", "n_flagged"), "event_share").alias("lift"),
+    tallies = (
+        rated.join(flags.union(keywords.select("keyword", F.lit(period.start), F.lit(False))), "hour_ts")
+        .groupBy("ticker", "keyword", "event_share")
+        .agg(F.count_if("flagged").alias("n_flagged"), F.count_if(F.col("flagged") & is_event).alias("n_events"))
     )
+    lift = F.try_divide(F.try_divide("n_events", "n_flagged"), "event_share")
+    return tallies.withColumn("lift", lift).drop("event_share")
 
 
 def lag_correlations(signals: Signals, target: str = RETURN_SIGNAL) -> DataFrame:

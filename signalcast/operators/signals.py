@@ -7,7 +7,7 @@ hinted: Spark broadcasts a side only if its size allows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -34,16 +34,18 @@ class MovementSources:
     """What the movement model may see besides returns. A source left out takes no place among the signals.
 
     ``interest`` is ``(keyword, hour_ts, score)`` of one region, ``events`` is ``(ticker, hour_ts, event_prob)``
-    and ``volume`` is ``(pair, hour_ts, volume_sell, volume_buy)``.
+    and ``volume`` is ``(pair, hour_ts, volume_sell, volume_buy)``. Over ``max_signals`` interest series are refused.
     """
 
     interest: DataFrame | None = None
     events: DataFrame | None = None
     volume: DataFrame | None = None
+    max_signals: int = MAX_SIGNALS
 
     def materialized(self) -> MovementSources:
         """The same sources computed once, for a job that reads them several times."""
-        return MovementSources(*(None if rows is None else materialize(rows) for rows in vars(self).values()))
+        given = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        return replace(self, **{name: materialize(rows) for name, rows in given.items()})
 
 
 def logged_event_probs(forecast_log: DataFrame) -> DataFrame:
@@ -72,8 +74,8 @@ def movement_signals(labels: DataFrame, sources: MovementSources, period: Period
 
     names, parts = [RETURN_SIGNAL], [or_zero(RETURN_SIGNAL)]
     if sources.interest is not None:
-        listed = collect_at_most(sources.interest.select("keyword").distinct(), MAX_SIGNALS, "series for one model")
-        keywords = sorted(row.keyword for row in listed)
+        series = sources.interest.select("keyword").distinct()
+        keywords = sorted(row.keyword for row in collect_at_most(series, sources.max_signals, "series for one model"))
         vectors = wide.hourly_vectors(sources.interest.where(in_period), "score", keywords)
         joined = joined.join(vectors, "hour_ts", "left")
         names += [keyword + SCORE_SUFFIX for keyword in keywords]

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalcast.operators import interest, wide
+from signalcast.operators import downloads, interest, wide
 from signalcast.operators.rows import keep_latest
 from signalcast.operators.signals import SCORE_SUFFIX
 from signalcast.period import Period
@@ -20,19 +20,31 @@ from signalcast.storage.workspace import materialize
 INTEREST_SCORES = "interest_scores"
 
 
+def write_scores(hourly: DataFrame, daily: DataFrame, output: str, file_name: str | None = None) -> DataFrame:
+    """Score the readings and write them per region: in monthly files, or in one that is called ``file_name``."""
+    scores = materialize(interest.normalize(hourly, daily))
+    columns = wide.column_lists(daily.select(*interest.SERIES).distinct(), "geo")
+    names = F.transform("keywords", lambda keyword: F.concat(keyword, F.lit(SCORE_SUFFIX))).alias("names")
+    aligned = wide.side_by_side(scores, ["geo"], "score", columns)
+    sinks.write_wide_csv(aligned, columns.select("geo", names), output, INTEREST_SCORES, ["geo"], monthly=not file_name)
+    if file_name:
+        sinks.name_owner_files(scores.sparkSession, f"{output}/{INTEREST_SCORES}", lambda _: file_name)
+    return scores
+
+
 def save_scores(spark: SparkSession, hourly: str, daily: str, output: str, as_geo: str | None = None) -> DataFrame:
     """Weight hourly by daily interest and write ``<output>/interest_scores``, a wide CSV table per region.
 
     ``as_geo`` names the region of files that were downloaded for a single one and have no region folders.
     """
-    readings = [inputs.read_hourly_interest(spark, hourly), inputs.read_daily_interest(spark, daily)]
-    hourly_readings, daily_readings = (rows.withColumn("geo", F.lit(as_geo)) if as_geo else rows for rows in readings)
-    scores = materialize(interest.normalize(hourly_readings, daily_readings))
-    columns = wide.column_lists(daily_readings.select(*interest.SERIES).distinct(), "geo")
-    names = F.transform("keywords", lambda keyword: F.concat(keyword, F.lit(SCORE_SUFFIX)))
-    aligned = wide.side_by_side(scores, ["geo"], "score", columns)
-    sinks.write_wide_csv(aligned, columns.select("geo", names.alias("names")), output, INTEREST_SCORES, ["geo"])
-    return scores
+    readings = inputs.read_hourly_interest(spark, hourly, as_geo), inputs.read_daily_interest(spark, daily, as_geo)
+    return write_scores(*readings, output)
+
+
+def rescale_downloads(spark: SparkSession, hourly: str, daily: str, output: str | None = None) -> DataFrame:
+    """Put each download in an ``interest_hourly`` table on the daily scale, and save the result if asked to."""
+    scaled = downloads.rescale(read_table(spark, hourly, "interest_hourly"), inputs.read_daily_interest(spark, daily))
+    return sinks.save(scaled, output, "scaled_interest") if output else scaled
 
 
 def export_categories(
@@ -44,15 +56,15 @@ def export_categories(
     end: datetime | str,
     geo: str | None = None,
     category: str | None = None,
+    as_geo: str | None = None,
 ) -> DataFrame:
     """Export the hourly interest of the dictionary's terms, and return it aligned per category.
 
     ``<output>/by_keyword`` gets one CSV per region and term, with the partial flag. ``<output>/by_category``
-    gets a wide CSV table per category and region, without it.
+    gets a wide CSV table per category and region, without it; terms without a category are listed under ``all``.
     """
-    readings = interest.readings(read_table(spark, hourly, "interest_hourly"))
-    readings = readings.where(Period(start, end).contains(F.col("hour_ts")))
-    members = interest.category_members(read_table(spark, keywords, "keyword_terms"))
+    readings = inputs.read_hourly_interest(spark, hourly, as_geo).where(Period(start, end).contains(F.col("hour_ts")))
+    members = interest.category_members(inputs.read_terms(spark, keywords).fillna({"category": "all"}))
     if geo is not None:
         readings = readings.where(F.col("geo") == geo)
     if category is not None:

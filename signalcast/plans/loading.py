@@ -14,12 +14,12 @@ from signalcast.operators import quality
 from signalcast.session import run_together
 from signalcast.sources import feeds
 from signalcast.sources.deliveries import Folder
-from signalcast.sources.inputs import Inputs, read_delivery
+from signalcast.sources.inputs import Inputs, article_store, read_delivery, require_readable
 from signalcast.sources.tables import read_table
 from signalcast.storage import files, sinks
 from signalcast.storage.workspace import materialize
 
-MERGED_FIELDS = {"category": "string", "batch_start": "timestamp", **feeds.ARTICLE_FIELDS}
+MERGED = "merged"
 
 # A JSON array is read whole by one task, so merged files stay about this small.
 MERGED_FILE_BYTES = 16 * 2**20
@@ -51,35 +51,62 @@ def _write_arrays(objects: DataFrame, folder: str, file_bytes: int) -> None:
     array = F.concat(F.lit("["), F.array_join(F.collect_list("json"), ",\n"), F.lit("]")).alias("text")
     arrays = numbered.repartition(n_files, "file_no").groupBy("file_no").agg(array).select("text")
     arrays.write.option("maxRecordsPerFile", 1).text(folder)
-    for number, name in enumerate(files.list_names(spark, folder, skip_empty_files=True)):
-        if name.startswith("part-"):
-            files.rename(spark, f"{folder}/{name}", f"{folder}/merged_{number}.json")
+    written = [name for name in files.list_names(spark, folder, skip_empty_files=True) if name.startswith("part-")]
+    files.rename_all(spark, {f"{folder}/{name}": f"{folder}/merged_{n}.json" for n, name in enumerate(written)})
 
 
-def merge_batches(spark: SparkSession, delivered: str, output: str, file_bytes: int = MERGED_FILE_BYTES) -> DataFrame:
-    """Append the collector's batch files to ``<output>/merged``, and return all articles merged so far.
+def _collected(spark: SparkSession, delivered: str, fractional_seconds: bool) -> DataFrame:
+    """Records of collected articles with a ``batch_id``, by which a later run knows them again.
 
-    Batches that an earlier run merged are skipped, and unreadable ones are listed in
-    ``<output>/unreadable_batches``. A run's files appear all at once, when its hidden folder gets its name.
+    That is the file for a batch file. A collection that is repeated writes its batch under new file names, and
+    the stream's store has no batches but holds each article once.
     """
-    merged, run = f"{output}/merged", f"run-{uuid.uuid4().hex[:12]}"
-    records = feeds.batch_records(read_delivery(spark, delivered))
+    if stored := article_store(spark, delivered):
+        batch_id = F.xxhash64("category", "article_id", "crawled_at")
+        absent = {"line_no": "int", "faulty_text": "string", "batch_start": "timestamp"}
+        known = {"batch_id": batch_id, "file_id": batch_id, "file_path": F.lit(delivered), "status": F.lit(feeds.GOOD)}
+        return stored.read().withColumns(known | {name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    delivery = read_delivery(spark, delivered)
+    arrays = feeds.batch_records(delivery, fractional_seconds).withColumn("batch_id", F.col("file_id"))
+    if not isinstance(delivery, Folder):
+        return arrays
+    lines = feeds.collected_records(delivery).withColumn("batch_id", F.xxhash64("category", "batch_start"))
+    return require_readable(arrays.unionByName(lines), delivered)
+
+
+def merge_batches(
+    spark: SparkSession,
+    delivered: str,
+    output: str,
+    file_bytes: int = MERGED_FILE_BYTES,
+    fractional_seconds: bool = False,
+) -> DataFrame:
+    """Append collected articles to ``<output>/merged``, and return all articles merged so far.
+
+    ``delivered`` holds batch files, whose names may have ``fractional_seconds`` if that is set, or the output of
+    a collection job, or the store of the article stream. Batches that an earlier run merged are skipped, and
+    unreadable ones are listed in ``<output>/unreadable_batches``. A run's files appear all at once, when its hidden
+    folder gets its name.
+    """
+    merged, run, fields = f"{output}/{MERGED}", f"run-{uuid.uuid4().hex[:12]}", feeds.COLLECTED_FIELDS
+    records = _collected(spark, delivered, fractional_seconds)
     if ledgers := [f"{output}/ledger/{name}" for name in files.list_names(spark, merged) if name.startswith("run-")]:
-        records = records.join(spark.read.parquet(*ledgers), "file_id", "left_anti")
+        records = records.join(spark.read.parquet(*ledgers), "batch_id", "left_anti")
 
-    as_json = F.to_json(F.struct(*MERGED_FIELDS), {"timestampFormat": sinks.JSON_TIME_FORMAT}).alias("json")
-    records = materialize(records.select("file_id", "file_path", "line_no", "status", "faulty_text", as_json))
+    as_json = F.to_json(F.struct(*fields), {"timestampFormat": sinks.JSON_TIME_FORMAT}).alias("json")
+    described = ["batch_id", "file_id", "file_path", "line_no", "status", "faulty_text"]
+    records = materialize(records.select(*described, as_json))
     objects = feeds.good_rows(records)
     run_together(
         spark,
         [
             lambda: _write_arrays(objects, f"{merged}/_{run}", file_bytes),
-            lambda: sinks.save(objects.select("file_id").distinct(), output, f"ledger/{run}"),
+            lambda: sinks.save(objects.select("batch_id").distinct(), output, f"ledger/{run}"),
             lambda: sinks.save(feeds.faults(records), output, "unreadable_batches"),
         ],
     )
     files.rename(spark, f"{merged}/_{run}", f"{merged}/{run}")
-    return feeds.good_rows(feeds.article_records(Folder(spark, merged), fields=MERGED_FIELDS)).select(*MERGED_FIELDS)
+    return feeds.good_rows(feeds.article_records(Folder(spark, merged), fields=fields)).select(*fields)
 
 
 def audit(spark: SparkSession, landing_zone: str, output: str) -> DataFrame:

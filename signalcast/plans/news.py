@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast import defaults
-from signalcast.functions.times import hour_number
+from signalcast.functions.times import hour_number, hours
 from signalcast.operators import dictionary, news, search
 from signalcast.operators.search import ENGLISH_NEWS, SearchScope
 from signalcast.period import EPOCH, HOUR, Period, as_utc
+from signalcast.plans import loading
 from signalcast.sources.inputs import Inputs, read_articles, read_terms
 from signalcast.storage import sinks
 from signalcast.storage.table import StoredTable
 from signalcast.storage.workspace import materialize, new_folder
 
+COLLECTED = "collected"
+
 # A replay commits its runs a quarter of a year at a time.
 RUNS_PER_COMMIT = 13 * 7 * 24
 
@@ -69,6 +72,60 @@ def collect(
     return batch
 
 
+def collect_runs(
+    spark: SparkSession,
+    articles: str,
+    keywords: str,
+    output: str,
+    lookback_hours: int = defaults.LOOKBACK_HOURS,
+    scope: SearchScope = ENGLISH_NEWS,
+) -> None:
+    """Write what ``collect`` selects from each delivery, as of its ``fetched_at``, to ``<output>/collected``.
+
+    All runs are one Spark job, so ``batch_start`` is a field of the JSON lines and not a folder for each run.
+    """
+    hits = search_archive(spark, articles, keywords, scope)
+    runs = hits.withColumn("batch_start", F.col("fetched_at") - hours(lookback_hours))
+    writer = runs.where(F.col("crawled_at") > F.col("batch_start")).write.mode("overwrite").partitionBy("category")
+    path = sinks.result_path(spark, output, COLLECTED)
+    writer.json(path, timestampFormat=sinks.JSON_TIME_FORMAT, ignoreNullFields=False)
+
+
+def count_collected(
+    spark: SparkSession, collected: str, keywords: str, output: str, fractional_seconds: bool = False
+) -> DataFrame:
+    """Merge collected articles into ``<output>/merged``, and count the keywords of all that it then holds.
+
+    ``collected`` is anything that ``merge-batches`` takes. ``<output>/keyword_counts`` gets the matching rows
+    ``n``, in which an article counts once per category and run, and the distinct ``n_articles`` among them.
+    """
+    merged = loading.merge_batches(spark, collected, output, fractional_seconds=fractional_seconds)
+    matcher = dictionary.keyword_matcher(read_terms(spark, keywords))
+    return sinks.save(news.hourly_reach(merged, matcher), output, "keyword_counts")
+
+
+def collect_and_count(
+    spark: SparkSession,
+    articles: str,
+    keywords: str,
+    output: str,
+    lookback_hours: int = defaults.LOOKBACK_HOURS,
+    scope: SearchScope = ENGLISH_NEWS,
+) -> DataFrame:
+    """Run the whole news chain: collect every delivery's articles, merge the written files and count from those."""
+    collect_runs(spark, articles, keywords, output, lookback_hours, scope)
+    return count_collected(spark, f"{output}/{COLLECTED}", keywords, output)
+
+
+def unfinished_hits(
+    hits: DataFrame, finished_run: datetime | None, final_run: datetime | None, lookback_hours: int
+) -> DataFrame:
+    """At least the hits that the runs between these two select. Both bounds reach the scan of the archive."""
+    since = finished_run and finished_run - lookback_hours * HOUR
+    timed = hits.where(news.crawled_around(since, final_run) & F.col("crawled_at").isNotNull())
+    return timed.select(*search.HIT_COLUMNS)
+
+
 def backfill(
     spark: SparkSession,
     articles: str,
@@ -84,16 +141,19 @@ def backfill(
     Runs are committed in time order together with the last one finished, so a later call goes on from there.
     """
     stored = StoredTable.by_week(spark, table, "run_ts")
-
-    def pending(hits: DataFrame, through: datetime | None) -> DataFrame:
-        finished = stored.notes().get("finished_run")
-        return search.with_runs(hits, lookback_hours, finished and as_utc(finished), through)
-
-    final_run = until and as_utc(until)
-    archive = search_archive(spark, articles, keywords, scope).select(*search.HIT_COLUMNS)
-    hits = sinks.save(archive.where(F.col("crawled_at").isNotNull()), new_folder(spark, "backfill"), "hits")
+    finished = stored.notes().get("finished_run")
+    finished_run, final_run = finished and as_utc(finished), until and as_utc(until)
+    found = unfinished_hits(search_archive(spark, articles, keywords, scope), finished_run, final_run, lookback_hours)
+    # With the hits in folders, a commit reads only the quarters within reach of its own runs.
+    by_quarter = found.withColumn("quarter", F.floor(hour_number(F.col("crawled_at")) / RUNS_PER_COMMIT))
+    hits = sinks.save(by_quarter, new_folder(spark, "backfill"), "hits", ["quarter"])
+
+    pending = search.with_runs(hits, lookback_hours, finished_run, final_run)
     run_no = hour_number(F.col("run_ts"))
-    commits = pending(hits, final_run).groupBy(F.floor(run_no / RUNS_PER_COMMIT)).agg(F.max(run_no).alias("last_run"))
-    for last_run in sorted(EPOCH + row.last_run * HOUR for row in commits.collect()):
-        stored.write(pending(hits, last_run), notes={"finished_run": last_run.isoformat()})
-    return search.run_report(stored.read() if stored.exists() else pending(hits, final_run))
+    commits = pending.groupBy(F.floor(run_no / RUNS_PER_COMMIT)).agg(F.min(run_no), F.max(run_no))
+    for quarter, first, last in sorted(commits.collect()):
+        in_reach = hits.where(F.col("quarter").between((first - lookback_hours) // RUNS_PER_COMMIT, quarter))
+        after, through = EPOCH + (first - 1) * HOUR, EPOCH + last * HOUR
+        selected = search.with_runs(in_reach.drop("quarter"), lookback_hours, after, through)
+        stored.write(selected, notes={"finished_run": through.isoformat()})
+    return search.run_report(stored.read() if stored.exists() else pending)

@@ -24,7 +24,8 @@ def save_closed_orders(
     spark: SparkSession, orders: str, output: str, layout: OrderFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """Write the typed closed orders to ``<output>/closed_orders``, each pair's sorted by order id."""
-    closed = closed_orders(sinks.spread_in_order(inputs.read_orders(spark, orders), "pair", "order_id"), layout)
+    candidates = inputs.read_orders(spark, orders).where(layout.may_be_closed())
+    closed = closed_orders(sinks.spread_in_order(candidates, "pair", "order_id"), layout)
     path = sinks.result_path(spark, output, "closed_orders")
     sinks.sorted_writer(closed, "pair", "order_id").parquet(path)
     stored = spark.read.schema(closed.schema).parquet(path)

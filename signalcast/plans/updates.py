@@ -7,12 +7,16 @@ against the table as first written, so they do not depend on how the new input w
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalcast import defaults
+from signalcast.functions.arrays import constant, count_at_most
+from signalcast.functions.times import week_name
 from signalcast.operators import dictionary, interest, news, orders, prices
 from signalcast.operators.orders import STANDARD_FORMAT, OrderFormat
 from signalcast.operators.rows import keep_latest
@@ -25,12 +29,13 @@ from signalcast.storage.workspace import materialize
 BAR_KEYS = ["ticker", "bar_ts"]
 EXPORT_KEYS = ["pair", "exported_at"]
 
-# Orders are stored in ranges of ids, because an export holds recent orders. The first load is cut into this many
-# ranges; later ones have the same width and share a fixed number of partitions, whatever the ids are.
-FIRST_ID_RANGES = 24
-MIN_IDS_PER_RANGE = 10_000
-ORDER_PARTITIONS = 1024
+# Orders are stored in ranges of ids, because an export holds recent orders. A table has at least this many ranges
+# as long as their sizes stay within these limits.
+ID_RANGES = 24
+MIN_ORDERS_PER_RANGE, MAX_ORDERS_PER_RANGE = 10_000, 20_000_000
+SAMPLED_IDS_PER_RANGE = 64
 
+MAX_SERIES_BUCKETS = 256
 TICKER_PARTITIONS = 256
 
 
@@ -41,8 +46,21 @@ def _from_history(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_order", F.when(F.col("load_order").isNotNull(), rank))
 
 
-def _from_files(records: DataFrame, *columns: str) -> DataFrame:
-    return feeds.good_rows(records).select(*columns, F.struct("landed_at", "file_id", "line_no").alias("load_order"))
+def _series_table(
+    spark: SparkSession, path: str, time_column: str, series: Sequence[str], first_rows: DataFrame
+) -> tuple[StoredTable, dict[str, int]]:
+    """A table partitioned by week and by a hash bucket of the series, and the note that keeps it so.
+
+    A new table gets as many buckets as each has series, which balances what a correction rewrites against the
+    number of folders.
+    """
+    stored = StoredTable(spark, path)
+    if stored.exists():
+        n_buckets = stored.notes()["n_buckets"]
+    else:
+        n_buckets = min(MAX_SERIES_BUCKETS, math.isqrt(first_rows.select(*series).distinct().count()) + 1)
+    partition = F.concat_ws("@", week_name(F.col(time_column)), F.pmod(F.xxhash64(*series), F.lit(n_buckets)))
+    return StoredTable(spark, path, partition), {"n_buckets": n_buckets}
 
 
 def _latest_bars(bars: DataFrame) -> DataFrame:
@@ -57,14 +75,19 @@ def _change_kind(is_new: Column, is_changed: Column) -> Column:
     return F.when(is_new, "inserted").when(is_changed, "updated").otherwise("kept").alias("change_kind")
 
 
+def _landed_bars(spark: SparkSession, delivered: str) -> DataFrame:
+    return feeds.in_landing_order(feeds.price_records(inputs.read_delivery(spark, delivered)), *BAR_KEYS, "close_price")
+
+
 def upsert_bars(spark: SparkSession, delivered: str, table: str, history: str | None = None) -> DataFrame:
     """Merge delivered price files into the stored minute bars. The line that landed last wins."""
-    stored = StoredTable.by_week(spark, table, "bar_ts")
-    if history and not stored.exists():
-        current = keep_latest(inputs.read_bars(spark, history), BAR_KEYS)
-        stored.write(_from_history(current).withColumn("first_close", F.col("close_price")))
-    landed = _from_files(feeds.price_records(inputs.read_delivery(spark, delivered)), *BAR_KEYS, "close_price")
-    stored.merge(landed.withColumn("first_close", F.lit(None).cast("double")), _latest_bars)
+    landed = _landed_bars(spark, delivered)
+    earlier = inputs.read_bars(spark, history) if history and not StoredTable(spark, table).exists() else None
+    stored, layout = _series_table(spark, table, "bar_ts", ["ticker"], earlier or landed)
+    if earlier:
+        current = _from_history(keep_latest(earlier, BAR_KEYS))
+        stored.write(current.withColumn("first_close", F.col("close_price")), notes=layout)
+    stored.merge_keys(landed.withColumn("first_close", F.lit(None).cast("double")), BAR_KEYS, _latest_bars, layout)
 
     first_close = F.col("first_close")
     change = _change_kind(first_close.isNull(), first_close != F.col("close_price"))
@@ -73,13 +96,15 @@ def upsert_bars(spark: SparkSession, delivered: str, table: str, history: str |
 
 def upsert_interest(spark: SparkSession, delivered: str, table: str, history: str | None = None) -> DataFrame:
     """Merge delivered hourly interest files into the stored series. The line that landed last wins."""
-    keys = interest.SERIES_HOUR
-    stored = StoredTable.by_week(spark, table)
-    if history and not stored.exists():
-        readings = inputs.read_hourly_interest(spark, history).select(*keys, "interest", "load_order")
-        stored.write(_from_history(keep_latest(readings, keys)))
-    landed = _from_files(feeds.hourly_interest_records(inputs.read_delivery(spark, delivered)), *keys, "interest")
-    stored.merge(landed, partial(keep_latest, keys=keys))
+    keys, values = interest.SERIES_HOUR, ["interest", "is_partial"]
+    records = feeds.hourly_interest_records(inputs.read_delivery(spark, delivered))
+    landed = feeds.in_landing_order(records, *keys, *values)
+    is_first = history and not StoredTable(spark, table).exists()
+    earlier = inputs.read_hourly_interest(spark, history) if is_first else None
+    stored, layout = _series_table(spark, table, "hour_ts", interest.SERIES, earlier or landed)
+    if earlier:
+        stored.write(_from_history(keep_latest(earlier.select(*landed.columns), keys)), notes=layout)
+    stored.merge_keys(landed, keys, partial(keep_latest, keys=keys), layout)
     return stored.read().select(*keys, "interest", F.col("load_order.file_id").alias("source_file_id"))
 
 
@@ -90,6 +115,27 @@ def _exports(spark: SparkSession, path: str, after: str | None, through: str | N
     return rows.where(F.col("exported_at") <= F.lit(as_utc(through))) if through else rows
 
 
+def _id_range(starts: Sequence[int]) -> Column:
+    """The last of the ascending ``starts`` that is at most the order's id."""
+    listed = constant(list(starts), "array<bigint>")
+    return F.element_at(listed, count_at_most(listed, len(starts), F.col("order_id")))
+
+
+def _further_starts(ids: DataFrame, starts: Sequence[int], range_size: int) -> list[tuple[int, int]]:
+    """Where to cut the ranges that hold over twice ``range_size`` of the ``ids``, as (range, new start).
+
+    The cuts are quantiles of a sample, so the ranges hold about equally many orders however the ids are spaced.
+    """
+    step = max(1, range_size // SAMPLED_IDS_PER_RANGE)
+    per_range, own_range = range_size // step, Window.partitionBy("range")
+    sample = ids.where(F.pmod(F.xxhash64("order_id"), F.lit(step)) == 0).distinct()
+    ranked = sample.withColumn("range", _id_range(starts)).withColumns(
+        {"before": F.row_number().over(own_range.orderBy("order_id")) - 1, "n": F.count("*").over(own_range)}
+    )
+    is_cut = (F.col("before") % per_range == 0) & F.col("before").between(1, F.col("n") - per_range)
+    return [tuple(row) for row in ranked.where(is_cut).select("range", "order_id").collect()]
+
+
 def upsert_order_states(
     spark: SparkSession,
     exports: str,
@@ -98,14 +144,22 @@ def upsert_order_states(
     through: str | None = None,
     layout: OrderFormat = STANDARD_FORMAT,
 ) -> DataFrame:
-    """Merge the exports made ``after`` one time and ``through`` another into each order's stored state."""
-    rows = _exports(spark, exports, after, through)
-    width = StoredTable(spark, table).notes().get("ids_per_range")
-    if not width:
-        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).fillna(0).first()
-        width = max(MIN_IDS_PER_RANGE, (highest - lowest) // FIRST_ID_RANGES)
-    stored = StoredTable(spark, table, F.expr(f"pmod(order_id DIV {width}, {ORDER_PARTITIONS})"))
-    stored.merge(orders.order_states(rows, layout), orders.merge_states, {"ids_per_range": width})
+    """Merge the exports made ``after`` one time and ``through`` another into each order's stored state.
+
+    A range of ids that the new orders would make too large is cut first.
+    """
+    states = materialize(orders.order_states(_exports(spark, exports, after, through), layout))
+    ids, n_orders, starts = states.select("order_id"), states.count(), [-(2**63)]
+    if (stored := StoredTable(spark, table)).exists():
+        starts, n_orders = stored.notes()["range_starts"], n_orders + stored.read().count()
+        ids = ids.union(stored.read(StoredTable(spark, table, _id_range(starts)).partitions_of(ids)).select("order_id"))
+    cuts = _further_starts(ids, starts, min(max(n_orders // ID_RANGES, MIN_ORDERS_PER_RANGE), MAX_ORDERS_PER_RANGE))
+
+    notes = {"range_starts": sorted([*starts, *(start for _, start in cuts)])}
+    stored = StoredTable(spark, table, _id_range(notes["range_starts"]))
+    if stored.exists() and (outgrown := {str(start) for start, _ in cuts}):
+        stored.write(stored.read(outgrown), outgrown, notes)
+    stored.merge_keys(states, ["order_id"], orders.merge_states, notes)
     return stored.read()
 
 
@@ -167,8 +221,7 @@ def refresh_labels(
         sampled.overwrite(_from_history(prices.sample_hours(inputs.read_bars(spark, history), period)))
         labels.write(label(sampled.read()).withColumn("old_label", F.col("label")))
 
-    landed = _from_files(feeds.price_records(inputs.read_delivery(spark, delivered)), *BAR_KEYS, "close_price")
-    landed = materialize(prices.sample_hours(landed, period))
+    landed = materialize(prices.sample_hours(_landed_bars(spark, delivered), period))
     sampled.merge(landed, partial(prices.sample_hours, period=period))
 
     touched = labels.partitions_of(landed)

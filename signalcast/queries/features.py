@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast.defaults import PERIOD, TEST_SHARE
-from signalcast.operators import interest, screening, signals
+from signalcast.operators import dictionary, interest, screening, signals
+from signalcast.plans.file_chain import features_from_files
 from signalcast.plans.interest import INTEREST_SCORES, save_scores
 from signalcast.plans.orders import VOLUME, save_volume
 from signalcast.session import run_together
 from signalcast.sources.inputs import Inputs, read_daily_interest, read_hourly_interest
 from signalcast.sources.saved import read_wide_csv
+from signalcast.sources.tables import table_path
 from signalcast.storage.workspace import new_folder
 
 
@@ -57,6 +59,11 @@ def reload_saved_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return load("volume", VOLUME, "pair").unionByName(load("interest", INTEREST_SCORES, "geo"))
 
 
+def delivered_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movement model's input from the delivered files alone, by way of saved volume and score files."""
+    return features_from_files(spark, new_folder(spark, "file-chain"), table_path(data_dir, "landed_files"))
+
+
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair and month, the hours that each source really covers before gaps become zeros."""
     inputs = Inputs.under(data_dir)
@@ -67,7 +74,8 @@ def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_event_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keywords precede each pair's large moves more often than chance."""
     inputs = Inputs.under(data_dir)
-    return screening.keyword_lift(inputs.labels(spark, PERIOD), inputs.news_signals(spark, PERIOD))
+    counts, keywords = inputs.keyword_counts(spark, PERIOD), dictionary.keywords(inputs.terms(spark))
+    return screening.keyword_lift(inputs.labels(spark, PERIOD), counts, keywords, PERIOD)
 
 
 def signal_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,9 @@ def export_category_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly interest of each category's terms side by side, per region."""
     paths, output = Inputs.under(data_dir), new_folder(spark, "interest-export")
     return interest.export_categories(spark, paths.interest_hourly, paths.keywords, output, EXPORT_START, EXPORT_END)
+
+
+def rescale_interest_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly interest with each download, which was relative to its own peak, put on the daily series' scale."""
+    paths = Inputs.under(data_dir)
+    return interest.rescale_downloads(spark, paths.interest_hourly, paths.interest_daily)

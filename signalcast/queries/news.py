@@ -98,3 +98,8 @@ def collect_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_news_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every hourly collection over the archive would gather, and how much of it would be new."""
     return jobs.backfill(spark, *_paths(data_dir), new_folder(spark, "collection-runs"))
+
+
+def collected_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly keyword counts over what all collection runs wrote, after merging their files."""
+    return jobs.collect_and_count(spark, *_paths(data_dir), new_folder(spark, "news-chain"))

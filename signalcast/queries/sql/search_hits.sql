@@ -12,7 +12,7 @@ WITH searched AS (
         AND NOT regexp_matches(padded[i - 1] || padded[i + length(phrase)], '[\pL\p{Nd}]'))) > 0
     GROUP BY ALL
 )
-SELECT category, article_id, crawled_at, title, terms
+SELECT category, article_id, crawled_at, title, terms, hour_ts, fetched_at
 FROM timed_articles JOIN hits USING (title)
 WHERE lower(lang) = 'english' AND lower(site_type) = 'news'
   AND list_has_any(list_transform(locations, lambda p: lower(p)), ['united states', 'united kingdom', 'australia'])

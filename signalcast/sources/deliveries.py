@@ -10,11 +10,13 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from signalcast.functions.text import path_part, percent_decode
 from signalcast.session import use_utc
+from signalcast.sources.tables import ANY_FILE_AGE, BYTES_PER_BATCH
 from signalcast.storage import files, sinks
 from signalcast.storage.workspace import materialize, new_folder
 
@@ -113,11 +115,14 @@ class Folder:
             F.col("_metadata.file_block_start").alias("block"),
         )
 
-    def _scan(self, rule: FileRule, **options: str | bool) -> DataFrame:
-        scan = self._described(self._spark.read.text(self._path, recursiveFileLookup=True, **options))
-        return scan.where(rule.landed_here() if self._landing_zone else rule.name_matches())
+    def _text_reader(self) -> DataFrameReader | DataStreamReader:
+        return self._spark.read
 
-    def _whole(self, rule: FileRule) -> DataFrame:
+    def _scan(self, rule: FileRule | None, **options: str | bool) -> DataFrame:
+        scan = self._described(self._text_reader().text(self._path, recursiveFileLookup=True, **options))
+        return scan.where(rule.landed_here() if self._landing_zone else rule.name_matches()) if rule else scan
+
+    def _whole(self, rule: FileRule | None) -> DataFrame:
         without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
         return self._scan(rule, wholetext=True).withColumn("file_text", without_byte_order_mark)
 
@@ -136,6 +141,20 @@ class Folder:
         return small.unionByName(_number_blocks(large, self.listing(), heading_lines, read_header))
 
 
+class ArrivingFiles(Folder):
+    """A folder that is followed as a stream. Each file is read whole, once, so it must be complete when it appears."""
+
+    def _text_reader(self) -> DataStreamReader:
+        return self._spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).option("maxFileAge", ANY_FILE_AGE)
+
+    def lines(self, rule: FileRule, heading_lines: int = 1, read_header: HeaderReader = F.lit) -> DataFrame:
+        return _split_lines(self.texts(rule), heading_lines, read_header)
+
+    def as_table(self) -> DataFrame:
+        """All files, as a stream of ``landed_files`` rows."""
+        return self._whole(None).select(*FILE_COLUMNS, "feed", "file_text")
+
+
 def _number_blocks(blocks: DataFrame, listing: DataFrame, heading_lines: int, read_header: HeaderReader) -> DataFrame:
     """Number the lines of files that were read in blocks. Only a summary of each block is shuffled."""
     value, block_keys = F.col("value"), ["file_id", "block"]

@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalcast.functions.arrays import once
 from signalcast.functions.numbers import DECIMAL, INTEGER, LOTS, interest_value, is_finite, parse_number
-from signalcast.functions.text import path_part
+from signalcast.functions.text import folder_value, path_part
 from signalcast.functions.times import bar_timestamp, plain_date, plain_time
 from signalcast.operators.rows import with_computed
 from signalcast.sources.deliveries import FILE_COLUMNS, Delivery, FileRule
@@ -38,31 +39,44 @@ ORDER_COLUMNS = {
 }
 PAIR_LENGTH = 6
 
-# A collector batch is named after its category and the start of its lookback.
-BATCH_NAME = r"(?s)^News_(.+)_(\d{4}-\d\d-\d\d_\d\d_\d\d_\d\d)\.json\z"
-BATCH_TIME_FORMAT = "yyyy-MM-dd_HH_mm_ss"
+# A collector batch is named after its category and the start of its lookback, to which some add a fraction.
+BATCH_NAME = r"(?s)^News_(.+)_(\d{4}-\d\d-\d\d_\d\d_\d\d_\d\d(\.\d{1,6})?)\.json\z"
+BATCH_TIME_FORMAT = "yyyy-MM-dd_HH_mm_ss[.SSSSSS]"
 
 ARTICLE_FIELDS = SCHEMAS["news_articles"]
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+COLLECTED_FIELDS = {"category": "string", "batch_start": "timestamp", **ARTICLE_FIELDS}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+QUOTED_BRACE = r'"(\{|\\u007[bB])'
 
 
 def _batch_start(file_name: Column) -> Column:
     return F.try_to_timestamp(F.regexp_extract(file_name, BATCH_NAME, 2), F.lit(BATCH_TIME_FORMAT))
 
 
+def _has_whole_seconds(file_name: Column) -> Column:
+    return _batch_start(file_name).isNotNull() & (F.regexp_extract(file_name, BATCH_NAME, 3) == "")
+
+
 PRICE_FILES = FileRule("prices")
 ORDER_FILES = FileRule("orders", "* Orders.csv")
 HOURLY_FILES = FileRule("hourly", "*.csv", path_depth=4)
 DAILY_FILES = FileRule("daily", "multiTimeline.csv", path_depth=5)
 KEYWORD_FILES = FileRule("keywords")
 MERGED_FILES = FileRule("news", "merged*.json")
-BATCH_FILES = FileRule("news", "News_*.json", name_check=lambda name: _batch_start(name).isNotNull())
+BATCH_FILES = FileRule("news", "News_*.json", name_check=_has_whole_seconds)
+FRACTIONAL_BATCH_FILES = replace(BATCH_FILES, name_check=lambda name: _batch_start(name).isNotNull())
+COLLECTED_FILES = FileRule("news", "part-*.json")
 
 
 def good_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") == GOOD).drop("status", "faulty_text")
 
 
+def in_landing_order(records: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the good rows, with a ``load_order`` by which the line that landed last wins."""
+    return good_rows(records).select(*columns, F.struct("landed_at", "file_id", "line_no").alias("load_order"))
+
+
 def faults(records: DataFrame) -> DataFrame:
     """The rejected lines and broken files, with their paths."""
     faulty = records.where(F.col("status").isin(REJECTED, BROKEN))
@@ -128,11 +142,13 @@ def _interest_records(lines: DataFrame, width: int, geo: Column, keyword: Column
     split = with_computed(lines, cells=F.split("line", ","))
     parsed = with_computed(split, **time, interest=interest_value(F.get("cells", 1)))
     is_good = (F.size("cells") == width) & F.col(*time).isNotNull() & F.col("interest").isNotNull()
-    return _records(parsed, [geo.alias("geo"), keyword.alias("keyword"), *time, "interest"], is_good, F.lit(False))
+    is_partial = F.get("cells", 2).try_cast("boolean").alias("is_partial")
+    fields = [geo.alias("geo"), keyword.alias("keyword"), *time, "interest", is_partial]
+    return _records(parsed, fields, is_good, F.lit(False))
 
 
 def hourly_interest_records(delivery: Delivery) -> DataFrame:
-    """``<geo>/<keyword>.csv`` with the fields time, interest and partial flag; the flag is not read."""
+    """``<geo>/<keyword>.csv`` with the fields time, interest and partial flag; an unreadable flag is null."""
     path = F.col("file_path")
     keyword = F.regexp_replace(path_part(path), r"\.csv\z", "")
     lines = delivery.lines(HOURLY_FILES)
@@ -156,23 +172,35 @@ def keyword_records(delivery: Delivery) -> DataFrame:
     return _records(firsts, [F.col("line").alias("keyword")], F.lit(True), F.lit(False))
 
 
-def _json_records(texts: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """One record per object of each file's JSON array, numbered in ``line_no``.
+def _json_objects(text: Column) -> Column:
+    """The elements of a JSON array as text, null where one is no object; null if ``text`` is not exactly one array.
 
-    The array is parsed inside an object whose last field is reached only if the whole text was one well-formed
-    value. Its elements stay text at first, so that a mistyped field costs that field and not the file.
+    Elements stay text at first, so that a mistyped field costs that field and not the file.
     """
-    wrapped = F.concat(F.lit('{"items":'), "file_text", F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, "items array<string>, whole boolean, corrupt string", STRICT_JSON)
-    is_whole = F.col("json.whole").isNotNull() & F.col("json.items").isNotNull() & F.col("json.corrupt").isNull()
-    items = with_computed(texts, json=parsed).select(
-        *FILE_COLUMNS,
-        F.when(~is_whole, F.col("file_text")).alias("faulty_text"),
-        F.when(is_whole, F.col("json.items")).alias("items"),
-    )
+
+    def elements(array: Column) -> Column:
+        # Spark's parser ignores whatever follows the first value. So the array is parsed as the first half of a
+        # pair whose second half, a hash of the text, the text cannot supply itself.
+        seal = F.md5(array)
+        sealed = F.concat(F.lit("["), array, F.lit(',["'), seal, F.lit('"]]'))
+        pair = F.from_json(sealed, "array<array<string>>", STRICT_JSON)
+        return once(pair, lambda halves: F.when(F.get(halves, 1) == F.array(seal), F.get(halves, 0)))
+
+    def objects(items: Column) -> Column:
+        # A string loses its quotes and could then pass for an object, so types are told without such braces.
+        masked = elements(F.regexp_replace(text, QUOTED_BRACE, '"'))
+        shapes = F.when(text.rlike(QUOTED_BRACE), masked).otherwise(items)
+        return F.zip_with(items, shapes, lambda item, shape: F.when(shape.startswith("{"), item))
+
+    return once(elements(text), objects)
+
+
+def _json_records(texts: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One record per object of each file's JSON array, numbered in ``line_no``."""
+    parsed = with_computed(texts, items=_json_objects(F.col("file_text")))
+    items = parsed.withColumn("faulty_text", F.when(F.col("items").isNull(), F.col("file_text")))
     listed = items.select(*FILE_COLUMNS, "faulty_text", F.posexplode_outer("items").alias("index", "item"))
-    is_object = F.col("item").startswith("{")
-    status = F.when(F.col("faulty_text").isNotNull(), BROKEN).when(is_object, GOOD).otherwise(SKIPPED)
+    status = F.when(F.col("faulty_text").isNotNull(), BROKEN).when(F.col("item").isNotNull(), GOOD).otherwise(SKIPPED)
     return with_computed(listed, article=F.from_json("item", ddl(fields))).select(
         *FILE_COLUMNS, (F.col("index") + 1).alias("line_no"), "article.*", status.alias("status"), "faulty_text"
     )
@@ -185,14 +213,29 @@ def article_records(
     return _json_records(delivery.texts(replace(MERGED_FILES, name_pattern=name_pattern)), fields)
 
 
-def batch_records(delivery: Delivery) -> DataFrame:
-    """The collector's batch files, like ``article_records``, with ``category`` and ``batch_start`` from the name."""
-    name = path_part(F.col("file_path"))
-    return _json_records(delivery.texts(BATCH_FILES), ARTICLE_FIELDS).withColumns(
+def batch_records(delivery: Delivery, fractional_seconds: bool = False) -> DataFrame:
+    """A collector's batch files, like ``article_records``, with ``category`` and ``batch_start`` from the name."""
+    name, rule = path_part(F.col("file_path")), FRACTIONAL_BATCH_FILES if fractional_seconds else BATCH_FILES
+    return _json_records(delivery.texts(rule), ARTICLE_FIELDS).withColumns(
         {"category": F.regexp_extract(name, BATCH_NAME, 1), "batch_start": _batch_start(name)}
     )
 
 
+def collected_records(delivery: Delivery) -> DataFrame:
+    """The JSON lines that the collection jobs write into category folders, with the fields of ``batch_records``."""
+    alone = _json_objects(F.concat(F.lit("["), "line", F.lit("]")))
+    lines = with_computed(delivery.lines(COLLECTED_FILES, heading_lines=0), items=alone)
+    parsed = with_computed(lines, article=F.from_json(F.get("items", 0), ddl(COLLECTED_FIELDS)))
+    is_good = (F.size("items") == 1) & F.col("article").isNotNull()
+    records = _records(parsed, ["article.*"], is_good, F.lit(False))
+    return records.withColumn("category", F.nullif(folder_value(F.col("file_path"), "category"), F.lit("")))
+
+
+def unmerged_records(delivery: Delivery, fractional_seconds: bool = False) -> DataFrame:
+    """Collected articles in either form: arrays in batch files, and JSON lines."""
+    return batch_records(delivery, fractional_seconds).unionByName(collected_records(delivery))
+
+
 class Reader(NamedTuple):
     rule: FileRule
     parse: Callable[[Delivery], DataFrame]

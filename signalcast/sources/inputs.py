@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,43 +15,88 @@ from signalcast.operators import dictionary, interest, news, orders, prices, sig
 from signalcast.operators.lags import Signals
 from signalcast.period import HOUR, Period
 from signalcast.sources import feeds, saved
-from signalcast.sources.deliveries import Delivery, Folder, LandedFiles
-from signalcast.sources.tables import SCHEMAS, read_table, require_columns, table_path
+from signalcast.sources.deliveries import ArrivingFiles, Delivery, Folder, LandedFiles
+from signalcast.sources.tables import read_table, require_columns, stream_table, table_path
 from signalcast.storage import files
 from signalcast.storage.table import StoredTable
 
+STORED_ARTICLES = "articles"
+
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or (files.first_data_file(spark, path) or "").endswith(".parquet")
 
 
-def _in_file_order(records: DataFrame, *columns: str) -> DataFrame:
-    load_order = F.struct("landed_at", "file_path", "line_no").alias("load_order")
-    return feeds.good_rows(records).select(*columns, load_order)
+def require_readable(records: DataFrame, path: str) -> DataFrame:
+    """Refuse a folder that holds files but none that its reader can read, rather than take it for an empty one."""
+    readable = records.where(F.col("status") != feeds.BROKEN)
+    if files.first_data_file(records.sparkSession, path) and readable.isEmpty():
+        raise ValueError(f"{path} holds no file that can be read as this input; check the files' names and headers")
+    return records
+
+
+def _parsed(spark: SparkSession, path: str, parse: Callable[[Delivery], DataFrame]) -> DataFrame:
+    return feeds.good_rows(require_readable(parse(Folder(spark, path)), path))
+
 
+def _in_file_order(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*columns, F.struct("landed_at", "file_path", "line_no").alias("load_order"))
 
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
+
+def read_bars(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
     """Usable minute bars, from a ``price_bars`` table, headed price files or the table of upserted bars."""
     if (stored := StoredTable(spark, path)).exists():
-        return stored.read().select("ticker", "bar_ts", "close_price", "load_order")
-    if is_parquet(spark, path):
-        return prices.usable_bars(read_table(spark, path, "price_bars"))
-    return _in_file_order(feeds.price_records(Folder(spark, path)), "ticker", "bar_ts", "close_price")
+        bars = stored.read().select("ticker", "bar_ts", "close_price", "load_order")
+    elif is_parquet(spark, path):
+        raw = read_table(spark, path, "price_bars")
+        bars = prices.usable_bars(raw.where(F.col("bar_date") >= int(f"{since:%Y%m%d}")) if since else raw)
+    else:
+        bars = _in_file_order(_parsed(spark, path, feeds.price_records), "ticker", "bar_ts", "close_price")
+    return bars.where(F.col("bar_ts") >= F.lit(since)) if since else bars
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
     """Order rows, from a ``trade_orders`` table or semicolon files; a file was exported when it was last written."""
     if is_parquet(spark, path):
         return read_table(spark, path, "trade_orders")
-    rows = feeds.good_rows(feeds.order_records(Folder(spark, path)))
+    rows = _parsed(spark, path, feeds.order_records)
     return rows.withColumnRenamed("landed_at", "exported_at").drop("file_id", "file_path", "line_no")
 
 
+def article_store(spark: SparkSession, path: str) -> StoredTable | None:
+    """The table of the article stream, if ``path`` is that table or the stream's store."""
+    tables = (StoredTable(spark, folder) for folder in (path, f"{path}/{STORED_ARTICLES}"))
+    return next((table for table in tables if table.exists()), None)
+
+
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
-    """Article rows, from a ``news_articles`` table or a folder of ``merged*.json`` arrays."""
+    """Article rows, from a ``news_articles`` table, the article stream's store or a folder of JSON files.
+
+    Of a folder, the ``merged*.json`` arrays count; only if it has none, the collected files that they are made of.
+    """
+    if stored := article_store(spark, path):
+        return stored.read().select(*feeds.ARTICLE_FIELDS)
     if is_parquet(spark, path):
         return read_table(spark, path, "news_articles")
-    return feeds.good_rows(feeds.article_records(Folder(spark, path))).select(*SCHEMAS["news_articles"])
+    unmerged = Folder(spark, path).listing().where(feeds.MERGED_FILES.name_matches()).isEmpty()
+    parse = partial(feeds.unmerged_records, fractional_seconds=True) if unmerged else feeds.article_records
+    return _parsed(spark, path, parse).select(*feeds.ARTICLE_FIELDS)
+
+
+def stream_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Follow ``news_articles`` as Parquet, or a folder in which JSON files of articles arrive, merged or not."""
+    if is_parquet(spark, path):
+        return stream_table(spark, path, "news_articles")
+    arriving = ArrivingFiles(spark, path)
+    merged, unmerged = feeds.article_records(arriving), feeds.unmerged_records(arriving, fractional_seconds=True)
+    return feeds.good_rows(merged.unionByName(unmerged, allowMissingColumns=True)).select(*feeds.ARTICLE_FIELDS)
+
+
+def stream_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Follow ``landed_files`` as Parquet, or a landing zone with paths ``<feed>/<delivery>/...``."""
+    if is_parquet(spark, path):
+        return stream_table(spark, path, "landed_files")
+    return ArrivingFiles(spark, path, landing_zone=True).as_table()
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
@@ -62,20 +109,29 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
     return dictionary.from_list(feeds.good_rows(feeds.keyword_records(Folder(spark, path))))
 
 
-def read_hourly_interest(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly readings, from an ``interest_hourly`` table, ``<geo>/<keyword>.csv`` files or the upserted table."""
+def _of_region(rows: DataFrame, as_geo: str | None) -> DataFrame:
+    return rows if as_geo is None else rows.withColumn("geo", F.lit(as_geo))
+
+
+def read_hourly_interest(spark: SparkSession, path: str, as_geo: str | None = None) -> DataFrame:
+    """Hourly readings, from an ``interest_hourly`` table, ``<geo>/<keyword>.csv`` files or the upserted table.
+
+    ``as_geo`` names the region of files that were downloaded for a single one and have no region folders.
+    """
     if (stored := StoredTable(spark, path)).exists():
         return stored.read()
     if is_parquet(spark, path):
         return interest.readings(read_table(spark, path, "interest_hourly"))
-    return _in_file_order(feeds.hourly_interest_records(Folder(spark, path)), *interest.SERIES_HOUR, "interest")
+    rows = _of_region(_parsed(spark, path, feeds.hourly_interest_records), as_geo)
+    return _in_file_order(rows, *interest.SERIES_HOUR, "interest", "is_partial")
 
 
-def read_daily_interest(spark: SparkSession, path: str) -> DataFrame:
+def read_daily_interest(spark: SparkSession, path: str, as_geo: str | None = None) -> DataFrame:
     """Daily readings, from an ``interest_daily`` table or one ``<geo>/<keyword>`` folder per series."""
     if is_parquet(spark, path):
         return interest.readings(read_table(spark, path, "interest_daily"))
-    return _in_file_order(feeds.daily_interest_records(Folder(spark, path)), *interest.SERIES, "day_date", "interest")
+    rows = _of_region(_parsed(spark, path, feeds.daily_interest_records), as_geo)
+    return _in_file_order(rows, *interest.SERIES_DAY, "interest")
 
 
 def read_delivery(spark: SparkSession, path: str, landing_zone: bool = False) -> Delivery:
@@ -86,9 +142,7 @@ def read_delivery(spark: SparkSession, path: str, landing_zone: bool = False) ->
 
 
 def _read_saved(
-    spark: SparkSession, path: str, columns: Sequence[str], read_csv: Callable[
-        [SparkSession, str], DataFrame
-    ] | None = None
+    spark: SparkSession, path: str, columns: Sequence[str], read_csv: Callable[..., DataFrame] | None = None
 ) -> DataFrame:
     """A signal table that a batch job saved, as Parquet or as wide CSV, or that a stream or an update keeps."""
     stored = StoredTable(spark, path)
@@ -102,7 +156,12 @@ def _read_saved(
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the models' sources lie. A saved signal table stands in for the raw source it was made from."""
+    """Where the models' sources lie. A saved signal table stands in for the raw source it was made from.
+
+    ``geo`` is the region whose search interest the models use. ``as_geo`` and ``as_pair`` name the region of
+    interest files, and the pair of a saved volume file, whose paths do not. A model with more than ``max_signals``
+    keywords or interest series is refused.
+    """
 
     bars: str | None = None
     keywords: str | None = None
@@ -111,11 +170,15 @@ class Inputs:
     interest_daily: str | None = None
     orders: str | None = None
     forecast_log: str | None = None
+    saved_bars: str | None = None
     saved_counts: str | None = None
     saved_interest: str | None = None
     saved_volume: str | None = None
     saved_event_scores: str | None = None
     geo: str = defaults.MODEL_GEO
+    as_geo: str | None = None
+    as_pair: str | None = None
+    max_signals: int = dictionary.MAX_SIGNALS
 
     @classmethod
     def under(cls, data_dir: str) -> Inputs:
@@ -136,8 +199,13 @@ class Inputs:
             raise ValueError(f"this job needs the input '{name}'")
         return path
 
+    def price_bars(self, spark: SparkSession) -> DataFrame:
+        if self.saved_bars:
+            return _read_saved(spark, self.saved_bars, ["ticker", "bar_ts", "close_price", "load_order"])
+        return read_bars(spark, self.required("bars"))
+
     def labels(self, spark: SparkSession, period: Period, threshold: float = defaults.MOVE_THRESHOLD) -> DataFrame:
-        return prices.label_hours(read_bars(spark, self.required("bars")), period, threshold)
+        return prices.label_hours(self.price_bars(spark), period, threshold)
 
     def terms(self, spark: SparkSession) -> DataFrame:
         return read_terms(spark, self.required("keywords"))
@@ -157,24 +225,36 @@ class Inputs:
         return counts.where(period.contains(F.col("hour_ts"))) if period else counts
 
     def news_signals(self, spark: SparkSession, period: Period) -> Signals:
-        keywords = dictionary.keyword_names(self.terms(spark))
+        keywords = dictionary.keyword_names(self.terms(spark), self.max_signals)
         return signals.news_signals(self.keyword_counts(spark, period), keywords, period)
 
+    def interest_readings(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The hourly and the daily readings of the models' region."""
+        hourly, daily = self.required("interest_hourly"), self.required("interest_daily")
+        return (
+            self._in_region(read_hourly_interest(spark, hourly, self.as_geo), hourly),
+            self._in_region(read_daily_interest(spark, daily, self.as_geo), daily),
+        )
+
+    def _in_region(self, rows: DataFrame, path: str) -> DataFrame:
+        """A file's region is taken from its path, so files of which none has the models' region are a mistake."""
+        regional = rows.where(F.col("geo") == self.geo)
+        if not is_parquet(rows.sparkSession, path) and regional.isEmpty() and not rows.isEmpty():
+            raise ValueError(f"{path} holds nothing for the region {self.geo}; name the region of its files as as_geo")
+        return regional
+
     def interest_scores(self, spark: SparkSession) -> DataFrame | None:
         """The scores of the models' region."""
+        columns = [*interest.SERIES_HOUR, "score"]
         if self.saved_interest:
-            scores = _read_saved(spark, self.saved_interest, [*interest.SERIES_HOUR, "score"], saved.read_scores_csv)
-        elif self.interest_hourly:
-            hourly = read_hourly_interest(spark, self.interest_hourly)
-            scores = interest.normalize(hourly, read_daily_interest(spark, self.required("interest_daily")))
-        else:
-            return None
-        return scores.where(F.col("geo") == self.geo).select(*interest.SERIES_HOUR, "score")
+            read_csv = partial(saved.read_scores_csv, as_geo=self.as_geo)
+            return self._in_region(_read_saved(spark, self.saved_interest, columns, read_csv), self.saved_interest)
+        return interest.normalize(*self.interest_readings(spark)).select(*columns) if self.interest_hourly else None
 
     def volume(self, spark: SparkSession) -> DataFrame | None:
         if self.saved_volume:
             columns = [*orders.VOLUME_KEYS, *orders.VOLUME_COLUMNS]
-            return _read_saved(spark, self.saved_volume, columns, saved.read_volume_csv)
+            return _read_saved(spark, self.saved_volume, columns, partial(saved.read_volume_csv, as_pair=self.as_pair))
         return orders.hourly_volume(read_orders(spark, self.orders)) if self.orders else None
 
     def event_probs(self, spark: SparkSession) -> DataFrame | None:
@@ -186,7 +266,8 @@ class Inputs:
         return None
 
     def movement_sources(self, spark: SparkSession) -> signals.MovementSources:
-        return signals.MovementSources(self.interest_scores(spark), self.event_probs(spark), self.volume(spark))
+        sources = self.interest_scores(spark), self.event_probs(spark), self.volume(spark)
+        return signals.MovementSources(*sources, self.max_signals)
 
     def movement_signals(
         self, spark: SparkSession, period: Period, threshold: float = defaults.MOVE_THRESHOLD

@@ -5,31 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalcast.functions.text import csv_cells, path_part, percent_decode
+from signalcast.functions.text import csv_cells, folder_value, path_part
 from signalcast.operators.rows import with_computed
 from signalcast.operators.signals import SCORE_SUFFIX
 from signalcast.sources.deliveries import FileRule, Folder
+from signalcast.storage import files
 
 MISSING_CELLS = ("", "nan", "NaN")
 
-# The folder name that Spark writes for an empty partition value.
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A file name tells its owner if it starts with a pair such as EURUSD, or with a region such as US or US-NY.
+OWNER_IN_NAME = {"pair": r"^[A-Z]{6}(?![A-Z])", "geo": r"^[A-Z]{2}(-[A-Z0-9]{1,3})?(?![A-Za-z0-9])"}
 
 
-def read_wide_csv(spark: SparkSession, path: str, owner: str) -> DataFrame:
-    """``(owner_name, hour_ts, signal_name, signal_value)`` for every non-empty value cell below ``path``.
+def read_wide_csv(spark: SparkSession, path: str, owner: str, assumed: str | None = None) -> DataFrame:
+    """``(owner_name, hour_ts, signal_name, signal_value)`` for every non-empty value cell at or below ``path``.
 
-    The first column is the hour, whatever its header. The owner is named by a folder ``<owner>=<name>``, or
-    else by the file's name without its extension.
+    The first column is the hour, whatever its header. A file's ``owner``, its ``pair`` or ``geo``, is named by a
+    folder ``<owner>=<name>``, or else ``assumed``, or else read from its name. If that fails, it is refused.
     """
-    folder_name = F.regexp_extract("file_path", f"(?s).*/{owner}=([^/]+)/", 1)
-    owner_name = (
-        F.when(folder_name == "", F.regexp_replace(path_part(F.col("file_path")), r"\.csv\z", ""))
-        .when(folder_name == EMPTY_PARTITION, "")
-        .otherwise(percent_decode(folder_name))
-    )
-    lines = Folder(spark, path).lines(
-        FileRule("", "*.csv"),
+    file_path, folder = F.col("file_path"), Folder(spark, path)
+    in_name = F.nullif(F.regexp_extract(path_part(file_path), OWNER_IN_NAME[owner], 0), F.lit(""))
+    owner_name = F.coalesce(folder_value(file_path, owner), F.lit(assumed), in_name)
+    is_table = file_path.endswith(".csv") | folder_value(file_path, owner).isNotNull() | files.is_file(spark, path)
+
+    tallies = F.count("*"), F.count_if(is_table), F.min(F.when(is_table & owner_name.isNull(), file_path))
+    n_files, n_tables, ownerless = folder.listing().agg(*tallies).first()
+    if n_files and not n_tables:
+        raise ValueError(f"{path} holds no CSV file")
+    if ownerless:
+        raise ValueError(f"cannot tell the {owner} of {ownerless}; give it as as_{owner}")
+
+    lines = folder.lines(
+        FileRule("", name_check=lambda _: is_table),
         read_header=lambda text: F.struct(owner_name.alias("owner_name"), csv_cells(text).alias("names")),
     )
     rows = with_computed(
@@ -45,18 +52,19 @@ def read_wide_csv(spark: SparkSession, path: str, owner: str) -> DataFrame:
     )
 
 
-def read_volume_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_volume_csv(spark: SparkSession, path: str, as_pair: str | None = None) -> DataFrame:
     """Saved hourly volume as ``(pair, hour_ts, volume_sell, volume_buy)``. Headers end in the name of their side."""
     sides = [
         F.max(F.when(F.lower("signal_name").endswith(side), F.col("signal_value"))).alias(f"volume_{side}")
         for side in ("sell", "buy")
     ]
-    return read_wide_csv(spark, path, "pair").groupBy(F.col("owner_name").alias("pair"), "hour_ts").agg(*sides)
+    cells = read_wide_csv(spark, path, "pair", as_pair)
+    return cells.groupBy(F.col("owner_name").alias("pair"), "hour_ts").agg(*sides)
 
 
-def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_scores_csv(spark: SparkSession, path: str, as_geo: str | None = None) -> DataFrame:
     """Saved interest scores as ``(geo, keyword, hour_ts, score)``."""
-    return read_wide_csv(spark, path, "geo").select(
+    return read_wide_csv(spark, path, "geo", as_geo).select(
         F.col("owner_name").alias("geo"),
         F.regexp_replace("signal_name", rf"{SCORE_SUFFIX}\z", "").alias("keyword"),
         "hour_ts",

@@ -77,6 +77,9 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this many input bytes.
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default a stream would skip a file that was written over a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
@@ -114,4 +117,4 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
     pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(ddl(SCHEMAS[name])).options(**pace).parquet(path)
+    return spark.readStream.schema(ddl(SCHEMAS[name])).options(maxFileAge=ANY_FILE_AGE, **pace).parquet(path)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_RENAMES = 32
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,6 +79,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def rename_all(spark: SparkSession, new_paths: Mapping[str, str]) -> None:
+    """Rename many files at once, since on a remote store each rename mostly waits."""
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        list(pool.map(partial(rename, spark), new_paths, new_paths.values()))
+
+
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,10 @@ def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[s
     writer.csv(path, mode="overwrite", header=True, timestampFormat=CSV_TIME_FORMAT)
 
 
-def write_wide_csv(aligned: DataFrame, headers: DataFrame, output: str, name: str, owners: Sequence[str]) -> None:
-    """Headed CSV files per owner and month, each owner with its own columns; null values leave empty cells.
+def write_wide_csv(
+    aligned: DataFrame, headers: DataFrame, output: str, name: str, owners: Sequence[str], monthly: bool = True
+) -> None:
+    """Headed CSV files per owner, and by default month, each owner with its own columns; nulls leave empty cells.
 
     ``aligned`` has the owners, ``hour_ts`` and ``values``; ``headers`` has the first owner column and the
     column ``names``. One job writes all owners, and no list of owners or columns is collected for it.
@@ -73,9 +76,21 @@ def write_wide_csv(aligned: DataFrame, headers: DataFrame, output: str, name: st
     body = aligned.select(*owners, month, "hour_ts", F.array_join(cells, ",", "").alias("line"))
 
     header_line = F.array_join(F.array_prepend(F.transform("names", csv_cell), HOUR_HEADER), ",")
-    heads = body.select(*owners, "month").distinct().join(headers, owners[0])
-    lines = body.unionByName(heads.select(*owners, "month", header_line.alias("line")), allowMissingColumns=True)
+    folders = [*owners, "month"] if monthly else list(owners)
+    heads = body.select(*folders).distinct().join(headers, owners[0]).select(*folders, header_line.alias("line"))
+    lines = body.unionByName(heads, allowMissingColumns=True)
 
-    in_file_order = lines.repartition(*owners, "month").sortWithinPartitions(*owners, "month", "hour_ts")
-    writer = in_file_order.drop("hour_ts").write.mode("overwrite").partitionBy(*owners, "month")
+    in_file_order = lines.repartition(*folders).sortWithinPartitions(*folders, "hour_ts")
+    writer = in_file_order.select(*folders, "line").write.mode("overwrite").partitionBy(*folders)
     writer.options(**VERBATIM_LINES).csv(result_path(aligned.sparkSession, output, name))
+
+
+def name_owner_files(spark: SparkSession, path: str, file_name: Callable[[str], str]) -> None:
+    """Give the one file in each ``<column>=<owner>`` folder of a fresh result the name ``file_name(owner)``."""
+    new_paths = {}
+    for folder in (entry for entry in files.list_names(spark, path) if "=" in entry):
+        # Spark would not read a file whose name starts with an underscore or a dot.
+        new_name = re.sub("^[_.]", lambda found: f"%{ord(found[0]):X}", file_name(folder.partition("=")[2]))
+        (written,) = (entry for entry in files.list_names(spark, f"{path}/{folder}") if entry.startswith("part-"))
+        new_paths[f"{path}/{folder}/{written}"] = f"{path}/{folder}/{new_name}"
+    files.rename_all(spark, new_paths)

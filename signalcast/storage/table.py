@@ -19,19 +19,24 @@ from pyspark.sql.types import StructType
 from signalcast.functions.times import week_name
 from signalcast.operators.rows import collect_at_most
 from signalcast.session import use_utc
-from signalcast.storage import files
-from signalcast.storage.workspace import materialize
+from signalcast.storage import files, sinks
+from signalcast.storage.workspace import materialize, new_folder
 
 MAX_PARTITIONS = 100_000
 MAX_FOLDERS_PER_PARTITION = 32
 
 
 class StoredTable:
-    """The table at ``path``. Writers give ``partition``, which names a row's partition by a non-empty text."""
+    """The table at ``path``. Writers give ``partition``, which names a row's partition by a non-empty text.
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    An update that touches more than ``max_partitions`` is refused, as their names have to be collected.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column | None = None, max_partitions: int = MAX_PARTITIONS
+    ) -> None:
         use_utc(spark)
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._max_partitions = spark, path, max_partitions
         self._partition = (F.lit("all") if partition is None else partition).cast("string").alias("part")
         self._version = 0
         self._commit: dict[str, Any] = {"partitions": {}, "notes": {}}
@@ -65,8 +70,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` fall."""
-        found = collect_at_most(rows.select(self._partition).distinct(), MAX_PARTITIONS, f"partitions in {self.path}")
-        return [row.part for row in found]
+        names = rows.select(self._partition).distinct()
+        return [row.part for row in collect_at_most(names, self._max_partitions, f"partitions in {self.path}")]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later updates do not affect the returned DataFrame."""
@@ -119,6 +124,23 @@ class StoredTable:
         touched = self.partitions_of(updates)
         self.write(combine(self.read(touched).unionByName(updates)), touched, notes)
 
+    def merge_keys(
+        self,
+        updates: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Like ``merge``, for few updates to large partitions: stored rows of other ``keys`` are only copied."""
+        if not self._current()["partitions"]:
+            self.write(combine(updates), notes=notes)
+            return
+        # Saved, the updates have a known size, so Spark can broadcast their keys if they are few.
+        updates = sinks.save(combine(updates), new_folder(self.spark, "merge"), "updates")
+        touched, updated = self.partitions_of(updates), updates.select(*keys)
+        affected, others = (self.read(touched).join(updated, list(keys), how) for how in ("left_semi", "left_anti"))
+        self.write(combine(affected.unionByName(updates)).unionByName(others), touched, notes)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, one per key, in place of the stored rows with the same keys. Repeating it changes nothing."""
         kept, touched = self._no_rows(rows.schema), []
@@ -126,7 +148,6 @@ class StoredTable:
             rows = materialize(rows)
             touched = self.partitions_of(rows)
             kept = self.read(touched).join(rows, list(keys), "left_anti").select(*rows.columns)
-        # A union runs in the session of its first side, and a stateful stream's own session cannot rebalance.
         self.write(kept.union(rows), touched, notes)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:

@@ -27,8 +27,8 @@ def sum_volume(
 ) -> StreamingQuery:
     """Keep ``<store>/volume`` equal to the hourly volume of all exports so far."""
     table = StoredTable.by_week(trade_orders.sparkSession, f"{store}/{VOLUME}")
-    volume = orders.hourly_volume(trade_orders, layout)
-    return runner.start(volume, store, lambda changed, _: table.upsert(changed, orders.VOLUME_KEYS), every)
+    volume = partial(orders.hourly_volume, layout=layout)
+    return runner.accumulate(trade_orders, store, table, volume, orders.add_volume, every)
 
 
 def _week_edges(points: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def fill_closes(price_bars: DataFrame, store: str, every: str | None = None) ->
     def restate(batch: DataFrame, _: int) -> None:
         arrived = materialize(latest(batch))
         run_together(spark, [partial(observed.merge, arrived, latest), partial(edges.merge, arrived, _week_edges)])
-        around = latest(observed.read(observed.partitions_of(arrived)).unionByName(edges.read()))
+        stored = observed.read(observed.partitions_of(arrived)).unionByName(edges.read())
+        around = latest(stored.join(arrived.select("ticker").distinct(), "ticker", "left_semi"))
         points = around.join(arrived.select(*TICKER_HOUR, F.lit(True).alias("is_new")), TICKER_HOUR, "left")
         ends_anew = F.lead("is_new").over(Window.partitionBy("ticker").orderBy("hour_ts"))
         marked = points.withColumn("is_changed", F.coalesce("is_new", ends_anew))
@@ -63,6 +64,11 @@ def fill_closes(price_bars: DataFrame, store: str, every: str | None = None) ->
     return runner.start(prices.on_the_hour(prices.usable_bars(price_bars)), store, restate, every)
 
 
+def _close_and_volume(rows: DataFrame) -> DataFrame:
+    close = F.max_by("close_price", "load_order").alias("close_price")
+    return rows.groupBy(*TICKER_HOUR).agg(close, F.max("load_order").alias("load_order"), *orders.volume_sums())
+
+
 def join_price_volume(
     price_bars: DataFrame,
     trade_orders: DataFrame,
@@ -73,20 +79,23 @@ def join_price_volume(
     """Keep each observed hour's close, and the volume that led up to it, in ``<store>/price_volume``.
 
     Either feed may run ahead by any time. A stream-to-stream join would have to keep every raw row for that;
-    aggregating the union of both feeds keeps one entry per ticker and hour.
+    here both feeds add to one stored row per ticker and hour, which is published once it has a price.
     """
     table = StoredTable.by_week(price_bars.sparkSession, f"{store}/{PRICE_VOLUME}")
+    all_hours = StoredTable.by_week(price_bars.sparkSession, f"{store}/all_hours")
     bars = prices.on_the_hour(prices.usable_bars(price_bars))
     volume = orders.order_volume(orders.closed_orders(trade_orders, layout)).withColumnRenamed("pair", "ticker")
     both = bars.unionByName(volume.select(*TICKER_HOUR, *VOLUME_SIGNALS), allowMissingColumns=True)
-    close = F.max_by("close_price", "load_order").alias("close_price")
-    hours = both.groupBy(*TICKER_HOUR).agg(close, *orders.volume_sums())
 
-    def store_priced(changed: DataFrame, _: int) -> None:
-        priced = changed.where(F.col("close_price").isNotNull()).fillna(0, list(VOLUME_SIGNALS))
-        table.upsert(priced.select(*TICKER_HOUR, "close_price", *VOLUME_SIGNALS), TICKER_HOUR)
+    def store_priced(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_close_and_volume(batch))
+        if not runner.is_applied(all_hours, batch_id):
+            all_hours.merge(arrived, _close_and_volume, {runner.LAST_BATCH: batch_id})
+        weeks = all_hours.partitions_of(arrived)
+        priced = all_hours.read(weeks).where(F.col("close_price").isNotNull()).fillna(0, list(VOLUME_SIGNALS))
+        table.write(priced.select(*TICKER_HOUR, "close_price", *VOLUME_SIGNALS), weeks)
 
-    return runner.start(hours, store, store_priced, every)
+    return runner.start(both, store, store_priced, every)
 
 
 def score_interest(
@@ -120,10 +129,8 @@ def track_accuracy(forecast_log: DataFrame, labels: DataFrame, store: str, every
     table = StoredTable(forecast_log.sparkSession, f"{store}/{DAILY_ACCURACY}", F.trunc("forecast_day", "month"))
     outcomes = materialize(forecasts.outcomes(labels))
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if not runner.is_applied(table, batch_id):
-            judged = forecasts.class_outcomes(batch, outcomes)
-            days = metrics.accuracy(judged, ["model_name", F.to_date("hour_ts").alias("forecast_day")])
-            table.merge(days, _add_days, {runner.LAST_BATCH: batch_id})
+    def per_day(batch: DataFrame) -> DataFrame:
+        judged = forecasts.class_outcomes(batch, outcomes)
+        return metrics.accuracy(judged, ["model_name", F.to_date("hour_ts").alias("forecast_day")])
 
-    return runner.start(forecast_log, store, add_batch, every)
+    return runner.accumulate(forecast_log, store, table, per_day, _add_days, every)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,16 +14,17 @@ from signalcast.functions.times import hour_from_number, hour_number, week_name
 from signalcast.models import forecasters
 from signalcast.models.model import Model
 from signalcast.operators import dictionary, lags, news, search
-from signalcast.operators.dictionary import Matcher
 from signalcast.operators.search import ENGLISH_NEWS, SearchScope
 from signalcast.operators.signals import news_signals
 from signalcast.period import Period
+from signalcast.sources.inputs import STORED_ARTICLES
 from signalcast.storage import sinks
 from signalcast.storage.table import StoredTable
 from signalcast.storage.workspace import materialize
 from signalcast.streaming import runner
 
-ARTICLES, KEYWORD_COUNTS, KEYWORD_LAGS, EVENT_SCORES = "articles", "keyword_counts", "keyword_lags", "event_scores"
+ARTICLES = STORED_ARTICLES
+KEYWORD_COUNTS, KEYWORD_LAGS, EVENT_SCORES = "keyword_counts", "keyword_lags", "event_scores"
 
 ARTICLE_KEYS = ["category", "article_id", "crawled_at"]
 COUNT_KEYS = ["hour_ts", "keyword"]
@@ -45,24 +48,23 @@ def ingest_articles(
         hits = search.search_articles(batch.where(readable), matcher, scope).dropDuplicates(ARTICLE_KEYS)
         if table.exists():
             hits = materialize(hits)
-            hits = hits.join(table.read(table.partitions_of(hits)), ARTICLE_KEYS, "left_anti").select(*hits.columns)
+            stored = table.read(table.partitions_of(hits))
+            hits = hits.join(stored, [hits[key].eqNullSafe(stored[key]) for key in ARTICLE_KEYS], "left_anti")
         table.write(hits)
         table.compact()
 
     return runner.start(news.with_crawl_time(articles), store, append_new, every)
 
 
-def running_counts(articles: DataFrame, matcher: Matcher) -> DataFrame:
-    """The streaming form of ``news.hourly_counts``, in tumbling windows of one hour."""
-    windows = news.keyword_mentions(articles, matcher).groupBy(F.window("crawled_at", "1 hour"), "keyword").count()
-    return windows.select(F.col("window.end").alias("hour_ts"), "keyword", F.col("count").alias("n"))
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
 
 
 def count_keywords(articles: DataFrame, terms: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Keep ``<store>/keyword_counts`` equal to the hourly counts of all articles so far."""
     table = StoredTable.by_week(articles.sparkSession, f"{store}/{KEYWORD_COUNTS}")
-    counts = running_counts(articles, dictionary.keyword_matcher(terms))
-    return runner.start(counts, store, lambda changed, _: table.upsert(changed, COUNT_KEYS), every)
+    count = partial(news.hourly_counts, matcher=dictionary.keyword_matcher(terms))
+    return runner.accumulate(articles.select("title", "crawled"), store, table, count, _add_counts, every)
 
 
 def _latest_lags(counts: DataFrame, keywords: DataFrame, n_lags: int) -> DataFrame:
@@ -113,12 +115,14 @@ def score_events(
     """
     spark = articles.sparkSession
     model = Model.load(spark, model_path)
+    matcher = dictionary.list_matcher(spark, model.signal_names)
     counts = StoredTable.by_week(spark, f"{store}/{KEYWORD_COUNTS}")
     scores = StoredTable.by_week(spark, f"{store}/{EVENT_SCORES}")
 
-    def rescore(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        counts.upsert(changed, COUNT_KEYS)
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(news.hourly_counts(batch, matcher).where(period.contains(F.col("hour_ts"))))
+        if not runner.is_applied(counts, batch_id):
+            counts.merge(changed, _add_counts, {runner.LAST_BATCH: batch_id})
         signals = news_signals(counts.read(), model.signal_names, period)
         segments = signals.segments()
         if scores.exists():
@@ -130,5 +134,4 @@ def score_events(
         scored = model.score(signals, segments).select("hour_ts", forecasters.event_score())
         scores.upsert(hits.join(scored, "hour_ts"), ["hour_ts"])
 
-    running = running_counts(articles, dictionary.list_matcher(spark, model.signal_names))
-    return runner.start(running.where(period.contains(F.col("hour_ts"))), store, rescore, every)
+    return runner.start(articles.select("title", "crawled"), store, rescore, every)

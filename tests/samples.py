@@ -36,6 +36,10 @@ def article(article_id, title, crawled, site="a.example", lang="english", kind="
     return article_id, site, None, title, "body", lang, kind, places, published, crawled, fetched_at
 
 
+def unused_terms(count: int) -> list[tuple[str, str]]:
+    return [("unused", f"Unused {number}") for number in range(count)]
+
+
 BARS = [
     ("AAABBB", 20180930, 235900, 0.9),
     ("AAABBB", 20181001, 0, 1.0),
@@ -220,6 +224,8 @@ FILES = {
     "orders/d1/AAABBBx Orders.csv": f"{ORDER_HEADER}\n1;Buy;0.5;n/a;{STILL_OPEN}\n1;Buy;0.5;n/a;{STILL_OPEN}\n-2;;1;;\n"
     f"{2**63};Buy;1;;\n1.0;Buy;1;;\n3;Buy;10000000000000;;\n4;Buy;1,5;;\n5;Buy;1;\n6;Buy;0.000001;;\n",
     "orders/d1/AB Orders.csv": f"Price;{ORDER_HEADER}\r\n1;6;Sell ;2;a;b\r\n",
+    "orders/d2/AAABBB Orders.csv": f"{ORDER_HEADER}\n" + f"7;Buy;2;1/1/2019 5:00:00 PM;{CLOSED}\n" * 2,
+    "orders/d3/AAABBB Orders.csv": f"{ORDER_HEADER}\n8;Sell;0;1/1/2019 5:30:00 PM;{CLOSED}\n",
     "orders/d1/CCCDDD Orders.csv": "Order;Command;Volume\n1;Buy;1\n",
     "orders/d1/AAABBB Orders.csv.bak": f"{ORDER_HEADER}\n1;Buy;1;;\n",
     "hourly/d1/US/War.csv": "\ndate,War,isPartial\n2019-01-01 00:00:00,1,False\n\n2019-01-01 00:00:00,<1,\n"
@@ -230,6 +236,9 @@ FILES = {
     "hourly/d1/shallow.csv": "date,x,isPartial\n2019-01-01 00:00:00,3,False\n",
     "daily/d1/US/Protest /multiTimeline.csv": "Scope: all\r\n\r\nDay,x\r\n2019-01-01,5\r\n2019-01-01,<1\r\n"
     "2019-02-30,1\r\n2019-1-1,1\r\n2019-01-02,1,\r\n",
+    "daily/d1/US/War/multiTimeline.csv": "Scope: all\n\nDay,x\n2018-12-30,7\n",
+    "daily/d2/US/War/multiTimeline.csv": "Scope: all\n\nDay,x\n2019-01-09,8\n2019-01-01,4\n",
+    "daily/d3/US/War/multiTimeline.csv": "Scope: all\n\nDay,x\n2019-01-01,9\n",
     "daily/d1/US/C++/multiTimeline.csv": "2019-01-01,1\n2019-01-02,2\n2019-01-03,3",
     "daily/d1/US/Short/multiTimeline.csv": "Scope: all\n\n",
     "daily/d1/US/Other/other.csv": "Scope: all\n\nDay,x\n2019-01-01,5\n",
@@ -242,6 +251,9 @@ FILES = {
     "news/d1/merged_object.json": ONE_ARTICLE,
     "news/d1/merged_twice.json": f"[{ONE_ARTICLE}][{ONE_ARTICLE}]",
     "news/d1/merged_brace.json": f"[{ONE_ARTICLE}]}}",
+    "news/d1/merged_field.json": '[{"article_id":1}],"x":1',
+    "news/d1/merged_pair.json": '[{"article_id":1}],["x"]]',
+    "news/d1/merged_texts.json": r'["{oops", "{\"article_id\": 1}", "\u007B}", {"title": "{\"{"}]',
     "news/d1/merged_quotes.json": "[{'title': 'x'}]",
     "news/d1/merged_null.json": "null",
     "news/d1/merged_empty.json": "",
@@ -249,6 +261,7 @@ FILES = {
     "news/d1/News_money_policy_2019-01-01_06_00_00.json": f"[{ONE_ARTICLE}, {ONE_ARTICLE}, {BLANK_ARTICLE}]",
     "news/d1/News_unrest_2019-01-01_07_00_00.json": "[{}]",
     "news/d1/News_unrest_2019-01-01_08_00_00.json": f"[{ONE_ARTICLE},",
+    "news/d1/News_unrest_2019-01-01_09_00_00.25.json": f"[{ONE_ARTICLE}]",
     "news/d1/News_unrest_2019-02-30_06_00_00.json": f"[{ONE_ARTICLE}]",
     "other/d1/readme.txt": "not a feed",
 }

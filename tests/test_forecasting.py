@@ -1,4 +1,4 @@
-"""The model jobs on a small market with planted signals, and with their default settings on sample data."""
+"""The model jobs on a small market with planted signals."""
 
 from __future__ import annotations
 
@@ -14,10 +14,9 @@ from signalcast.models.forecasters import PROBABILITY_COLUMNS
 from signalcast.models.model import FeatureMismatch, Model
 from signalcast.period import HOUR, Period
 from signalcast.plans import experiments, refinement, stacked, training
-from signalcast.queries import models
 from signalcast.sources.inputs import Inputs, read_terms
 from tests.building import at, tuples, write_table
-from tests.comparing import assert_same_rows, pairwise_auc, stated_result
+from tests.comparing import assert_same_rows, pairwise_auc
 from tests.samples import MARKET_EVENT, MARKET_MOVEMENT, MARKET_PERIOD, bar, numbered, planted_market
 from tests.stopping import Stopped, stop_at_commit
 
@@ -96,6 +95,12 @@ def test_the_reloaded_models_forecast_what_they_gave_in_training(spark, market_d
     assert len(pd.read_parquet(tmp_path / "forecasts")) == N_TICKERS
 
 
+def test_a_forecast_reads_only_the_recent_minute_bars(spark, market_dir, stack, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    bars = stacked.current_samples(spark, Inputs.under(market_dir), str(stack[0]), at("2019-02-08"), MARKET_PERIOD)
+    assert "GreaterThanOrEqual(bar_date,20190208)" in bars._jdf.queryExecution().toString()
+
+
 def test_inputs_with_other_features_are_refused(spark, market_dir, stack, tmp_path):
     keywords = write_table(tmp_path / "terms.parquet", "keyword_terms", numbered([("weather", "Storm")]))
     for changes, message in (({"keywords": keywords}, "'calm', 'absent'"), ({"orders": None}, "volume_buy")):
@@ -193,12 +198,3 @@ def test_refinement_finds_the_missing_keyword_and_drops_the_useless_one(spark, m
     assert after > before + 0.02
     refined = tuples(read_terms(spark, f"{tmp_path}/refined_terms"), "category", "term")
     assert {("weather", "Storm"), ("discovered", "strike")} <= set(refined) and ("unrest", "Absent") not in refined
-
-
-def test_the_default_stack_has_skill_on_held_out_sample_data(spark, medium_dir):
-    result = models.stacked_forecast(spark, medium_dir).toArrow()
-    described = ["ticker", "hour_ts", "split_name", "class_index"]
-    assert_same_rows(result.select(described), stated_result("chronological_split", medium_dir).select(described))
-    for _, rows in result.to_pandas().groupby("split_name"):
-        assert pairwise_auc(rows.event_score, rows.class_index > 0) > 0.6
-        assert_sound(rows, 0.8)

@@ -10,9 +10,10 @@ from signalcast.plans import loading
 from signalcast.sources import feeds, inputs
 from signalcast.sources.deliveries import Folder, LandedFiles
 from signalcast.sources.inputs import Inputs
+from signalcast.sources.saved import read_volume_csv
 from signalcast.sources.tables import table_path
 from tests import samples
-from tests.building import frame, tuples, write_files, write_table
+from tests.building import at, frame, tuples, write_files, write_table
 from tests.comparing import assert_same_rows
 
 # A folder shows no empty files, and it has no fixed depth at which a feed's files must lie.
@@ -95,3 +96,31 @@ def test_a_missing_column_stops_the_check_by_name(spark, odd_dir, tmp_path):
     pq.write_table(pq.read_table(paths.orders).drop_columns("lots"), tmp_path / "orders.parquet")
     with pytest.raises(ValueError, match=r"trade_orders at .* lacks the required column\(s\) lots"):
         loading.check_inputs(spark, replace(paths, orders=str(tmp_path / "orders.parquet")))
+
+
+def test_only_a_whole_array_is_read_and_only_its_objects_are_articles(spark):
+    names = [f"news/d1/merged_{name}.json" for name in ("field", "pair", "texts")]
+    landed = LandedFiles(frame(spark, "landed_files", samples.landed({name: samples.FILES[name] for name in names})))
+    assert tuples(feeds.article_records(landed), "file_id", "line_no", "status", "title") == [
+        (1, None, "broken", None),
+        (2, None, "broken", None),
+        *((3, line_no, "skipped", None) for line_no in (1, 2, 3)),
+        (3, 4, "good", '{"{'),
+    ]
+
+
+def test_batch_names_may_have_fractional_seconds_if_asked(spark, tmp_path):
+    delivered = write_files(tmp_path / "in", {"News_a_2019-01-01_06_00_00.123456.json": '[{"article_id": 1}]'})
+    with pytest.raises(ValueError, match="no file that can be read"):
+        loading.merge_batches(spark, delivered, str(tmp_path))
+    merged = loading.merge_batches(spark, delivered, str(tmp_path), fractional_seconds=True)
+    assert tuples(merged, "category", "batch_start") == [("a", at("2019-01-01 06:00:00.123456"))]
+
+
+@pytest.mark.parametrize(
+    "read", [inputs.read_bars, inputs.read_orders, inputs.read_articles, inputs.read_daily_interest, read_volume_csv]
+)
+def test_a_folder_in_which_no_file_can_be_read_is_refused(spark, tmp_path, read):
+    assert read(spark, str(tmp_path)).count() == 0
+    with pytest.raises(ValueError, match="holds no"):
+        read(spark, write_files(tmp_path, {"notes.txt": "something else"}))

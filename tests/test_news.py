@@ -8,15 +8,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from signalcast.defaults import PERIOD
 from signalcast.operators import dictionary
 from signalcast.period import Period
 from signalcast.plans import news as jobs
 from signalcast.queries.catalog import all_queries
-from signalcast.sources.inputs import Inputs, read_terms
+from signalcast.sources.inputs import Inputs, read_terms, stream_articles
 from signalcast.storage.table import StoredTable
-from tests.building import at, frame, tuples, write_files, write_table
+from signalcast.streaming.news import ingest_articles
+from tests.building import at, frame, tuples, write_files, write_table, write_tables
 from tests.comparing import assert_same_rows, stated_result
-from tests.samples import article, numbered
+from tests.samples import article, bar, numbered, unused_terms
 from tests.stopping import Stopped, stop_at_commit
 
 # Made up for the test.
@@ -131,3 +133,50 @@ def test_a_stopped_replay_goes_on_without_repeating_runs(spark, odd_dir, tmp_pat
         report = jobs.backfill(spark, paths.articles, paths.keywords, table)
         assert_same_rows(report, stated_result("backfill_news_collection", odd_dir))
     assert finished_files < set(StoredTable(spark, table).read().inputFiles())
+
+
+def test_a_resumed_replay_pushes_its_time_bounds_to_the_scan(spark, odd_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    paths = Inputs.under(odd_dir)
+    archive = jobs.search_archive(spark, paths.articles, paths.keywords)
+    plan = jobs.unfinished_hits(archive, at("2019-03-01 12:00"), at("2019-04-01"), 6)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(crawled,2019-02-28), LessThan(crawled,2019-04-03)" in plan
+
+
+def test_more_keywords_than_a_model_takes_are_listed_and_screened(spark, tmp_path):
+    terms = numbered([("unrest", "War"), *unused_terms(10_000)])
+    bars = numbered([bar("AAABBB", at(f"2019-01-01 {hour}:00"), close) for hour, close in ((12, 1.0), (13, 2.0))])
+    tables = {"keyword_terms": terms, "price_bars": bars, "news_articles": [article(1, "war", "2019-01-01T10:30:00Z")]}
+    data_dir = write_tables(tmp_path, tables)
+    listed = all_queries()["keyword_categories"](spark, data_dir)
+    assert tuples(listed, "term_id", "keyword_index") == [(number + 1, number) for number in range(10_001)]
+    lifts = tuples(all_queries()["keyword_event_lift"](spark, data_dir))
+    assert len(lifts) == 10_001 and lifts[0] == ("AAABBB", "unused 0", 0, 0, None)
+    assert lifts[-1] == ("AAABBB", "war", 1, 1, pytest.approx(4368))
+    with pytest.raises(ValueError, match="more than 10,000 keywords"):
+        Inputs.under(data_dir).news_signals(spark, PERIOD)
+    assert len(replace(Inputs.under(data_dir), max_signals=20_000).news_signals(spark, PERIOD).names) == 10_001
+
+
+def test_a_collections_own_output_is_counted_and_a_rerun_adds_no_copy(spark, odd_dir, tmp_path):
+    rows = [article(1, "Protest and war", "2019-01-01T10:30:00Z"), article(2, "protest here", "2019-01-01T10:10:00Z")]
+    source = write_table(tmp_path / "in.parquet", "news_articles", rows)
+    keywords, collected = Inputs.under(odd_dir).keywords, str(tmp_path / "collected")
+    # The first article belongs to two categories.
+    expected = [(at("2019-01-01 11:00"), "protest ", 3, 2), (at("2019-01-01 11:00"), "war", 2, 1)]
+    for _ in range(2):
+        jobs.collect(spark, source, keywords, collected, "2019-01-01 11:00")
+        assert tuples(jobs.count_collected(spark, collected, keywords, str(tmp_path / "out"))) == expected
+    assert tuples(jobs.count_keywords(spark, collected, keywords, str(tmp_path))) == [row[:3] for row in expected]
+
+
+def test_the_stream_follows_json_files_and_its_store_is_counted(spark, tmp_path):
+    keywords, store = write_files(tmp_path, {"keyword.txt": "War\n"}) + "/keyword.txt", str(tmp_path / "store")
+    in_scope = {"lang": "english", "site_type": "news", "locations": ["australia"]}
+    first, second = ({**HEADLINES[1], **in_scope, "article_id": number} for number in (1, 2))
+    # A keyword list has no categories, and the second file repeats the first article.
+    for name, articles in (("merged_0.json", [first]), ("News_a_2019-01-01_06_00_00.5.json", [first, second])):
+        arriving = stream_articles(spark, write_files(tmp_path / "in", {name: json.dumps(articles)}))
+        ingest_articles(arriving, read_terms(spark, keywords), store).awaitTermination()
+    assert tuples(jobs.count_keywords(spark, store, keywords, str(tmp_path))) == [(at("2019-01-01 11:00"), "war", 2)]
+    assert tuples(jobs.count_collected(spark, store, keywords, str(tmp_path)), "n", "n_articles") == [(2, 2)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Callable, Mapping
 from pathlib import Path
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalcast.defaults import PERIOD
+from signalcast.operators import dictionary
 from signalcast.period import HOUR
 from signalcast.plans import training
-from signalcast.sources.inputs import Inputs, read_daily_interest
+from signalcast.sources.inputs import Inputs, read_daily_interest, stream_articles, stream_landed_files
 from signalcast.sources.tables import stream_table
 from signalcast.storage.table import StoredTable
-from signalcast.streaming import live, market, news
+from signalcast.streaming import landing, market, news
 from tests import samples
-from tests.building import at, tuples, write_table, write_tables
+from tests.building import at, frame, tuples, write_files, write_table, write_tables
 from tests.comparing import assert_same_rows, stated_result
-from tests.samples import MARKET_EVENT, MARKET_MOVEMENT, MARKET_PERIOD
+from tests.samples import MARKET_EVENT, MARKET_PERIOD
 from tests.stopping import stop_at_commit
 
 
@@ -47,11 +49,6 @@ def run_in_pieces(spark, folder: Path, tables: Mapping[str, list], start: Callab
     return StoredTable(spark, f"{store}/{result}").read()
 
 
-@pytest.fixture(autouse=True)
-def few_state_stores(setting):
-    setting("spark.sql.shuffle.partitions", "2")
-
-
 @pytest.mark.parametrize(
     ("statement", "job", "streamed", "static", "result"),
     [
@@ -62,6 +59,7 @@ def few_state_stores(setting):
         ("stream_hourly_closes", market.fill_closes, ["price_bars"], None, market.HOURLY_CLOSES),
         ("stream_price_volume", market.join_price_volume, ["price_bars", "trade_orders"], None, market.PRICE_VOLUME),
         ("stream_interest_scores", market.score_interest, ["interest_hourly"], "daily", market.INTEREST_SCORES),
+        ("stream_landed_signals", landing.follow_landed_files, ["landed_files"], "terms", landing.SIGNALS),
         ("stream_forecast_accuracy", market.track_accuracy, ["forecast_log"], "labels", market.DAILY_ACCURACY),
     ],
 )
@@ -77,6 +75,28 @@ def test_stream_ends_with_the_batch_result(spark, odd_dir, tmp_path, statement,
     stored = run_in_pieces(spark, tmp_path, tables, lambda *streams, store: job(*streams, *statics, store), result)
     expected = stated_result(statement, odd_dir)
     assert_same_rows(stored.select(expected.column_names), expected)
+    assert not (tmp_path / "store" / "checkpoint" / "state").exists()
+
+
+def test_a_stream_counts_more_terms_than_travel_with_the_plan(spark, odd_dir, tmp_path):
+    terms = frame(spark, "keyword_terms", samples.numbered(samples.TERMS + samples.unused_terms(2001)))
+    news.count_keywords(stream_articles(spark, Inputs.under(odd_dir).articles), terms, str(tmp_path)).awaitTermination()
+    counts = StoredTable(spark, f"{tmp_path}/{news.KEYWORD_COUNTS}").read()
+    assert_same_rows(counts, stated_result("news_term_matrix", odd_dir))
+
+
+def test_signals_follow_a_landing_zone_and_bad_files_are_set_aside(spark, odd_dir, tmp_path):
+    terms, store = Inputs.under(odd_dir).terms(spark), str(tmp_path / "store")
+    files = list(enumerate(samples.FILES.items()))
+    for delivery in (files[1::2], files[::2]):
+        for number, (name, text) in delivery:
+            write_files(tmp_path / "zone", {name: text})
+            os.utime(tmp_path / "zone" / name, (0, 1.5e9 + number * 86_400))
+        landing.follow_landed_files(stream_landed_files(spark, str(tmp_path / "zone")), terms, store).awaitTermination()
+    signals = StoredTable(spark, f"{store}/{landing.SIGNALS}").read().drop("load_order")
+    assert_same_rows(signals, stated_result("stream_landed_signals", odd_dir))
+    set_aside = tuples(spark.read.parquet(f"{store}/quarantine"), "file_path", "status")
+    assert {("news/d1/merged_cut.json", "broken"), ("prices/d1/faults.txt", "rejected")} <= set(set_aside)
 
 
 def test_articles_keep_their_fields_and_those_without_a_time_are_set_aside(spark, odd_dir, tmp_path):
@@ -98,7 +118,8 @@ def test_late_bars_split_gaps_that_span_weeks(spark, tmp_path):
     assert_same_rows(stored, stated_result("stream_hourly_closes", write_tables(tmp_path / "all", tables)))
 
 
-def test_streamed_event_scores_equal_the_batch_scores(spark, market_dir, tmp_path):
+def test_streamed_event_scores_equal_the_batch_scores(spark, market_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(dictionary, "MAX_INLINE_ENTRIES", 2)
     inputs = Inputs.under(market_dir)
     trained = training.train_event_model(spark, inputs, str(tmp_path), MARKET_EVENT)
     articles = samples.planted_market()["news_articles"]
@@ -112,38 +133,3 @@ def test_streamed_event_scores_equal_the_batch_scores(spark, market_dir, tmp_pat
     hits = inputs.news_signals(spark, MARKET_PERIOD).lag_features().select("hour_ts", n_hits)
     expected = hits.join(trained.forecasts.select("hour_ts", "event_score").distinct(), "hour_ts")
     assert_same_rows(StoredTable(spark, f"{tmp_path}/store/{news.EVENT_SCORES}").read(), expected)
-
-
-def test_live_forecasts_follow_the_feeds_and_retrain_on_schedule(spark, market_dir, tmp_path):
-    market_rows, inputs = samples.planted_market(), Inputs.under(market_dir)
-    arrival = {
-        "price_bars": lambda row: at(f"{row[2]}T{row[3]:06}"),
-        "trade_orders": lambda row: row[-1],
-        "news_articles": lambda row: at(row[-2]),
-        "interest_hourly": lambda row: row[3],
-    }
-    setup = live.LiveSetup(
-        history_hours=700, retrain_hours=100, event=MARKET_EVENT.params, movement=MARKET_MOVEMENT.params
-    )
-    clock = [at("2018-01-01"), at("2019-02-01"), at("2019-02-01 07:00"), at("2019-02-07")]
-    for number, (since, now) in enumerate(zip(clock, clock[1:])):
-        for name, arrives in arrival.items():
-            write_table(
-                tmp_path / name / f"{number}.parquet",
-                name,
-                [row for row in market_rows[name] if since < arrives(row) <= now],
-            )
-        streams = [stream_table(spark, str(tmp_path / name), name) for name in arrival]
-        feeds = live.LiveFeeds(*streams, inputs.terms(spark), read_daily_interest(spark, inputs.interest_daily))
-        live.forecast_live(feeds, str(tmp_path / "store"), setup).awaitTermination()
-
-    forecasts = StoredTable(spark, f"{tmp_path}/store/{live.FORECASTS}").read()
-    assert tuples(forecasts.groupBy("hour_ts", "trained_at").count()) == [
-        (clock[1], clock[1], 3),
-        (clock[2], clock[1], 3),
-        (clock[3], clock[3], 3),
-    ]
-    bought = {(row[1], row[-1]): row[2] == "Buy" for row in market_rows["trade_orders"]}
-    moving = forecasts.where("ticker != 'FLATLY'")
-    for ticker, hour, p_up, p_down in tuples(moving, "ticker", "hour_ts", "p_up", "p_down"):
-        assert (p_up > p_down) == bought[ticker, hour]

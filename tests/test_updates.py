@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalcast.defaults import PERIOD
 from signalcast.plans import updates
@@ -12,7 +13,7 @@ from signalcast.sources.inputs import Inputs
 from signalcast.sources.tables import table_path
 from signalcast.storage.table import StoredTable
 from tests import samples
-from tests.building import tuples, write_table
+from tests.building import at, tuples, write_files, write_table
 from tests.comparing import assert_same_rows, stated_result
 from tests.stopping import Stopped, stop_at_commit
 
@@ -79,3 +80,28 @@ def test_kept_keywords_are_not_recounted(spark, odd_dir, tmp_path):
     assert_same_rows(shortened, unrevised.where("keyword = 'war'"))
     assert set(shortened.inputFiles()) < set(unrevised.inputFiles())
     assert tuples(refresh("never read", {"keywords/d2/keyword.txt": ""})) == []
+
+
+def test_one_corrected_bar_rewrites_one_bucket_of_one_week(spark, tmp_path):
+    days = [at("2019-01-01"), at("2019-01-08")]
+    bars = samples.numbered([samples.bar(f"PAIR{number}", day, 1.0) for number in range(20) for day in days])
+    history, table = write_table(tmp_path / "bars.parquet", "price_bars", bars), str(tmp_path / "table")
+    before = updates.upsert_bars(spark, write_table(tmp_path / "none.parquet", "landed_files", []), table, history)
+    correction = write_files(tmp_path / "in", {"PAIR3.txt": f"{samples.PRICE_HEADER}\nPAIR3,20190108,0,2\n"})
+    after = updates.upsert_bars(spark, correction, table)
+    (rewritten,) = set(after.inputFiles()) - set(before.inputFiles())
+    assert spark.read.parquet(rewritten).count() < 10 and after.count() == 40
+    assert tuples(after.where("change_kind != 'kept'")) == [("PAIR3", days[1], 2.0, "updated")]
+
+
+def test_order_ranges_stay_even_despite_an_outlying_id_and_growth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "MIN_ORDERS_PER_RANGE", 200)
+
+    def merge(name: str, ids: list[int]) -> dict[str, int]:
+        exports = write_table(tmp_path / name, "trade_orders", [samples.order(i, "Buy", "1", None) for i in ids])
+        stored = updates.upsert_order_states(spark, exports, str(tmp_path / "table"))
+        return dict(tuples(stored.groupBy(F.input_file_name()).count()))
+
+    first, grown = merge("first.parquet", [*range(2000), 2**62]), merge("later.parquet", list(range(2000, 4000)))
+    assert (sum(first.values()), sum(grown.values())) == (2001, 4001)
+    assert max(*first.values(), *grown.values()) < 500 and len(first.keys() - grown.keys()) == 1
