@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,14 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from signalcast.llm.batches import Batches, map_batches, pack, slices, unpack
+from signalcast.llm.batches import Batches, map_batches, offsets_of, pack, slices, unpack
 from signalcast.llm.frames import id_and_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-SLICE_BYTES = 2 * 2**20
-CACHE_BYTES = 96 * 2**20
-CACHE_ENTRY_BYTES = 140
-WORDS_PER_CALL = 4096
+SLICE_BYTES = 12 * 2**20
+CACHE_BYTES = 48 * 2**20
+WORDS_PER_CALL = 512
+KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 TOKENS = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
 
 # The last two UTF-8 bytes of each white space character outside ASCII.
@@ -70,7 +71,7 @@ class Encoder:
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
         self._dtype, self._end_id, self._by_word = vocabulary.dtype, vocabulary.end_id, vocabulary.splits_at_words
         # A broadcast value stays in each Python worker, and with it the words that earlier tasks have met.
-        state = SimpleNamespace(definition=vocabulary.definition, tokenizer=None, known={}, known_bytes=0)
+        state = SimpleNamespace(definition=vocabulary.definition, tokenizer=None, known=KNOWN_WORDS.empty_table())
         self._worker = spark.sparkContext.broadcast(state)
 
     def _tokenizer(self) -> Tokenizer:
@@ -84,26 +85,29 @@ class Encoder:
             state.tokenizer.no_padding()
         return state.tokenizer
 
-    def _library_ids(self, texts: list[bytes]) -> list[bytes]:
-        found = []
+    def _library_ids(self, texts: pa.Array) -> pa.Array:
+        found = [pa.array([], pa.binary())]
         for first in range(0, len(texts), WORDS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[first : first + WORDS_PER_CALL]]
+            chunk = texts.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            decoded = [text.decode(errors="replace") for text in chunk]
             encodings = self._tokenizer().encode_batch_fast(decoded, add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-            found += pack(ids.values.to_numpy().astype(self._dtype), ids.offsets.to_numpy()).to_pylist()
-        return found
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._dtype)
+            found.append(pack(ids, offsets_of(np.fromiter(map(len, encodings), np.int64))))
+        return pa.concat_arrays(found)
 
-    def _remembered_ids(self, words: list[bytes]) -> list[bytes]:
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The known ones are kept as Arrow columns, with no Python object for each."""
         state = self._worker.value
-        found = list(map(state.known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._library_ids([words[place] for place in missing])):
-            found[place] = state.known[words[place]] = ids
-            state.known_bytes += CACHE_ENTRY_BYTES + len(words[place]) + len(ids)
+        places = pc.index_in(state.known["word"], value_set=words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(state.known) + np.arange(len(new))
+        learned = pa.table([new, self._library_ids(new)], schema=KNOWN_WORDS)
+        known = pa.concat_tables([state.known, learned]).combine_chunks()
         # Frequent words turn up early, so the latest entries are the ones least likely to be missed.
-        while state.known_bytes > CACHE_BYTES:
-            state.known_bytes -= CACHE_ENTRY_BYTES + sum(map(len, state.known.popitem()))
-        return found
+        state.known = known if known.nbytes <= CACHE_BYTES else state.known.slice(0, len(state.known) * 3 // 4)
+        return known["ids"].take(rows).combine_chunks()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts among them."""
@@ -111,12 +115,10 @@ class Encoder:
         if self._by_word:
             starts = word_starts(data, offsets)
             words = pc.dictionary_encode(pack(data, starts))
-            encoded = pa.array(self._remembered_ids(words.dictionary.to_pylist()), pa.large_binary())
-            ids, word_offsets = unpack(encoded.take(words.indices), self._dtype)
+            ids, word_offsets = unpack(self._remembered_ids(words.dictionary).take(words.indices), self._dtype)
             offsets = word_offsets[np.searchsorted(starts, offsets)]
         else:
-            encoded = pa.array(self._library_ids(pack(data, offsets).to_pylist()), pa.large_binary())
-            ids, offsets = unpack(encoded, self._dtype)
+            ids, offsets = unpack(self._library_ids(pack(data, offsets)), self._dtype)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def encode_batches(self, batches: Batches) -> Batches:

@@ -17,12 +17,13 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, library_ids, with_clashin
 
 
 def encoded(spark, vocabulary, texts: list[str | None]) -> list[list[int]]:
-    ids, offsets = tokenizing.Encoder(spark, vocabulary).encode(pa.array(texts, pa.string()))
-    return [ids[first:end].tolist() for first, end in pairwise(offsets)]
+    encoder = tokenizing.Encoder(spark, vocabulary)
+    parts = (encoder.encode(pa.array(texts, pa.string()).slice(first, 500)) for first in range(0, len(texts), 500))
+    return [ids[first:end].tolist() for ids, offsets in parts for first, end in pairwise(offsets)]
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 10_000)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 100_000)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     pieces = [*spaces, *" " * 12, *"asZ09.!'_-@[`{\x00\x7féßèà二́​᠎\U0001f30a", "'s", "'ll", "<|endoftext|>"]
     chance = random.Random(0)
