@@ -41,8 +41,9 @@ def test_thresholds_choose_what_sorting_by_hash_would_and_budgets_nest(spark, no
     taken = []
     for budget in mix.budgets:
         report = mix.report(sizes, budget).withColumn("draw", mixing._draw(0)).toPandas().sort_values("draw")
-        assert report.groupby("source", dropna=False).target.first().sum() == pytest.approx(budget * report["size"].sum())
-        for _, source in report.groupby("source", dropna=False):
+        sources = report.groupby("source", dropna=False)
+        assert sources.target.first().sum() == pytest.approx(budget * report["size"].sum())
+        for _, source in sources:
             epochs, rest = divmod(source.target.iloc[0], source["size"].sum())
             nearest = min(accumulate(source["size"], initial=0), key=lambda total: abs(total - rest))
             assert source.taken.sum() == epochs * source["size"].sum() + nearest
@@ -56,7 +57,8 @@ def test_odd_rows_come_back_unchanged_as_often_as_reported(spark):
     sizes = mixing.document_sizes(docs)
     mix = mixing.plan_mix(sizes, mixing.cycling_weights(sizes))
     report = tuples(mix.report(sizes), "doc_id", "source", "size", "copies")
-    assert Counter(row[:3] for row in report) == Counter((row[0], row[3], len(words_of(row[1]))) for row in ODD_DOCUMENTS)
+    expected = Counter((row[0], row[3], len(words_of(row[1]))) for row in ODD_DOCUMENTS)
+    assert Counter(row[:3] for row in report) == expected
     mixed = mix.apply(docs)
     assert mixed.columns == docs.columns and tuples(mixed.select("epochs", "threshold").distinct()) == [("theirs",) * 2]
     assert Counter(tuples(mixed, "doc_id", "source")) == Counter(row[:2] for row in report for _ in range(row[3]))

@@ -67,7 +67,8 @@ def test_chains_and_hubs_end_as_stars(spark, setting, monkeypatch):
     chain = random.Random(0).sample(range(200), 200)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 700)), (7, 7), (800, 801), (801, 800)]
     found = components.connected_components(frame(spark, "node long, parent long", links).repartition(3))
-    assert tuples(found) == [*((n, 0) for n in range(1, 200)), *((n, 500) for n in range(501, 700)), (801, 800), (999, 500)]
+    members = {0: range(1, 200), 500: [*range(501, 700), 999], 800: [801]}
+    assert tuples(found) == sorted((node, root) for root, nodes in members.items() for node in nodes)
 
 
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):

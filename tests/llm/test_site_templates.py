@@ -68,7 +68,7 @@ def test_odd_pages_and_a_subtree_exactly_at_the_limits(spark):
         (None, "no url", "<p>\U0001f30a", "\U0001f30a"),
         *[(3, "https://example.org/", "<p>" + long.replace("\n", "<p>"), long)] * 2,
         *((page_id, None, f"<p>same<p>{page_id}", f"same\n{page_id}") for page_id in range(10, 20)),
-        *((page_id, "//half.example", "<p>same" * (page_id % 2) + f"<p>{page_id}", f"{page_id}") for page_id in range(20, 30)),
+        *((n, "//half.example", "<p>same" * (n % 2) + f"<p>{n}", f"{n}") for n in range(20, 30)),
     ]
     pages = with_clashing_columns(frame(spark, PAGES, [case[:3] for case in cases]))
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]

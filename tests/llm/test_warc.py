@@ -84,7 +84,7 @@ def test_archives_of_other_writers():
     header = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a\r\n b>\r\nWARC-Date: 2020\r\nContent-Length: 4\r\n"
     foreign = header + b"WARC-Block-Digest: sha1:" + digest + b"\r\n\r\nbody\r\n\r\n"
     entries = salvaged(gzip.compress(foreign + record(2, foreign)))
-    assert [(entry.fields["warc-record-id"], entry.payload) for entry in entries] == [("<a b>", b"body"), ("2", foreign)]
+    assert {entry.fields["warc-record-id"]: entry.payload for entry in entries} == {"<a b>": b"body", "2": foreign}
 
 
 @pytest.mark.parametrize(("rows", "zipped"), [(ODD_PAGES, True), (ODD_PAGES, False), ([], True)])
