@@ -9,12 +9,13 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast.llm import text
 from signalcast.llm.frames import look_up, stage, unused_name
 from signalcast.llm.rule_fitting import Condition, Conjunction, fit_rules
+from signalcast.storage import files
 
 FEATURES = ["n_words", *text.RATIOS]
 MIN_SCORE = 0.7
@@ -44,6 +45,23 @@ class RuleEnsemble:
         ranked = sorted(self.weights.items(), key=lambda entry: -abs(entry[1]))
         return [f"{weight:+.2f} if {' and '.join(map(wording, rule))}" for rule, weight in ranked]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules to a new JSON file, with their features by name."""
+        rules = [
+            {"weight": weight, "conditions": [(FEATURES[feature], *bound) for feature, *bound in rule]}
+            for rule, weight in self.weights.items()
+        ]
+        files.publish_json(spark, path, {"intercept": self.intercept, "rules": rules})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RuleEnsemble:
+        saved = files.read_json(spark, path)
+        weights = {
+            tuple(Condition(FEATURES.index(name), *bound) for name, *bound in rule["conditions"]): rule["weight"]
+            for rule in saved["rules"]
+        }
+        return cls(saved["intercept"], weights)
+
     def _compiled(self, measured: Column) -> Column:
         def test(step: Condition) -> Column:
             value = _feature(measured, FEATURES[step.feature])

@@ -48,11 +48,13 @@ def test_rules_become_one_pass_of_column_expressions(spark):
     assert not re.search("Python|Exchange", plan) and plan.count("[#*$%&|<>]") == 1
 
 
-def test_odd_rows_and_labels(spark):
+def test_odd_rows_and_labels_with_a_saved_model(spark, tmp_path):
     rows = [document(seed, prose(seed, 60).replace(" ", " " if seed % 4 else " ## ")) for seed in range(100, 200)]
     labels = [(seed, int(seed % 4 > 0)) for seed in range(100, 200)] + [(100, 1), (1, None), (None, 0), (999, 0)]
     docs = with_clashing_columns(documents(spark, rows + rows[:5] + ODD_DOCUMENTS))
     model = quality_classifier.train(docs, frame(spark, LABELS, labels).withColumn("text", F.lit("theirs")))
+    model.save(spark, f"{tmp_path}/rules.json")
+    assert RuleEnsemble.load(spark, f"{tmp_path}/rules.json") == model
     kept = model.keep_good(docs)
     assert kept.columns == docs.columns
     assert tuples(kept) == tuples(docs.filter("text IS NULL OR text NOT LIKE '%##%'"))
