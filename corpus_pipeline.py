@@ -7,8 +7,11 @@ length are processed whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from signalcast import build_session
 from signalcast.llm import exact_dedup, mixing, near_dedup, packing
 from signalcast.llm.frames import stage
 from signalcast.llm.queries import load, trained_classifier
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    packing.assemble(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
