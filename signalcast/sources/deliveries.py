@@ -21,6 +21,7 @@ from signalcast.storage import files, sinks
 from signalcast.storage.workspace import materialize, new_folder
 
 FILE_COLUMNS = ["file_id", "file_path", "landed_at"]
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # A larger file is read in blocks by many tasks instead of whole by one.
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -52,6 +53,10 @@ class FileRule:
         return landed & (F.size(F.split("file_path", "/")) == self.path_depth) if self.path_depth else landed
 
 
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.regexp_replace(text, r"\A\uFEFF", "")
+
+
 def _split_lines(texts: DataFrame, heading_lines: int, read_header: HeaderReader) -> DataFrame:
     """Lines of whole texts. The header is read once per file, before the file's row is multiplied."""
     heading = F.regexp_extract("file_text", rf"\A(?:(?:\r?\n)*+[^\n]++\n?){{0,{heading_lines}}}", 0)
@@ -115,16 +120,15 @@ class Folder:
             F.col("_metadata.file_block_start").alias("block"),
         )
 
-    def _text_reader(self) -> DataFrameReader | DataStreamReader:
+    def _reader(self) -> DataFrameReader | DataStreamReader:
         return self._spark.read
 
-    def _scan(self, rule: FileRule | None, **options: str | bool) -> DataFrame:
-        scan = self._described(self._text_reader().text(self._path, recursiveFileLookup=True, **options))
-        return scan.where(rule.landed_here() if self._landing_zone else rule.name_matches()) if rule else scan
+    def _scan(self, rule: FileRule, **options: str | bool) -> DataFrame:
+        scan = self._described(self._reader().text(self._path, recursiveFileLookup=True, **options))
+        return scan.where(rule.landed_here() if self._landing_zone else rule.name_matches())
 
-    def _whole(self, rule: FileRule | None) -> DataFrame:
-        without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
-        return self._scan(rule, wholetext=True).withColumn("file_text", without_byte_order_mark)
+    def _whole(self, rule: FileRule) -> DataFrame:
+        return self._scan(rule, wholetext=True).withColumn("file_text", _without_byte_order_mark(F.col("value")))
 
     def listing(self) -> DataFrame:
         scan = self._spark.read.load(self._path, format="binaryFile", recursiveFileLookup=True)
@@ -144,15 +148,17 @@ class Folder:
 class ArrivingFiles(Folder):
     """A folder that is followed as a stream. Each file is read whole, once, so it must be complete when it appears."""
 
-    def _text_reader(self) -> DataStreamReader:
+    def _reader(self) -> DataStreamReader:
         return self._spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).option("maxFileAge", ANY_FILE_AGE)
 
     def lines(self, rule: FileRule, heading_lines: int = 1, read_header: HeaderReader = F.lit) -> DataFrame:
         return _split_lines(self.texts(rule), heading_lines, read_header)
 
     def as_table(self) -> DataFrame:
-        """All files, as a stream of ``landed_files`` rows."""
-        return self._whole(None).select(*FILE_COLUMNS, "feed", "file_text")
+        """All files, as a stream of ``landed_files`` rows. They are read as bytes, so no content can fail the read."""
+        scan = self._reader().load(self._path, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+        text = _without_byte_order_mark(F.make_valid_utf8(F.col("content").cast("string")))
+        return self._described(scan).select(*FILE_COLUMNS, "feed", text.alias("file_text"))
 
 
 def _number_blocks(blocks: DataFrame, listing: DataFrame, heading_lines: int, read_header: HeaderReader) -> DataFrame:

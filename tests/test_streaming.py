@@ -87,7 +87,7 @@ def test_a_stream_counts_more_terms_than_travel_with_the_plan(spark, odd_dir, tm
 
 def test_signals_follow_a_landing_zone_and_bad_files_are_set_aside(spark, odd_dir, tmp_path):
     terms, store = Inputs.under(odd_dir).terms(spark), str(tmp_path / "store")
-    files = list(enumerate(samples.FILES.items()))
+    files = list(enumerate({**samples.FILES, "prices/d3/AAABBB.txt.gz": "not compressed"}.items()))
     for delivery in (files[1::2], files[::2]):
         for number, (name, text) in delivery:
             write_files(tmp_path / "zone", {name: text})
