@@ -86,7 +86,7 @@ def collect_runs(
     """
     hits = search_archive(spark, articles, keywords, scope)
     runs = hits.withColumn("batch_start", F.col("fetched_at") - hours(lookback_hours))
-    writer = runs.where(F.col("crawled_at") > F.col("batch_start")).write.mode("overwrite").partitionBy("category")
+    writer = runs.where(F.col("crawled_at") > F.col("batch_start")).write.partitionBy("category")
     path = sinks.result_path(spark, output, COLLECTED)
     writer.json(path, timestampFormat=sinks.JSON_TIME_FORMAT, ignoreNullFields=False)
 

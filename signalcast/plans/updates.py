@@ -29,7 +29,7 @@ from signalcast.storage.workspace import materialize
 BAR_KEYS = ["ticker", "bar_ts"]
 EXPORT_KEYS = ["pair", "exported_at"]
 
-# Orders are stored in ranges of ids, because an export holds recent orders. A table has at least this many ranges
+# Orders are stored in ranges of ids, because an export holds recent orders. A table has about this many ranges,
 # as long as their sizes stay within these limits.
 ID_RANGES = 24
 MIN_ORDERS_PER_RANGE, MAX_ORDERS_PER_RANGE = 10_000, 20_000_000

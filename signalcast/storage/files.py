@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -61,11 +62,11 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"no such input: {path}")
-    found = filesystem.listFiles(location, True)
+    found, root = filesystem.listFiles(location, True), absolute_path(spark, path)
     while found.hasNext():
-        name = found.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+        file_path = found.next().getPath().toUri().getPath()
+        if not re.search("/[_.]", file_path.removeprefix(root)):
+            return file_path.rpartition("/")[2]
     return None
 
 

@@ -1,9 +1,10 @@
-"""Writers of job results. Each replaces the named result below a job's output folder, and nothing else there."""
+"""Writers of job results. Each replaces the named result below a job's output folder, and deletes nothing."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,22 @@ VERBATIM_LINES = {
 
 
 def result_path(spark: SparkSession, output: str, name: str) -> str:
-    """``<output>/<name>``, once it is certain that writing there replaces nothing but an earlier result."""
+    """``<output>/<name>``, free to be written. An earlier result there is kept under ``<output>/_replaced``."""
     path = f"{output}/{name}"
     for entry in files.list_names(spark, path):
         if not (entry.startswith(("part-", "_", ".")) or "=" in entry):
             raise FileExistsError(f"{path} holds {entry}, which no job wrote; choose another output folder")
+    if files.exists(spark, path):
+        kept = f"{output}/_replaced/{datetime.now(UTC):%Y-%m-%d_%H_%M_%S_%f}/{name}"
+        files.make_folder(spark, kept.rpartition("/")[0])
+        files.rename(spark, path, kept)
     return path
 
 
 def save(rows: DataFrame, output: str, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write Parquet to ``<output>/<name>`` and return the stored rows, whose lineage starts there."""
     path = result_path(rows.sparkSession, output, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(folders) or None)
+    rows.write.parquet(path, partitionBy=list(folders) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,7 +56,7 @@ def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
 
 def sorted_writer(spread: DataFrame, folder: str, *order: str) -> DataFrameWriter:
     """For rows from ``spread_in_order``: one folder per value of ``folder``, whose files, by name, are in ``order``."""
-    return spread.sortWithinPartitions(folder, *order).write.mode("overwrite").partitionBy(folder)
+    return spread.sortWithinPartitions(folder, *order).write.partitionBy(folder)
 
 
 def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[str]) -> None:
@@ -60,7 +65,7 @@ def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[s
     table = rows.select(*owners, F.col("hour_ts").alias(HOUR_HEADER), *values)
     writer = table.repartition(*owners).sortWithinPartitions(*owners, HOUR_HEADER).write.partitionBy(*owners)
     path = result_path(rows.sparkSession, output, name)
-    writer.csv(path, mode="overwrite", header=True, timestampFormat=CSV_TIME_FORMAT)
+    writer.csv(path, header=True, timestampFormat=CSV_TIME_FORMAT)
 
 
 def write_wide_csv(
@@ -81,7 +86,7 @@ def write_wide_csv(
     lines = body.unionByName(heads, allowMissingColumns=True)
 
     in_file_order = lines.repartition(*folders).sortWithinPartitions(*folders, "hour_ts")
-    writer = in_file_order.select(*folders, "line").write.mode("overwrite").partitionBy(*folders)
+    writer = in_file_order.select(*folders, "line").write.partitionBy(*folders)
     writer.options(**VERBATIM_LINES).csv(result_path(aligned.sparkSession, output, name))
 
 

@@ -53,6 +53,14 @@ def test_a_result_never_replaces_files_that_no_job_wrote(spark, tmp_path):
     assert (tmp_path / "labels" / "mine.txt").exists()
 
 
+def test_a_replaced_result_is_kept_out_of_the_readers_way(spark, tmp_path):
+    for n_rows in (3, 2):
+        sinks.save(spark.range(n_rows), str(tmp_path), "runs/batch=1")
+    (earlier,) = tmp_path.glob("_replaced/*/runs/batch=1")
+    assert spark.read.parquet(str(earlier)).count() == 3
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
 def test_compaction_gathers_appended_files_and_keeps_the_rows(spark, table):
     for key in (4, 5):
         table.write(frame(spark, ROWS, [("other", key, 0)]))
