@@ -27,7 +27,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.greater(pc.binary_length(split.flatten()), 0)
     words = pc.dictionary_encode(split.flatten().filter(is_word).cast(pa.large_binary()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
     return hashes[words.indices.to_numpy()], np.bincount(owners, minlength=len(texts))
 
@@ -57,7 +57,7 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     """
     n_elements = np.array([len(members) for members in sets])
     elements, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), n_elements)
-    values = np.full((len(sets), size), UNFILLED)
+    values = np.full((len(sets), size), UNFILLED, np.uint64)
     shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(elements))
     shuffle_starts, unfinished = np.arange(len(elements)) * size, n_elements > 0
     for rank in range(size):
