@@ -31,7 +31,7 @@ from signalcast.llm.superminhash import band_keys, shingle_sets, signatures
 SLICE_BYTES = 2**19
 MAX_BAND_ROWS = 8
 # A block of a tile holds about this many texts, or fewer if they have more than this many shingles together.
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 2**19
 TILE = ["group", "low_block", "high_block"]
 
