@@ -34,7 +34,8 @@ class Ranges:
         """Ranges of about equally many rows, by default one per shuffle partition. Keys must be short."""
         count = count or shuffle_partitions(rows)
         wanted = min(count * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
-        sampled = rows.select(F.struct(*keys).alias("key")).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+        # Unlike ``sample``, a filter moves below projections, so costly keys are computed for drawn rows only.
+        sampled = rows.filter(F.rand(seed=0) * rows.count() < wanted).select(F.struct(*keys).alias("key"))
         ordered = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         cuts = F.slice(F.sequence(F.lit(1).cast("long"), F.lit(count).cast("long")), 1, count - 1)
         chosen = F.transform(cuts, lambda cut: F.get("keys", (cut * F.size("keys") / count).cast("int")))
