@@ -108,7 +108,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 40 shards of equally many documents, clustered by language, source and length, and list their rows."""
     folder = new_folder(spark, "shards")
-    sharding.write_shards(load(spark, data_dir, "documents"), folder, SHARD_DIMENSIONS, N_SHARDS)
+    sharding.write_shards(load(spark, data_dir, "documents"), folder, SHARD_DIMENSIONS, N_SHARDS, size_hint="n_chars")
     return sharding.read_shards(spark, folder).select(
         "doc_id",
         (F.octet_length(or_empty("text")).cast("long") + ROW_BYTES).alias("size"),

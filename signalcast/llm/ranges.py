@@ -30,12 +30,13 @@ class Ranges:
     count: int
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], count: int | None = None) -> Ranges:
-        """Ranges of about equally many rows, by default one per shuffle partition. Keys must be short."""
+    def sample(cls, rows: DataFrame, keys: Sequence[str], count: int | None = None, load: Column | int = 1) -> Ranges:
+        """Ranges with about equal sums of ``load``, by default one per shuffle partition. Keys must be short."""
         count = count or shuffle_partitions(rows)
         wanted = min(count * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
+        load_per_key = (rows.select(F.sum(F.lit(load))).first()[0] or 0) / wanted
         # Unlike ``sample``, a filter moves below projections, so costly keys are computed for drawn rows only.
-        sampled = rows.filter(F.rand(seed=0) * rows.count() < wanted).select(F.struct(*keys).alias("key"))
+        sampled = rows.filter(F.rand(seed=0) * load_per_key < load).select(F.struct(*keys).alias("key"))
         ordered = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         cuts = F.slice(F.sequence(F.lit(1).cast("long"), F.lit(count).cast("long")), 1, count - 1)
         chosen = F.transform(cuts, lambda cut: F.get("keys", (cut * F.size("keys") / count).cast("int")))
@@ -52,12 +53,12 @@ class Ranges:
         return rows.withColumn(name, self.number()).repartitionById(self.count, name)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], name: str = "position", load: Column | int = 1) -> DataFrame:
     """Number all rows from 0 in ``order``, with one shuffle. Tied rows get neighbouring numbers.
 
-    The ``order`` columns are read twice more, to choose ranges and to count them.
+    The ``order`` columns are read twice more, to choose ranges of equal ``load`` and to count them.
     """
-    ranges, part = Ranges.sample(rows, order), unused_name(rows, "range")
+    ranges, part = Ranges.sample(rows, order, load=load), unused_name(rows, "range")
     sizes = dict(rows.groupBy(ranges.number().alias(part)).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(ranges.count)), initial=0))
     start = F.get(constant(starts, "array<bigint>"), F.col(part))

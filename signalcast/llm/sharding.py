@@ -18,6 +18,8 @@ from signalcast.llm.frames import unused_name
 from signalcast.llm.ranges import Ranges, with_position
 from signalcast.storage import files
 
+LEAST_ROW_SIZE = 100
+
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     """The place on the curve of a point, given its ``bits``-bit cell number in each dimension.
@@ -56,9 +58,14 @@ def curve_index(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column
     return hilbert_index([Ranges.sample(docs, [name], 2**bits).number() for name in dimensions], bits)
 
 
-def assign_shards(docs: DataFrame, dimensions: Sequence[str], n_shards: int, bits: int = 8) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, dimensions: Sequence[str], n_shards: int, bits: int = 8, size_hint: str | None = None
+) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0): runs of the curve whose row counts are at most one apart.
 
+    ``size_hint`` names a column with each row's rough size. It changes no result, but keeps the tasks even where
+    the curve gathers the largest rows.
+
     Nulls come first in their dimension. Rows in the same cell follow their ids, so a crowded cell spreads over
     tasks and shards; repeated rows get a slot each. Texts, however long or empty, are only carried along. Columns
     named ``shard`` or ``slot`` are replaced and all others kept. With too few rows, some shards stay empty.
@@ -67,16 +74,20 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], n_shards: int, bit
         raise ValueError("n_shards must be at least 1")
     curve, position = unused_name(docs, "curve"), unused_name(docs, "position")
     n_rows = max(docs.count(), 1)
-    ordered = with_position(docs.withColumn(curve, curve_index(docs, dimensions, bits)), [curve, "doc_id"], position)
+    load = F.greatest(size_hint, F.lit(LEAST_ROW_SIZE)) if size_hint else 1
+    on_curve = docs.withColumn(curve, curve_index(docs, dimensions, bits))
+    ordered = with_position(on_curve, [curve, "doc_id"], position, load)
     shard = f"({position} * {n_shards} DIV {n_rows})"
     first_position = f"(({shard} * {n_rows} + {n_shards - 1}) DIV {n_shards})"
     places = {"shard": F.expr(shard).cast("int"), "slot": F.col(position) - F.expr(first_position)}
     return ordered.withColumns(places).drop(curve, position)
 
 
-def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str], n_shards: int, bits: int = 8) -> None:
+def write_shards(
+    docs: DataFrame, folder: str, dimensions: Sequence[str], n_shards: int, bits: int = 8, size_hint: str | None = None
+) -> None:
     """Write the shards of ``assign_shards`` as Parquet into the new ``folder``, with each one's bounds."""
-    spark, placed = docs.sparkSession, assign_shards(docs, dimensions, n_shards, bits)
+    spark, placed = docs.sparkSession, assign_shards(docs, dimensions, n_shards, bits, size_hint)
     writer = placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.parquet(f"{folder}/rows", compression="zstd")
     extremes = (bound(name).alias(f"{bound.__name__}_{name}") for name in dimensions for bound in (F.min, F.max))

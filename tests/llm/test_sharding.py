@@ -36,6 +36,14 @@ def test_a_filter_on_any_one_dimension_skips_most_shards(spark, tmp_path):
         assert sharding.read_shards(spark, folder, box).count() == 6 * 64
 
 
+def test_a_size_hint_spreads_the_largest_rows_over_tasks_and_changes_no_place(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "if(id < 400, 50000, 200) AS n_chars")
+    hinted = sharding.assign_shards(docs, ["n_chars"], 4, size_hint="n_chars").checkpoint()
+    loads = [load for _, load in tuples(hinted.groupBy(F.spark_partition_id()).sum("n_chars"))]
+    assert max(loads) < sum(loads) / 4
+    assert tuples(hinted) == tuples(sharding.assign_shards(docs, ["n_chars"], 4))
+
+
 @pytest.mark.parametrize(("rows", "n_shards"), [(ODD_DOCUMENTS * 3, 5), (ODD_DOCUMENTS, 40), ([], 3)])
 def test_odd_rows_and_clashing_columns_are_stored_whole(spark, tmp_path, rows, n_shards):
     docs, folder = with_clashing_columns(documents(spark, rows)), str(tmp_path / "shards")
