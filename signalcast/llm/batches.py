@@ -13,10 +13,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 Batches = Iterator[pa.RecordBatch]
 
+INPUT_BATCH_SETTING, INPUT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 2**20
 OUTPUT_BATCH_BYTES = 4 * 2**20
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
+    """Apply ``function`` in each task. Unless the session has its own limit on a batch's bytes, it gets a low one.
+
+    Batches of texts would otherwise grow to 64 MB, of which each task holds several copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(INPUT_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(INPUT_BATCH_SETTING, INPUT_BATCH_BYTES)
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalcast.functions.arrays import constant, count_at_most, once
 from signalcast.llm.batches import Batches, map_batches, offsets_of, pack, places_within, unpack
 from signalcast.llm.frames import stage
 from signalcast.llm.packing_plan import Pattern, plan_packing
@@ -25,6 +26,8 @@ CAPACITY = 2048
 LARGE_SHARES = (1 / 3, 1 / 4, 1 / 6)
 N_GROUPS = 128
 
+# A run of seats for pieces of one length, ``abreast`` of them in each of some consecutive sequences.
+RUN_FIELDS = ("first_position", "length", "first_sequence", "offset", "abreast")
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -70,17 +73,18 @@ def _seat_of(position: str, patterns: Sequence[Pattern]) -> Column:
             runs.append((length, first_sequence, offset, times, pattern.count))
             offset += length * times
         first_sequence += pattern.count
-    lengths, sequences, offsets, abreast, n_sequences = np.array(sorted(runs), np.int64).reshape(-1, 5).T
-    first_positions = offsets_of(abreast * n_sequences)
-
-    @F.arrow_udf("sequence_id long, offset long")
-    def seat(positions: pa.Array) -> pa.Array:
-        run = np.searchsorted(first_positions, positions.to_numpy(), side="right") - 1
-        later, beside = np.divmod(positions.to_numpy() - first_positions[run], abreast[run])
-        seats = [sequences[run] + later, offsets[run] + beside * lengths[run]]
-        return pa.StructArray.from_arrays(seats, ["sequence_id", "offset"])
-
-    return seat(position)
+    runs.sort()
+    firsts = list(accumulate((abreast * count for *_, abreast, count in runs), initial=0))
+    described = [dict(zip(RUN_FIELDS, (first, *run))) for first, run in zip(firsts, runs)]
+    listed = constant(described, f"array<struct<{', '.join(f'{name} long' for name in RUN_FIELDS)}>>")
+
+    def seat(run: Column) -> Column:
+        within = F.col(position) - run["first_position"]
+        sequence_id = run["first_sequence"] + F.call_function("div", within, run["abreast"])
+        offset = run["offset"] + within % run["abreast"] * run["length"]
+        return F.struct(sequence_id.alias("sequence_id"), offset.alias("offset"))
+
+    return once(F.get(listed, count_at_most(constant(firsts, "array<long>"), len(firsts), F.col(position)) - 1), seat)
 
 
 def pack_documents(

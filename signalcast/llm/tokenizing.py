@@ -17,7 +17,7 @@ from signalcast.llm.batches import Batches, map_batches, offsets_of, pack, slice
 from signalcast.llm.frames import id_and_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-SLICE_BYTES = 12 * 2**20
+SLICE_BYTES = 6 * 2**20
 CACHE_BYTES = 48 * 2**20
 WORDS_PER_CALL = 512
 KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
@@ -125,6 +125,8 @@ class Encoder:
         """From batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and packed ``ids``."""
         for batch in slices(batches, "text", SLICE_BYTES):
             yield pa.record_batch([batch["doc_id"], pack(*self.encode(batch["text"]))], schema=TOKENS)
+            # A worker outlives its task, and would otherwise hold on to the most memory it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
