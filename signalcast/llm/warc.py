@@ -147,6 +147,7 @@ def read_archives(spark: SparkSession, path: str, output: str) -> Salvaged:
 
     A record counts only if its gzip member, header, length and digest are sound. After damage, reading resumes at
     the next sound member or version line, and the skipped bytes are logged in the table's ``kind=gap`` folder.
+    Of a damaged member with many records, those before the damage stay if their block digests confirm them.
     Each file is streamed by one task. Payloads are as archived, without the HTTP head. No files give no rows.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)

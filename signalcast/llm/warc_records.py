@@ -6,7 +6,9 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,9 +24,11 @@ DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 WINDOW_BYTES = 2**20
 STEP_BYTES = 2**13
+CHUNK_BYTES = 8 * 2**20
 MAX_HEADER_BYTES = 2**20
 # The largest value that a Spark row can hold.
-MAX_INFLATED_BYTES = 2**31 - 1
+MAX_BLOCK_BYTES = 2**31 - 1
+CUT_OFF = "unfinished gzip member"
 
 
 class Record(NamedTuple):
@@ -58,7 +62,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 class Archive:
     """Random access to a file through one buffered window, so that its size does not matter."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: pa.NativeFile | Member) -> None:
         self._file, self.size = file, file.size()
         self._start, self._window = 0, b""
 
@@ -79,6 +83,50 @@ class Archive:
         return end
 
 
+class Member:
+    """The content of the gzip member from ``start`` up to ``end``, as a file of which one chunk is in memory.
+
+    Opening it inflates it once, to check it and to note where each chunk can be resumed. If a check fails,
+    ``damage`` names it and the content ends there.
+    """
+
+    def __init__(self, archive: Archive, start: int) -> None:
+        self._archive, self._chunk_starts, self._resumptions = archive, [0], []
+        self.start, self.end, self.damage = start, start, None
+        inflater = zlib.decompressobj(GZIP_FORMAT)
+        while not (inflater.eof or self.damage):
+            self._resumptions.append((inflater.copy(), self.end))
+            self.end, self.damage = self._inflate(len(self._resumptions) - 1, inflater, self.end)
+            self._chunk_starts.append(self._chunk_starts[-1] + len(self._chunk))
+
+    def _inflate(self, number: int, inflater, offset: int) -> tuple[int, str | None]:
+        """Load the chunk of this number, and return where it ends in the archive and the damage met, if any."""
+        self._number, self._chunk = number, bytearray()
+        while not inflater.eof and len(self._chunk) < CHUNK_BYTES:
+            if not (data := self._archive.read(offset, STEP_BYTES)):
+                return offset, CUT_OFF
+            try:
+                self._chunk += inflater.decompress(data)
+            except zlib.error:
+                return offset, "broken gzip member"
+            offset += len(data) - len(inflater.unused_data)
+        return offset, None
+
+    def size(self) -> int:
+        return self._chunk_starts[-1]
+
+    def read_at(self, n_bytes: int, offset: int) -> bytes:
+        parts, end = [], min(offset + n_bytes, self.size())
+        while offset < end:
+            number = bisect_right(self._chunk_starts, offset) - 1
+            if number != self._number:
+                inflater, resume_at = self._resumptions[number]
+                self._inflate(number, inflater.copy(), resume_at)
+            parts.append(self._chunk[offset - self._chunk_starts[number] : end - self._chunk_starts[number]])
+            offset += len(parts[-1])
+        return b"".join(parts)
+
+
 def _fields(header: bytes) -> dict[str, str]:
     fields: dict[str, str] = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")[1:]:
@@ -113,6 +161,8 @@ def _record_at(archive: Archive, start: int) -> Record:
     block_start, length = header_end + len(BLANK_LINE), int(fields["content-length"])
     if archive.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong length")
+    if length > MAX_BLOCK_BYTES:
+        raise Damage("oversized record")
     block = archive.read(block_start, length)
     _check_digest(fields.get("warc-block-digest"), block)
     is_http = fields.get("content-type", "").startswith("application/http")
@@ -122,41 +172,56 @@ def _record_at(archive: Archive, start: int) -> Record:
     return Record(start, block_start + length + len(BLANK_LINE), fields, payload)
 
 
-def _member_at(archive: Archive, start: int) -> list[Record | Gap]:
+def _has_block_digest(entry: Record | Gap) -> bool:
+    return isinstance(entry, Record) and entry.fields.get("warc-block-digest", "").lower().partition(":")[0] in DIGESTS
+
+
+def _contents(member: Member) -> Iterator[Record | Gap]:
     """What a gzip member holds, all placed at the bytes of the member."""
-    inflater, inflated, offset = zlib.decompressobj(GZIP_FORMAT), bytearray(), start
-    while not inflater.eof:
-        if not (data := archive.read(offset, STEP_BYTES)):
-            raise Damage("unfinished gzip member")
-        try:
-            inflated += inflater.decompress(data)
-        except zlib.error as error:
-            raise Damage("broken gzip member") from error
-        if len(inflated) > MAX_INFLATED_BYTES:
-            raise Damage("oversized gzip member")
-        offset += len(data)
-    end = offset - len(inflater.unused_data)
-    contents = salvage(Archive(pa.BufferReader(inflated)), inflate=False)
-    return [entry._replace(start=start, end=end) for entry in contents] or [Gap(start, end, "empty gzip member")]
+    entries = salvage(Archive(member), inflate=False) if member.size() else [Gap(0, 0, "empty gzip member")]
+    return (entry._replace(start=member.start, end=member.end) for entry in entries)
 
 
-def salvage(archive: Archive, inflate: bool = True) -> Iterator[Record | Gap]:
-    """The records of a plain or gzipped archive and the gaps between them, which together cover all its bytes.
+def _before_damage(member: Member) -> Iterator[Record]:
+    """The first records of a damaged member, as far as their digests confirm them, placed at its start.
 
-    After a failed check the search goes on from the next byte, because a damaged length cannot be trusted.
+    If the member is complete and no record shows the damage, it may lie in any header, so none is trusted.
     """
-    offset, gap = 0, None
+    if member.damage == CUT_OFF or any(isinstance(entry, Gap) for entry in _contents(member)):
+        yield from (record._replace(end=member.start) for record in takewhile(_has_block_digest, _contents(member)))
+
+
+def _attempts(archive: Archive, inflate: bool) -> Iterator[Record | Gap]:
+    """What each possible start yields. A failed one is a gap up to the next, as its length cannot be trusted."""
+    offset = 0
     while offset < archive.size:
         try:
-            zipped = inflate and archive.read(offset, len(GZIP_MARK)) == GZIP_MARK
-            found = _member_at(archive, offset) if zipped else [_record_at(archive, offset)]
+            if inflate and archive.read(offset, len(GZIP_MARK)) == GZIP_MARK:
+                found = Member(archive, offset)
+                if found.damage:
+                    yield from _before_damage(found)
+                    raise Damage(found.damage)
+                yield from _contents(found)
+            else:
+                yield (found := _record_at(archive, offset))
         except Damage as damage:
-            gap = gap or Gap(offset, archive.size, str(damage))
-            offset = archive.find(POSSIBLE_START, offset + 1, archive.size)
+            yield (found := Gap(offset, archive.find(POSSIBLE_START, offset + 1, archive.size), str(damage)))
+        offset = found.end
+
+
+def salvage(archive: Archive, inflate: bool = True) -> Iterator[Record | Gap]:
+    """The records of an archive and the gaps between them, which together cover all its bytes.
+
+    It may be plain, gzipped record by record or gzipped as a whole; only one record is in memory at a time.
+    """
+    gap = None
+    for entry in _attempts(archive, inflate):
+        if isinstance(entry, Gap):
+            gap = (gap or entry)._replace(end=entry.end)
             continue
         if gap:
-            yield gap._replace(end=offset)
-        yield from found
-        offset, gap = found[-1].end, None
+            yield gap
+        yield entry
+        gap = None
     if gap:
         yield gap

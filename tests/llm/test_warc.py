@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -79,6 +80,42 @@ def test_a_gap_names_the_check_that_failed():
         assert gap == (0, len(damaged), reason) and recovered.payload == b"some text"
 
 
+@pytest.mark.parametrize("damage", [None, "cut off", "overwritten"])
+def test_an_archive_gzipped_whole_keeps_its_records_up_to_the_damage(damage, monkeypatch):
+    for name, n_bytes in {"WINDOW_BYTES": 200, "STEP_BYTES": 37, "CHUNK_BYTES": 500}.items():
+        monkeypatch.setattr(warc_records, name, n_bytes)
+    blocks = [prose(seed, 200).encode() for seed in range(40)]
+    whole = gzip.compress(b"".join(record(*entry) for entry in enumerate(blocks)), mtime=0)
+    half, later = len(whole) // 2, gzip.compress(record(40, b"later"), mtime=0)
+    data = {None: whole, "cut off": whole[:half], "overwritten": whole[:half] + bytes(60) + whole[half + 60 :] + later}
+    entries = salvaged(data[damage])
+    if damage == "overwritten":
+        assert entries.pop().payload == b"later"
+    if damage:
+        assert entries.pop()[:2] == (0, half if damage == "cut off" else len(whole))
+    assert [entry.payload for entry in entries] == blocks[: len(entries)]
+    assert len(entries) in ((18, 19, 20) if damage else (40,))
+
+
+def test_records_of_a_damaged_member_need_a_digest_and_a_place_for_the_damage():
+    records = record(1, b"first") + record(2, b"second")
+    without_digests = gzip.compress(records.replace(b"WARC-Block-Digest", b"Other"))[:-4]
+    assert salvaged(without_digests) == [(0, len(without_digests), "unfinished gzip member")]
+    changed_header = gzip.compress(records.replace(b"2020-", b"2021-"))[:-8] + gzip.compress(records)[-8:]
+    assert salvaged(changed_header) == [(0, len(changed_header), "broken gzip member")]
+
+
+def test_a_large_member_is_never_in_memory_whole(monkeypatch):
+    monkeypatch.setattr(warc_records, "CHUNK_BYTES", 2**20)
+    block = random.Random(0).randbytes(100_000)
+    archive = Archive(pa.BufferReader(gzip.compress(record(1, block) * 400, compresslevel=0)))
+    tracemalloc.start()
+    n_intact = sum(entry.payload == block for entry in warc_records.salvage(archive))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_intact == 400 and peak_bytes < archive.size / 4
+
+
 def test_archives_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     header = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a\r\n b>\r\nWARC-Date: 2020\r\nContent-Length: 4\r\n"
