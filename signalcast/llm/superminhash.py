@@ -14,6 +14,8 @@ INCREMENT, FIRST_FACTOR, SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9,
 
 FRACTION_BITS = 40
 UNFILLED = np.iinfo(np.uint64).max
+# Up to this rank, retracing a shuffle's earlier steps costs less than writing out its slots.
+RETRACED_RANKS = 24
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -47,6 +49,45 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]]) for values in ordered]
 
 
+class Shuffles:
+    """One Fisher-Yates shuffle of ``size`` slots per element, all advanced a rank at a time.
+
+    The first ranks only remember their picks. A table of all slots is written out for the elements that get past
+    them, which are those of small sets, so a long text takes a byte per shingle instead of ``size``.
+    """
+
+    def __init__(self, size: int) -> None:
+        self._slots = np.arange(size, dtype=np.min_scalar_type(size - 1))
+        self._picks: list[np.ndarray] = []
+        self._table = self._starts = None
+
+    def draw(self, rank: int, picks: np.ndarray) -> np.ndarray:
+        """The slots at the places ``picks``, each of which is replaced by the slot at place ``rank``."""
+        if rank < RETRACED_RANKS:
+            self._picks.append(picks.astype(self._slots.dtype))
+            slots = self._picks[rank].copy()
+            for earlier in reversed(range(rank)):
+                slots[slots == self._picks[earlier]] = earlier
+            return slots
+        if self._table is None:
+            self._table, self._starts = np.tile(self._slots, len(picks)), np.arange(len(picks)) * len(self._slots)
+            for earlier, picked in enumerate(self._picks):
+                self._replace(earlier, picked)
+        return self._replace(rank, picks)
+
+    def _replace(self, rank: int, picks: np.ndarray) -> np.ndarray:
+        slots = self._table[self._starts + picks]
+        self._table[self._starts + picks] = self._table[self._starts + rank]
+        return slots
+
+    def keep(self, going_on: np.ndarray) -> None:
+        """Forget the elements that are not ``going_on``."""
+        if self._table is None:
+            self._picks = [picked[going_on] for picked in self._picks]
+        else:
+            self._starts = self._starts[going_on]
+
+
 def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     """One signature of ``size`` values per set. Two sets agree in a value with their Jaccard similarity as chance.
 
@@ -58,22 +99,19 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     n_elements = np.array([len(members) for members in sets])
     elements, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), n_elements)
     values = np.full((len(sets), size), UNFILLED, np.uint64)
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(elements))
-    shuffle_starts, unfinished = np.arange(len(elements)) * size, n_elements > 0
+    shuffles, unfinished = Shuffles(size), n_elements > 0
     for rank in range(size):
-        if not unfinished.any():
+        if not len(elements):
             break
         random = _scrambled(elements + np.uint64((rank + 1) * INCREMENT % 2**64))
-        # One step of a Fisher-Yates shuffle.
         picks = rank + ((random >> FRACTION_BITS).view(np.int64) * (size - rank) >> (64 - FRACTION_BITS))
-        slots = shuffles[shuffle_starts + picks]
-        shuffles[shuffle_starts + picks] = shuffles[shuffle_starts + rank]
         offers = np.uint64(rank << FRACTION_BITS) | random & np.uint64(2**FRACTION_BITS - 1)
-        np.minimum.at(values.reshape(-1), owners * size + slots, offers)
+        np.minimum.at(values.reshape(-1), owners * size + shuffles.draw(rank, picks), offers)
 
         unfinished[unfinished] = values[unfinished].max(axis=1) == UNFILLED
-        going_on = unfinished[owners]
-        elements, owners, shuffle_starts = elements[going_on], owners[going_on], shuffle_starts[going_on]
+        if not (going_on := unfinished[owners]).all():
+            elements, owners = elements[going_on], owners[going_on]
+            shuffles.keep(going_on)
     return values
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -38,7 +39,9 @@ def edited(text: str, n_edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-def test_stopping_early_gives_the_signature_of_all_ranks():
+@pytest.mark.parametrize("retraced_ranks", [0, 1, 5, 24])
+def test_stopping_early_gives_the_signature_of_all_ranks(retraced_ranks, monkeypatch):
+    monkeypatch.setattr(superminhash, "RETRACED_RANKS", retraced_ranks)
     size, chance = 24, np.random.default_rng(0)
     sets = [chance.integers(0, 2**64, count, np.uint64) for count in (1, 0, 3, 20, 300)]
     for members, signature in zip(sets, superminhash.signatures(sets, size)):
@@ -53,6 +56,15 @@ def test_stopping_early_gives_the_signature_of_all_ranks():
         assert signature.tolist() == expected
 
 
+def test_a_long_text_needs_no_table_of_slots():
+    sets = [np.arange(200_000, dtype=np.uint64), np.arange(1, dtype=np.uint64)]
+    tracemalloc.start()
+    superminhash.signatures(sets, 256)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 100 * len(sets[0])
+
+
 def test_estimates_are_unbiased_and_vary_less_than_minhash():
     unions = np.random.default_rng(0).integers(0, 2**64, (1500, 40), np.uint64)
     one, other = (superminhash.signatures(list(part), 128) for part in (unions[:, :30], unions[:, 10:]))
