@@ -131,7 +131,8 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     paired = laid_out.join(sets, "doc_id").withColumn("partner", F.explode(partners))
     tiled = paired.withColumns({"low_block": F.least(block, "partner"), "high_block": F.greatest(block, "partner")})
     tiles = tiled.select(*TILE, "component", "probe", "shingles").repartition(*TILE).sortWithinPartitions(*TILE)
-    return map_batches(tiles, partial(_confirm_tiles, percent), LINKS)
+    # Unstaged, comparing and the union-find after it would each keep a Python worker busy in the same task.
+    return stage(map_batches(tiles, partial(_confirm_tiles, percent), LINKS), "links")
 
 
 def _smallest_where_shared(rows: DataFrame, key: str, name: str) -> DataFrame:
