@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalcast.llm.frames import keep_once, look_up, stage
+from signalcast.llm.frames import keep_once, look_up, stage, unused_name
 from signalcast.llm.ranges import Ranges
 from signalcast.llm.text import collapse_space
 
@@ -19,9 +19,7 @@ def _range_partitioned(docs: DataFrame) -> DataFrame:
     A splitter holds only the first bytes of a text, which bounds the sample. It cuts a mass of texts that begin
     alike by a checksum of the rest, and a mass of copies by id, so neither ends up in one task.
     """
-    content = docs.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", collapse_space("text").cast("binary").alias("content")
-    )
+    content = docs.select("doc_id", collapse_space("text").cast("binary").alias("content"))
     keyed = content.withColumns({"head": F.substring("content", 1, SPLITTER_BYTES), "rest": F.xxhash64("content")})
     ranges = Ranges.sample(keyed, ["head", "rest", "doc_id"])
     below, above = (F.get(ranges.splitters, F.col("range") + side)["rest"] for side in (-1, 0))
@@ -31,7 +29,7 @@ def _range_partitioned(docs: DataFrame) -> DataFrame:
 
 def _runs(dealt: DataFrame) -> DataFrame:
     """Sort each range, spilling as needed, and start a run wherever a text differs from the one before it."""
-    in_order = Window.partitionBy("range").orderBy("content", "doc_id")
+    in_order = Window.partitionBy("range").orderBy("content", F.asc_nulls_last("doc_id"))
     compared = dealt.withColumn("starts", ~F.col("content").eqNullSafe(F.lag("content").over(in_order)))
     start = F.when(F.col("starts"), F.struct(F.col("doc_id"), F.sha2("content", 256).alias("digest")))
     led = compared.select(
@@ -49,8 +47,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     Texts are equal if they are the same, over their whole length, once each run of white space is one space. The
     smallest id of a group stays. Null and empty texts are one group. Repeated rows each count in ``group_size``
-    and get the same verdict. A row without an id is not compared and gets no row. Other columns are ignored, and
-    no documents give no rows.
+    and get the same verdict. A missing id ranks after all others, so ``keep_id`` is null only where no row of the
+    group has one. Other columns are ignored, and no documents give no rows.
     """
     runs = stage(_runs(_range_partitioned(docs)), "sorted-runs")
     # A text has at most one run per range, which bounds this window.
@@ -64,11 +62,19 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("total", "run_size").alias("group_size"),
-        (F.col("doc_id") == keep_id).alias("kept"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
     )
 
 
+def _kept_contents(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row for each id and text that stays."""
+    digest = unused_name(rows, "digest")
+    staying = verdicts.filter("kept").select("doc_id", F.col("text_sha256").alias(digest)).distinct()
+    different = rows.withColumn(digest, F.sha2(collapse_space("text"), 256)).dropDuplicates(["doc_id", digest])
+    return look_up(different, stage(staying, "kept-contents"), ["doc_id", digest], spread_by=digest).drop(digest)
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One row of each group of ``find_copies``, with all its columns. Rows without an id stay."""
-    return keep_once(docs, find_copies(docs))
+    """Exactly one row of each group of ``find_copies``, with all its columns, also where ids repeat or are missing."""
+    return keep_once(docs, find_copies(docs), _kept_contents)

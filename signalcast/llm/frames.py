@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +78,17 @@ def filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if can_broadcast(ids) else ids, F.col("doc_id") == F.col(name), how)
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_once(docs: DataFrame, verdicts: DataFrame, settle: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Apply the ``kept`` flags of a deduplication to ``docs``, whose columns stay as they are.
 
-    Of rows that repeat both id and text, one stays. Rows without an id have no verdict and all stay.
+    An id does not tell apart the rows that share it, or those that have none. Unless all of them go, ``settle`` gets
+    such rows and their verdicts, and returns the rows that stay.
     """
+    no_id = F.col("doc_id").isNull()
     per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
-    exceptions = stage(per_id.filter(~F.col("kept") | (F.col("n_rows") > 1)), "dropped-ids")
-    single, repeated = filter_by_id(docs, exceptions, "anti"), exceptions.filter("kept")
-    if repeated.isEmpty():
+    exceptions = stage(per_id.filter(~F.col("kept") | (F.col("n_rows") > 1) | no_id), "dropped-ids")
+    single, shared = filter_by_id(docs.filter(~no_id), exceptions, "anti"), exceptions.filter("kept")
+    if shared.isEmpty():
         return single
-    return single.union(filter_by_id(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
+    unclear = (filter_by_id(rows, shared, "semi").union(rows.filter(no_id)) for rows in (docs, verdicts))
+    return single.union(settle(*unclear))

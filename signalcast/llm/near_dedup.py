@@ -197,21 +197,22 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Whole texts are compared, with A-Z in lower case, and a pair exactly at the threshold is linked. A text with
     fewer words than a shingle is one shingle. Null texts and texts without words are linked with nothing. Rows
-    that share an id each get a row, in the same component. A row without an id is not compared and gets no row.
-    Other columns are ignored, and no documents give no rows.
+    that share an id each get a row, in the same component. A row without an id is linked with nothing: it is kept,
+    and its ``component_id`` is null. Other columns are ignored, and no documents give no rows.
     """
-    texts = id_and_text(docs).filter(F.col("doc_id").isNotNull())
+    texts = id_and_text(docs)
     sketches = stage(map_batches(texts, partial(_sketch, similarity), SKETCHES), "sketches")
     twins = _smallest_where_shared(sketches.filter(F.col("n_shingles") > 0), "fingerprint", "representative")
     classes = look_up(sketches, twins, ["fingerprint"], spread_by="doc_id", how="left")
-    classes = classes.withColumn("representative", F.coalesce("representative", "doc_id"))
+    representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("representative", "doc_id"))
+    classes = classes.withColumn("representative", representative)
 
     components = _components(texts, classes.filter(F.col("doc_id") == F.col("representative")), similarity)
     grouped = _with_component(classes, "representative", components)
-    kept = F.col("doc_id") == F.col("component")
+    kept = F.col("doc_id").eqNullSafe(F.col("component"))
     return grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row with the smallest id of each component, with all its columns. Rows without an id stay."""
-    return keep_once(docs, find_near_copies(docs, similarity))
+    """The rows that ``find_near_copies`` keeps, with all their columns. Of those with equal id and text, one stays."""
+    return keep_once(docs, find_near_copies(docs, similarity), lambda rows, _: rows.dropDuplicates(["doc_id", "text"]))

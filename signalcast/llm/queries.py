@@ -41,9 +41,8 @@ FROM payloads
 """
 EXACT_COPIES_SQL = r"""
 SELECT doc_id, min(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
-       doc_id = min(doc_id) OVER same_text AS kept, sha256(content) AS text_sha256
+       doc_id IS NOT DISTINCT FROM min(doc_id) OVER same_text AS kept, sha256(content) AS text_sha256
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
-WHERE doc_id IS NOT NULL
 WINDOW same_text AS (PARTITION BY content)
 """
 

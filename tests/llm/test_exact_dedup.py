@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from signalcast.llm import exact_dedup, queries
 from tests.building import tuples
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_DOCUMENTS, document, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, document, documents, prose, with_clashing_columns, words_of
 
 HEADING = prose(0, 30)
 CROWDED = [document(doc_id, HEADING + ("" if doc_id % 2 else str(doc_id % 300))) for doc_id in range(10, 2000)]
+UNCLEAR_IDS = [
+    *(document(20, text) for text in ("one", "first text", "first  text", "second text")),
+    *(document(None, text) for text in ("second text", "no id", "no\tid") for _ in range(10)),
+]
 
 
 def stated(docs) -> pa.Table:
@@ -24,7 +28,7 @@ def test_sample_data_gives_the_rows_of_the_statement(spark, medium_dir):
     assert_same_rows(queries.exact_copies(spark, medium_dir), stated(queries.load(spark, medium_dir, "documents")))
 
 
-@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, CROWDED, []], ids=["odd", "crowded", "empty"])
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS + UNCLEAR_IDS, CROWDED, []], ids=["odd", "crowded", "empty"])
 def test_hand_made_rows_give_the_rows_of_the_statement(spark, rows):
     docs = documents(spark, rows)
     assert_same_rows(exact_dedup.find_copies(with_clashing_columns(docs)), stated(docs))
@@ -47,8 +51,10 @@ def test_colliding_checksums_change_nothing(spark, monkeypatch):
     assert_same_rows(exact_dedup.find_copies(docs), stated(docs))
 
 
-def test_the_filter_keeps_one_of_repeated_rows_and_all_without_an_id(spark, nothing_broadcast):
-    docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
+def test_the_filter_keeps_one_row_of_each_text(spark, nothing_broadcast):
+    docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS + UNCLEAR_IDS))
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, None, -6, 1, 3, 4, 5, 7, 2**63 - 1]
+    found = [(doc_id, words_of(text)) for doc_id, text in tuples(kept, "doc_id", "text")]
+    assert [doc_id for doc_id, _ in found] == [None, None, -6, 1, 3, 4, 5, 7, 20, 20, 2**63 - 1]
+    assert found[1] == (None, ["no", "id"]) and found[8:10] == [(20, ["first", "text"]), (20, ["second", "text"])]

@@ -29,7 +29,8 @@ def by_all_pairs(rows: list[tuple], similarity: Similarity) -> list[tuple]:
         if common and 100 * common >= similarity.percent * (len(mine) + len(theirs) - common):
             stays, goes = sorted((label[one], label[other]))
             label = {doc_id: stays if current == goes else current for doc_id, current in label.items()}
-    return sorted((doc_id, len(members), label[doc_id], label[doc_id] == doc_id) for doc_id, members in sets)
+    named = sorted((doc_id, len(members), label[doc_id], label[doc_id] == doc_id) for doc_id, members in sets)
+    return sorted((None, len(shingles(text)), None, True) for doc_id, text, *_ in rows if doc_id is None) + named
 
 
 def edited(text: str, n_edits: int, chance: random.Random) -> str:
@@ -88,6 +89,7 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     # 17 of 20 shingles is exactly 85 percent; 16 of 19 is just below.
     texts = [words, words[:19], words[::-1][:21], words[::-1][:18], ["ONE"], ["one", "one"], ["É"], ["é"]]
     rows = ODD_DOCUMENTS + [document(doc_id, " ".join(text)) for doc_id, text in enumerate(texts, 100)]
+    rows.append(document(None, "one"))
     found = tuples(near_dedup.find_near_copies(with_clashing_columns(documents(spark, rows)), THREE_WORDS))
     assert found == by_all_pairs(rows, THREE_WORDS)
     assert [(row[0], row[2]) for row in found if not row[3]] == [(8, 7), (101, 100), (104, 4)]

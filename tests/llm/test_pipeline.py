@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.columns == columns
         ids.append(Counter(row[0] for row in tuples(docs, "doc_id")))
     assert ids[0] - ids[1] == Counter(range(200, 220))
-    assert ids[1] - ids[2] == Counter([2, 7, 8, 300])
+    assert ids[1] - ids[2] == Counter([None, 2, 7, 8, 300])
     assert ids[2] - ids[3] == Counter([301])
     assert set(ids[4]) <= set(ids[3]) and {ids[4][row[0]] for row in clean if row[3] == "books"} == {3}
 
