@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of equal texts, and one of repeated rows. Rows without an id stay."""
+    """Keep one row of equal texts, that with the smallest id. A missing id ranks last."""
     return exact_dedup.drop_copies(docs)
 
 
