@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from signalcast.functions.arrays import constant
 from signalcast.storage.workspace import new_folder
 
 BROADCAST_BYTES = 16 * 2**20
 ROW_OVERHEAD_BYTES = 32
+# Parts land in partitions by chance, so they are smaller than an even partition.
+PARTS_PER_PARTITION = 4
+MAX_PARTS = 2**14
+SLOTS_PER_PART = 8
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,17 +59,32 @@ def can_broadcast(table: DataFrame) -> bool:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Add the other columns of ``table``, a staged table with one row per key. Null keys match each other.
 
-    A table too large to broadcast is joined with a salt from the column ``spread_by``, which deals a hot key over
-    all partitions. Each of its rows is copied only for the salts that its key really has.
+    If the table is too large to broadcast, each side is shuffled once. A salt from the column ``spread_by`` then
+    cuts hot keys into parts, and only their rows of the table are copied.
     """
     if can_broadcast(table):
         return _join_null_safe(rows, F.broadcast(table), keys, how)
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
-    copies = _join_null_safe(salted.select(*keys, salt).distinct(), table, keys, "inner")
+    salt, n_salts = unused_name(rows, "salt"), _salts_needed(rows, keys)
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), n_salts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join_null_safe(salted, copies, [*keys, salt], how).drop(salt)
 
 
+def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut a key, from a count of all ``rows`` by a bounded number of hash slots.
+
+    As there are many more slots than parts, ordinary keys stay whole, and few of them share a slot with a hot one.
+    """
+    n_parts = min(PARTS_PER_PARTITION * shuffle_partitions(rows), MAX_PARTS)
+    n_slots = SLOTS_PER_PART * n_parts
+    # Equal numbers of different types hash differently.
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    slot = F.pmod(F.xxhash64(*typed), n_slots).cast("int")
+    counts = dict(rows.groupBy(slot.alias("slot")).count().collect())
+    part_rows = sum(counts.values()) // n_parts + 1
+    return F.get(constant([counts.get(number, 0) // part_rows + 1 for number in range(n_slots)], "array<int>"), slot)
+
+
 def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: unused_name(rows, f"matched_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -21,6 +21,16 @@ def test_a_table_too_large_to_broadcast_is_joined_with_the_hot_key_spread(spark,
     assert largest_partition(joined) < 1600
 
 
+def test_a_large_table_is_joined_with_one_shuffle_a_side_whatever_its_key_type(spark, nothing_broadcast, capsys):
+    rows = spark.range(3000).selectExpr("id", "int(if(id % 3 = 0, 1, id)) AS key")
+    table = spark.range(1, 3000).union(spark.range(2**40, 2**40 + 1)).selectExpr("id AS key", "-id AS value")
+    joined = look_up(rows, table, ["key"], spread_by="id")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert tuples(joined) == [(number, key, -key) for number, key in tuples(rows)]
+    assert tuples(look_up(rows.limit(0), table, ["key"], spread_by="id")) == []
+
+
 def test_positions_follow_the_order_and_no_task_gets_a_hot_value_whole(spark):
     rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 4 = 0 THEN id % 7 END AS key")
     numbered = with_position(rows, ["key", "id"])
