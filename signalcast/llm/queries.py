@@ -20,6 +20,7 @@ from signalcast.llm import (
 from signalcast.llm.text import or_empty
 from signalcast.llm.tokenizing import Vocabulary
 from signalcast.sources.tables import table_path
+from signalcast.storage import files
 from signalcast.storage.workspace import new_folder
 
 N_SHARDS = 40
@@ -51,6 +52,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def load_texts(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """Load a table for costly work on each row. A lone file with too few row groups is dealt out to all cores."""
+    rows, cores = load(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    is_lone_file = files.is_file(spark, table_path(data_dir, table))
+    if is_lone_file and rows.select(F.spark_partition_id()).distinct().count() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def is_held_out() -> Column:
     """Marks the quarter of all documents whose labels are kept for testing the classifier."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -63,7 +73,7 @@ def trained_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> q
 
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the thresholds of its language and source."""
-    return quality_rules.judge(load(spark, data_dir, "documents"))
+    return quality_rules.judge(load_texts(spark, data_dir))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +99,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document a mix takes that weighs the sources 1, 2, 3 in turn."""
-    sizes = mixing.document_sizes(load(spark, data_dir, "documents"))
+    sizes = mixing.document_sizes(load_texts(spark, data_dir))
     return mixing.plan_mix(sizes, mixing.cycling_weights(sizes)).report(sizes)
 
 
@@ -101,7 +111,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85 percent of their three-word shingles."""
     similarity = near_dedup.Similarity(shingle_words=3, percent=85)
-    return near_dedup.find_near_copies(load(spark, data_dir, "documents"), similarity)
+    return near_dedup.find_near_copies(load_texts(spark, data_dir), similarity)
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +131,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality rules from the labels, and score every document with them."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_texts(spark, data_dir)
     scored = trained_classifier(spark, docs, data_dir).score(docs)
     predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -129,4 +139,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, without its site's template."""
-    return site_templates.extract_main_text(load(spark, data_dir, "pages"))
+    return site_templates.extract_main_text(load_texts(spark, data_dir, "pages"))
