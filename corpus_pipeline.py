@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalcast import build_session
 from signalcast.llm import exact_dedup, mixing, near_dedup, packing
 from signalcast.llm.frames import stage
-from signalcast.llm.queries import load, trained_classifier
+from signalcast.llm.queries import load_texts, trained_classifier
 from signalcast.llm.tokenizing import Vocabulary
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; each is written as Parquet and read back by the next."""
-    docs = load(spark, sf_dir, "documents")
+    docs = load_texts(spark, sf_dir)
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
