@@ -110,6 +110,38 @@ def test_the_model_does_not_depend_on_how_the_work_is_spread(spark, fit, monkeyp
     assert spread.history.rounds == fit.history.rounds
 
 
+def with_shared_signal(spark, tickers: str) -> Signals:
+    """Signal ``a`` is the same for all tickers but ``B``, and ``C`` starts late, so that its first lags are 0."""
+    copies = examples(spark, 3, "A").rows.withColumn("ticker", F.explode(F.lit(sorted(set(tickers) - {"B"}))))
+    own = F.pmod(F.xxhash64("ticker", "hour_ts"), F.lit(9)).cast("double")
+    rows = copies.withColumn("signals", F.array(F.col("signals")[0], own, F.lit(0.0)))
+    rows = rows.where("ticker != 'C' OR hour_ts >= '2019-01-05'").union(examples(spark, 3, "B").rows)
+    return Signals(rows, ("ticker",), ("a", "b", "flat"), LAGS, frozenset(["a", "flat"]))
+
+
+@pytest.mark.parametrize("subtree_bytes", [0, 8_000, tasks.SUBTREE_BYTES])
+def test_naming_shared_signals_does_not_change_the_model(spark, subtree_bytes):
+    signals, params = with_shared_signal(spark, "ABCDE"), replace(PARAMS, max_rounds=3)
+    plain = boosting.fit(replace(signals, shared=frozenset()), 3, params, n_tasks=1)
+    pooled = boosting.fit(signals, 3, params, 2, subtree_bytes)
+    assert pooled.model.nodes.equals(plain.model.nodes)
+    assert pooled.history.rounds == plain.history.rounds
+
+
+def test_shared_signals_are_sent_once_so_that_a_round_needs_fewer_scans(spark, monkeypatch):
+    scan, scanned_rounds = boosting._scan, []
+
+    def counted_scan(*arguments):
+        scanned_rounds.append(arguments[-1].number)
+        return scan(*arguments)
+
+    monkeypatch.setattr(boosting, "_scan", counted_scan)
+    signals = replace(with_shared_signal(spark, "ABCDEFGHIJKL"), lags=24)
+    # All 72 features of the 7,704 train rows would take 555 kB.
+    boosting.fit(signals, 3, replace(PARAMS, max_rounds=2, row_share=1, feature_share=1), 1, 450_000)
+    assert scanned_rounds == [1, 2, 3]
+
+
 def test_held_out_rows_are_never_fitted(spark, fit):
     assert boosting.fit(examples(spark, 3, spoil_held_out=True), 3, PARAMS).model.nodes.equals(fit.model.nodes)
 
