@@ -65,5 +65,7 @@ def features_from_files(
     volume = saved.read_volume_csv(spark, f"{output}/{VOLUME}")
     sources = signals.MovementSources(scores, None, volume, inputs.max_signals)
     joined = signals.movement_signals(prices.label_hours(bars, period, threshold), sources, period)
-    features = joined.lag_features().drop(signals.RETURN_SIGNAL)
+    # Few bars become many wide rows, so tasks that Spark sized by their input would be far too few.
+    segments = joined.segments(spark.sparkContext.defaultParallelism)
+    features = joined.lag_features(segments).drop(signals.RETURN_SIGNAL)
     return sinks.save(features.withMetadata("features", {"names": joined.feature_names}), output, "features")

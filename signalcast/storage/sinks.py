@@ -59,11 +59,20 @@ def sorted_writer(spread: DataFrame, folder: str, *order: str) -> DataFrameWrite
     return spread.sortWithinPartitions(folder, *order).write.partitionBy(folder)
 
 
+def _one_task_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Gather each folder's rows in one task, so that they become one file.
+
+    Spark drops a shuffle by columns on which a join before it is planned to shuffle, and may then broadcast that
+    join, which leaves the rows scattered. A shuffle by the columns' hash is never dropped.
+    """
+    return rows.repartition(F.xxhash64(*folders))
+
+
 def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[str]) -> None:
     """One headed CSV file per owner, hour first. An owner has one row per hour, which bounds its file."""
     values = [column for column in rows.columns if column not in (*owners, "hour_ts")]
     table = rows.select(*owners, F.col("hour_ts").alias(HOUR_HEADER), *values)
-    writer = table.repartition(*owners).sortWithinPartitions(*owners, HOUR_HEADER).write.partitionBy(*owners)
+    writer = _one_task_per_folder(table, owners).sortWithinPartitions(*owners, HOUR_HEADER).write.partitionBy(*owners)
     path = result_path(rows.sparkSession, output, name)
     writer.csv(path, header=True, timestampFormat=CSV_TIME_FORMAT)
 
@@ -85,7 +94,7 @@ def write_wide_csv(
     heads = body.select(*folders).distinct().join(headers, owners[0]).select(*folders, header_line.alias("line"))
     lines = body.unionByName(heads, allowMissingColumns=True)
 
-    in_file_order = lines.repartition(*folders).sortWithinPartitions(*folders, "hour_ts")
+    in_file_order = _one_task_per_folder(lines, folders).sortWithinPartitions(*folders, "hour_ts")
     writer = in_file_order.select(*folders, "line").write.partitionBy(*folders)
     writer.options(**VERBATIM_LINES).csv(result_path(aligned.sparkSession, output, name))
 

@@ -7,11 +7,15 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalcast.period import Period
 from signalcast.plans.file_chain import FileNames, features_from_files
+from signalcast.plans.interest import INTEREST_SCORES, write_scores
 from signalcast.sources.inputs import Inputs
-from tests.building import at, tuples, write_files
+from signalcast.sources.saved import read_scores_csv
+from signalcast.storage import sinks
+from tests.building import at, csv_rows, tuples, write_files
 from tests.comparing import assert_same_rows
 from tests.samples import CLOSED, ORDER_HEADER, PRICE_HEADER
 
@@ -63,3 +67,36 @@ def test_single_saved_files_of_any_name_load_with_their_owner(spark, raw, chain,
     for unclear, option in ((renamed, "as_pair"), (replace(saved, as_geo=None), "as_geo"), (raw, "as_geo")):
         with pytest.raises(ValueError, match=option):
             features_of(spark, unclear)
+
+
+def test_a_region_gets_one_headed_file_however_many_tasks_hold_its_hours(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # As with large tables, joins are planned as shuffles and turn into broadcasts only while they run.
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    series = spark.range(96).select(
+        F.explode(F.lit(["GB", "US"])).alias("geo"),
+        F.lit("Snow").alias("keyword"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("hour_ts"),
+        F.col("id").cast("int").alias("interest"),
+        F.col("id").alias("load_order"),
+    )
+    daily = series.withColumn("day_date", F.to_date("hour_ts")).drop("hour_ts")
+    scores = write_scores(series, daily, str(tmp_path), "scores.csv")
+
+    written = sorted(f"{path.parent.name}/{path.name}" for path in tmp_path.rglob("*.csv"))
+    assert written == ["geo=GB/scores.csv", "geo=US/scores.csv"]
+    reloaded = read_scores_csv(spark, f"{tmp_path}/{INTEREST_SCORES}")
+    assert_same_rows(reloaded, scores.select(*reloaded.columns))
+
+
+def test_a_join_that_turns_into_a_broadcast_does_not_scatter_a_wide_file(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    geo = (F.col("id") % 2).cast("string").alias("geo")
+    headers = spark.range(2).select(geo, F.array(F.lit("Snow")).alias("names"))
+    hours = spark.range(400).select(geo, F.timestamp_seconds("id").alias("hour_ts"), F.array("id").alias("values"))
+    sinks.write_wide_csv(hours.join(headers, "geo"), headers, str(tmp_path), "wide", ["geo"], monthly=False)
+    header, *lines = csv_rows(tmp_path / "wide" / "geo=0")
+    assert header == ["hour", "Snow"] and len(lines) == 200
