@@ -11,6 +11,7 @@ so the boosting loop is written here as Spark jobs:
    once per hour, not once per series and hour.
 4. Every round has fresh gradients. The scan for its roots adds the latest trees to the stored margins and measures
    the model as well. Every few rounds the margins are checkpointed, so a lost executor costs one task.
+5. Shuffle files and checkpoints are freed as soon as they are used up, so disk use does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from signalcast.operators import metrics
 from signalcast.operators.lags import Signals
 from signalcast.operators.rows import small_table
 from signalcast.session import run_together
-from signalcast.storage.workspace import materialize
+from signalcast.storage.workspace import LatestVersion, collect_and_free, materialize_and_free
 
 # Every task sends a histogram per node, so tasks get many hours; but a task's hours must fit its memory.
 MIN_HOURS_PER_TASK = 2_000
@@ -112,7 +113,7 @@ def _scan(n_tasks: int, n_hours: int, encoded: DataFrame, current: tasks.Round)
     measured = []
     if current.measuring and current.problem.params.metric == AUC and n_hours > metrics.UNSLICED_ROWS:
         areas = metrics.roc_auc(encoded.mapInArrow(current.cases, tasks.CASE_SCHEMA), ["held_out"])
-        by_split = dict(areas.select("held_out", "auc").collect())
+        by_split = dict(collect_and_free(areas.select("held_out", "auc")))
         measured, current.measuring = [{"metrics": [by_split.get(0), by_split.get(1)]}], False
 
     parts, n_slots = encoded.mapInArrow(current.parts, tasks.PART_SCHEMA), len(current.open_nodes)
@@ -125,11 +126,12 @@ def _scan(n_tasks: int, n_hours: int, encoded: DataFrame, current: tasks.Round)
         parts = gathered.mapInArrow(tasks.merge_parts, tasks.PART_SCHEMA)
         sender = F.floor(F.spark_partition_id() / n_deciders).cast("int")
     by_slot = parts.repartitionById(n_deciders, "slot").sortWithinPartitions("slot")
-    return measured + [row.asDict() for row in by_slot.mapInArrow(current.findings, tasks.FINDING_SCHEMA).collect()]
+    findings = collect_and_free(by_slot.mapInArrow(current.findings, tasks.FINDING_SCHEMA))
+    return measured + [row.asDict() for row in findings]
 
 
-def _advance(encoded: DataFrame, current: tasks.Round) -> DataFrame:
-    return materialize(encoded.mapInArrow(current.advance, tasks.ENCODED_SCHEMA))
+def _advance(state: LatestVersion, encoded: DataFrame, current: tasks.Round) -> DataFrame:
+    return state.store(encoded.mapInArrow(current.advance, tasks.ENCODED_SCHEMA))
 
 
 def fit(
@@ -149,7 +151,8 @@ def fit(
     if params.metric == AUC and n_classes != 2:
         raise ValueError("only a two-class model can stop on its ROC area")
     spark = examples.rows.sparkSession
-    examples = examples.transform(materialize)
+    segments = materialize_and_free(examples.segments())
+    examples = examples.read_from(segments)
 
     weight = F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     totals = F.count("*"), F.sum(weight), F.sum(F.when(F.col("held_out"), weight)), F.max(weight)
@@ -160,9 +163,9 @@ def fit(
     shared = tuple(place for place, name in enumerate(examples.names) if name in examples.shared)
     problem = tasks.Problem(params, n_classes, examples.lags, cuts, subtree_bytes // n_tasks, shared, max_count)
 
-    segments = materialize(examples.segments(n_tasks))
-    encoded = materialize(segments.select(*training_columns(examples)).mapInArrow(problem.encode, tasks.ENCODED_SCHEMA))
-
-    history, nodes = tasks.boost(problem, encoded, partial(_scan, n_tasks, n_hours), _advance, ROUNDS_PER_CHECKPOINT)
+    binned = segments.select(*training_columns(examples)).mapInArrow(problem.encode, tasks.ENCODED_SCHEMA)
+    with LatestVersion(spark) as state:
+        encoded, scan = state.store(binned.repartition(n_tasks)), partial(_scan, n_tasks, n_hours)
+        history, nodes = tasks.boost(problem, encoded, scan, partial(_advance, state), ROUNDS_PER_CHECKPOINT)
     model = Model(examples.names, examples.lags, n_classes, params, nodes)
     return Fit(model, history, n_examples - n_test, n_test, examples, segments)

@@ -97,9 +97,16 @@ class Signals:
             F.concat(F.flatten("entries.signals"), padding).alias("history"),
         )
 
+    def _hours_with(self, segments: DataFrame, name: str, first_lag: int, n_hours: int) -> DataFrame:
+        """The hours of ``segments``, each with the signals of ``n_hours`` from its ``first_lag`` back as ``name``."""
+        hours = segments.select(*self.keys, "history", F.posexplode("hours").alias("age", "hour"))
+        values = F.slice("history", (F.col("age") + first_lag) * len(self.names) + 1, n_hours * len(self.names))
+        return hours.select(*self.keys, "hour.*", values.alias(name))
+
+    def read_from(self, segments: DataFrame) -> Signals:
+        """The same signals, taken from their stored ``segments`` instead of being computed again."""
+        return replace(self, rows=self._hours_with(segments, "signals", 0, 1))
+
     def lag_features(self, segments: DataFrame | None = None) -> DataFrame:
         """The rows, or those of some ``segments``, with ``features`` in place of their own hour's ``signals``."""
-        chosen = self.segments() if segments is None else segments
-        hours = chosen.select(*self.keys, "history", F.posexplode("hours").alias("age", "hour"))
-        features = F.slice("history", (F.col("age") + 1) * len(self.names) + 1, self.n_features)
-        return hours.select(*self.keys, "hour.*", features.alias("features"))
+        return self._hours_with(self.segments() if segments is None else segments, "features", 1, self.lags)

@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +40,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize``, and free the shuffle files at once. Spark would wait for a garbage collection."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return stored
+
+
+def collect_and_free(rows: DataFrame) -> list[Row]:
+    """Collect a small result, and free the shuffle files that led to it."""
+    computed = rows.rdd
+    collected = computed.collect()
+    computed.cleanShuffleDependencies()
+    return collected
+
+
+class LatestVersion:
+    """The state of a loop. Only its latest version takes up room in the shared folder, and none after the loop."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._written = spark, None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove_written()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version. The one before it can no longer be read."""
+        stored = materialize_and_free(rows)
+        self._remove_written()
+        self._written = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        return stored
+
+    def _remove_written(self) -> None:
+        if self._written:
+            folder, self._written = self._spark._jvm.org.apache.hadoop.fs.Path(self._written), None
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

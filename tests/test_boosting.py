@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from signalcast.models.params import AUC, ERROR, BoostingParams
 from signalcast.operators import metrics
 from signalcast.operators.lags import Signals
 from signalcast.period import HOUR
+from signalcast.storage.workspace import shared_folder
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, pairwise_auc
 
@@ -142,6 +144,26 @@ def test_shared_signals_are_sent_once_so_that_a_round_needs_fewer_scans(spark, m
     assert scanned_rounds == [1, 2, 3]
 
 
+def test_the_files_of_a_fit_do_not_pile_up_with_its_rounds(spark, monkeypatch):
+    local_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    roots = [shared_folder(spark), *local_folders]
+
+    def data_files() -> set[str]:
+        found = ((folder, name) for root in roots for folder, _, names in os.walk(root) for name in names)
+        return {f"{folder}/{name}" for folder, name in found if name.startswith("part-") or name.endswith(".data")}
+
+    scan, before, n_files = boosting._scan, data_files(), []
+
+    def counted_scan(*arguments):
+        n_files.append(len(data_files() - before))
+        return scan(*arguments)
+
+    monkeypatch.setattr(boosting, "_scan", counted_scan)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
+    boosting.fit(examples(spark, 3), 3, replace(PARAMS, max_rounds=10, patience=10), n_tasks=2)
+    assert min(n_files[-3:]) <= n_files[0]
+
+
 def test_held_out_rows_are_never_fitted(spark, fit):
     assert boosting.fit(examples(spark, 3, spoil_held_out=True), 3, PARAMS).model.nodes.equals(fit.model.nodes)
 
