@@ -168,6 +168,13 @@ def test_held_out_rows_are_never_fitted(spark, fit):
     assert boosting.fit(examples(spark, 3, spoil_held_out=True), 3, PARAMS).model.nodes.equals(fit.model.nodes)
 
 
+def test_held_out_scores_leave_the_train_segments_unscored(fit):
+    is_needed = F.array_contains("hours.held_out", True)
+    history = F.when(is_needed, F.col("history")).otherwise(F.raise_error("a train segment was scored"))
+    guarded = replace(fit, segments=fit.segments.withColumn("history", history))
+    assert_same_rows(guarded.held_out_scores(), fit.scores().where("held_out"))
+
+
 def test_counted_examples_equal_repeated_ones(spark):
     params, single = replace(PARAMS, max_rounds=3, row_share=1), examples(spark, 2, ["A"])
     repeated = single.transform(lambda rows: rows.union(rows.withColumn("ticker", F.lit("copy"))))
