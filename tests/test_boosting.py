@@ -144,6 +144,33 @@ def test_shared_signals_are_sent_once_so_that_a_round_needs_fewer_scans(spark, m
     assert scanned_rounds == [1, 2, 3]
 
 
+def test_the_lower_levels_of_a_tree_read_only_the_rounds_sample(spark, fit, monkeypatch):
+    frame_type, rounds_read, cached = type(fit.segments), [], []
+    map_in_arrow = frame_type.mapInArrow
+
+    def recorded(rows, step, schema):
+        mapped = map_in_arrow(rows, step, schema)
+        if "margins" in rows.columns:
+            rounds_read.append(step.__self__.number)
+            assert not any(earlier.storageLevel.useMemory for earlier in cached)
+            cached.append(mapped)
+        return mapped
+
+    monkeypatch.setattr(frame_type, "mapInArrow", recorded)
+    level_by_level = boosting.fit(examples(spark, 3), 3, PARAMS, n_tasks=2, subtree_bytes=0)
+    assert rounds_read == [1, 1, 2, 3, 4, 5, 6, 7]
+    assert not any(rows.storageLevel.useMemory for rows in cached)
+    assert level_by_level.model.nodes.equals(fit.model.nodes)
+
+
+@pytest.mark.parametrize("subtree_bytes", [6_000, tasks.SUBTREE_BYTES])
+def test_a_sample_in_many_pieces_gives_the_same_model(spark, fit, monkeypatch, subtree_bytes):
+    monkeypatch.setattr(tasks, "PIECE_BYTES", 1_000)
+    pieced = boosting.fit(examples(spark, 3), 3, PARAMS, 1, subtree_bytes)
+    assert pieced.model.nodes.equals(fit.model.nodes)
+    assert pieced.history.rounds == fit.history.rounds
+
+
 def test_the_files_of_a_fit_do_not_pile_up_with_its_rounds(spark, monkeypatch):
     local_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     roots = [shared_folder(spark), *local_folders]

@@ -170,6 +170,18 @@ def test_the_better_setting_is_chosen_and_saved(spark, market_dir, tmp_path):
     assert report.count() == 4 and Model.load(spark, f"{tmp_path}/movement_model").params.max_depth == 4
 
 
+@pytest.mark.parametrize(("event_threshold", "n_scans"), [(MARKET_MOVEMENT.threshold, 1), (0.5, 2)])
+def test_stages_that_label_alike_share_one_scan_of_the_bars(
+    spark, market_dir, tmp_path, monkeypatch, event_threshold, n_scans
+):
+    read, scans = Inputs.price_bars, []
+    monkeypatch.setattr(Inputs, "price_bars", lambda *arguments: scans.append(arguments) or read(*arguments))
+    candidates = list(map(experiments.Candidate.parse, ["event,only,1,0.5", "movement,only,1,0.5"]))
+    event, inputs = replace(MARKET_EVENT, threshold=event_threshold), Inputs.under(market_dir)
+    report = experiments.compare_settings(spark, inputs, str(tmp_path), candidates, event, MARKET_MOVEMENT)
+    assert (report.count(), len(scans)) == (2, n_scans)
+
+
 def test_a_fold_learns_from_earlier_hours_only_and_is_not_run_twice(spark, market_dir, tmp_path):
     def backtest(inputs: Inputs, output: Path):
         return experiments.walk_forward(spark, inputs, str(output), ["2019-01-21", "2019-02-01"], MARKET_MOVEMENT)
