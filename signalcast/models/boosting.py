@@ -13,6 +13,9 @@ so the boosting loop is written here as Spark jobs:
    the model as well. Every few rounds the margins are checkpointed, so a lost executor costs one task.
 5. Where a round takes several scans, its sample is cached with its gradients, and the lower levels read only that.
 6. Shuffle files, samples and checkpoints are freed once they are used up, so disk use does not grow with the rounds.
+
+Examples that Spark has reduced to less than one subtree task's share, such as counts per hour, take a few
+milliseconds per round. All their rounds run in one job, since a job per round would cost far more than the round.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,6 +175,22 @@ def _advance(state: LatestVersion, encoded: DataFrame, current: tasks.Round) ->
     return state.store(encoded.mapInArrow(current.advance, tasks.ENCODED_SCHEMA))
 
 
+def _is_small(examples: Signals, n_hours: int, subtree_bytes: int) -> bool:
+    """Whether all features of all hours would fit a subtree task."""
+    n_bytes = n_hours * (examples.n_features + WORKING_BYTES_PER_HOUR)
+    return 0 < n_bytes <= subtree_bytes and n_hours <= metrics.UNSLICED_ROWS
+
+
+def _boost_in_one_job(problem: tasks.Problem, binned: DataFrame) -> tuple[tasks.History, pa.Table]:
+    schema = f"{tasks.NODE_SCHEMA}, metrics array<double>"
+    measured = binned.repartition(1).mapInArrow(partial(tasks.measured_nodes, problem), schema).toArrow()
+    by_round = dict(zip(measured["round_no"].to_pylist(), measured["metrics"].to_pylist()))
+    history = tasks.History(problem.params)
+    for round_no in sorted(by_round):
+        history.record(*by_round[round_no])
+    return history, measured.drop_columns("metrics")
+
+
 def fit(
     examples: Signals,
     n_classes: int,
@@ -195,14 +215,18 @@ def fit(
     totals = F.count("*"), F.sum(weight), F.sum(F.when(F.col("held_out"), weight)), F.max(weight)
     sizes, per_signal = examples.rows.agg(*totals).fillna(0), bin_bounds(examples, params.max_bins)
     (n_hours, n_examples, n_test, max_count), bounds = run_together(spark, [sizes.first, per_signal.collect])
-    n_tasks = n_tasks or _task_count(examples, n_hours)
+    in_one_job = not n_tasks and _is_small(examples, n_hours, subtree_bytes)
+    n_tasks = 1 if in_one_job else n_tasks or _task_count(examples, n_hours)
     cuts = tasks.cut_matrix(bounds, len(examples.names), params.max_bins)
     shared = tuple(place for place, name in enumerate(examples.names) if name in examples.shared)
     problem = tasks.Problem(params, n_classes, examples.lags, cuts, subtree_bytes // n_tasks, shared, max_count)
 
     binned = segments.select(*training_columns(examples)).mapInArrow(problem.encode, tasks.ENCODED_SCHEMA)
-    with LatestVersion(spark) as state, _Sample() as sample:
-        encoded, scan = state.store(binned.repartition(n_tasks)), partial(_scan, n_tasks, n_hours, sample)
-        history, nodes = tasks.boost(problem, encoded, scan, partial(_advance, state), ROUNDS_PER_CHECKPOINT)
+    if in_one_job:
+        history, nodes = _boost_in_one_job(problem, binned)
+    else:
+        with LatestVersion(spark) as state, _Sample() as sample:
+            encoded, scan = state.store(binned.repartition(n_tasks)), partial(_scan, n_tasks, n_hours, sample)
+            history, nodes = tasks.boost(problem, encoded, scan, partial(_advance, state), ROUNDS_PER_CHECKPOINT)
     model = Model(examples.names, examples.lags, n_classes, params, nodes)
     return Fit(model, history, n_examples - n_test, n_test, examples, segments)

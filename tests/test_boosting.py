@@ -171,6 +171,16 @@ def test_a_sample_in_many_pieces_gives_the_same_model(spark, fit, monkeypatch, s
     assert pieced.history.rounds == fit.history.rounds
 
 
+@pytest.mark.parametrize(("n_classes", "metric"), [(2, AUC), (3, ERROR)])
+def test_few_hours_need_no_job_per_round_and_give_the_same_model(spark, monkeypatch, n_classes, metric):
+    signals, params = examples(spark, n_classes), replace(PARAMS, metric=metric, max_rounds=50, patience=2)
+    spread = boosting.fit(signals, n_classes, params, n_tasks=2)
+    monkeypatch.setattr(boosting, "_scan", lambda *_: pytest.fail("a round ran as a job of its own"))
+    together = boosting.fit(signals, n_classes, params)
+    assert together.model.nodes.equals(spread.model.nodes)
+    assert tuples(together.history_table()) == tuples(spread.history_table())
+
+
 def test_the_files_of_a_fit_do_not_pile_up_with_its_rounds(spark, monkeypatch):
     local_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     roots = [shared_folder(spark), *local_folders]
