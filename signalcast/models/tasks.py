@@ -35,7 +35,7 @@ CASE_SCHEMA = "held_out double, score double, positives double, negatives double
 NODE_SCHEMA = "round_no bigint, output bigint, node bigint, feature int, threshold double, value double"
 
 # A node whose rows come to no more than this is sent to one task, which finishes its whole subtree.
-SUBTREE_BYTES = 32 * 2**20
+SUBTREE_BYTES = 128 * 2**20
 
 # A task's share of a round's sample is built and read in pieces of about this size.
 PIECE_BYTES = 2 * 2**20
@@ -226,16 +226,20 @@ class _Summary:
         return [_part(self.slot, **_packed(rows)) for rows in self.held] or [_part(self.slot, sums=self.sums.tobytes())]
 
 
-def merge_parts(parts: Batches) -> Iterator[pa.RecordBatch]:
-    """One part for each run of parts with the same slot: histograms are added up, and rows put together."""
+def _merged(parts: Batches) -> Iterator[dict]:
     for slot, run in groupby((part for batch in parts for part in batch.to_pylist()), itemgetter("slot")):
         sums, rows = b"", {name: [] for name in PIECES}
         for part in run:
             if part["sums"]:
                 sums = (np.frombuffer(part["sums"]) + (np.frombuffer(sums) if sums else 0)).tobytes()
-            for name, pieces in rows.items():
-                pieces.append(part[name])
-        yield _part(slot, sums=sums, **{name: b"".join(pieces) for name, pieces in rows.items()})
+            for name in PIECES:
+                rows[name].append(part.pop(name))
+        yield {"slot": slot, "sums": sums, **{name: b"".join(rows.pop(name)) for name in PIECES}}
+
+
+def merge_parts(parts: Batches) -> Iterator[pa.RecordBatch]:
+    """One part for each run of parts with the same slot: histograms are added up, and rows put together."""
+    return (_part(**part) for part in _merged(parts))
 
 
 class Round:
@@ -319,7 +323,7 @@ class Round:
         rows = _pooled(_unpacked(part, features))
         sums = rows.sums(features, params.max_bins)
         if not part["sums"]:
-            return trees.grow_subtree(node, sums, rows, features, params)
+            return trees.grow_subtree(node, sums, rows, np.arange(len(rows.slopes), dtype=np.int32), features, params)
         sums += np.frombuffer(part["sums"], complex).reshape(sums.shape)
         return [trees.best_split(node, sums, features.numbers, params)]
 
@@ -327,7 +331,7 @@ class Round:
         """Decide the slots whose parts arrive here, sorted by slot, one slot at a time."""
         types = [pa.int64()] * 4 + [pa.float64()] * 3 + [pa.list_(pa.float64())]
         schema = pa.schema(zip([*Split._fields, "metrics"], types))
-        for (part,) in (merged.to_pylist() for merged in merge_parts(parts)):
+        for part in _merged(parts):
             if part["slot"] < len(self.open_nodes):
                 found = [split._asdict() for split in self._splits(self.open_nodes[part["slot"]], part)]
             else:

@@ -63,9 +63,8 @@ class Trees:
         places = {0: np.arange(len(rows.slopes))}
         above = {((node + 1) >> steps) - 1 for node in nodes for steps in range(1, (node + 1).bit_length())}
         for node in sorted(above):
-            here = places.pop(node)
-            goes_right = rows.bins_of(self.feature[tree, node], features, here) > int(self.threshold[tree, node])
-            places[2 * node + 1], places[2 * node + 2] = here.compress(~goes_right), here.compress(goes_right)
+            split = self.feature[tree, node], int(self.threshold[tree, node])
+            places[2 * node + 1], places[2 * node + 2] = rows.sides(places.pop(node), *split, features)
         return (rows.take(places[node]) if node else rows for node in nodes)
 
 
@@ -106,17 +105,19 @@ class Rows(NamedTuple):
     moments: np.ndarray
     shared_bins: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> Rows:
-        return self.take(np.flatnonzero(chosen))
-
     def take(self, places: np.ndarray) -> Rows:
         return Rows(self.slopes.take(places), self.bins.take(places, 0), self.moments.take(places), self.shared_bins)
 
-    def bins_of(self, feature: int, features: Features, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def bins_of(self, feature: int, features: Features, places: np.ndarray) -> np.ndarray:
         if feature in features.own:
             return self.bins[:, features.own.searchsorted(feature)][places]
         return self.shared_bins[:, features.shared.searchsorted(feature)].take(self.moments[places])
 
+    def sides(self, places: np.ndarray, feature: int, last_left_bin: int, features: Features) -> list[np.ndarray]:
+        """Those of ``places`` that a split sends to the first child, and those that it sends to the second."""
+        goes_right = self.bins_of(feature, features, places) > last_left_bin
+        return [places.compress(~goes_right), places.compress(goes_right)]
+
     def sums(self, features: Features, max_bins: int) -> np.ndarray:
         """The ``histogram`` over all features. For the shared ones, the rows of a moment count as one."""
         per_moment = np.zeros(len(self.shared_bins), complex)
@@ -222,18 +223,20 @@ def best_split(node: NodeKey, sums: np.ndarray, features: np.ndarray, params: Bo
 
 
 def grow_subtree(
-    node: NodeKey, sums: np.ndarray, rows: Rows, features: Features, params: BoostingParams
+    node: NodeKey, sums: np.ndarray, rows: Rows, places: np.ndarray, features: Features, params: BoostingParams
 ) -> Iterator[Split]:
-    """All splits at and below a node whose rows are at hand. The larger child's histogram is a difference."""
+    """All splits at and below a node that holds the ``rows`` at ``places``.
+
+    The larger child's histogram is a difference, so its rows are neither copied nor summed.
+    """
     split = best_split(node, sums, features.numbers, params)
     yield split
     if split.opens_children(params.max_depth):
-        goes_right = rows.bins_of(split.feature, features) > split.last_left_bin
-        sides = rows.where(~goes_right), rows.where(goes_right)
-        children = sorted(zip(split.children, sides), key=lambda child: len(child[1].slopes))
-        smaller = children[0][1].sums(features, params.max_bins)
-        for (child, child_rows), child_sums in zip(children, (smaller, sums - smaller)):
-            yield from grow_subtree((node[0], child), child_sums, child_rows, features, params)
+        sides = rows.sides(places, split.feature, split.last_left_bin, features)
+        children = sorted(zip(split.children, sides), key=lambda child: len(child[1]))
+        smaller = rows.take(children[0][1]).sums(features, params.max_bins)
+        for (child, child_places), child_sums in zip(children, (smaller, sums - smaller)):
+            yield from grow_subtree((node[0], child), child_sums, rows, child_places, features, params)
 
 
 # Tasks receive this code with their closures, so executors need only NumPy and PyArrow installed.
