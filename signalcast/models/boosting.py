@@ -114,8 +114,11 @@ class Fit:
 
 
 def _task_count(examples: Signals, n_hours: int) -> int:
+    """Enough tasks for the memory and the cores. More tasks than cores come in whole waves, so that none idles."""
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     to_fit_memory = math.ceil(n_hours * (len(examples.names) + WORKING_BYTES_PER_HOUR) / MAX_BYTES_PER_TASK)
+    if to_fit_memory > cores:
+        return math.ceil(to_fit_memory / cores) * cores
     return max(1, min(cores, math.ceil(n_hours / MIN_HOURS_PER_TASK)), to_fit_memory)
 
 

@@ -209,6 +209,13 @@ def test_a_large_lopsided_tree_is_finished_in_one_scan_without_a_copy_of_its_row
     assert peak_bytes < 2.5 * sum(part.nbytes for part in parts)
 
 
+def test_the_tasks_of_a_large_fit_keep_all_cores_busy(spark, fit):
+    cores = spark.sparkContext.defaultParallelism
+    hours_per_task = boosting.MAX_BYTES_PER_TASK // (len(fit.examples.names) + boosting.WORKING_BYTES_PER_HOUR)
+    counts = [boosting._task_count(fit.examples, full * hours_per_task) for full in (cores, cores + 1, 2 * cores)]
+    assert counts == [cores, 2 * cores, 2 * cores]
+
+
 def test_the_files_of_a_fit_do_not_pile_up_with_its_rounds(spark, monkeypatch):
     local_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     roots = [shared_folder(spark), *local_folders]
