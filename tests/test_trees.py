@@ -81,3 +81,15 @@ def test_the_histogram_of_many_rows_has_the_sum_of_every_bin(n_features, max_bin
     bins, weights = random.integers(0, max_bins, (70_000, n_features), np.uint8), random.integers(-9, 9, 70_000)
     expected = [(np.bincount(column, weights, max_bins) * (1 + 2j)).tolist() for column in bins.T]
     assert trees.histogram(bins, weights * (1 + 2j), max_bins).tolist() == expected
+
+
+def test_single_examples_are_shuffled_with_eight_bytes_of_derivatives():
+    parts = pa.Table.from_batches(tasks.Round(PROBLEM, 1, []).parts(PROBLEM.encode(segments().to_batches())))
+    assert {len(part["slopes"]) / len(part["moments"]) for part in parts.to_pylist()} == {8}
+
+
+@pytest.mark.parametrize("count", [15, 16, 17, 999])
+def test_derivatives_lose_no_digit_however_many_examples_an_hour_has(count):
+    problem = replace(PROBLEM, params=replace(PARAMS, row_share=1), max_count=count)
+    widest = tasks.fit_in_task(replace(problem, max_count=2**40), segments(count))
+    assert tasks.fit_in_task(problem, segments(count)).equals(widest)
