rescale_interest_downloads: shuffle hourly rows twice, not six times

Symptom: Rescaling 2.1 million hourly rows (9 MB of Parquet) shuffled 211 MB.
Evidence: Every row moved six times, 25 to 44 MB each: into ranges, into slices, twice more from a checkpoint to meet its slice's link, by hour, and by download.
Fix: Only series too large for a task are sliced and checkpointed. Hours are gathered once by series and day, where the latest is kept and meets its download's factor. Large series still have their repeats collapsed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 495 -> 350 s, shuffle 2.33 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 303 MB; at 6 GB of input CPU 1707 -> 1125 s, shuffle 14.44 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 571 -> 541 MB; with hot keys, at 1 GB of input CPU 419 -> 336 s, shuffle 2.33 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 303 MB.

@@ -6,27 +6,44 @@ rows of one series whose hours follow each other without a step back or a gap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalcast.functions.times import hours
+from signalcast.functions.times import MICROS_PER_HOUR, hours
 from signalcast.operators.interest import SERIES, SERIES_DAY, SERIES_HOUR, readings
-from signalcast.operators.rows import keep_latest, with_slices
+from signalcast.operators.rows import in_large_group, keep_latest, with_slices
 from signalcast.storage.workspace import materialize
 
 SLICE = [*SERIES, "slice_no"]
+DAY = [*SERIES, "day_start"]
 
+# Rows without a time belong to a download too. They are joined to it under a day of their own.
+NO_DAY = -(2**63)
 
-def with_download_id(raw: DataFrame) -> DataFrame:
-    """Add the lowest ``line_id`` of each raw row's download.
 
-    A series is cut into slices of load order, so none is sorted in one task. The run with which a slice begins
-    is then linked to the slices before it, from one summary row each.
-    """
+def _with_start(sliced: DataFrame) -> DataFrame:
+    """Add the slice's ``first_line``, and the ``start`` of each row's run: null for the run that opens the slice."""
     in_order = Window.partitionBy(*SLICE).orderBy("line_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     start = F.when(F.col("hour_ts") != F.lag("hour_ts").over(in_order) + hours(1), F.col("line_id"))
-    sliced = with_slices(raw, SERIES, F.col("line_id")).withColumn("start", start)
-    marked = materialize(sliced.withColumn("start", F.max("start").over(in_order)))
+    return sliced.withColumn("start", start).withColumns(
+        {"start": F.max("start").over(in_order), "first_line": F.min("line_id").over(whole)}
+    )
+
+
+def with_download_id(raw: DataFrame, is_long: Column | None = None) -> DataFrame:
+    """Add the lowest ``line_id`` of each raw row's download.
+
+    A long series, by default one too large for a task, is cut into slices of load order, so it is not sorted in
+    one. The run with which a slice begins is then linked to the slices before it, from one summary row each. Any
+    other series is a single slice and needs no link.
+    """
+    raw = raw.dropna(subset=SERIES)
+    is_long = in_large_group(raw, SERIES) if is_long is None else is_long
+    # With a constant slice number, Spark would finish later sums in the task that sorts, on top of its memory.
+    short = raw.where(~is_long).withColumn("slice_no", F.hash(*SERIES))
+    uncut = _with_start(short).withColumn("opening", F.col("first_line"))
+    marked = materialize(_with_start(with_slices(raw.where(is_long), SERIES, F.col("line_id"))))
 
     slices = marked.groupBy(*SLICE).agg(
         F.min("line_id").alias("first_line"),
@@ -38,7 +55,35 @@ def with_download_id(raw: DataFrame) -> DataFrame:
     continues = F.col("first_hour").eqNullSafe(F.lag("last_hour").over(across) + hours(1))
     opening = F.when(continues, F.lag("last_start").over(across)).otherwise(F.col("first_line"))
     linked = slices.withColumn("opening", opening).select(*SLICE, F.max("opening").over(across).alias("opening"))
-    return marked.join(linked, SLICE).select(*raw.columns, F.coalesce("start", "opening").alias("download_id"))
+    # There are fewer long series, and fewer cuts, than shuffle partitions, so the links are few at any size.
+    cut = marked.join(F.broadcast(linked), SLICE)
+    return uncut.unionByName(cut).select(*raw.columns, F.coalesce("start", "opening").alias("download_id"))
+
+
+def _with_day(hourly: DataFrame) -> DataFrame:
+    """Add ``day_start``, which at most 24 times share: those of one date that lie whole hours apart."""
+    start = F.unix_micros("hour_ts") - F.hour("hour_ts") * MICROS_PER_HOUR
+    return hourly.withColumn("day_start", F.coalesce(start, F.lit(NO_DAY)))
+
+
+def _download_days(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per ``DAY``, the downloads that may hold current values, with their ``last_line`` there and ``scale_factor``."""
+    is_complete = ~F.col("is_partial").eqNullSafe(True)
+    per_day = hourly.groupBy(*DAY, F.to_date("hour_ts").alias("day_date"), "download_id").agg(
+        F.count_if(is_complete).alias("n"),
+        F.sum(F.when(is_complete, F.col("interest"))).alias("own"),
+        F.max("load_order").alias("last_line"),
+        F.expr("bit_or(shiftleft(1, hour(hour_ts)))").alias("hours_held"),
+    )
+    daily_values = keep_latest(daily.select(*SERIES_DAY, "interest", "load_order"), SERIES_DAY)
+    download = Window.partitionBy("download_id")
+    anchored = F.when(F.col("interest").isNotNull(), F.col("own"))
+    factor = F.try_divide(F.sum(F.col("n") * F.col("interest")).over(download), F.sum(anchored).over(download))
+    scaled = per_day.join(daily_values, SERIES_DAY, "left").select(
+        *DAY, "hours_held", "download_id", "last_line", factor.alias("scale_factor")
+    )
+    # Of downloads that hold the same hours, the last supersedes the others, so repeats do not crowd their day.
+    return keep_latest(scaled, [*DAY, "hours_held"], "last_line").drop("hours_held")
 
 
 def rescale(raw_hourly: DataFrame, daily: DataFrame) -> DataFrame:
@@ -47,14 +92,17 @@ def rescale(raw_hourly: DataFrame, daily: DataFrame) -> DataFrame:
     The factor makes a download's complete hours add up to the daily values of their dates. It is null if no such
     hour has a daily value, or if they add up to 0.
     """
-    hourly = readings(with_download_id(raw_hourly))
-    complete = hourly.where(~F.col("is_partial").eqNullSafe(True)).withColumn("day_date", F.to_date("hour_ts"))
-    per_day = complete.groupBy(*SERIES_DAY, "download_id").agg(F.count("*").alias("n"), F.sum("interest").alias("own"))
-    anchors = per_day.join(keep_latest(daily.select(*SERIES_DAY, "interest", "load_order"), SERIES_DAY), SERIES_DAY)
-    factor = F.try_divide(F.sum(F.col("n") * F.col("interest")), F.sum("own")).alias("scale_factor")
-    current = keep_latest(hourly.drop("is_partial"), SERIES_HOUR)
-    return current.join(anchors.groupBy("download_id").agg(factor), "download_id", "left").select(
-        *SERIES_HOUR,
+    raw = raw_hourly.dropna(subset=SERIES)
+    is_long = in_large_group(raw, SERIES)
+    downloads = _download_days(_with_day(readings(with_download_id(raw, is_long))), daily).alias("downloads")
+    hourly = _with_day(readings(raw)).drop("is_partial")
+    current = keep_latest(hourly, [*DAY, "hour_ts"], gather_by=DAY, is_crowded=is_long).alias("current")
+
+    # A day's hours find their download by its range of lines, so they stay in the task that has gathered them.
+    same_day = [F.col(f"current.{name}") == F.col(f"downloads.{name}") for name in DAY]
+    in_download = F.col("load_order").between(F.col("download_id"), F.col("last_line"))
+    return current.join(downloads, [*same_day, in_download], "left").select(
+        *(f"current.{name}" for name in SERIES_HOUR),
         "download_id",
         "scale_factor",
         (F.col("interest") * F.col("scale_factor")).alias("scaled_interest"),

@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, DataType
 from signalcast.functions.arrays import constant
 from signalcast.storage.workspace import materialize
 
+# Any task can hold this many rows, so a smaller group is not worth special care, whatever its share of the input.
+MIN_LARGE_GROUP = 100_000
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row.
@@ -22,11 +25,41 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: str = "load_order") -> DataFrame:
-    """Per key, the row with the highest ``order``. As an aggregate, it collapses copies before the shuffle."""
+def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Count the groups, and return a test for the rows of those that exceed one shuffle partition's share.
+
+    There are fewer such groups than partitions, however large the input. Only their hashes are collected.
+    """
+    n_partitions, group = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).count()
+    share = sizes.agg(F.sum("count") / n_partitions).scalar()
+    large = sizes.where(F.col("count") > F.greatest(share, F.lit(MIN_LARGE_GROUP)))
+    return group.isin([row.group for row in large.collect()])
+
+
+def keep_latest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str = "load_order",
+    gather_by: Sequence[str] = (),
+    is_crowded: Column | None = None,
+) -> DataFrame:
+    """Per key, the row with the highest ``order``. As an aggregate, it collapses copies before the shuffle.
+
+    With ``gather_by``, the first few of the keys, it shuffles by those instead, so that the next step finds each such
+    group in one task. Only crowded rows, by default those of large groups, have their copies collapsed before that.
+    """
     others = [name for name in rows.columns if name not in keys]
-    winners = [(F.max(order) if name == order else F.max_by(name, order)).alias(name) for name in others]
-    return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
+    if not gather_by:
+        winners = [(F.max(order) if name == order else F.max_by(name, order)).alias(name) for name in others]
+        return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
+
+    is_crowded = in_large_group(rows, gather_by) if is_crowded is None else is_crowded
+    thinned = rows.where(~is_crowded).union(keep_latest(rows.where(is_crowded), keys, order))
+    # Spark finds a winning struct by one sort. For separate columns, each task would fill two hash tables.
+    winner = F.max_by(F.struct(*others), order).alias("winner")
+    latest = thinned.repartition(*gather_by).groupBy(*keys).agg(winner)
+    return latest.select(*keys, "winner.*").select(*rows.columns)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
