upsert_hourly_interest: choose the latest rows where they are written

Symptom: Storing 2.1 million hourly rows and merging 91,000 revisions (14 MB of Parquet) shuffled 167 MB.
Evidence: The history moved by key and again by table partition (46 and 31 MB). The merge moved the stored rows three more times, for a semi join, an anti join and the write (27 MB each).
Fix: Both steps shuffle once, by table partition, and keep the latest row per key in the task that writes it. Repeats in a crowded partition are collapsed first, and a table that has outgrown its partitions still uses the joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 599 -> 547 s, shuffle 1.49 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2488 -> 1678 s, shuffle 14.83 -> 3.60 GB, spill 2.88 -> 0.00 GB, read 2.38 -> 1.65 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 638 -> 872 MB; with hot keys, at 1 GB of input CPU 680 -> 592 s, shuffle 1.48 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.29 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -102,9 +102,13 @@ def upsert_interest(spark: SparkSession, delivered: str, table: str, history: st
     is_first = history and not StoredTable(spark, table).exists()
     earlier = inputs.read_hourly_interest(spark, history) if is_first else None
     stored, layout = _series_table(spark, table, "hour_ts", interest.SERIES, earlier or landed)
+    # A partition is one week of a bucket of hourly series, so the task that writes it can also choose its rows.
+    latest_by_part = partial(keep_latest, keys=["part", *keys], gather_by=["part"])
     if earlier:
-        stored.write(_from_history(keep_latest(earlier.select(*landed.columns), keys)), notes=layout)
-    stored.merge_keys(landed, keys, partial(keep_latest, keys=keys), layout)
+        current = latest_by_part(stored.with_part(earlier.select(*landed.columns)))
+        stored.write(_from_history(current), notes=layout, gathered=True)
+    uncrowded = partial(latest_by_part, is_crowded=F.lit(False))
+    stored.merge_keys(landed, keys, partial(keep_latest, keys=keys), layout, combine_by_part=uncrowded)
     return stored.read().select(*keys, "interest", F.col("load_order.file_id").alias("source_file_id"))
 
 

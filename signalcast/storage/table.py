@@ -25,6 +25,14 @@ from signalcast.storage.workspace import materialize, new_folder
 MAX_PARTITIONS = 100_000
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A task can sort a partition whose files have this size. A table may outgrow that, as its layout is fixed.
+MAX_GATHERED_BYTES = 8 * 2**20
+
+
+def _file_bytes(scanned: DataFrame) -> int:
+    """The size of the files that a plain scan reads, which Spark knows from listing them."""
+    return scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 class StoredTable:
     """The table at ``path``. Writers give ``partition``, which names a row's partition by a non-empty text.
@@ -73,6 +81,10 @@ class StoredTable:
         names = rows.select(self._partition).distinct()
         return [row.part for row in collect_at_most(names, self._max_partitions, f"partitions in {self.path}")]
 
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Add ``part``, the name of each row's partition."""
+        return rows.select("*", self._partition)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later updates do not affect the returned DataFrame."""
         if not self.exists():
@@ -85,12 +97,21 @@ class StoredTable:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
-    def write(self, rows: DataFrame, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
-        """In one commit, let go of the partitions named in ``replacing``, add ``rows`` and record ``notes``."""
+    def write(
+        self,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        notes: Mapping[str, Any] | None = None,
+        gathered: bool = False,
+    ) -> None:
+        """In one commit, let go of the partitions named in ``replacing``, add ``rows`` and record ``notes``.
+
+        Rows ``with_part`` that are already ``gathered`` by it are written from where they are.
+        """
         # The rows derive from the commit last read, so publishing fails if another has come in between.
         before, folder = self._commit if self._version else self._current(), uuid.uuid4().hex
         # A rebalance gathers small partitions into few files and splits a large one over many tasks.
-        clustered = rows.select("*", self._partition).hint("rebalance", "part")
+        clustered = rows if gathered else self.with_part(rows).hint("rebalance", "part")
         clustered.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
 
         replaced = set(replacing)
@@ -100,7 +121,7 @@ class StoredTable:
                 name = unquote(entry.removeprefix("part="))
                 partitions[name] = [*partitions.get(name, []), f"{folder}/{entry}"]
         commit = {
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop("part").schema.jsonValue(),
             "partitions": partitions,
             "notes": {**before["notes"], **(notes or {})},
         }
@@ -130,14 +151,24 @@ class StoredTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         notes: Mapping[str, Any] | None = None,
+        combine_by_part: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Like ``merge``, for few updates to large partitions: stored rows of other ``keys`` are only copied."""
+        """Like ``merge``, for few updates to large partitions: stored rows of other ``keys`` are only copied.
+
+        While the touched partitions are small on average, ``combine_by_part`` saves the joins that find those rows. It
+        does the work of ``combine`` on rows ``with_part``, at most two per key, and leaves them gathered by partition.
+        """
         if not self._current()["partitions"]:
             self.write(combine(updates), notes=notes)
             return
         # Saved, the updates have a known size, so Spark can broadcast their keys if they are few.
         updates = sinks.save(combine(updates), new_folder(self.spark, "merge"), "updates")
         touched, updated = self.partitions_of(updates), updates.select(*keys)
+        if combine_by_part:
+            together = self.read(touched).unionByName(updates)
+            if _file_bytes(together) <= len(touched) * MAX_GATHERED_BYTES:
+                self.write(combine_by_part(self.with_part(together)), touched, notes, gathered=True)
+                return
         affected, others = (self.read(touched).join(updated, list(keys), how) for how in ("left_semi", "left_anti"))
         self.write(combine(affected.unionByName(updates)).unionByName(others), touched, notes)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 def _operators(node) -> Iterator:
@@ -24,3 +27,22 @@ def shuffled_rows(result: DataFrame) -> list[int]:
     result.collect()
     operators = _operators(result._jdf.queryExecution().executedPlan())
     return [node.longMetric("shuffleRecordsWritten").value() for node in operators if node.nodeName() == "Exchange"]
+
+
+@contextmanager
+def recorded_shuffles() -> Iterator[list[int]]:
+    """The ``shuffled_rows`` of everything that is written or checkpointed meanwhile."""
+    counts: list[int] = []
+
+    def recording(owner: type, name: str):
+        action = getattr(owner, name)
+
+        def count_and_act(self, *args, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            counts.extend(shuffled_rows(rows.select("*")))
+            return action(self, *args, **options)
+
+        return mock.patch.object(owner, name, count_and_act)
+
+    with recording(DataFrameWriter, "parquet"), recording(DataFrameWriter, "csv"), recording(DataFrame, "checkpoint"):
+        yield counts

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalcast.defaults import PERIOD
+from signalcast.period import HOUR
 from signalcast.plans import updates
 from signalcast.sources.inputs import Inputs
 from signalcast.sources.tables import table_path
@@ -15,6 +16,7 @@ from signalcast.storage.table import StoredTable
 from tests import samples
 from tests.building import at, tuples, write_files, write_table
 from tests.comparing import assert_same_rows, stated_result
+from tests.shuffling import recorded_shuffles
 from tests.stopping import Stopped, stop_at_commit
 
 
@@ -94,6 +96,46 @@ def test_one_corrected_bar_rewrites_one_bucket_of_one_week(spark, tmp_path):
     assert tuples(after.where("change_kind != 'kept'")) == [("PAIR3", days[1], 2.0, "updated")]
 
 
+def revise_interest(spark, folder, history: list[tuple]):
+    # Made up for the test.
+    revision = samples.landed({"hourly/d1/US/war.csv": "date,war,isPartial\n2019-01-01 00:00:00,77,False\n"})
+    delivered = write_table(folder / "landed.parquet", "landed_files", revision * 2)
+    hourly = write_table(folder / "hourly.parquet", "interest_hourly", history)
+    return updates.upsert_interest(spark, delivered, str(folder / "table"), hourly)
+
+
+def test_interest_is_shuffled_once_to_be_stored_and_once_to_be_merged(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = samples.numbered([("US", "war", at("2019-01-01") + hour * HOUR, "1", False) for hour in range(120)])
+    with recorded_shuffles() as shuffles:
+        merged = revise_interest(spark, tmp_path, history)
+    assert [n_rows for n_rows in shuffles if n_rows > 100] == [120, 121]
+    assert (merged.count(), len(merged.inputFiles())) == (120, 1)
+    assert "part" not in StoredTable(spark, str(tmp_path / "table")).read().columns
+
+
+@pytest.mark.parametrize("outgrown", [False, True])
+def test_interest_with_null_keys_and_repeated_lines(spark, tmp_path, monkeypatch, outgrown):
+    if outgrown:
+        monkeypatch.setattr("signalcast.storage.table.MAX_GATHERED_BYTES", 0)
+    hour = at("2019-01-01")
+    history = [
+        (1, "US", "war", hour, "1", False),
+        (2, None, "war", hour, "2", None),
+        (3, None, "war", hour, "3", True),
+        (4, None, "war", hour, None, False),
+        *[(5, "US", "war", None, "5", False)] * 2,
+        (None, "US", None, hour, "6", False),
+    ]
+    assert tuples(revise_interest(spark, tmp_path, history)) == [
+        (None, "war", hour, 3, None),
+        ("US", None, hour, None, None),
+        ("US", "war", None, 5, None),
+        ("US", "war", hour, 77, 1),
+    ]
+
+
 def test_order_ranges_stay_even_despite_an_outlying_id_and_growth(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(updates, "MIN_ORDERS_PER_RANGE", 200)
 
