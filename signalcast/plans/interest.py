export_category_interest: gather each series once for values and file

Symptom: Exporting 2.1 million hourly rows (9 MB of Parquet) shuffled 115 MB.
Evidence: Finding the latest value scattered every series by hour (40 MB). The keyword files had to gather it again (22 MB), and aligning the scattered rows by category took 43 MB.
Fix: One shuffle by series keeps the latest values, and the keyword files are written from there. Repeats in a series too large for a task are collapsed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 631 -> 640 s, shuffle 1.34 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2728 -> 2232 s, shuffle 8.29 -> 4.72 GB, spill 2.13 -> 0.00 GB, read 0.59 -> 0.88 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 551 -> 582 s, shuffle 1.34 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalcast.operators import downloads, interest, wide
-from signalcast.operators.rows import keep_latest
+from signalcast.operators.rows import in_large_group, keep_latest
 from signalcast.operators.signals import SCORE_SUFFIX
 from signalcast.period import Period
 from signalcast.session import run_together
@@ -70,14 +70,18 @@ def export_categories(
     if category is not None:
         members = members.where(F.col("category") == category)
 
-    listed = keep_latest(readings.join(members, "keyword", "left_semi"), interest.SERIES_HOUR)
-    current = materialize(listed.select(*interest.SERIES_HOUR, "interest", "is_partial"))
+    # One shuffle finds a series' latest values and gathers its file. It goes by the series' hash, because Spark
+    # would shuffle again, and scatter the file, if one of the columns were a constant such as ``as_geo``.
+    listed = readings.join(members, "keyword", "left_semi").withColumn("series", F.xxhash64(*interest.SERIES))
+    is_long = in_large_group(readings, interest.SERIES)
+    latest = keep_latest(listed, ["series", *interest.SERIES_HOUR], gather_by=["series"], is_crowded=is_long)
+    current = materialize(latest.select(*interest.SERIES_HOUR, "interest", "is_partial"))
     aligned = materialize(interest.align_categories(current, members))
     headers = wide.column_lists(members, "category", "term_id").withColumnRenamed("keywords", "names")
     run_together(
         spark,
         [
-            lambda: sinks.write_hourly_csv(current, output, "by_keyword", interest.SERIES),
+            lambda: sinks.write_hourly_csv(current, output, "by_keyword", interest.SERIES, gathered=True),
             lambda: sinks.write_wide_csv(aligned, headers, output, "by_category", ["category", "geo"]),
         ],
     )

@@ -68,11 +68,15 @@ def _one_task_per_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.repartition(F.xxhash64(*folders))
 
 
-def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[str]) -> None:
-    """One headed CSV file per owner, hour first. An owner has one row per hour, which bounds its file."""
+def write_hourly_csv(rows: DataFrame, output: str, name: str, owners: Sequence[str], gathered: bool = False) -> None:
+    """One headed CSV file per owner, hour first. An owner has one row per hour, which bounds its file.
+
+    If each owner's rows are already ``gathered`` in one task, they are written from there.
+    """
     values = [column for column in rows.columns if column not in (*owners, "hour_ts")]
     table = rows.select(*owners, F.col("hour_ts").alias(HOUR_HEADER), *values)
-    writer = _one_task_per_folder(table, owners).sortWithinPartitions(*owners, HOUR_HEADER).write.partitionBy(*owners)
+    by_owner = table if gathered else _one_task_per_folder(table, owners)
+    writer = by_owner.sortWithinPartitions(*owners, HOUR_HEADER).write.partitionBy(*owners)
     path = result_path(rows.sparkSession, output, name)
     writer.csv(path, header=True, timestampFormat=CSV_TIME_FORMAT)
 

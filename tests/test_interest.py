@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import pytest
 
+from signalcast.period import HOUR
 from signalcast.plans.interest import export_categories, save_scores
 from signalcast.sources.inputs import Inputs
 from signalcast.sources.saved import read_scores_csv, read_wide_csv
-from tests.building import at, csv_rows, tuples, write_files
+from tests.building import at, csv_rows, tuples, write_files, write_table
 from tests.comparing import assert_same_rows
+from tests.samples import numbered
+from tests.shuffling import recorded_shuffles
 
 # Made up for the test.
 DAILY_FILE = "Category: All\n\nDay,Snow Storm: (US)\n2019-01-01,50\n2019-01-03,<1\n2019-01-04,20\n"
@@ -69,3 +72,43 @@ def test_export_of_one_region_and_category(spark, odd_dir, tmp_path):
         ["2019-01-01 00:00:00", "10", "true"],
         ["2019-01-01 11:00:00", "7", ""],
     ]
+
+
+def export(spark, folder, hourly: str, **options: str):
+    terms = write_table(folder / "terms.parquet", "keyword_terms", numbered([("weather", "Snow Storm")]))
+    return export_categories(spark, hourly, terms, str(folder), "2019-01-01", "2019-01-31", **options)
+
+
+def test_one_shuffle_finds_the_latest_values_and_gathers_their_files(spark, tmp_path):
+    times = [at("2019-01-01") + hour * HOUR for hour in range(100)]
+    words = ["Snow Storm", "Hail"]
+    rows = numbered([("US", word, time, "1", False) for word in words for time in times])
+    hourly = write_table(tmp_path / "hourly.parquet", "interest_hourly", rows)
+    terms = write_table(tmp_path / "terms.parquet", "keyword_terms", numbered([("weather", word) for word in words]))
+    with recorded_shuffles() as shuffles:
+        export_categories(spark, hourly, terms, str(tmp_path), times[0], times[-1])
+    assert shuffles.count(len(rows)) == 1
+
+
+@pytest.mark.parametrize("min_large_group", [0, 100])
+@pytest.mark.parametrize("options", [{}, {"geo": "US"}, {"as_geo": "GB"}])
+def test_a_series_is_exported_as_one_file(spark, tmp_path, setting, monkeypatch, options, min_large_group):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("signalcast.operators.rows.MIN_LARGE_GROUP", min_large_group)
+    export(spark, tmp_path, write_files(tmp_path / "hourly", {"US/Snow Storm.csv": HOURLY_FILE}), **options)
+    assert [line[1] for line in csv_rows(tmp_path / "by_keyword")] == ["interest", "10", "4", "90", "3", "99"]
+
+
+def test_export_of_null_keys_and_repeated_lines(spark, tmp_path):
+    hour = at("2019-01-01")
+    rows = [
+        (1, None, "Snow Storm", hour, "1", False),
+        *[(2, None, "Snow Storm", hour, "2", None)] * 2,
+        (3, None, "Snow Storm", hour, None, False),
+        (4, "US", None, hour, "4", False),
+        (5, "US", "Snow Storm", None, "5", False),
+        (None, "US", "Snow Storm", hour, "6", False),
+    ]
+    aligned = export(spark, tmp_path, write_table(tmp_path / "hourly.parquet", "interest_hourly", rows))
+    assert tuples(aligned) == [("weather", None, hour, [2]), ("weather", "US", hour, [None])]
